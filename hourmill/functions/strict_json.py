@@ -1,8 +1,12 @@
 """Strict JSON (RFC 8259) on Spark's variant type, entirely inside the JVM.
 
 ``from_json`` is too forgiving for a load: it ignores what follows the first value, and cannot tell
-``true`` from ``"true"``. The helpers here take and return SQL text, because they are applied to
-every field of a payload and one parsed string is much cheaper to build than a tree of Columns.
+``true`` from ``"true"``. The variant parser keeps types but also stops after the first value. A text
+is therefore parsed as the first element of ``[<text>, "<marker>"]``, called a *document* here; the
+marker ends up second only if nothing but white space followed the value.
+
+The helpers take and return SQL text. They are applied to every field of a payload, and one parsed
+string is much cheaper to build than a tree of Columns.
 """
 
 from __future__ import annotations
@@ -11,13 +15,16 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The variant parser stops after the first value. A text is therefore parsed as the first element of a
-# two-element array; the marker ends up second only if nothing but white space followed that value.
-_END_MARKER = secrets.token_hex(8)
+# Markers are random, so that no payload can contain them.
+_END = secrets.token_hex(8)
+_FRACTION = secrets.token_hex(8)
+
+NOT_SCALAR = secrets.token_hex(8)
+"""Stands for the text of an object, an array or a boolean."""
 
 # Group 1 runs from the previous match over whole strings and punctuation; group 2 is the next number.
 _NEXT_NUMBER = (
-    r'\G((?:"[^"\\]*(?:\\.[^"\\]*)*+"|[^"0-9-]+)*+)'
+    r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)'
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 )
 
@@ -27,17 +34,17 @@ def accept_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _parse_with_marker(text: str) -> str:
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))"""
+def _parse(text: str) -> str:
+    return f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))"""
 
 
-def _ends_with_marker(pair: str) -> str:
-    return f"({string_at(pair, '$[1]')} <=> '{_END_MARKER}')"
+def _is_whole(document: str) -> str:
+    return f"(try_variant_get({document}, '$[1]', 'BINARY') <=> binary('{_END}'))"
 
 
 def is_json(text: str) -> str:
     """Whether ``text`` is exactly one JSON value. Needs :func:`accept_repeated_members`."""
-    return _ends_with_marker(_parse_with_marker(text))
+    return _is_whole(_parse(text))
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -46,48 +53,45 @@ def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: ``text`` parsed as a variant, or null unless it is exactly one JSON value."""
+    """Add ``document``: the parsed ``text``, or null unless it is exactly one JSON value."""
     accept_repeated_members(rows.sparkSession)
-    paired = evaluate_once(rows, "_pair", _parse_with_marker(text))
-    document = f"IF({_ends_with_marker('_pair')}, try_variant_get(_pair, '$[0]'), NULL)"
-    return paired.selectExpr("*", f"{document} AS document").drop("_pair")
+    parsed = evaluate_once(rows, "_parsed", _parse(text))
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"IF({_is_whole('_parsed')}, _parsed, NULL) AS document")
 
 
-def parse_numbers_as_text(text: str) -> str:
+def document_with_numbers_as_text(text: str) -> str:
     """Parse valid JSON with every number turned into a string of its exact spelling."""
-    return f"""try_parse_json(regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"'))"""
-
-
-def is_object(value: str) -> str:
-    """Whether a variant is a JSON object."""
-    return f"(try_cast({value} AS STRUCT<_: VARIANT>) IS NOT NULL)"
+    return _parse(f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')""")
 
 
-def is_absent(value: str) -> str:
-    """Whether a member is missing or JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+def value_at(document: str, path: str, data_type: str = "VARIANT") -> str:
+    """The value at a path such as ``$.a[0].b``; null if there is none or it is not of ``data_type``."""
+    return f"try_variant_get({document}, '$[0]{path.removeprefix('$')}', '{data_type}')"
 
 
-def string_value(value: str) -> str:
-    """The text of a JSON string; null for any other kind of value, as only strings cast to binary."""
-    return f"CAST(try_cast({value} AS BINARY) AS STRING)"
+def is_object(document: str) -> str:
+    """Whether a document is a JSON object."""
+    return f"({value_at(document, '$', 'STRUCT<_: VARIANT>')} IS NOT NULL)"
 
 
 def string_at(document: str, path: str) -> str:
-    """The JSON string at ``path``, or null."""
-    return string_value(f"try_variant_get({document}, '{path}')")
+    """The JSON string at ``path``. Other kinds of value give null, as only strings cast to binary."""
+    return f"string({value_at(document, path, 'BINARY')})"
 
 
 def scalar_text(value: str) -> str:
-    """The text of a JSON string or integer, or null."""
-    integer = f"IF(schema_of_variant({value}) = 'BIGINT', CAST({value} AS STRING), NULL)"
-    return f"coalesce({string_value(value)}, {integer})"
-
-
-def may_be_respelled(value: str) -> str:
-    """Whether a variant is a number whose spelling parsing can lose, such as ``1.50``, ``1e3`` or ``-0``."""
-    return (
-        f"CASE left(schema_of_variant({value}), 3) WHEN 'STR' THEN false"
-        f" WHEN 'BIG' THEN CAST({value} AS BIGINT) = 0"
-        " WHEN 'DEC' THEN true WHEN 'DOU' THEN true ELSE false END"
-    )
+    """The text of a string or an integer, null for a missing or null member, otherwise a marker."""
+    return f"""coalesce(
+        string(try_cast({value} AS BINARY)),
+        CASE left(coalesce(schema_of_variant({value}), 'VOID'), 4)
+            WHEN 'BIGI' THEN string(bigint({value}))
+            WHEN 'DECI' THEN '{_FRACTION}'
+            WHEN 'DOUB' THEN '{_FRACTION}'
+            WHEN 'VOID' THEN NULL
+            ELSE '{NOT_SCALAR}' END)"""
+
+
+def may_be_respelled(texts: str, source: str) -> str:
+    """Whether an array of :func:`scalar_text` may have lost a spelling in ``source``, like ``1.50`` or ``-0``."""
+    negative_zero = rf"array_contains({texts}, '0') AND {source} RLIKE r':\s*-0'"
+    return f"(array_contains({texts}, '{_FRACTION}') OR ({negative_zero}))"

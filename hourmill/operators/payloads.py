@@ -41,7 +41,7 @@ JOKE_WORDING = (Field("setup", "setup"), Field("punchline", "punchline"))
 JOKE_FIELDS = (Field("id", "id", records.LONG), Field("type", "type"), *JOKE_WORDING)
 
 FIRST_RESULT = "$.results[0]"
-HAS_RESULTS = f"try_variant_get(document, '{FIRST_RESULT}') IS NOT NULL"
+HAS_RESULTS = f"{strict_json.value_at('document', FIRST_RESULT)} IS NOT NULL"
 
 FETCH_ORDER = ("fetched_ts", "response_id")
 """Of several responses for one key, the last in this order counts."""
@@ -57,7 +57,7 @@ def _with_reason(rows: DataFrame, envelope_faults: dict[str, str]) -> DataFrame:
     faults = {**envelope_faults, "missing_field": "missing != ''", "bad_value": "malformed != ''"}
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
     offenders = "CASE reason WHEN 'missing_field' THEN missing WHEN 'bad_value' THEN malformed END"
-    judged = strict_json.evaluate_once(rows, "reason", f"CASE {cases} END")
+    judged = strict_json.evaluate_once(rows, "reason", f"CASE WHEN missing = '' AND malformed = '' THEN NULL {cases} END")
     return judged.selectExpr("*", f"substring_index({offenders}, ',', 1) AS bad_column")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from hourmill.functions import strict_json
 
 # A form is SQL that turns a member's text into the column's value, or into null if the text doesn't fit.
-TEXT = "{text}"
+TEXT = f"IF({{text}} = '{strict_json.NOT_SCALAR}', NULL, {{text}})"
 UUID = (
     r"IF({text} RLIKE r'\A\p{{XDigit}}{{8}}(-\p{{XDigit}}{{4}}){{3}}-\p{{XDigit}}{{12}}\z',"
     " translate({text}, 'ABCDEF', 'abcdef'), NULL)"
@@ -54,34 +54,30 @@ def read_records(documents: DataFrame, fields: Sequence[Field], path: str, each:
     spelling for ordinary integers; only a ``body`` with other numbers in its fields is parsed again.
     """
     shape = _shape(field.path for field in fields)
+    members = ", ".join(f"record.{field.path}" for field in fields)
+    record_texts = f"record -> transform(array({members}), member -> {strict_json.scalar_text('member')})"
 
-    def records_in(document: str) -> str:
+    def texts_in(document: str) -> str:
         if each:
-            return f"try_variant_get({document}, '{path}', 'ARRAY<{shape}>')"
-        return f"array(try_variant_get({document}, '{path}', '{shape}'))"
+            return f"transform({strict_json.value_at(document, path, f'ARRAY<{shape}>')}, {record_texts})"
+        return f"transform(array({strict_json.value_at(document, path, shape)}), {record_texts})"
 
-    members = ", ".join(f"record.{field.path}" for field in fields)
-    respelled = f"exists(array({members}), member -> {strict_json.may_be_respelled('member')})"
-    exact = records_in(strict_json.parse_numbers_as_text("body"))
-    chosen = f"IF(exists(_records, record -> {respelled}), {exact}, _records)"
-
-    texts, values, missing, malformed = [], [], [], []
-    for column, member, form in ((name, f"_record.{path}", form) for name, path, form in fields):
-        absent = strict_json.is_absent(member)
-        texts.append(f"{strict_json.scalar_text(member)} AS _{column}")
-        values.append(f"{form.format(text=f'_{column}')} AS {column}")
-        missing.append(f"IF({column} IS NULL AND {absent}, '{column}', NULL)")
-        malformed.append(f"IF({column} IS NULL AND NOT {absent}, '{column}', NULL)")
+    respelled = strict_json.may_be_respelled("flatten(read)", "body")
+    read_again = texts_in(strict_json.document_with_numbers_as_text("body"))
+    exact = f"transform(array({texts_in('document')}), read -> IF({respelled}, {read_again}, read))[0]"
+
+    values, missing, malformed = [], [], []
+    for place, (column, _, form) in enumerate(fields):
+        text = f"get(_texts, {place})"
+        values.append(f"{form.format(text=text)} AS {column}")
+        missing.append(f"IF({text} IS NULL, '{column}', NULL)")
+        malformed.append(f"IF({column} IS NULL AND {text} IS NOT NULL, '{column}', NULL)")
 
     return (
-        documents.selectExpr("*", f"{records_in('document')} AS _records")
-        .selectExpr("*", f"posexplode({chosen}) AS (record_index, _record)")
-        .selectExpr("*", *texts)
+        documents.selectExpr("*", f"posexplode({exact}) AS (record_index, _texts)")
         .selectExpr("*", *values)
         .selectExpr(
-            *documents.columns,
-            "record_index",
-            *(field.column for field in fields),
+            "* EXCEPT (_texts)",
             f"concat_ws(',', {', '.join(missing)}) AS missing",
             f"concat_ws(',', {', '.join(malformed)}) AS malformed",
         )

@@ -198,10 +198,16 @@ def _merge_statements(table: str, stage: str, spec: TableSpec) -> list[str]:
         f"CAST(CAST({_quoted(column.name)} AS VARCHAR(32)) AS TIMESTAMP)" if _is_time(column) else _quoted(column.name)
         for column in spec.schema
     )
+
+    def staged_with_key_of(row: str) -> str:
+        same_key = " AND ".join(f"other.{name} = {row}.{name}" for name in map(_quoted, spec.key))
+        return f"SELECT 1 FROM {stage} AS other WHERE {same_key}"
+
     return [
-        f"DELETE FROM {table} WHERE ({key}) IN (SELECT {key} FROM {stage})",
-        f"INSERT INTO {table} ({names}) SELECT {values} FROM {stage}"
-        f" WHERE arrival IN (SELECT MIN(arrival) FROM {stage} GROUP BY {key})",
+        f"CREATE INDEX {stage.replace('.', '_')}_key ON {stage} ({key}, arrival)",
+        f"DELETE FROM {table} AS stored WHERE EXISTS ({staged_with_key_of('stored')})",
+        f"INSERT INTO {table} ({names}) SELECT {values} FROM {stage} AS staged"
+        f" WHERE NOT EXISTS ({staged_with_key_of('staged')} AND other.arrival < staged.arrival)",
     ]
 
 
