@@ -15,7 +15,7 @@ from hourmill.jobs.run_log import recorded_on_success
 from hourmill.operators.audits import hourly_account
 from hourmill.operators.intervals import LOAD_JOKES, LOAD_USERS, Span, unfinished
 from hourmill.operators.merge import matching
-from hourmill.operators.payloads import FETCH_ORDER, parse_jokes, parse_users
+from hourmill.operators.payloads import FETCH_ORDER, parse_jokes, parse_users, sound
 from hourmill.schemas import JOB_RUNS, JOKE_QUARANTINE, JOKES, USER_QUARANTINE
 from hourmill.sources.warehouse import Warehouse
 
@@ -40,20 +40,23 @@ def backfill_users(warehouse: Warehouse, responses: DataFrame, span: Span, run:
     """Load the user responses of every interval in ``span`` that the user load has not finished."""
     landed = _landed_for(responses, _missing(warehouse, LOAD_USERS, span), span)
     with (
-        screened(warehouse, parse_users(landed), USER_QUARANTINE) as users,
-        recorded_on_success(warehouse, LOAD_USERS, users),
+        screened(warehouse, parse_users(landed), USER_QUARANTINE, run) as staged,
+        recorded_on_success(warehouse, LOAD_USERS, sound(staged)),
     ):
-        upsert_users(warehouse, users, run, CATCH_UP_ORDER)
+        upsert_users(warehouse, sound(staged), run, CATCH_UP_ORDER)
 
 
-def backfill_jokes(warehouse: Warehouse, responses: DataFrame, span: Span) -> DataFrame:
+def backfill_jokes(warehouse: Warehouse, responses: DataFrame, span: Span, run: str = "backfill") -> DataFrame:
     """Load the joke responses of every unfinished interval in ``span``, and account for each interval."""
     table = warehouse.table(JOKES)
     missing = _missing(warehouse, LOAD_JOKES, span)
     parsed = parse_jokes(_landed_for(responses, missing, span))
-    with screened(warehouse, parsed, JOKE_QUARANTINE) as jokes, recorded_on_success(warehouse, LOAD_JOKES, jokes):
-        account = hourly_account(parsed, table.read(), "id", CATCH_UP_ORDER)
-        table.merge(latest_jokes(jokes, CATCH_UP_ORDER))
+    with (
+        screened(warehouse, parsed, JOKE_QUARANTINE, run) as staged,
+        recorded_on_success(warehouse, LOAD_JOKES, sound(staged)),
+    ):
+        account = hourly_account(staged, table.read(), "id", CATCH_UP_ORDER)
+        table.merge(latest_jokes(sound(staged), CATCH_UP_ORDER))
     figures = account.selectExpr(
         "logical_ts",
         "landed - copies AS responses",

@@ -7,23 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from hourmill.operators import payloads
 from hourmill.operators.merge import latest_per_key
-from hourmill.operators.payloads import FETCH_ORDER
+from hourmill.operators.payloads import FETCH_ORDER, parse_jokes, parse_users, sound, unsound
 from hourmill.schemas import JOKE_QUARANTINE, JOKES, REGISTRATIONS, TEXT, USER_QUARANTINE, TableSpec, columns
 from hourmill.sources.folders import checkpointed
 from hourmill.sources.warehouse import Warehouse
 
 
 @contextmanager
-def screened(warehouse: Warehouse, parsed: DataFrame, quarantine: TableSpec) -> Iterator[DataFrame]:
-    """Quarantine the unsound responses and lend out the sound ones. Bodies are parsed once for both."""
-    parsed = parsed.persist()
-    try:
-        warehouse.table(quarantine).insert_missing(payloads.unsound(parsed))
-        yield payloads.sound(parsed)
-    finally:
-        parsed.unpersist()
+def screened(warehouse: Warehouse, parsed: DataFrame, quarantine: TableSpec, run: str) -> Iterator[DataFrame]:
+    """Stage parsed responses, so that no body is parsed twice, and quarantine the unsound among them."""
+    with warehouse.staged(quarantine, run, parsed) as staged:
+        warehouse.table(quarantine).insert_missing(unsound(staged))
+        yield staged
 
 
 def upsert_users(warehouse: Warehouse, users: DataFrame, run: str, order: Sequence[str] = FETCH_ORDER) -> None:
@@ -41,10 +37,10 @@ def load_users(
     ``optional_members`` names members that the service has begun to send. Each becomes a nullable
     text column of the table, without a rewrite of the stored rows.
     """
-    parsed = payloads.parse_users(responses, optional_members)
+    parsed = parse_users(responses, optional_members)
     warehouse.table(REGISTRATIONS).add_columns(columns(**dict.fromkeys(optional_members, TEXT)))
-    with screened(warehouse, parsed, USER_QUARANTINE) as users:
-        upsert_users(warehouse, users, run)
+    with screened(warehouse, parsed, USER_QUARANTINE, run) as staged:
+        upsert_users(warehouse, sound(staged), run)
 
 
 def latest_jokes(jokes: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
@@ -52,18 +48,18 @@ def latest_jokes(jokes: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFr
     return latest_per_key(jokes, JOKES.key, order).select(*JOKES.schema.names)
 
 
-def load_jokes(warehouse: Warehouse, responses: DataFrame) -> None:
+def load_jokes(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> None:
     """Upsert joke responses straight into the joke table."""
-    with screened(warehouse, payloads.parse_jokes(responses), JOKE_QUARANTINE) as jokes:
-        warehouse.table(JOKES).merge(latest_jokes(jokes))
+    with screened(warehouse, parse_jokes(responses), JOKE_QUARANTINE, run) as staged:
+        warehouse.table(JOKES).merge(latest_jokes(sound(staged)))
 
 
 def load_jokes_staged(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> DataFrame:
     """Load jokes through staging, by delete and insert. Returns each staged ``id`` with its ``action``."""
     table = warehouse.table(JOKES)
     with (
-        screened(warehouse, payloads.parse_jokes(responses), JOKE_QUARANTINE) as jokes,
-        warehouse.staged(JOKES, run, latest_jokes(jokes)) as batch,
+        screened(warehouse, parse_jokes(responses), JOKE_QUARANTINE, run) as staged,
+        warehouse.staged(JOKES, run, latest_jokes(sound(staged))) as batch,
     ):
         published = table.delete_insert(batch)
         replaced = table.read(version=published.number - 1).selectExpr("id", "'replaced' AS action")

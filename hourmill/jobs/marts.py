@@ -15,7 +15,7 @@ from hourmill.jobs.run_log import recorded_on_success
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_USERS, released
 from hourmill.operators.keys import require_key
 from hourmill.operators.marts import daily_counts, detail_rows, distinct_days, with_requested_day
-from hourmill.operators.payloads import parse_users
+from hourmill.operators.payloads import parse_users, sound
 from hourmill.schemas import JOB_RUNS, REFUSED_RELOADS, REGISTRATIONS, USER_QUARANTINE, USERS_COUNT, USERS_MART
 from hourmill.sources.table import Draft
 from hourmill.sources.warehouse import Warehouse
@@ -98,7 +98,8 @@ def rebuild_counts(warehouse: Warehouse) -> None:
 
 def load_and_refresh(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> None:
     """Load user responses and then, only if that succeeded, refresh their days in both marts."""
-    with screened(warehouse, parse_users(responses), USER_QUARANTINE) as users:
+    with screened(warehouse, parse_users(responses), USER_QUARANTINE, run) as staged:
+        users = sound(staged)
         upsert_users(warehouse, users, run)
         days = distinct_days(users, "logical_ts")
     refresh_marts(warehouse, days, run)

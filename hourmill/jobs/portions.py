@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hourmill.jobs.loads import screened
 from hourmill.operators.merge import latest_per_key, upsert_newer
-from hourmill.operators.payloads import FETCH_ORDER, parse_users
+from hourmill.operators.payloads import FETCH_ORDER, parse_users, sound
 from hourmill.schemas import LONG, REGISTRATIONS, TEXT, TIME, USER_QUARANTINE, TableSpec, columns
 from hourmill.sources.table import Mark
 from hourmill.sources.warehouse import Warehouse
@@ -20,17 +21,16 @@ PROVENANCE = columns(fetched_ts=TIME, response_id=LONG)
 MERGED_RESPONSES = TableSpec("merged_responses", columns(response_id=LONG, login_uuid=TEXT), ("response_id",))
 
 
-def upsert_later_fetched(warehouse: Warehouse, users: DataFrame, mark: Mark | None = None) -> None:
+def upsert_later_fetched(warehouse: Warehouse, users: DataFrame, run: str, mark: Mark) -> None:
     """Upsert users, except where the stored row came from a later response. Order and repeats don't matter."""
     table = warehouse.table(REGISTRATIONS).add_columns(PROVENANCE)
-    winners = latest_per_key(users, REGISTRATIONS.key, FETCH_ORDER)
-    table.merge(winners, partial(upsert_newer, order=FETCH_ORDER), mark)
+    with warehouse.staged(REGISTRATIONS, run, latest_per_key(users, REGISTRATIONS.key, FETCH_ORDER)) as batch:
+        table.merge(batch, partial(upsert_newer, order=FETCH_ORDER), mark)
 
 
-def stage_portion(warehouse: Warehouse, responses: DataFrame, load_name: str) -> DataFrame:
-    """Quarantine a portion's unsound responses and stage the others, replacing leftover staging."""
-    with screened(warehouse, parse_users(responses), USER_QUARANTINE) as users:
-        return warehouse.stage(REGISTRATIONS, load_name, users)
+def staged_portion(warehouse: Warehouse, responses: DataFrame, load_name: str) -> AbstractContextManager[DataFrame]:
+    """Stage a portion in place of any leftover staging, and quarantine its unsound responses."""
+    return screened(warehouse, parse_users(responses), USER_QUARANTINE, load_name)
 
 
 def load_portions(warehouse: Warehouse, portions: Sequence[DataFrame], load_name: str) -> None:
@@ -43,7 +43,7 @@ def load_portions(warehouse: Warehouse, portions: Sequence[DataFrame], load_name
         mark = Mark(load_name, number)
         if ledger.version().includes(mark):
             continue
-        users = stage_portion(warehouse, responses, load_name)
-        upsert_later_fetched(warehouse, users, mark)
-        ledger.insert_missing(users.select(*MERGED_RESPONSES.schema.names).distinct(), mark)
-        warehouse.drop_stage(REGISTRATIONS, load_name)
+        with staged_portion(warehouse, responses, load_name) as staged:
+            users = sound(staged)
+            upsert_later_fetched(warehouse, users, load_name, mark)
+            ledger.insert_missing(users.select(*MERGED_RESPONSES.schema.names).distinct(), mark)

@@ -67,11 +67,12 @@ def volume_anomalies(
 def days_answered_after_count(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """The days that received good answers after they were last counted, and so need a reload."""
     day = F.to_date("logical_ts").alias("registration_date")
+    # One row per calendar day, so always small enough to broadcast.
     counted = successes(runs, COUNT_USERS).groupBy(day).agg(F.max("ended_ts").alias("counted_ts"))
     return (
         responses.where("status_code = 200")
         .select(day, "response_id", "fetched_ts")
-        .join(counted, "registration_date")
+        .join(F.broadcast(counted), "registration_date")
         .where("fetched_ts > counted_ts")
         .groupBy("registration_date", "counted_ts")
         .agg(F.count_distinct("response_id").alias("late_responses"), F.max("fetched_ts").alias("last_fetched_ts"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.times import day_label
-from hourmill.operators.merge import delete_matching, latest_per_key, matching
+from hourmill.operators.merge import latest_per_key
+from hourmill.operators.skew import join_lookup
 from hourmill.schemas import USER_COLUMNS
 from hourmill.sources.folders import checkpointed
 
@@ -34,28 +35,24 @@ def _key_counts(batches: DataFrame) -> DataFrame:
 def check_batches(batches: DataFrame) -> CheckedBatches:
     """Reject, as a whole, every batch that holds a null key or one key twice."""
     faulty = _key_counts(batches).where("login_uuid IS NULL OR occurrences > 1")
-    failed = checkpointed(faulty.select("batch_id").distinct(), "failed-batches")
-    return CheckedBatches(delete_matching(batches, failed, ["batch_id"]), matching(batches, failed, ["batch_id"]))
+    failed = checkpointed(faulty.selectExpr("batch_id", "true AS failed").distinct(), "failed-batches")
+    judged = join_lookup(batches, failed, "batch_id", "left")
+    return CheckedBatches(judged.where("failed IS NULL").drop("failed"), judged.where("failed").drop("failed"))
 
 
 def key_check_report(batches: DataFrame) -> DataFrame:
     """Per batch, its null keys, its repeated keys, and how many of those come with differing rows."""
-    counts = _key_counts(batches)
-    variants = (
-        matching(batches, counts.where("occurrences > 1"), _KEY_IN_BATCH)
-        .select("batch_id", *USER_COLUMNS)
-        .distinct()
-        .groupBy(*_KEY_IN_BATCH)
-        .agg(F.count("*").alias("variants"))
-    )
     return (
-        counts.unionByName(variants, allowMissingColumns=True)
+        batches.groupBy("batch_id", *USER_COLUMNS)
+        .count()
+        .groupBy(*_KEY_IN_BATCH)
+        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("variants"))
         .groupBy("batch_id")
         .agg(
             F.sum("occurrences").alias("row_count"),
             F.expr("sum(IF(login_uuid IS NULL, occurrences, 0))").alias("null_keys"),
             F.expr("count_if(login_uuid IS NOT NULL AND occurrences > 1)").alias("repeated_keys"),
-            F.expr("count_if(variants > 1)").alias("conflicting_keys"),
+            F.expr("count_if(login_uuid IS NOT NULL AND variants > 1)").alias("conflicting_keys"),
         )
         .selectExpr("*", "null_keys = 0 AND repeated_keys = 0 AS passed")
     )

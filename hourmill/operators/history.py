@@ -95,13 +95,14 @@ def serial_counts(
         .agg(F.sum("change").alias("change"), F.expr("bool_or(change = 1)").alias("arrived"))
     )
     movements = checkpointed(movements, "day-movements").withColumn("run", F.struct(*EXECUTION_ORDER))
+    # One row per calendar day, so always small enough to broadcast.
     recounts = (
         movements.where("arrived AND batch_id IS NOT NULL")
         .groupBy("registration_date")
         .agg(F.max("run").alias("last_run"))
     )
     days = (
-        movements.join(recounts, "registration_date", "left")
+        movements.join(F.broadcast(recounts), "registration_date", "left")
         .groupBy("registration_date", F.col("last_run.batch_id").alias("last_batch_id"))
         .agg(F.expr("sum(IF(run <= last_run, change, NULL))").alias("recounted"), F.sum("change").alias("actual"))
     )

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.operators.skew import join_lookup
 from hourmill.session import ship_with_tasks
 from hourmill.sources.folders import checkpointed
 
@@ -35,7 +36,7 @@ def _finish_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component in ``labels``, where they have one."""
-    relabelled = rows.join(labels.toDF(column, "_label"), column, "left")
+    relabelled = join_lookup(rows, labels.toDF(column, "_label"), column, "left")
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
@@ -59,10 +60,11 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         ordered = contracted.selectExpr("least(one, other)", "greatest(one, other)").toDF("one", "other")
         edges = checkpointed(ordered.distinct(), "edges")
 
-    labels = edges.coalesce(1).mapInPandas(_finish_components, "node string, component string")
+    finished = edges.coalesce(1).mapInPandas(_finish_components, "node string, component string")
+    labels = checkpointed(finished, "components")
     for merged in reversed(merges):
-        labels = _relabel(merged, "component", labels)
-    return checkpointed(labels, "components")
+        labels = checkpointed(_relabel(merged, "component", labels), "components")
+    return labels
 
 
 def _contacts(registrations: DataFrame) -> DataFrame:
@@ -85,10 +87,10 @@ def account_groups(registrations: DataFrame, task_edges: int = TASK_EDGES) -> Da
         .agg(F.min("login_uuid").alias("other"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    edges = contacts.join(shared, "contact").selectExpr("login_uuid AS one", "other")
+    edges = join_lookup(contacts, checkpointed(shared, "shared-contacts"), "contact").selectExpr("login_uuid AS one", "other")
     members = connected_components(edges, task_edges).toDF("login_uuid", "component")
     groups = members.groupBy("component").agg(F.min("login_uuid").alias("smallest"), F.count("*").alias("size"))
-    linked = checkpointed(members.join(groups, "component").drop("component"), "linked-accounts")
+    linked = join_lookup(members, checkpointed(groups, "groups"), "component")
     return (
         registrations.select("login_uuid")
         .join(linked, "login_uuid", "left")

@@ -38,8 +38,15 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return delete_matching(target, batch, key).unionByName(batch.select(*target.columns))
 
 
+def _unbeaten(rows: DataFrame, rivals: DataFrame, key: Sequence[str], order: Sequence[str], beats: str) -> DataFrame:
+    """The rows without a rival of the same key whose position compares to theirs by the operator ``beats``."""
+    position = f"struct({', '.join(order)})"
+    narrow = rivals.selectExpr(*(f"{name} AS _rival_{name}" for name in key), f"{position} AS _rival")
+    same_key = " AND ".join(f"{name} = _rival_{name}" for name in key)
+    return rows.join(narrow, F.expr(f"{same_key} AND _rival {beats} {position}"), "left_anti")
+
+
 def upsert_newer(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like :func:`upsert`, but a target row that comes strictly later by ``order`` stays."""
-    stored = target.withColumn("_incoming", F.lit(False))
-    incoming = batch.select(*target.columns, F.lit(True).alias("_incoming"))
-    return latest_per_key(stored.unionByName(incoming), key, [*order, "_incoming"]).drop("_incoming")
+    """Like :func:`upsert`, but a target row that comes strictly later by ``order``, nulls first, stays."""
+    incoming = _unbeaten(batch.select(*target.columns), target, key, order, ">")
+    return _unbeaten(target, batch, key, order, ">=").unionByName(incoming)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourmill.jobs import upkeep
 from hourmill.jobs.marts import refresh_detail
-from hourmill.jobs.portions import MERGED_RESPONSES, load_portions, stage_portion
+from hourmill.jobs.portions import MERGED_RESPONSES, load_portions, staged_portion
 from hourmill.operators.marts import detail_rows, rows_by_day
 from hourmill.schemas import CORE_TABLES, REGISTRATIONS, USER_BATCHES, USER_RESPONSES, USERS_MART
 from hourmill.sources.folders import checkpointed
@@ -20,6 +21,10 @@ from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming.deliveries import scattered
 
 
+class _Stop(Exception):
+    """Breaks a job off during a drill."""
+
+
 def _described(table: Table) -> DataFrame:
     rows = table.read()
     return rows.agg(
@@ -52,14 +57,13 @@ def stage_by_run(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataF
     return report
 
 
-def table_compaction(spark: SparkSession, data_dir: str, files_per_day: int = 3) -> DataFrame:
-    """Store the registrations in several files per day, compact them, and count rows and files before and after."""
+def table_compaction(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """Store the registrations by day in several loads, compact, and count rows and files before and after."""
     table = Warehouse.scratch(spark).table(REGISTRATIONS)
-    spread = {"day": REGISTRATIONS.partitioning.column(), "file": F.pmod(F.xxhash64("login_uuid"), F.lit(files_per_day))}
-    rows = read_input(spark, data_dir, REGISTRATIONS).withColumns(spread)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), files_per_day)
-    fragmented = table.commit(lambda draft: draft.insert(rows.repartition(tasks, *spread), arranged=True))
-    before = checkpointed(upkeep.file_census(table, fragmented), "census").toDF("day_label", "rows_before", "files_before")
+    for rows in scattered(read_input(spark, data_dir, REGISTRATIONS), "login_uuid", loads):
+        table.append(rows)
+    census = checkpointed(upkeep.file_census(table, table.version()), "census")
+    before = census.toDF("day_label", "rows_before", "files_before")
     after = upkeep.file_census(table, upkeep.compact(table)).toDF("day_label", "rows_after", "files_after")
     table.remove_superseded()
     return before.join(after, "day_label", "full").select(
@@ -75,7 +79,8 @@ def users_load_restart(spark: SparkSession, data_dir: str, portions: int = 2) ->
     parts = scattered(read_responses(spark, data_dir, USER_RESPONSES), "response_id", portions)
     stopped = Warehouse.scratch(spark, data_dir)
     load_portions(stopped, parts[:-1], "drill")
-    stage_portion(stopped, parts[-1], "drill")
+    with suppress(_Stop), staged_portion(stopped, parts[-1], "drill"):
+        raise _Stop
 
     restarted = Warehouse(spark, stopped.root, data_dir)
     load_portions(restarted, parts, "drill")

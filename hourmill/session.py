@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import sys
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,3 +51,21 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM."""
+    return _looked_up(spark._jvm, name)
+
+
+_looked_up = functools.cache(getattr)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a DataFrame's size, which for a plain scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows one side of a join to be broadcast with."""
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -32,6 +32,7 @@ def archive_responses(responses: DataFrame, folder: str) -> None:
     """
     days = distinct_days(responses, "logical_ts")
     archived = read_archive(responses.sparkSession, folder).where(F.col("logical_date").isin(days))
-    fresh = delete_matching(responses.select(*RESPONSE_SCHEMA.names), archived, ["response_id"]).distinct()
+    once = responses.select(*RESPONSE_SCHEMA.names).dropDuplicates(["response_id"])
+    fresh = delete_matching(once, archived, ["response_id"])
     dated = fresh.withColumn("logical_date", F.to_date("logical_ts")).hint("rebalance", "logical_date")
     dated.write.mode("append").partitionBy("logical_date").options(**_FORMAT).json(folder)

@@ -1,39 +1,35 @@
 """Reading from and merging into a relational database over JDBC.
 
 Rows travel between the executors and the database in parallel, always as bound parameters. Only
-checked table and column names are ever put into SQL text.
+checked table and column names are ever put into SQL text. Times travel as text in both directions,
+out of reach of any JVM's time zone.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Iterator, Mapping
+import secrets
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql.types import IntegralType, StructField
 
 from hourmill.errors import DatabaseError, require_arguments
+from hourmill.functions.text import checked_name
 from hourmill.functions.times import microsecond_text
-from hourmill.schemas import TableSpec
+from hourmill.schemas import TEXT, TIME, TableSpec
+from hourmill.session import java_class
 from hourmill.sources import folders
 
 SETTING_PREFIX = "spark.hourmill.database."
 ROWS_PER_EXCHANGE = 10_000
 
-_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
-
-
-def checked_name(name: str) -> str:
-    """A plain or schema-qualified SQL name; anything else is refused rather than quoted."""
-    if not _NAME.fullmatch(name):
-        raise ValueError(f"{name!r} is not a plain SQL name")
-    return name
-
 
 @contextmanager
 def _discreet(action: str) -> Iterator[None]:
@@ -45,9 +41,41 @@ def _discreet(action: str) -> Iterator[None]:
         raise DatabaseError(f"could not {action}: {', '.join(kinds) or type(failure).__name__}") from None
 
 
+def _quoted(column: str) -> str:
+    return f'"{checked_name(column)}"'
+
+
+def _as_text(column: str) -> str:
+    return f"CAST({_quoted(column)} AS VARCHAR(32))"
+
+
+def _merge_statements(table: str, stage: str, spec: TableSpec) -> list[str]:
+    """Delete the staged keys, then insert the first arrival of each."""
+    key = [_quoted(name) for name in spec.key]
+    names = ", ".join(map(_quoted, spec.schema.names))
+    values = ", ".join(
+        f"CAST({_as_text(column.name)} AS TIMESTAMP)" if column.dataType == TIME else _quoted(column.name)
+        for column in spec.schema
+    )
+
+    def staged_like(row: str) -> str:
+        same_key = " AND ".join(f"other.{name} = {row}.{name}" for name in key)
+        return f"SELECT 1 FROM {stage} AS other WHERE {same_key}"
+
+    return [
+        f"CREATE INDEX {stage.rpartition('.')[2]}_key ON {stage} ({', '.join(key)}, arrival)",
+        f"DELETE FROM {table} AS held WHERE EXISTS ({staged_like('held')})",
+        f"INSERT INTO {table} ({names}) SELECT {values} FROM {stage} AS staged"
+        f" WHERE NOT EXISTS ({staged_like('staged')} AND other.arrival < staged.arrival)",
+    ]
+
+
 @dataclass(frozen=True)
 class Database:
-    """A database that every executor can reach, and how many ``connections`` a job may open to it."""
+    """A database that every executor can reach, and how many ``connections`` a job may open to it.
+
+    Its JDBC library must be on the class path that Spark's JVMs start with.
+    """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
@@ -59,20 +87,21 @@ class Database:
         require_arguments(url=self.url, user=self.user, password=self.password)
 
     @classmethod
-    def postgres(cls, spark: SparkSession, dbname: str, host: str, port: int, user: str, password: str) -> Database:
-        """A PostgreSQL database. Its JDBC library must be on Spark's class path."""
+    def postgres(
+        cls, spark: SparkSession, dbname: str, host: str, port: int, user: str, password: str
+    ) -> Database:
+        """A PostgreSQL database, from its five connection settings."""
         require_arguments(dbname=dbname, host=host, port=port, user=user, password=password)
-        return cls(spark, f"jdbc:postgresql://{host}:{port}/{dbname}?reWriteBatchedInserts=true", user, password)
+        url = f"jdbc:postgresql://{host}:{port}/{dbname}?reWriteBatchedInserts=true"
+        return cls(spark, url, user, password)
 
     def read(self, table: str, spec: TableSpec) -> DataFrame:
         """Scan a table over several connections, each taking one range of the primary key."""
         selected = ", ".join(
-            f"CAST({_quoted(column.name)} AS VARCHAR(32)) AS {_quoted(column.name)}"
-            if _is_time(column)
-            else _quoted(column.name)
+            f"{(_as_text if column.dataType == TIME else _quoted)(column.name)} AS {_quoted(column.name)}"
             for column in spec.schema
         )
-        source = f"(SELECT {selected} FROM {checked_name(table)}) AS extract_source"
+        source = f"(SELECT {selected} FROM {checked_name(table)}) AS extracted"
         with _discreet(f"read {table}"):
             ranges = self._key_ranges(table, spec.schema[spec.key[0]])
             rows = self.spark.read.jdbc(self.url, source, predicates=ranges, properties=self._properties())
@@ -88,7 +117,7 @@ class Database:
         """Create a table with its primary key, unless it exists."""
         if not self.has_table(table):
             key = ", ".join(map(_quoted, spec.key))
-            self.execute(f"CREATE TABLE {checked_name(table)} ({self._definitions(spec)}, PRIMARY KEY ({key}))")
+            self.execute(f"CREATE TABLE {table} ({self._definitions(spec, 'TIMESTAMP')}, PRIMARY KEY ({key}))")
 
     def upsert(self, table: str, spec: TableSpec, batch: DataFrame, run: str) -> None:
         """Merge a batch with unique keys through the run's staging table, in one transaction.
@@ -99,8 +128,12 @@ class Database:
         stage = checked_name(f"{table}_stage_{run}")
         self.ensure_table(table, spec)
         self.drop_table(stage)
-        self.execute(f"CREATE TABLE {stage} ({self._definitions(spec, staging=True)}, {_ARRIVAL_DEFINITION})")
-        self._fill(stage, spec, batch)
+        definitions = self._definitions(spec, self._text_type(is_key=False))
+        self.execute(f"CREATE TABLE {stage} ({definitions}, arrival BIGINT GENERATED ALWAYS AS IDENTITY)")
+        times = {column.name: microsecond_text(column.name) for column in spec.schema if column.dataType == TIME}
+        rows = batch.select(*spec.schema.names).withColumns(times).repartition(self.connections, *spec.key)
+        with _discreet(f"fill {stage}"):
+            rows.write.jdbc(self.url, stage, "append", self._properties())
         self.execute(*_merge_statements(table, stage, spec))
         self.drop_table(stage)
 
@@ -123,21 +156,11 @@ class Database:
                 connection.createStatement().execute(statement)
             connection.commit()
 
-    def _fill(self, stage: str, spec: TableSpec, rows: DataFrame) -> None:
-        values = (microsecond_text(c.name).alias(c.name) if _is_time(c) else c.name for c in spec.schema)
-        with _discreet(f"fill {stage}"):
-            spread = rows.select(*values).repartition(self.connections, *spec.key)
-            spread.write.jdbc(self.url, stage, "append", self._properties())
-
-    def _properties(self) -> dict[str, str]:
-        size = str(ROWS_PER_EXCHANGE)
-        return {"user": self.user, "password": self.password, "fetchsize": size, "batchsize": size}
-
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _connection(self) -> Iterator[JavaObject]:
         """A connection whose uncommitted work is undone on leaving."""
         with _discreet("connect"):
-            manager = getattr(self.spark._jvm, "java.sql.DriverManager")
+            manager = java_class(self.spark, "java.sql.DriverManager")
             connection = manager.getConnection(self.url, self.user, self.password)
         try:
             connection.setAutoCommit(False)
@@ -147,77 +170,46 @@ class Database:
                 connection.rollback()
                 connection.close()
 
-    def _definitions(self, spec: TableSpec, staging: bool = False) -> str:
-        """Column definitions. Times are staged as text, out of reach of any JVM's time zone."""
+    def _properties(self) -> dict[str, str]:
+        size = str(ROWS_PER_EXCHANGE)
+        return {"user": self.user, "password": self.password, "fetchsize": size, "batchsize": size}
 
-        def sql_type(column: T.StructField) -> str:
-            if _is_time(column):
-                return "VARCHAR(32)" if staging and not self._is_derby() else "CLOB" if staging else "TIMESTAMP"
-            if not isinstance(column.dataType, T.StringType):
-                return column.dataType.simpleString()
-            if self._is_derby():
-                return "VARCHAR(1024)" if column.name in spec.key else "CLOB"
-            return "TEXT"
+    def _text_type(self, is_key: bool) -> str:
+        """Derby has no TEXT, and cannot index its unbounded CLOB."""
+        if self.url.startswith("jdbc:derby:"):
+            return "VARCHAR(1024)" if is_key else "CLOB"
+        return "TEXT"
 
-        return ", ".join(f"{_quoted(column.name)} {sql_type(column)}" for column in spec.schema)
+    def _definitions(self, spec: TableSpec, time_type: str) -> str:
+        def sql_type(column: StructField) -> str:
+            if column.dataType == TEXT:
+                return self._text_type(column.name in spec.key)
+            return time_type if column.dataType == TIME else column.dataType.simpleString()
 
-    def _is_derby(self) -> bool:
-        return self.url.startswith("jdbc:derby:")
+        return ", ".join(f"{_quoted(column.name)} {sql_type(column)}" for column in spec.schema)
 
-    def _key_ranges(self, table: str, key: T.StructField) -> list[str]:
-        """Conditions that every key meets exactly one of, even for UUIDs and for dense integers."""
+    def _key_ranges(self, table: str, key: StructField) -> list[str]:
+        """Conditions of which any key meets exactly one. UUIDs and dense integers spread evenly over them."""
         name, shares = _quoted(key.name), range(1, self.connections)
-        cuts: list[str] = []
-        if isinstance(key.dataType, T.StringType):
-            cuts = [f"'{share * 16**4 // self.connections:04x}'" for share in shares]
-        elif isinstance(key.dataType, T.IntegralType):
+        cuts = []
+        if key.dataType == TEXT:
+            cuts = [f"'{share * 16**8 // self.connections:08x}-0000-0000-0000-000000000000'" for share in shares]
+        elif isinstance(key.dataType, IntegralType):
             extremes = f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}) AS extremes"
             low, high = self.spark.read.jdbc(self.url, extremes, properties=self._properties()).first()
-            cuts = [str(low + (high - low) * share // self.connections) for share in shares if low is not None]
+            cuts = [low + (high - low) * share // self.connections for share in shares if low is not None]
         if not cuts:
             return ["1 = 1"]
-        inner = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(cuts, cuts[1:])]
-        return [f"{name} < {cuts[0]}", *inner, f"{name} >= {cuts[-1]}", f"{name} IS NULL"]
-
-
-_ARRIVAL_DEFINITION = "arrival BIGINT GENERATED ALWAYS AS IDENTITY"
-
-
-def _quoted(column: str) -> str:
-    return f'"{checked_name(column)}"'
-
-
-def _is_time(column: T.StructField) -> bool:
-    return isinstance(column.dataType, T.TimestampNTZType)
-
-
-def _merge_statements(table: str, stage: str, spec: TableSpec) -> list[str]:
-    key = ", ".join(map(_quoted, spec.key))
-    names = ", ".join(_quoted(column.name) for column in spec.schema)
-    values = ", ".join(
-        f"CAST(CAST({_quoted(column.name)} AS VARCHAR(32)) AS TIMESTAMP)" if _is_time(column) else _quoted(column.name)
-        for column in spec.schema
-    )
-
-    def staged_with_key_of(row: str) -> str:
-        same_key = " AND ".join(f"other.{name} = {row}.{name}" for name in map(_quoted, spec.key))
-        return f"SELECT 1 FROM {stage} AS other WHERE {same_key}"
-
-    return [
-        f"CREATE INDEX {stage.replace('.', '_')}_key ON {stage} ({key}, arrival)",
-        f"DELETE FROM {table} AS stored WHERE EXISTS ({staged_with_key_of('stored')})",
-        f"INSERT INTO {table} ({names}) SELECT {values} FROM {stage} AS staged"
-        f" WHERE NOT EXISTS ({staged_with_key_of('staged')} AND other.arrival < staged.arrival)",
-    ]
+        inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)]
+        return [f"({name} < {cuts[0]} OR {name} IS NULL)", *inner, f"{name} >= {cuts[-1]}"]
 
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A throwaway Derby database inside Spark's own JVM. It opens no port, so it serves local mode only."""
+    """A throwaway Derby database inside Spark's own JVM. No other process sees it, so it serves local mode only."""
     home = folders.local_folder()
-    getattr(spark._jvm, "java.lang.System").getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
-    url = f"jdbc:derby:{folders.make_folder(home, 'database')}"
-    password = uuid.uuid4().hex
+    java_class(spark, "java.lang.System").getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    url, password = f"jdbc:derby:{folders.make_folder(home, 'database')}", secrets.token_hex(8)
     Database(spark, f"{url};create=true", "app", password).execute()
     try:
         yield Database(spark, url, "app", password)
@@ -227,15 +219,19 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
             Database(spark, f"{url};shutdown=true", "app", password).execute()
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database named by the session settings ``spark.hourmill.database.{url,user,password,connections}``."""
+    url, user, password = (spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password"))
+    connections = spark.conf.get(SETTING_PREFIX + "connections", None) or Database.connections
+    return Database(spark, url, user, password, int(connections))
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database named by the session's settings; in local mode without any, an embedded one."""
-    settings: Mapping[str, str] = {
-        name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")
-    }
+    """The configured database; in local mode without one, an embedded database."""
     one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-    if any(settings.values()) or not one_process:
-        yield Database(spark, **settings)
-    else:
+    if one_process and not spark.conf.get(SETTING_PREFIX + "url", None):
         with embedded_database(spark) as database:
             yield database
+    else:
+        yield configured_database(spark)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.errors import MissingArguments
-from hourmill.session import scoped_settings
+from hourmill.session import java_class, scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +36,7 @@ _made_lock = threading.Lock()
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path in its terms."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -50,7 +50,7 @@ def file_sizes(spark: SparkSession, files: Sequence[str]) -> list[int]:
     """The length in bytes of each file, all on one file system."""
     if not files:
         return []
-    file_system, path_class = _locate(spark, files[0])[0], getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    file_system, path_class = _locate(spark, files[0])[0], java_class(spark, "org.apache.hadoop.fs.Path")
     return [file_system.getFileStatus(path_class(file)).getLen() for file in files]
 
 

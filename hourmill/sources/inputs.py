@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.schemas import TableSpec
+from hourmill.session import estimated_bytes
+
+SPLIT_BYTES = 4 * 1024 * 1024
+"""Spark cuts a file into pieces no smaller than this."""
 
 
 def input_path(data_dir: str, spec: TableSpec) -> str:
@@ -25,6 +29,6 @@ def read_responses(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataF
     """
     responses = read_input(spark, data_dir, spec)
     cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() * 2 <= cores:
+    if estimated_bytes(responses) < cores * SPLIT_BYTES:
         return responses.repartition(cores, "response_id")
     return responses

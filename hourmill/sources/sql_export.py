@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.text import sql_literal
-from hourmill.sources.database import checked_name
+from hourmill.functions.text import checked_name, sql_literal
 
 
 def with_insert_sql(rows: DataFrame, table: str) -> DataFrame:

@@ -51,8 +51,9 @@ def follow_users(follower: Follower, refresh_mart: bool = False) -> None:
     name = "users_and_mart" if refresh_mart else "users"
 
     def load(parsed: DataFrame, mark: Mark) -> None:
-        with screened(warehouse, parsed, USER_QUARANTINE) as users:
-            upsert_later_fetched(warehouse, users, mark)
+        with screened(warehouse, parsed, USER_QUARANTINE, name) as staged:
+            users = payloads.sound(staged)
+            upsert_later_fetched(warehouse, users, name, mark)
             if refresh_mart:
                 refresh_detail(warehouse, distinct_days(users, "logical_ts"), name)
 
@@ -68,16 +69,16 @@ def _add_servings(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
 
 def follow_jokes(follower: Follower) -> None:
     """Upsert each micro-batch of joke responses, counting in ``served`` the responses that carried each joke."""
-    warehouse = follower.warehouse
+    warehouse, name = follower.warehouse, "jokes"
     table = warehouse.table(JOKES).add_columns(StructType([*PROVENANCE, *columns(served=LONG)]))
 
     def load(parsed: DataFrame, mark: Mark) -> None:
-        with screened(warehouse, parsed, JOKE_QUARANTINE) as jokes:
-            batch = latest_per_key(jokes, JOKES.key, FETCH_ORDER, F.count("*").alias("served"))
+        with screened(warehouse, parsed, JOKE_QUARANTINE, name) as staged:
+            batch = latest_per_key(payloads.sound(staged), JOKES.key, FETCH_ORDER, F.count("*").alias("served"))
             table.merge(batch, _add_servings, mark)
 
     responses = follower.read(JOKE_RESPONSES).dropDuplicates(["response_id"])
-    follower.for_each_batch("jokes", payloads.parse_jokes(responses), load)
+    follower.for_each_batch(name, payloads.parse_jokes(responses), load)
 
 
 def _add_counts(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
