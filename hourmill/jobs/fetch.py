@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 
 from hourmill.functions import strict_json
 from hourmill.functions.times import timestamp_literal
-from hourmill.operators.intervals import overdue
+from hourmill.operators.intervals import LOAD_JOKES, LOAD_USERS, overdue
 from hourmill.operators.merge import delete_matching
-from hourmill.schemas import RESPONSE_SCHEMA
+from hourmill.schemas import (
+    JOB_RUNS,
+    JOB_SCHEDULES,
+    JOKE_RESPONSES,
+    RESPONSE_SCHEMA,
+    USER_RESPONSES,
+    TableSpec,
+)
 from hourmill.sources.folders import read_folder
+from hourmill.sources.inputs import input_path
 from hourmill.sources.transport import Transport
+from hourmill.sources.warehouse import Warehouse
 
 MAX_REQUESTS_PER_INTERVAL = 1_000_000
 
@@ -29,53 +38,94 @@ class FetchPolicy:
     retries: int = 1
     retry_delay_seconds: float = 0
 
-    def outcome(self) -> Column:
-        """The outcome of a landed try."""
-        good, fault = ("status_code = 200", "bad_status") if self.check_status else (strict_json.is_json("body"), "bad_json")
-        return F.expr(f"CASE WHEN status_code IS NULL THEN 'no_answer' WHEN {good} THEN 'ok' ELSE '{fault}' END")
+    def __post_init__(self) -> None:
+        if self.retries < 0 or (self.timeout_ms is not None and self.timeout_ms <= 0):
+            raise ValueError("retries must not be negative, and a time limit must be positive")
 
+    def judge(self, landed: DataFrame) -> DataFrame:
+        """Add the ``outcome`` of each landed try."""
+        if self.check_status:
+            verdict = "IF(status_code = 200, 'ok', 'bad_status')"
+        else:
+            strict_json.accept_repeated_members(landed.sparkSession)
+            verdict = f"IF({strict_json.is_json('body')}, 'ok', 'bad_json')"
+        return strict_json.evaluate_once(landed, "outcome", f"IF(status_code IS NULL, 'no_answer', {verdict})")
 
-USER_POLICY = FetchPolicy(check_status=True, timeout_ms=5000)
-JOKE_POLICY = FetchPolicy(check_status=False)
 
+@dataclass(frozen=True)
+class Service:
+    """A web service: the job that loads it, the table its answers land in, and how it is asked."""
 
-def due_requests(schedules: DataFrame, runs: DataFrame, job: str, now: datetime, per_interval: int = 1) -> DataFrame:
-    """The requests that ``job`` owes at ``now``. Their ids follow from the interval, so reruns agree on them."""
-    if not 1 <= per_interval <= MAX_REQUESTS_PER_INTERVAL:
-        raise ValueError(f"an interval takes between 1 and {MAX_REQUESTS_PER_INTERVAL} requests")
-    seconds = (F.col("logical_ts") - timestamp_literal(datetime(1970, 1, 1))).cast("bigint")
-    return (
-        overdue(schedules.where(F.col("job_name") == job), runs, now)
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(per_interval - 1))))
-        .select((seconds * MAX_REQUESTS_PER_INTERVAL + F.col("number")).alias("request_id"), "logical_ts")
-    )
+    load_job: str
+    responses: TableSpec
+    policy: FetchPolicy
+
+
+USER_POLICY = FetchPolicy(check_status=True, timeout_ms=5000)
+JOKE_POLICY = FetchPolicy(check_status=False)
+SERVICES = {
+    "users": Service(LOAD_USERS, USER_RESPONSES, USER_POLICY),
+    "jokes": Service(LOAD_JOKES, JOKE_RESPONSES, JOKE_POLICY),
+}
 
 
 def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, landing: str) -> DataFrame:
-    """Send ``requests`` (``request_id``, ``logical_ts``), append every try to ``landing`` and return that folder.
+    """Send ``requests`` (``request_id``, ``logical_ts``), append every try to ``landing`` and read it back.
 
     All first tries are landed before any retry. What is still to be asked is read from the folder
     itself, so a rerun continues where the last one stopped and never repeats a landed try.
     """
     spark = requests.sparkSession
-    strict_json.accept_repeated_members(spark)
     for try_number in range(1, policy.retries + 2):
-        landed = read_folder(spark, RESPONSE_SCHEMA, landing)
-        settled = landed.where((F.col("try_number") >= try_number) | (policy.outcome() == "ok"))
-        pending = delete_matching(requests, settled, ["request_id"]).withColumn("try_number", F.lit(try_number))
+        landed = policy.judge(read_folder(spark, RESPONSE_SCHEMA, landing))
+        settled = landed.where(f"try_number >= {try_number} OR outcome = 'ok'")
+        pending = delete_matching(requests, settled, ["request_id"])
         if try_number > 1 and policy.retry_delay_seconds and not pending.isEmpty():
             time.sleep(policy.retry_delay_seconds)
-        answers = transport(pending, policy.timeout_ms).withColumn("response_id", F.xxhash64("request_id", "try_number"))
-        answers.select(*RESPONSE_SCHEMA.names).write.mode("append").parquet(landing)
+        answers = transport(pending.withColumn("try_number", F.lit(try_number)), policy.timeout_ms)
+        responses = answers.withColumn("response_id", F.xxhash64("request_id", "try_number"))
+        responses.select(*RESPONSE_SCHEMA.names).write.mode("append").parquet(landing)
     return read_folder(spark, RESPONSE_SCHEMA, landing)
 
 
 def final_outcomes(landed: DataFrame, policy: FetchPolicy) -> DataFrame:
-    """Per request of a finished fetch, its last try. That is the good one or the last allowed, so no shuffle."""
-    strict_json.accept_repeated_members(landed.sparkSession)
+    """Per request of a finished fetch, its last try: the good one, or else the last that was allowed."""
     last = policy.retries + 1
     return (
-        landed.withColumn("outcome", F.explode(F.array(policy.outcome())))
+        policy.judge(landed)
         .where(f"try_number = {last} OR (outcome = 'ok' AND try_number < {last})")
-        .selectExpr("request_id", "try_number AS tries", "outcome", "status_code", "IF(outcome = 'ok', body, NULL) AS body")
+        .selectExpr(
+            "request_id",
+            "logical_ts",
+            "try_number AS tries",
+            "outcome",
+            "status_code",
+            "IF(outcome = 'ok', body, NULL) AS body",
+        )
+    )
+
+
+def first_request_id(logical_ts: str) -> Column:
+    """Request ids follow from their interval, so that reruns agree on them."""
+    seconds = (F.col(logical_ts) - timestamp_literal(datetime(1970, 1, 1))).cast("bigint")
+    return seconds * MAX_REQUESTS_PER_INTERVAL
+
+
+def fetch_due(
+    warehouse: Warehouse,
+    service: Service,
+    transport: Transport,
+    landing_dir: str,
+    now: datetime,
+    per_interval: int = 1,
+) -> DataFrame:
+    """Fetch for every interval that the service's load owes at ``now``; returns the landed requests' outcomes."""
+    if not 1 <= per_interval <= MAX_REQUESTS_PER_INTERVAL:
+        raise ValueError(f"an interval takes between 1 and {MAX_REQUESTS_PER_INTERVAL} requests")
+    schedule = warehouse.read(JOB_SCHEDULES).where(F.col("job_name") == service.load_job)
+    first = first_request_id("logical_ts")
+    requests = overdue(schedule, warehouse.read(JOB_RUNS), now).select(
+        F.explode(F.sequence(first, first + (per_interval - 1))).alias("request_id"), "logical_ts"
     )
+    landed = fetch(requests, transport, service.policy, input_path(landing_dir, service.responses))
+    return final_outcomes(landed, service.policy)

@@ -59,7 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
     finally:
         stream.close()
 
