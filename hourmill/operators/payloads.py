@@ -73,9 +73,10 @@ def parse_users(responses: DataFrame, optional_members: Sequence[str] = ()) -> D
     ``optional_members`` becomes a further column: the user's member of that name if it is a string.
     Only rows with a reason keep their ``body``.
     """
+    taken = {*USER_COLUMNS, *FETCH_ORDER, *QUARANTINE_SCHEMA.names}
     for member in optional_members:
-        if not re.fullmatch(r"[A-Za-z]\w*", member, re.ASCII):
-            raise ValueError(f"{member!r} cannot be the name of a column")
+        if member.lower() in taken or not re.fullmatch(r"[A-Za-z]\w*", member, re.ASCII):
+            raise ValueError(f"{member!r} cannot be the name of a new column")
     documents = strict_json.with_document(responses, "IF(status_code = 200, body, NULL)")
     judged = _with_reason(
         read_records(documents, USER_FIELDS, FIRST_RESULT),

@@ -22,7 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_settings_lock = threading.RLock()
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+_setting_turns: dict[frozenset[str], threading.RLock] = {}
 
 
 def build_session(app_name: str = "hourmill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,8 +35,8 @@ def build_session(app_name: str = "hourmill", settings: Mapping[str, str] | None
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a short block and put the earlier values back."""
-    with _settings_lock:
+    """Apply session settings inside a block. Threads that scope the same settings take turns."""
+    with _setting_turns.setdefault(frozenset(settings), threading.RLock()):
         earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
@@ -66,6 +68,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark, left to itself, would give these rows to fewer tasks than there are cores."""
+    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows one side of a join to be broadcast with."""
     return spark._jconf.autoBroadcastJoinThreshold()

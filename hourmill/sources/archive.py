@@ -34,5 +34,5 @@ def archive_responses(responses: DataFrame, folder: str) -> None:
     archived = read_archive(responses.sparkSession, folder).where(F.col("logical_date").isin(days))
     once = responses.select(*RESPONSE_SCHEMA.names).dropDuplicates(["response_id"])
     fresh = delete_matching(once, archived, ["response_id"])
-    dated = fresh.withColumn("logical_date", F.to_date("logical_ts")).hint("rebalance", "logical_date")
+    dated = folders.gathered_by(fresh.withColumn("logical_date", F.to_date("logical_ts")), "logical_date")
     dated.write.mode("append").partitionBy("logical_date").options(**_FORMAT).json(folder)

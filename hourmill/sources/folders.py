@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.errors import MissingArguments
-from hourmill.session import java_class, scoped_settings
+from hourmill.session import is_small, java_class, scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -145,6 +145,17 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(unquote(file).rsplit(separator, 1)[1] for file in listed)
 
 
+def gathered_by(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Shuffle rows ahead of a partitioned write, so that each folder gets few files.
+
+    An oversized partition is split over several tasks. For a small input the cost lies in opening
+    files, so that is spread over all cores instead.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_column)
+    return rows.hint("rebalance", partition_column)
+
+
 def materialize(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder and read them back, which also cuts their lineage."""
     rows.write.parquet(folder)

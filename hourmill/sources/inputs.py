@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.schemas import TableSpec
-from hourmill.session import estimated_bytes
-
-SPLIT_BYTES = 4 * 1024 * 1024
-"""Spark cuts a file into pieces no smaller than this."""
+from hourmill.session import is_small
 
 
 def input_path(data_dir: str, spec: TableSpec) -> str:
@@ -28,7 +25,6 @@ def read_responses(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataF
     are cores is spread out first. Larger inputs are parsed where they are read.
     """
     responses = read_input(spark, data_dir, spec)
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(responses) < cores * SPLIT_BYTES:
-        return responses.repartition(cores, "response_id")
+    if is_small(responses):
+        return responses.repartition(spark.sparkContext.defaultParallelism, "response_id")
     return responses

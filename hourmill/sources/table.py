@@ -313,8 +313,7 @@ class Draft:
         if partitioning:
             rows = rows.withColumn(partitioning.name, partitioning.column())
             if not arranged:
-                # Gathers each partition into few files, and splits an oversized one over several tasks.
-                rows = rows.hint("rebalance", partitioning.name)
+                rows = folders.gathered_by(rows, partitioning.name)
         elif self.table.spec.single_file:
             rows = rows.coalesce(1)
         rows.write.parquet(folder, partitionBy=partitioning and partitioning.name)

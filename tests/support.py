@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hourmill import schemas
 from hourmill.schemas import TableSpec
+from hourmill.sources.table import Table, Version
+from hourmill.sources.warehouse import Warehouse
 
 INPUT_TABLES = (
     *schemas.CORE_TABLES,
@@ -99,11 +104,34 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFra
     return spark.createDataFrame(arrow_table(spec, rows), spec.schema)
 
 
+def store(warehouse: Warehouse, spec: TableSpec, rows: Iterable[dict]) -> None:
+    warehouse.table(spec).append(frame(warehouse.spark, spec, rows))
+
+
+@contextmanager
+def failing_commits(
+    spec: TableSpec, surfaces_as: type[Exception] = InterruptedError, after_commit: bool = False
+) -> Iterator[None]:
+    """Expect the block to be broken off at its first change to a table's rows, just before or just after it shows."""
+    publish = Table._publish
+
+    def interrupted(table: Table, state: Version) -> bool:
+        if table.spec.name != spec.name or state.number == 0 or state.files == table.version().files:
+            return publish(table, state)
+        if after_commit:
+            publish(table, state)
+        raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Table, "_publish", interrupted), pytest.raises(surfaces_as, match="stopped by the test"):
+        yield
+
+
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     """A folder with all input tables; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for spec in INPUT_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
+        table_folder = folder / f"{spec.name}.parquet"
+        table_folder.mkdir(parents=True)
+        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), table_folder / "part-0.parquet")
     return str(folder)
 
 
