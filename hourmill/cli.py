@@ -20,7 +20,7 @@ from hourmill.plans.catalog import all_plans
 from hourmill.session import build_session
 from hourmill.sources.archive import archive_responses
 from hourmill.sources.database import configured_database
-from hourmill.sources.inputs import read_input, read_responses
+from hourmill.sources.inputs import read_input
 from hourmill.sources.sql_export import export_inserts
 from hourmill.sources.transport import http_transport
 from hourmill.sources.warehouse import Warehouse
@@ -110,14 +110,14 @@ def fetch_due(spark: SparkSession, args: Namespace) -> None:
 @command(*WAREHOUSE, INPUT, RUN, option("--add-member", action="append", default=[], help="keep as a column"))
 def load_users(spark: SparkSession, args: Namespace) -> None:
     """Upsert landed user responses into the registration table."""
-    responses = read_responses(spark, args.input, schemas.USER_RESPONSES)
+    responses = read_input(spark, args.input, schemas.USER_RESPONSES)
     loads.load_users(_warehouse(spark, args), responses, args.run, args.add_member)
 
 
 @command(*WAREHOUSE, INPUT, RUN)
 def load_and_refresh(spark: SparkSession, args: Namespace) -> None:
     """Load users, then refresh the loaded days in both marts."""
-    responses = read_responses(spark, args.input, schemas.USER_RESPONSES)
+    responses = read_input(spark, args.input, schemas.USER_RESPONSES)
     marts.load_and_refresh(_warehouse(spark, args), responses, args.run)
 
 
@@ -125,7 +125,7 @@ def load_and_refresh(spark: SparkSession, args: Namespace) -> None:
 def load_jokes(spark: SparkSession, args: Namespace) -> None:
     """Merge landed joke responses into the joke table."""
     load = loads.load_jokes_staged if args.staged else loads.load_jokes
-    load(_warehouse(spark, args), read_responses(spark, args.input, schemas.JOKE_RESPONSES), args.run)
+    load(_warehouse(spark, args), read_input(spark, args.input, schemas.JOKE_RESPONSES), args.run)
 
 
 @command(
@@ -140,7 +140,7 @@ def load_jokes(spark: SparkSession, args: Namespace) -> None:
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load every interval of a range that has no successful run, and record it in the run log."""
     job = {"users": backfill.backfill_users, "jokes": backfill.backfill_jokes}[args.service]
-    responses = read_responses(spark, args.input, fetch.SERVICES[args.service].responses)
+    responses = read_input(spark, args.input, fetch.SERVICES[args.service].responses)
     job(_warehouse(spark, args), responses, Span(args.start, args.end, args.step_hours), args.run)
 
 

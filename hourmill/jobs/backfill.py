@@ -1,7 +1,7 @@
 """Catching up: one job over all the intervals that have no successful run, instead of one run each.
 
 An interval is recorded as done once something was loaded for it. Intervals for which nothing sound
-has landed stay missing, so that they can be fetched again.
+has landed stay missing, so that a later answer still gets loaded.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.times import timestamp_literal
-from hourmill.jobs.loads import latest_jokes, screened, upsert_users
+from hourmill.jobs.loads import latest_jokes, screened_jokes, screened_users, upsert_users
 from hourmill.jobs.run_log import recorded_on_success
 from hourmill.operators.audits import hourly_account
 from hourmill.operators.intervals import LOAD_JOKES, LOAD_USERS, Span, unfinished
 from hourmill.operators.merge import matching
-from hourmill.operators.payloads import FETCH_ORDER, parse_jokes, parse_users, sound
-from hourmill.schemas import JOB_RUNS, JOKE_QUARANTINE, JOKES, USER_QUARANTINE
+from hourmill.operators.payloads import FETCH_ORDER, sound
+from hourmill.schemas import JOB_RUNS, JOKES
 from hourmill.sources.warehouse import Warehouse
 
 CATCH_UP_ORDER = ("logical_ts", *FETCH_ORDER)
@@ -39,24 +39,22 @@ def _landed_for(responses: DataFrame, missing: DataFrame, span: Span) -> DataFra
 def backfill_users(warehouse: Warehouse, responses: DataFrame, span: Span, run: str = "backfill") -> None:
     """Load the user responses of every interval in ``span`` that the user load has not finished."""
     landed = _landed_for(responses, _missing(warehouse, LOAD_USERS, span), span)
-    with (
-        screened(warehouse, parse_users(landed), USER_QUARANTINE, run) as staged,
-        recorded_on_success(warehouse, LOAD_USERS, sound(staged)),
-    ):
-        upsert_users(warehouse, sound(staged), run, CATCH_UP_ORDER)
+    with screened_users(warehouse, landed, run) as parsed:
+        users = sound(parsed)
+        with recorded_on_success(warehouse, LOAD_USERS, users):
+            upsert_users(warehouse, users, run, CATCH_UP_ORDER)
 
 
-def backfill_jokes(warehouse: Warehouse, responses: DataFrame, span: Span, run: str = "backfill") -> DataFrame:
+def backfill_jokes(
+    warehouse: Warehouse, responses: DataFrame, span: Span, run: str = "backfill"
+) -> DataFrame:
     """Load the joke responses of every unfinished interval in ``span``, and account for each interval."""
     table = warehouse.table(JOKES)
     missing = _missing(warehouse, LOAD_JOKES, span)
-    parsed = parse_jokes(_landed_for(responses, missing, span))
-    with (
-        screened(warehouse, parsed, JOKE_QUARANTINE, run) as staged,
-        recorded_on_success(warehouse, LOAD_JOKES, sound(staged)),
-    ):
-        account = hourly_account(staged, table.read(), "id", CATCH_UP_ORDER)
-        table.merge(latest_jokes(sound(staged), CATCH_UP_ORDER))
+    with screened_jokes(warehouse, _landed_for(responses, missing, span), run) as parsed:
+        account = hourly_account(parsed, table.read(), "id", CATCH_UP_ORDER)
+        with recorded_on_success(warehouse, LOAD_JOKES, sound(parsed)):
+            table.merge(latest_jokes(parsed, CATCH_UP_ORDER))
     figures = account.selectExpr(
         "logical_ts",
         "landed - copies AS responses",

@@ -7,25 +7,38 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from hourmill.operators.keys import require_key
 from hourmill.operators.merge import latest_per_key
 from hourmill.operators.payloads import FETCH_ORDER, parse_jokes, parse_users, sound, unsound
-from hourmill.schemas import JOKE_QUARANTINE, JOKES, REGISTRATIONS, TEXT, USER_QUARANTINE, TableSpec, columns
+from hourmill.schemas import JOKE_QUARANTINE, JOKES, REGISTRATIONS, TEXT, USER_QUARANTINE, columns
 from hourmill.sources.folders import checkpointed
 from hourmill.sources.warehouse import Warehouse
 
 
 @contextmanager
-def screened(warehouse: Warehouse, parsed: DataFrame, quarantine: TableSpec, run: str) -> Iterator[DataFrame]:
-    """Stage parsed responses, so that no body is parsed twice, and quarantine the unsound among them."""
-    with warehouse.staged(quarantine, run, parsed) as staged:
-        warehouse.table(quarantine).insert_missing(unsound(staged))
-        yield staged
+def screened_users(
+    warehouse: Warehouse, responses: DataFrame, run: str, optional_members: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """Parse user responses into staging, so that no body is parsed twice, and quarantine the unsound."""
+    with warehouse.staged("parsed_users", run, parse_users(responses, optional_members)) as parsed:
+        warehouse.table(USER_QUARANTINE).insert_missing(unsound(parsed))
+        yield parsed
 
 
-def upsert_users(warehouse: Warehouse, users: DataFrame, run: str, order: Sequence[str] = FETCH_ORDER) -> None:
+@contextmanager
+def screened_jokes(warehouse: Warehouse, responses: DataFrame, run: str) -> Iterator[DataFrame]:
+    """Parse joke responses into staging and quarantine the unsound."""
+    with warehouse.staged("parsed_jokes", run, parse_jokes(responses)) as parsed:
+        warehouse.table(JOKE_QUARANTINE).insert_missing(unsound(parsed))
+        yield parsed
+
+
+def upsert_users(
+    warehouse: Warehouse, users: DataFrame, run: str, order: Sequence[str] = FETCH_ORDER
+) -> None:
     """Stage each user's last row by ``order``, check the key, and upsert into the registration table."""
-    winners = latest_per_key(users, REGISTRATIONS.key, order)
-    with warehouse.staged(REGISTRATIONS, run, winners, check_key=True) as batch:
+    with warehouse.staged(REGISTRATIONS.name, run, latest_per_key(users, REGISTRATIONS.key, order)) as batch:
+        require_key(batch, REGISTRATIONS)
         warehouse.table(REGISTRATIONS).merge(batch)
 
 
@@ -37,29 +50,28 @@ def load_users(
     ``optional_members`` names members that the service has begun to send. Each becomes a nullable
     text column of the table, without a rewrite of the stored rows.
     """
-    parsed = parse_users(responses, optional_members)
-    warehouse.table(REGISTRATIONS).add_columns(columns(**dict.fromkeys(optional_members, TEXT)))
-    with screened(warehouse, parsed, USER_QUARANTINE, run) as staged:
-        upsert_users(warehouse, sound(staged), run)
+    with screened_users(warehouse, responses, run, optional_members) as parsed:
+        warehouse.table(REGISTRATIONS).add_columns(columns(**dict.fromkeys(optional_members, TEXT)))
+        upsert_users(warehouse, sound(parsed), run)
 
 
-def latest_jokes(jokes: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
-    """Each joke's last row by ``order``, in the columns of the joke table."""
-    return latest_per_key(jokes, JOKES.key, order).select(*JOKES.schema.names)
+def latest_jokes(parsed: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+    """Each joke's last sound response by ``order``."""
+    return latest_per_key(sound(parsed), JOKES.key, order)
 
 
 def load_jokes(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> None:
     """Upsert joke responses straight into the joke table."""
-    with screened(warehouse, parse_jokes(responses), JOKE_QUARANTINE, run) as staged:
-        warehouse.table(JOKES).merge(latest_jokes(sound(staged)))
+    with screened_jokes(warehouse, responses, run) as parsed:
+        warehouse.table(JOKES).merge(latest_jokes(parsed))
 
 
 def load_jokes_staged(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> DataFrame:
     """Load jokes through staging, by delete and insert. Returns each staged ``id`` with its ``action``."""
     table = warehouse.table(JOKES)
     with (
-        screened(warehouse, parse_jokes(responses), JOKE_QUARANTINE, run) as staged,
-        warehouse.staged(JOKES, run, latest_jokes(sound(staged))) as batch,
+        screened_jokes(warehouse, responses, run) as parsed,
+        warehouse.staged(JOKES.name, run, latest_jokes(parsed)) as batch,
     ):
         published = table.delete_insert(batch)
         replaced = table.read(version=published.number - 1).selectExpr("id", "'replaced' AS action")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -10,16 +11,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from hourmill.functions.times import falls_on
-from hourmill.jobs.loads import screened, upsert_users
+from hourmill.jobs.loads import screened_users, upsert_users
 from hourmill.jobs.run_log import recorded_on_success
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_USERS, released
 from hourmill.operators.keys import require_key
 from hourmill.operators.marts import daily_counts, detail_rows, distinct_days, with_requested_day
-from hourmill.operators.payloads import parse_users, sound
-from hourmill.schemas import JOB_RUNS, REFUSED_RELOADS, REGISTRATIONS, USER_QUARANTINE, USERS_COUNT, USERS_MART
+from hourmill.operators.payloads import sound
+from hourmill.schemas import JOB_RUNS, REFUSED_RELOADS, REGISTRATIONS, USERS_COUNT, USERS_MART
 from hourmill.sources.table import Draft
 from hourmill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def registered_on(warehouse: Warehouse, days: Collection[date] | None) -> DataFrame:
     """The registrations of ``days``, read from those days' files only. ``None`` stands for all days."""
@@ -31,13 +34,13 @@ def registered_on(warehouse: Warehouse, days: Collection[date] | None) -> DataFr
 
 def refresh_detail(warehouse: Warehouse, days: Collection[date] | None, run: str = "refresh") -> None:
     """Replace or insert the detail mart's rows of the users registered on ``days``. All others stay."""
-    with warehouse.staged(USERS_MART, run, detail_rows(registered_on(warehouse, days))) as batch:
+    with warehouse.staged(USERS_MART.name, run, detail_rows(registered_on(warehouse, days))) as batch:
         warehouse.table(USERS_MART).delete_insert(batch)
 
 
 def refresh_counts(warehouse: Warehouse, days: Collection[date] | None, run: str = "refresh") -> None:
     """Count ``days`` again. A day without users yields no count, so its old one survives."""
-    with warehouse.staged(USERS_COUNT, run, daily_counts(registered_on(warehouse, days))) as batch:
+    with warehouse.staged(USERS_COUNT.name, run, daily_counts(registered_on(warehouse, days))) as batch:
         warehouse.table(USERS_COUNT).merge(batch)
 
 
@@ -74,9 +77,12 @@ def reload_counts(warehouse: Warehouse, requests: DataFrame) -> list[date]:
     Requests that name no real date go to the table of refused reloads.
     """
     judged = with_requested_day(requests)
-    warehouse.table(REFUSED_RELOADS).insert_missing(judged.where("day IS NULL"))
-    counts = daily_counts(registered_on(warehouse, distinct_days(judged, "day")))
-    with warehouse.staged(USERS_COUNT, "reload", counts) as batch:
+    requests_per_day = dict(judged.groupBy("day").count().collect())
+    if refused := requests_per_day.pop(None, 0):
+        warehouse.table(REFUSED_RELOADS).insert_missing(judged.where("day IS NULL"))
+        log.warning("%d reload requests name no real date; see the table %s", refused, REFUSED_RELOADS.name)
+    counts = daily_counts(registered_on(warehouse, list(requests_per_day)))
+    with warehouse.staged(USERS_COUNT.name, "reload", counts) as batch:
         warehouse.table(USERS_COUNT).merge(batch)
         return distinct_days(batch, "registration_date")
 
@@ -86,7 +92,7 @@ def rebuild_detail(warehouse: Warehouse) -> None:
 
     def rebuild(draft: Draft) -> None:
         draft.clear().insert(detail_rows(warehouse.read(REGISTRATIONS)))
-        require_key(draft.rows(), USERS_MART.key, USERS_MART.name)
+        require_key(draft.rows(), USERS_MART)
 
     warehouse.table(USERS_MART).commit(rebuild)
 
@@ -98,8 +104,8 @@ def rebuild_counts(warehouse: Warehouse) -> None:
 
 def load_and_refresh(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> None:
     """Load user responses and then, only if that succeeded, refresh their days in both marts."""
-    with screened(warehouse, parse_users(responses), USER_QUARANTINE, run) as staged:
-        users = sound(staged)
+    with screened_users(warehouse, responses, run) as parsed:
+        users = sound(parsed)
         upsert_users(warehouse, users, run)
         days = distinct_days(users, "logical_ts")
     refresh_marts(warehouse, days, run)

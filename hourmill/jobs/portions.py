@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hourmill.jobs.loads import screened
+from hourmill.jobs.loads import screened_users
 from hourmill.operators.merge import latest_per_key, upsert_newer
-from hourmill.operators.payloads import FETCH_ORDER, parse_users, sound
-from hourmill.schemas import LONG, REGISTRATIONS, TEXT, TIME, USER_QUARANTINE, TableSpec, columns
+from hourmill.operators.payloads import FETCH_ORDER, sound
+from hourmill.schemas import LONG, REGISTRATIONS, TEXT, TIME, TableSpec, columns
 from hourmill.sources.table import Mark
 from hourmill.sources.warehouse import Warehouse
 
@@ -22,28 +21,25 @@ MERGED_RESPONSES = TableSpec("merged_responses", columns(response_id=LONG, login
 
 
 def upsert_later_fetched(warehouse: Warehouse, users: DataFrame, run: str, mark: Mark) -> None:
-    """Upsert users, except where the stored row came from a later response. Order and repeats don't matter."""
+    """Upsert users, except where the stored row came from a later response, so that order doesn't matter."""
     table = warehouse.table(REGISTRATIONS).add_columns(PROVENANCE)
-    with warehouse.staged(REGISTRATIONS, run, latest_per_key(users, REGISTRATIONS.key, FETCH_ORDER)) as batch:
+    winners = latest_per_key(users, REGISTRATIONS.key, FETCH_ORDER)
+    with warehouse.staged(REGISTRATIONS.name, run, winners) as batch:
         table.merge(batch, partial(upsert_newer, order=FETCH_ORDER), mark)
 
 
-def staged_portion(warehouse: Warehouse, responses: DataFrame, load_name: str) -> AbstractContextManager[DataFrame]:
-    """Stage a portion in place of any leftover staging, and quarantine its unsound responses."""
-    return screened(warehouse, parse_users(responses), USER_QUARANTINE, load_name)
-
-
 def load_portions(warehouse: Warehouse, portions: Sequence[DataFrame], load_name: str) -> None:
     """Load the portions that an earlier run under ``load_name`` has not finished.
 
-    A portion is recorded only after its merge. A stop in between repeats the merge, to no effect.
+    A portion is recorded only after its merge, and the table knows which portion it took last. So
+    wherever a run stops, the next one loses no response and applies none twice.
     """
     ledger = warehouse.table(MERGED_RESPONSES)
     for number, responses in enumerate(portions):
         mark = Mark(load_name, number)
         if ledger.version().includes(mark):
             continue
-        with staged_portion(warehouse, responses, load_name) as staged:
-            users = sound(staged)
+        with screened_users(warehouse, responses, load_name) as parsed:
+            users = sound(parsed)
             upsert_later_fetched(warehouse, users, load_name, mark)
             ledger.insert_missing(users.select(*MERGED_RESPONSES.schema.names).distinct(), mark)

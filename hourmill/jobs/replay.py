@@ -35,14 +35,14 @@ def last_executed(accepted: DataFrame) -> DataFrame:
 
 def replay(warehouse: Warehouse, accepted: DataFrame, run: str = "replay") -> Version:
     """Publish what upserting the batches in their order of execution would leave."""
-    with warehouse.staged(REGISTRATIONS, run, last_executed(accepted)) as batch:
+    with warehouse.staged(REGISTRATIONS.name, run, last_executed(accepted)) as batch:
         return warehouse.table(REGISTRATIONS).merge(batch)
 
 
 def merge_newest(warehouse: Warehouse, accepted: DataFrame, run: str = "replay") -> Version:
     """Keep each user's latest registration, so that a late run for an old hour cannot overwrite it."""
     newest = latest_per_key(accepted, REGISTRATIONS.key, ["login_registration_ts", *EXECUTION_ORDER])
-    with warehouse.staged(REGISTRATIONS, run, newest) as batch:
+    with warehouse.staged(REGISTRATIONS.name, run, newest) as batch:
         return warehouse.table(REGISTRATIONS).merge(batch, partial(upsert_newer, order=["login_registration_ts"]))
 
 
@@ -53,7 +53,7 @@ def replay_and_recount(warehouse: Warehouse, accepted: DataFrame, run: str = "re
     a run that stops in between leaves them for the next one.
     """
     registrations, noted = warehouse.table(REGISTRATIONS), warehouse.table(DAYS_TO_RECOUNT)
-    with warehouse.staged(REGISTRATIONS, run, last_executed(accepted)) as batch:
+    with warehouse.staged(REGISTRATIONS.name, run, last_executed(accepted)) as batch:
         replaced = matching(registrations.read(), batch, REGISTRATIONS.key)
         times = batch.select("login_registration_ts").union(replaced.select("login_registration_ts"))
         notes = noted.append(dated(times).select("registration_date").distinct())
@@ -67,7 +67,7 @@ def replay_and_recount(warehouse: Warehouse, accepted: DataFrame, run: str = "re
         .groupBy("registration_date")
         .agg(F.max("cnt").alias("cnt"))
     )
-    with warehouse.staged(USERS_COUNT, run, counts) as batch:
+    with warehouse.staged(USERS_COUNT.name, run, counts) as batch:
         warehouse.table(USERS_COUNT).merge(batch)
     noted.commit(lambda draft: draft.unlist(notes.files))
     return days

@@ -26,7 +26,7 @@ def create_tables(warehouse: Warehouse) -> list[Table]:
 
 def import_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Copy rows into a table after checking their key. A row that is already stored is not replaced."""
-    require_key(rows, spec.key, spec.name)
+    require_key(rows, spec)
     warehouse.table(spec).insert_missing(rows)
 
 

@@ -9,7 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.operators.payloads import FIRST_RESULT, HAS_RESULTS, USER_FIELDS, answered_documents
+from hourmill.operators.payloads import (
+    FIRST_RESULT,
+    HAS_RESULTS,
+    USER_FIELDS,
+    answered_documents,
+    spread_for_parsing,
+)
 from hourmill.operators.records import read_records
 from hourmill.session import ship_with_tasks
 
@@ -72,7 +78,8 @@ def observed_paths(responses: DataFrame) -> DataFrame:
     """
     ship_with_tasks(__name__)
     bodies = (
-        responses.where("status_code = 200 AND body IS NOT NULL")
+        spread_for_parsing(responses)
+        .where("status_code = 200 AND body IS NOT NULL")
         .select("response_id", "fetched_ts", "body")
         .distinct()
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.errors import KeyViolation
+from hourmill.schemas import TableSpec
 
 
 def key_faults(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -16,8 +17,7 @@ def key_faults(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("occurrences")).where(f"occurrences > 1 OR {has_null}")
 
 
-def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
-    """Raise :class:`KeyViolation` unless ``key`` is unique and never null."""
-    faults = key_faults(rows, key)
-    if not faults.isEmpty():
-        raise KeyViolation(f"{table_name}: {faults.count()} values of ({', '.join(key)}) are null or repeated")
+def require_key(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise :class:`KeyViolation` unless the table's key is unique and never null in ``rows``."""
+    if faults := key_faults(rows, spec.key).count():
+        raise KeyViolation(f"{spec.name}: {faults} values of ({', '.join(spec.key)}) are null or repeated")

@@ -13,6 +13,7 @@ from hourmill.functions.times import interval_label
 from hourmill.operators import records
 from hourmill.operators.records import Field, read_records
 from hourmill.schemas import DEGREES, JOKES, QUARANTINE_SCHEMA, USER_COLUMNS
+from hourmill.session import is_small
 
 _COORDINATE = records.decimal(DEGREES.precision, DEGREES.scale)
 
@@ -47,9 +48,23 @@ FETCH_ORDER = ("fetched_ts", "response_id")
 """Of several responses for one key, the last in this order counts."""
 
 
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Give every core a share of a small input, as compressed JSON is tiny on disk but costly to parse.
+
+    Larger inputs already have enough splits and are parsed where they are read.
+    """
+    if not is_small(responses):
+        return responses
+    return responses.repartition(responses.sparkSession.sparkContext.defaultParallelism, "response_id")
+
+
+def _documents(responses: DataFrame, text: str = "body") -> DataFrame:
+    return strict_json.with_document(spread_for_parsing(responses), text)
+
+
 def answered_documents(responses: DataFrame) -> DataFrame:
     """The responses with status 200, each with its body parsed as ``document``."""
-    return strict_json.with_document(responses.where("status_code = 200"), "body")
+    return _documents(responses.where("status_code = 200"))
 
 
 def _with_reason(rows: DataFrame, envelope_faults: dict[str, str]) -> DataFrame:
@@ -77,7 +92,7 @@ def parse_users(responses: DataFrame, optional_members: Sequence[str] = ()) -> D
     for member in optional_members:
         if member.lower() in taken or not re.fullmatch(r"[A-Za-z]\w*", member, re.ASCII):
             raise ValueError(f"{member!r} cannot be the name of a new column")
-    documents = strict_json.with_document(responses, "IF(status_code = 200, body, NULL)")
+    documents = _documents(responses, "IF(status_code = 200, body, NULL)")
     judged = _with_reason(
         read_records(documents, USER_FIELDS, FIRST_RESULT),
         {
@@ -99,7 +114,7 @@ def parse_jokes(responses: DataFrame) -> DataFrame:
 
     The status is not looked at. The load time is the time of the fetch, so a rerun gives the same rows.
     """
-    jokes = read_records(strict_json.with_document(responses, "body"), JOKE_FIELDS, "$")
+    jokes = read_records(_documents(responses), JOKE_FIELDS, "$")
     judged = _with_reason(jokes, {"bad_json": f"NOT {strict_json.is_object('document')}"})
     return _parsed(judged.selectExpr("*", "fetched_ts AS load_ts"), *JOKES.schema.names)
 
@@ -116,13 +131,13 @@ def unsound(parsed: DataFrame) -> DataFrame:
 
 def all_users(responses: DataFrame) -> DataFrame:
     """Every sound user of every response, with its place in ``results``; a bad one spoils no other."""
-    once = responses.select("response_id", "logical_ts", "status_code", "body").distinct()
-    users = read_records(answered_documents(once), USER_FIELDS, "$.results", each=True)
+    users = read_records(answered_documents(responses), USER_FIELDS, "$.results", each=True)
     return (
         _with_reason(users, {})
         .where("reason IS NULL")
         .withColumnRenamed("logical_ts", "login_registration_ts")
         .selectExpr("response_id", "record_index AS result_index", *USER_COLUMNS)
+        .distinct()
     )
 
 
@@ -135,7 +150,7 @@ def first_uuids(responses: DataFrame) -> DataFrame:
 
 def printed_jokes(responses: DataFrame) -> DataFrame:
     """Per response that has a setup and a punchline, its printed ``line`` and ``interval_label``."""
-    wording = read_records(strict_json.with_document(responses, "body"), JOKE_WORDING, "$")
+    wording = read_records(_documents(responses), JOKE_WORDING, "$")
     lines = wording.select(
         "response_id",
         interval_label("logical_ts").alias("interval_label"),

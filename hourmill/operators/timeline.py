@@ -6,14 +6,25 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 10_000
 """About how many rows of one key make a slice, while the number of cuts is below its bound."""
 
 CUTS_PER_SHUFFLE_PARTITION = 16
-MAX_CUTS = 65_536
+MAX_CUTS = 32_768
+
+
+def _draw(positions: DataFrame, slice_rows: int) -> list[Row]:
+    """About one row in ``slice_rows``, picked by hash; fewer where that would pass the bound on cuts."""
+    total = positions.count()
+    if total <= 2 * slice_rows:
+        return []
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(partitions * CUTS_PER_SHUFFLE_PARTITION, MAX_CUTS)
+    picked = F.pmod(F.xxhash64(*positions.columns), F.lit(max(slice_rows, total // most))) == 0
+    return positions.where(picked).distinct().take(2 * most)
 
 
 class Timeline:
@@ -28,14 +39,7 @@ class Timeline:
         self.key = key
         self.order = list(order)
         positions = rows.select(key, *order).where(f"{key} IS NOT NULL")
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ticket = F.xxhash64(key, *order)
-        drawn = (
-            positions.where(F.pmod(ticket, F.lit(slice_rows)) == 0)
-            .distinct()
-            .orderBy(ticket)
-            .take(min(partitions * CUTS_PER_SHUFFLE_PARTITION, MAX_CUTS))
-        )
+        drawn = _draw(positions, slice_rows)
         self.hot_keys = {value for value, draws in Counter(row[0] for row in drawn).items() if draws > 1}
         self._cuts = [row.asDict() for row in drawn if row[0] in self.hot_keys]
         self._position_type = positions.schema.simpleString()

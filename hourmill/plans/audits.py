@@ -8,7 +8,7 @@ from hourmill.operators import audits, marts, payloads
 from hourmill.operators.history import joke_revisions
 from hourmill.operators.profile import column_profile
 from hourmill.schemas import JOKE_RESPONSES, JOKES, REGISTRATIONS, USER_RESPONSES, USERS_COUNT, USERS_MART
-from hourmill.sources.inputs import read_input, read_responses
+from hourmill.sources.inputs import read_input
 
 
 def registration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def registration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logical hour, how many landed user rows are copies, rejected, superseded, updated and inserted."""
-    parsed = payloads.parse_users(read_responses(spark, data_dir, USER_RESPONSES))
+    parsed = payloads.parse_users(read_input(spark, data_dir, USER_RESPONSES))
     return audits.hourly_account(parsed, read_input(spark, data_dir, REGISTRATIONS), "login_uuid")
 
 
@@ -29,7 +29,7 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_moved_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many returning users the load moves between each pair of days, leaving the old count stale."""
-    users = payloads.sound(payloads.parse_users(read_responses(spark, data_dir, USER_RESPONSES)))
+    users = payloads.sound(payloads.parse_users(read_input(spark, data_dir, USER_RESPONSES)))
     return audits.moves_between_days(users, read_input(spark, data_dir, REGISTRATIONS))
 
 
@@ -46,5 +46,5 @@ def users_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jokes_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wording of every joke, including those that the upsert overwrites."""
-    served = payloads.sound(payloads.parse_jokes(read_responses(spark, data_dir, JOKE_RESPONSES)))
+    served = payloads.sound(payloads.parse_jokes(read_input(spark, data_dir, JOKE_RESPONSES)))
     return joke_revisions(served, read_input(spark, data_dir, JOKES))

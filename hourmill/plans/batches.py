@@ -12,7 +12,7 @@ from hourmill.jobs.replay import admit_batches, last_executed, merge_newest, rep
 from hourmill.operators import batches, history
 from hourmill.plans.defaults import ROLLBACK_CUT
 from hourmill.schemas import REGISTRATIONS, USER_BATCHES, USERS_COUNT
-from hourmill.sources.folders import materialize, work_folder
+from hourmill.sources.folders import checkpointed
 from hourmill.sources.inputs import read_input
 from hourmill.sources.warehouse import Warehouse
 
@@ -80,7 +80,7 @@ def users_count_serial_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that merging and recounting batch after batch would leave, beside the true ones."""
     mart = Warehouse.scratch(spark, data_dir).table(USERS_COUNT)
     counts = history.serial_counts(*_accepted_and_stored(spark, data_dir), mart.read())
-    report = materialize(counts, work_folder(spark, "serial-counts"))
+    report = checkpointed(counts, "serial-counts")
     mart.overwrite(report)
     return report
 
@@ -88,13 +88,13 @@ def users_count_serial_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each accepted row did to its user, written to a folder for consumers downstream."""
     feed = history.change_feed(*_accepted_and_stored(spark, data_dir))
-    return materialize(feed, work_folder(spark, "change-feed"))
+    return checkpointed(feed, "change-feed")
 
 
 def users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written history of every version of every user, with validity periods."""
     versions = history.user_versions(*_accepted_and_stored(spark, data_dir))
-    return materialize(versions, work_folder(spark, "users-history"))
+    return checkpointed(versions, "users-history")
 
 
 def merge_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

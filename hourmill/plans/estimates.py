@@ -10,14 +10,14 @@ from hourmill.operators.audits import both_sources
 from hourmill.operators.key_filter import build_key_filter, probe_key_filter
 from hourmill.operators.payloads import first_uuids
 from hourmill.schemas import JOKE_RESPONSES, REGISTRATIONS, USER_BATCHES, USER_RESPONSES
-from hourmill.sources.folders import materialize, work_folder
-from hourmill.sources.inputs import read_input, read_responses
+from hourmill.sources.folders import checkpointed
+from hourmill.sources.inputs import read_input
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different users were sent per day, month and overall, from written daily summaries."""
-    daily = sketches.daily_user_sketches(first_uuids(read_responses(spark, data_dir, USER_RESPONSES)))
-    return sketches.distinct_users_by_period(materialize(daily, work_folder(spark, "user-sketches")))
+    daily = sketches.daily_user_sketches(first_uuids(read_input(spark, data_dir, USER_RESPONSES)))
+    return sketches.distinct_users_by_period(checkpointed(daily, "user-sketches"))
 
 
 def approx_fetch_latency(spark: SparkSession, data_dir: str, limit_ms: int = USER_POLICY.timeout_ms) -> DataFrame:
@@ -28,12 +28,12 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str, limit_ms: int = USE
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The UUIDs that make up more than ``share`` of all responses and so skew every merge."""
-    uuids = first_uuids(read_responses(spark, data_dir, USER_RESPONSES))
+    uuids = first_uuids(read_input(spark, data_dir, USER_RESPONSES))
     return sketches.frequent_keys(uuids, "login_uuid", share).withColumnRenamed("occurrences", "responses")
 
 
 def approx_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key in the waiting batches, whether a written filter of the stored keys may contain it."""
     built = build_key_filter(read_input(spark, data_dir, REGISTRATIONS), "login_uuid")
-    key_filter = materialize(built, work_folder(spark, "key-filter"))
+    key_filter = checkpointed(built, "key-filter")
     return probe_key_filter(key_filter, read_input(spark, data_dir, USER_BATCHES), "login_uuid")

@@ -15,14 +15,14 @@ from hourmill.operators.intervals import Span
 from hourmill.operators.marts import dated, rows_by_day
 from hourmill.plans.defaults import HISTORY_END, HISTORY_START
 from hourmill.schemas import JOKE_RESPONSES, JOKES, REGISTRATIONS, USER_RESPONSES, USERS_COUNT, USERS_MART
-from hourmill.sources.inputs import read_input, read_responses
+from hourmill.sources.inputs import read_input
 from hourmill.sources.warehouse import Warehouse
 
 
 def users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registration table after every sound user response has been upserted into it."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    load_users(warehouse, read_responses(spark, data_dir, USER_RESPONSES))
+    load_users(warehouse, read_input(spark, data_dir, USER_RESPONSES))
     return warehouse.read(REGISTRATIONS)
 
 
@@ -30,21 +30,21 @@ def users_schema_evolution(spark: SparkSession, data_dir: str, members: Sequence
     """The registration table after a load that also adds columns for newly sent ``members``."""
     warehouse = Warehouse.scratch(spark)
     warehouse.table(REGISTRATIONS).append(read_input(spark, data_dir, REGISTRATIONS))
-    load_users(warehouse, read_responses(spark, data_dir, USER_RESPONSES), optional_members=members)
+    load_users(warehouse, read_input(spark, data_dir, USER_RESPONSES), optional_members=members)
     return warehouse.read(REGISTRATIONS)
 
 
 def jokes_load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joke table after every sound joke response has been upserted straight into it."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    load_jokes(warehouse, read_responses(spark, data_dir, JOKE_RESPONSES))
+    load_jokes(warehouse, read_input(spark, data_dir, JOKE_RESPONSES))
     return warehouse.read(JOKES)
 
 
 def jokes_load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joke table after a load through staging, each row marked as replaced, inserted or kept."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    actions = load_jokes_staged(warehouse, read_responses(spark, data_dir, JOKE_RESPONSES))
+    actions = load_jokes_staged(warehouse, read_input(spark, data_dir, JOKE_RESPONSES))
     return warehouse.read(JOKES).join(actions, "id", "left").fillna({"action": "kept"})
 
 
@@ -57,7 +57,7 @@ def users_backfill(
 ) -> DataFrame:
     """The registration table after catching up on every interval without a successful user load."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    backfill_users(warehouse, read_responses(spark, data_dir, USER_RESPONSES), Span(start, end, step_hours))
+    backfill_users(warehouse, read_input(spark, data_dir, USER_RESPONSES), Span(start, end, step_hours))
     return warehouse.read(REGISTRATIONS)
 
 
@@ -69,7 +69,7 @@ def jokes_backfill(
     step_hours: int = 1,
 ) -> DataFrame:
     """Catch up the joke load, and report for each missing interval what landed and what it changed."""
-    responses = read_responses(spark, data_dir, JOKE_RESPONSES)
+    responses = read_input(spark, data_dir, JOKE_RESPONSES)
     return backfill_jokes(Warehouse.scratch(spark, data_dir), responses, Span(start, end, step_hours))
 
 
@@ -77,7 +77,7 @@ def users_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load users and refresh both marts in the warehouse ``output_dir``, then report all three tables by day."""
     require_arguments(data_dir=data_dir)
     warehouse = Warehouse.scratch(spark, data_dir) if output_dir is None else Warehouse(spark, output_dir, data_dir)
-    load_and_refresh(warehouse, read_responses(spark, data_dir, USER_RESPONSES))
+    load_and_refresh(warehouse, read_input(spark, data_dir, USER_RESPONSES))
     return rows_by_day(
         warehouse.read(USERS_COUNT),
         registered=dated(warehouse.read(REGISTRATIONS)),

@@ -6,48 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.operators import drift, payloads
 from hourmill.schemas import JOKE_RESPONSES, JOKES, USER_COLUMNS, USER_QUARANTINE, USER_RESPONSES
-from hourmill.sources.folders import materialize, work_folder
-from hourmill.sources.inputs import read_responses
+from hourmill.sources.folders import checkpointed
+from hourmill.sources.inputs import read_input
 from hourmill.sources.warehouse import Warehouse
 
 
 def users_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first user of every sound response, in the typed registration columns."""
-    parsed = payloads.parse_users(read_responses(spark, data_dir, USER_RESPONSES))
+    parsed = payloads.parse_users(read_input(spark, data_dir, USER_RESPONSES))
     return payloads.sound(parsed).select("response_id", *USER_COLUMNS).distinct()
 
 
 def users_flatten_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound user of every response, for answers that carry many."""
-    return payloads.all_users(read_responses(spark, data_dir, USER_RESPONSES))
+    return payloads.all_users(read_input(spark, data_dir, USER_RESPONSES))
 
 
 def users_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: each user response that cannot load, with its reason, first bad column and raw body."""
     quarantine = Warehouse.scratch(spark).table(USER_QUARANTINE)
-    parsed = payloads.parse_users(read_responses(spark, data_dir, USER_RESPONSES))
+    parsed = payloads.parse_users(read_input(spark, data_dir, USER_RESPONSES))
     quarantine.insert_missing(payloads.unsound(parsed))
     return quarantine.read()
 
 
 def jokes_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joke response with a ``verdict``, and with the joke's typed columns where that is ``ok``."""
-    parsed = payloads.parse_jokes(read_responses(spark, data_dir, JOKE_RESPONSES))
+    parsed = payloads.parse_jokes(read_input(spark, data_dir, JOKE_RESPONSES))
     values = (f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in JOKES.schema.names)
     return parsed.selectExpr("response_id", "coalesce(reason, 'ok') AS verdict", *values).distinct()
 
 
 def joke_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched joke as its printed line, labelled with its interval and written to a folder."""
-    lines = payloads.printed_jokes(read_responses(spark, data_dir, JOKE_RESPONSES))
-    return materialize(lines, work_folder(spark, "joke-lines"))
+    lines = payloads.printed_jokes(read_input(spark, data_dir, JOKE_RESPONSES))
+    return checkpointed(lines, "joke-lines")
 
 
 def payload_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how often each required user field is missing or malformed."""
-    return drift.field_faults(read_responses(spark, data_dir, USER_RESPONSES))
+    return drift.field_faults(read_input(spark, data_dir, USER_RESPONSES))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and JSON type that the user service has sent, with when it was first and last seen."""
-    return drift.observed_paths(read_responses(spark, data_dir, USER_RESPONSES))
+    return drift.observed_paths(read_input(spark, data_dir, USER_RESPONSES))

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.jobs import upkeep
+from hourmill.jobs.loads import screened_users
 from hourmill.jobs.marts import refresh_detail
-from hourmill.jobs.portions import MERGED_RESPONSES, load_portions, staged_portion
+from hourmill.jobs.portions import MERGED_RESPONSES, load_portions
 from hourmill.operators.marts import detail_rows, rows_by_day
 from hourmill.schemas import CORE_TABLES, REGISTRATIONS, USER_BATCHES, USER_RESPONSES, USERS_MART
 from hourmill.sources.folders import checkpointed
-from hourmill.sources.inputs import read_input, read_responses
+from hourmill.sources.inputs import read_input
 from hourmill.sources.run_areas import RunAreas
 from hourmill.sources.table import Draft, Table
 from hourmill.sources.warehouse import Warehouse
@@ -76,10 +77,10 @@ def users_load_restart(spark: SparkSession, data_dir: str, portions: int = 2) ->
 
     ``applied`` is the number of responses that the load recorded for the user.
     """
-    parts = scattered(read_responses(spark, data_dir, USER_RESPONSES), "response_id", portions)
+    parts = scattered(read_input(spark, data_dir, USER_RESPONSES), "response_id", portions)
     stopped = Warehouse.scratch(spark, data_dir)
     load_portions(stopped, parts[:-1], "drill")
-    with suppress(_Stop), staged_portion(stopped, parts[-1], "drill"):
+    with suppress(_Stop), screened_users(stopped, parts[-1], "drill"):
         raise _Stop
 
     restarted = Warehouse(spark, stopped.root, data_dir)
@@ -94,8 +95,9 @@ def users_mart_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = Warehouse.scratch(spark, data_dir)
     mart = stopped.table(USERS_MART)
     stored = mart.overwrite(mart.read())
-    batch = stopped.stage(USERS_MART, "drill", detail_rows(stopped.read(REGISTRATIONS)))
-    Draft(mart, stored).delete(batch)
+    with suppress(_Stop), stopped.staged(USERS_MART.name, "drill", detail_rows(stopped.read(REGISTRATIONS))) as batch:
+        Draft(mart, stored).delete(batch)
+        raise _Stop
 
     restarted = Warehouse(spark, stopped.root)
     at_stop = checkpointed(rows_by_day(rows_at_stop=restarted.read(USERS_MART)), "rows-at-stop")

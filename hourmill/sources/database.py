@@ -209,7 +209,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway Derby database inside Spark's own JVM. No other process sees it, so it serves local mode only."""
     home = folders.local_folder()
     java_class(spark, "java.lang.System").getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
-    url, password = f"jdbc:derby:{folders.make_folder(home, 'database')}", secrets.token_hex(8)
+    url, password = f"jdbc:derby:{folders.make_folder(home + '/database')}", secrets.token_hex(8)
     Database(spark, f"{url};create=true", "app", password).execute()
     try:
         yield Database(spark, url, "app", password)

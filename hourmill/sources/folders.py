@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import atexit
 import functools
+import secrets
 import shutil
 import tempfile
 import threading
-import uuid
 from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, closing, nullcontext
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,9 +35,13 @@ _made: set[str] = set()
 _made_lock = threading.Lock()
 
 
-def _locate(spark: SparkSession, path: str):
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return java_class(spark, "org.apache.hadoop.fs.Path")(path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path in its terms."""
-    located = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    located = _hadoop_path(spark, path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -46,22 +51,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path that means the same from any working directory."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def file_sizes(spark: SparkSession, files: Sequence[str]) -> list[int]:
     """The length in bytes of each file, all on one file system."""
     if not files:
         return []
-    file_system, path_class = _locate(spark, files[0])[0], java_class(spark, "org.apache.hadoop.fs.Path")
-    return [file_system.getFileStatus(path_class(file)).getLen() for file in files]
+    file_system, _ = _locate(spark, files[0])
+    return [file_system.getFileStatus(_hadoop_path(spark, file)).getLen() for file in files]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, located = _locate(spark, path)
-    stream = file_system.open(located)
-    try:
+    with closing(file_system.open(located)) as stream:
         return java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
-    finally:
-        stream.close()
 
 
 def claim(spark: SparkSession, folder: str, file_name: str, text: str) -> bool:
@@ -71,37 +79,34 @@ def claim(spark: SparkSession, folder: str, file_name: str, text: str) -> bool:
     rename onto an existing folder fails or nests, depending on the file system; both leave the
     winner's file in place.
     """
-    private = make_folder(folder.rsplit("/", 1)[0], "_claim")
-    nested = f"{folder}/{private.rsplit('/', 1)[1]}"
+    private = make_folder(f"{folder}.claim")
+    nested = f"{folder}/{private.rpartition('/')[2]}"
     file_system, file = _locate(spark, f"{private}/{file_name}")
-    stream = file_system.create(file, False)
-    try:
+    with closing(file_system.create(file, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    won = file_system.rename(file.getParent(), _locate(spark, folder)[1]) and not exists(spark, nested)
+    won = file_system.rename(file.getParent(), _hadoop_path(spark, folder)) and not exists(spark, nested)
     if not won:
         _delete(spark, nested)
     remove_made(spark, private)
     return won
 
 
-def make_folder(parent: str, label: str) -> str:
-    """Reserve a new, uniquely named folder under ``parent``; the first write into it creates it."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:16]}"
+def make_folder(stem: str) -> str:
+    """Reserve a new folder named ``<stem>-<random id>``; the first write into it creates it."""
+    folder = f"{stem}-{secrets.token_hex(8)}"
     with _made_lock:
         _made.add(folder)
     return folder
 
 
-def remove_made(spark: SparkSession, within: str, keep: Collection[str] = ()) -> None:
-    """Remove the folders that this run made at or directly under ``within``, but for the files ``keep``."""
+def remove_made(spark: SparkSession, name: str, keep: Collection[str] = ()) -> None:
+    """Remove the folders with this name or stem that this run made, except for the files ``keep``."""
     with _made_lock:
-        folders = [folder for folder in _made if within in (folder, folder.rsplit("/", 1)[0])]
+        folders = [folder for folder in _made if name in (folder, folder.rpartition("-")[0])]
     kept = set(keep)
     for folder in folders:
         if any(file.startswith(f"{folder}/") for file in kept):
-            for file in {f"{folder}/{name}" for name in data_files(spark, folder)} - kept:
+            for file in {f"{folder}/{found}" for found in data_files(spark, folder)} - kept:
                 _delete(spark, file)
         else:
             _delete(spark, folder)
@@ -114,6 +119,22 @@ def _delete(spark: SparkSession, path: str) -> None:
     file_system.delete(located, True)
 
 
+@functools.cache
+def local_folder() -> str:
+    """A temporary folder on this machine that lasts as long as the process."""
+    folder = tempfile.mkdtemp(prefix="hourmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that every executor can reach and that outlives any of them."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise MissingArguments(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return make_folder(f"{(shared or local_folder()).rstrip('/')}/{label}")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that use them."""
     return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
@@ -121,7 +142,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def quick_listing(spark: SparkSession, path: str) -> AbstractContextManager[None]:
     """While open, readers list a moderate number of paths without a Spark job, where that is faster."""
-    cheap = _locate(spark, path)[0].getUri().getScheme() in _CHEAP_LISTING_SCHEMES
+    file_system, _ = _locate(spark, path)
+    cheap = file_system.getUri().getScheme() in _CHEAP_LISTING_SCHEMES
     return scoped_settings(spark, _DIRECT_LISTING) if cheap else nullcontext()
 
 
@@ -141,8 +163,8 @@ def read_folder(spark: SparkSession, schema: StructType, folder: str) -> DataFra
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The data files at any depth under ``folder``, relative to it."""
     listed = read_parquet(spark, StructType(), folder, recursiveFileLookup="true").inputFiles()
-    separator = f"/{folder.rsplit('/', 1)[1]}/"
-    return sorted(unquote(file).rsplit(separator, 1)[1] for file in listed)
+    separator = f"/{folder.rpartition('/')[2]}/"
+    return sorted(unquote(file).rpartition(separator)[2] for file in listed)
 
 
 def gathered_by(rows: DataFrame, partition_column: str) -> DataFrame:
@@ -162,22 +184,6 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, folder)
 
 
-@functools.cache
-def local_folder() -> str:
-    """A temporary folder on this machine that lasts as long as the process."""
-    folder = tempfile.mkdtemp(prefix="hourmill-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach and that outlives any of them."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
-        raise MissingArguments(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return make_folder(shared or local_folder(), label)
-
-
 def checkpointed(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into the shared folder. Joins on the result are planned from its true size."""
     return materialize(rows, work_folder(rows.sparkSession, label))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.schemas import TableSpec
-from hourmill.session import is_small
 
 
 def input_path(data_dir: str, spec: TableSpec) -> str:
@@ -16,15 +15,3 @@ def input_path(data_dir: str, spec: TableSpec) -> str:
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Scan an input table."""
     return spark.read.schema(spec.schema).parquet(input_path(data_dir, spec))
-
-
-def read_responses(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Scan landed responses whose bodies are about to be parsed.
-
-    Compressed JSON is small on disk and costly to parse, so an input with fewer splits than there
-    are cores is spread out first. Larger inputs are parsed where they are read.
-    """
-    responses = read_input(spark, data_dir, spec)
-    if is_small(responses):
-        return responses.repartition(spark.sparkContext.defaultParallelism, "response_id")
-    return responses

@@ -81,6 +81,7 @@ class Table:
         self.location = location
         self.spec = spec
         self.data_folder = f"{location}/data"
+        self.write_stem = f"{self.data_folder}/write"
         self._turn = _turns.setdefault(location, threading.RLock())
 
     def create(self, adopt: str | None = None) -> Table:
@@ -108,10 +109,10 @@ class Table:
 
     def scan(self, state: Version) -> DataFrame:
         """The rows of the files that ``state`` lists."""
-        rows = folders.read_parquet(self.spark, state.schema, *self.paths(state.files))
-        if state.adopted:
-            rows = rows.unionByName(folders.read_parquet(self.spark, state.schema, state.adopted))
-        return rows
+        own = folders.read_parquet(self.spark, state.schema, *self.paths(state.files))
+        if not state.adopted:
+            return own
+        return own.union(folders.read_parquet(self.spark, state.schema, state.adopted))
 
     def scan_with_files(self, state: Version) -> DataFrame:
         """The rows of the table's own files, each with its ``data_file`` and its folder's partition label."""
@@ -184,7 +185,7 @@ class Table:
     def remove_superseded(self, keep_versions: int = 1) -> None:
         """Delete the files that this run wrote and that none of the last ``keep_versions`` versions lists."""
         with self._turn:
-            folders.remove_made(self.spark, self.data_folder, self.paths(self._listed(keep_versions)))
+            folders.remove_made(self.spark, self.write_stem, self.paths(self._listed(keep_versions)))
 
     def unlisted_files(self, keep_versions: int = 1) -> list[str]:
         """Data files of any run that none of the last ``keep_versions`` versions lists."""
@@ -306,7 +307,7 @@ class Draft:
         return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in added})
 
     def _write(self, rows: DataFrame, arranged: bool) -> Sequence[str]:
-        folder = folders.make_folder(self.table.data_folder, "write")
+        folder = folders.make_folder(self.table.write_stem)
         self._folders.append(folder)
         rows = self._widen(rows).select(*self.state.schema.names).to(self.state.schema)
         partitioning = self.table.spec.partitioning

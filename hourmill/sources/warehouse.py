@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.errors import require_arguments
-from hourmill.operators.keys import require_key
 from hourmill.schemas import TableSpec
 from hourmill.sources import folders
 from hourmill.sources.inputs import input_path
@@ -16,13 +15,14 @@ from hourmill.sources.table import Table
 
 
 class Warehouse:
-    """The tables under ``root``. A table that is absent starts from its namesake in ``seed_dir``, if any."""
+    """The tables under ``root``. An absent table starts from its namesake in ``seed_dir``, if any."""
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
         require_arguments(warehouse=root)
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
+        self._opened: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed_dir: str | None = None) -> Warehouse:
@@ -35,35 +35,25 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it if absent. Stored rows are never disturbed."""
-        seed = self.seed_dir and input_path(self.seed_dir, spec)
-        adopt = seed if seed and folders.exists(self.spark, seed) else None
-        return Table(self.spark, self.path(spec.name), spec).create(adopt)
+        if spec.name not in self._opened:
+            seed = self.seed_dir and input_path(self.seed_dir, spec)
+            adopt = folders.absolute(self.spark, seed) if seed and folders.exists(self.spark, seed) else None
+            self._opened[spec.name] = Table(self.spark, self.path(spec.name), spec).create(adopt)
+        return self._opened[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table."""
         return self.table(spec).read()
 
-    def stage(self, spec: TableSpec, run: str, rows: DataFrame) -> DataFrame:
-        """Write a run's batch to its staging area, in place of any earlier one, and read it back.
-
-        Every attempt gets a folder of its own, so what a stopped attempt left is never read again.
-        Runs that overlap in one application need different ``run`` names.
-        """
-        self.drop_stage(spec, run)
-        return folders.materialize(rows, folders.make_folder(self._stage_area(spec, run), "attempt"))
-
-    def drop_stage(self, spec: TableSpec, run: str) -> None:
-        """Drop a run's staging; it need not exist."""
-        folders.remove_made(self.spark, self._stage_area(spec, run))
-
     @contextmanager
-    def staged(self, spec: TableSpec, run: str, rows: DataFrame, check_key: bool = False) -> Iterator[DataFrame]:
-        """Stage a batch for the length of a merge. If the merge fails, staging stays for inspection."""
-        batch = self.stage(spec, run, rows)
-        if check_key:
-            require_key(batch, spec.key, spec.name)
-        yield batch
-        self.drop_stage(spec, run)
+    def staged(self, name: str, run: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write a run's batch to the staging area ``<name>_<run>`` and lend it out, read back from there.
 
-    def _stage_area(self, spec: TableSpec, run: str) -> str:
-        return self.path("staging", f"{spec.name}_{run}")
+        The area is dropped when the block succeeds, and stays for inspection when it fails. Every
+        attempt writes a folder of its own, so what an earlier one left is never read again. Runs
+        that overlap within one application need different ``run`` names.
+        """
+        area = self.path("staging", f"{name}_{run}")
+        folders.remove_made(self.spark, area)
+        yield folders.materialize(rows, folders.make_folder(area))
+        folders.remove_made(self.spark, area)

@@ -12,25 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourmill.jobs.loads import screened
+from hourmill.jobs.loads import screened_jokes, screened_users
 from hourmill.jobs.marts import refresh_counts, refresh_detail
 from hourmill.jobs.portions import PROVENANCE, upsert_later_fetched
-from hourmill.operators import payloads
 from hourmill.operators.intervals import LOAD_USERS, successes
-from hourmill.operators.marts import daily_counts, distinct_days
+from hourmill.operators.marts import daily_counts, dated, distinct_days
 from hourmill.operators.merge import latest_per_key
-from hourmill.operators.payloads import FETCH_ORDER
+from hourmill.operators.payloads import FETCH_ORDER, parse_users, sound
 from hourmill.schemas import (
     DATE,
     JOB_RUNS,
-    JOKE_QUARANTINE,
     JOKE_RESPONSES,
     JOKES,
     LONG,
     REGISTRATIONS,
     TEXT,
     TIME,
-    USER_QUARANTINE,
     USER_RESPONSES,
     USERS_COUNT,
     TableSpec,
@@ -39,9 +36,7 @@ from hourmill.schemas import (
 from hourmill.sources.table import Mark
 from hourmill.streaming.runner import Follower
 
-USER_DAYS = TableSpec(
-    "user_days", StructType([*columns(login_uuid=TEXT, registration_date=DATE), *PROVENANCE]), ("login_uuid",)
-)
+USER_DAYS = TableSpec("user_days", columns(login_uuid=TEXT, registration_date=DATE), ("login_uuid",))
 LOADED_HOURS = TableSpec("loaded_hours", columns(logical_ts=TIME), ("logical_ts",), single_file=True)
 
 
@@ -50,14 +45,14 @@ def follow_users(follower: Follower, refresh_mart: bool = False) -> None:
     warehouse = follower.warehouse
     name = "users_and_mart" if refresh_mart else "users"
 
-    def load(parsed: DataFrame, mark: Mark) -> None:
-        with screened(warehouse, parsed, USER_QUARANTINE, name) as staged:
-            users = payloads.sound(staged)
+    def load(responses: DataFrame, mark: Mark) -> None:
+        with screened_users(warehouse, responses, name) as parsed:
+            users = sound(parsed)
             upsert_later_fetched(warehouse, users, name, mark)
             if refresh_mart:
                 refresh_detail(warehouse, distinct_days(users, "logical_ts"), name)
 
-    follower.for_each_batch(name, payloads.parse_users(follower.read(USER_RESPONSES)), load)
+    follower.for_each_batch(name, follower.read(USER_RESPONSES), load)
 
 
 def _add_servings(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -72,13 +67,12 @@ def follow_jokes(follower: Follower) -> None:
     warehouse, name = follower.warehouse, "jokes"
     table = warehouse.table(JOKES).add_columns(StructType([*PROVENANCE, *columns(served=LONG)]))
 
-    def load(parsed: DataFrame, mark: Mark) -> None:
-        with screened(warehouse, parsed, JOKE_QUARANTINE, name) as staged:
-            batch = latest_per_key(payloads.sound(staged), JOKES.key, FETCH_ORDER, F.count("*").alias("served"))
+    def load(responses: DataFrame, mark: Mark) -> None:
+        with screened_jokes(warehouse, responses, name) as parsed:
+            batch = latest_per_key(sound(parsed), JOKES.key, FETCH_ORDER, F.count("*").alias("served"))
             table.merge(batch, _add_servings, mark)
 
-    responses = follower.read(JOKE_RESPONSES).dropDuplicates(["response_id"])
-    follower.for_each_batch(name, payloads.parse_jokes(responses), load)
+    follower.for_each_batch(name, follower.read(JOKE_RESPONSES).dropDuplicates(["response_id"]), load)
 
 
 def _add_counts(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,39 +80,40 @@ def _add_counts(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     return stored.unionByName(changes).groupBy(*key).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
 
 
+def _moves(users: DataFrame, user_days: DataFrame) -> DataFrame:
+    """The users for whom a later response came: their new day, and the ``left_date`` if they had one."""
+    position = f"struct({', '.join(FETCH_ORDER)})"
+    sent = users.selectExpr("login_uuid", "to_date(logical_ts) AS registration_date", *FETCH_ORDER)
+    known = user_days.selectExpr("login_uuid", "registration_date AS left_date", f"{position} AS held")
+    return (
+        latest_per_key(sent, USER_DAYS.key, FETCH_ORDER)
+        .join(known, "login_uuid", "left")
+        .where(f"held IS NULL OR held < {position}")
+        .drop("held")
+    )
+
+
 def follow_counts(follower: Follower) -> None:
     """Keep the count mart exact by adding a user to the new day and taking them from the old one.
 
-    The first start takes every user's day, and the counts, from the registration table.
+    The first start takes every user's day, and the counts, from the registration table. From then on
+    the stream must be the count mart's only writer.
     """
     warehouse, name = follower.warehouse, "counts"
-    user_days, counts = warehouse.table(USER_DAYS), warehouse.table(USERS_COUNT)
+    user_days, counts = warehouse.table(USER_DAYS).add_columns(PROVENANCE), warehouse.table(USERS_COUNT)
     registrations, seeding = warehouse.read(REGISTRATIONS), Mark(f"{name}:seed", 0)
     counts.overwrite(daily_counts(registrations), seeding)
-    unknown_origin = (f"NULL AS {column}" for column in PROVENANCE.names)
-    user_days.overwrite(
-        registrations.selectExpr("login_uuid", "to_date(login_registration_ts) AS registration_date", *unknown_origin),
-        seeding,
-    )
+    user_days.overwrite(dated(registrations), seeding)
 
-    def count(users: DataFrame, mark: Mark) -> None:
-        fetch_position = f"struct({', '.join(FETCH_ORDER)})"
-        known = user_days.read().selectExpr("login_uuid", "registration_date AS left_date", f"{fetch_position} AS held")
-        moves = (
-            latest_per_key(users, USER_DAYS.key, FETCH_ORDER)
-            .join(known, "login_uuid", "left")
-            .where(f"held IS NULL OR held < {fetch_position}")
-        )
-        with warehouse.staged(USER_DAYS, name, moves.drop("held")) as moved:
-            changes = moved.selectExpr("stack(2, registration_date, 1, left_date, -1) AS (registration_date, cnt)")
+    def count(responses: DataFrame, mark: Mark) -> None:
+        moves = _moves(sound(parse_users(responses)), user_days.read())
+        with warehouse.staged(USER_DAYS.name, name, moves) as moved:
+            changes = moved.selectExpr("stack(2, registration_date, 1, left_date, -1)")
             # Counts go first: the moves can be worked out again only while the old days are still stored.
-            counts.merge(changes.where("registration_date IS NOT NULL"), _add_counts, mark)
+            counts.merge(changes.toDF("registration_date", "cnt").dropna(), _add_counts, mark)
             user_days.merge(moved, mark=mark)
 
-    users = payloads.sound(payloads.parse_users(follower.read(USER_RESPONSES)))
-    follower.for_each_batch(
-        name, users.selectExpr("login_uuid", "to_date(logical_ts) AS registration_date", *FETCH_ORDER), count
-    )
+    follower.for_each_batch(name, follower.read(USER_RESPONSES), count)
 
 
 def follow_run_log(follower: Follower) -> None:

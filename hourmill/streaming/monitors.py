@@ -49,7 +49,7 @@ def follow_status(follower: Follower) -> None:
     warehouse = follower.warehouse
 
     def store(totals: DataFrame, mark: Mark) -> None:
-        with warehouse.staged(HOURLY_STATUS, "stream", totals) as batch:
+        with warehouse.staged(HOURLY_STATUS.name, "stream", totals) as batch:
             warehouse.table(HOURLY_STATUS).merge(batch, mark=mark)
 
     responses = both_sources(follower.read(USER_RESPONSES), follower.read(JOKE_RESPONSES))

@@ -62,7 +62,7 @@ def test_null_keys_delete_nothing(spark):
 @pytest.mark.parametrize("names", [["hidden", "hidden"], [None, "hidden"]])
 def test_key_violations_are_reported_without_values(spark, names):
     with pytest.raises(KeyViolation, match="1 values") as raised:
-        require_key(items(spark, [(name,) for name in names]), ITEMS.key, ITEMS.name)
+        require_key(items(spark, [(name,) for name in names]), ITEMS)
     assert "hidden" not in str(raised.value)
 
 
