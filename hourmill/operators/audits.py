@@ -91,19 +91,14 @@ def past_deadline(responses: DataFrame, deadline_hours: int = DEADLINE_HOURS) ->
 
 
 def hourly_status(responses: DataFrame) -> DataFrame:
-    """Per ``source`` and clock hour, the outcomes of its distinct responses. Works on streams too."""
-    tries = responses.select("source", "response_id", "fetched_ts", "status_code", "try_number", "elapsed_ms")
-    return (
-        tries.dropDuplicates(["source", "response_id"])
-        .groupBy("source", hour_start("fetched_ts").alias("hour_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.expr("count_if(status_code = 200)").alias("ok"),
-            F.expr("count_if(status_code IS NULL)").alias("no_answer"),
-            F.expr("count_if(status_code != 200)").alias("bad_status"),
-            F.expr("count_if(try_number > 1)").alias("retries"),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
-        )
+    """Per ``source`` and clock hour, the outcomes of responses that are free of copies."""
+    return responses.groupBy("source", hour_start("fetched_ts").alias("hour_start")).agg(
+        F.count("*").alias("responses"),
+        F.expr("count_if(status_code = 200)").alias("ok"),
+        F.expr("count_if(status_code IS NULL)").alias("no_answer"),
+        F.expr("count_if(status_code != 200)").alias("bad_status"),
+        F.expr("count_if(try_number > 1)").alias("retries"),
+        F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
 
 

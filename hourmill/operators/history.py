@@ -26,7 +26,8 @@ def _user_states(accepted: DataFrame, stored: DataFrame, values: Sequence[str])
 def change_feed(accepted: DataFrame, stored: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per batch row, whether it inserted, updated or changed nothing, and which columns it changed."""
     timeline = Timeline(accepted, "login_uuid", EXECUTION_ORDER, slice_rows)
-    states = _user_states(accepted, matching(stored, accepted.select("login_uuid").distinct(), ["login_uuid"]), USER_VALUES)
+    concerned = matching(stored, accepted.select("login_uuid").distinct(), ["login_uuid"])
+    states = _user_states(accepted, concerned, USER_VALUES)
     steps = timeline.annotate(states, previous="state").where("batch_id IS NOT NULL")
     changed = F.when(F.isnotnull("previous"), differing_columns("previous", "state", USER_VALUES))
     return steps.withColumn("changed_columns", changed).selectExpr(

@@ -87,7 +87,8 @@ def account_groups(registrations: DataFrame, task_edges: int = TASK_EDGES) -> Da
         .agg(F.min("login_uuid").alias("other"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    edges = join_lookup(contacts, checkpointed(shared, "shared-contacts"), "contact").selectExpr("login_uuid AS one", "other")
+    sharing = join_lookup(contacts, checkpointed(shared, "shared-contacts"), "contact")
+    edges = sharing.selectExpr("login_uuid AS one", "other")
     members = connected_components(edges, task_edges).toDF("login_uuid", "component")
     groups = members.groupBy("component").agg(F.min("login_uuid").alias("smallest"), F.count("*").alias("size"))
     linked = join_lookup(members, checkpointed(groups, "groups"), "component")

@@ -55,7 +55,7 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     """
     if not is_small(responses):
         return responses
-    return responses.repartition(responses.sparkSession.sparkContext.defaultParallelism, "response_id")
+    return responses.repartition(responses.sparkSession.sparkContext.defaultParallelism)
 
 
 def _documents(responses: DataFrame, text: str = "body") -> DataFrame:
@@ -72,7 +72,8 @@ def _with_reason(rows: DataFrame, envelope_faults: dict[str, str]) -> DataFrame:
     faults = {**envelope_faults, "missing_field": "missing != ''", "bad_value": "malformed != ''"}
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
     offenders = "CASE reason WHEN 'missing_field' THEN missing WHEN 'bad_value' THEN malformed END"
-    judged = strict_json.evaluate_once(rows, "reason", f"CASE WHEN missing = '' AND malformed = '' THEN NULL {cases} END")
+    reason = f"CASE WHEN missing = '' AND malformed = '' THEN NULL {cases} END"
+    judged = strict_json.evaluate_once(rows, "reason", reason)
     return judged.selectExpr("*", f"substring_index({offenders}, ',', 1) AS bad_column")
 
 

@@ -12,7 +12,9 @@ HEAVY_KEYS = 10_000
 """This many of the most frequent keys skip the shuffle, so no key in it holds over one part in this many."""
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", heavy_keys: int = HEAVY_KEYS) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", heavy_keys: int = HEAVY_KEYS
+) -> DataFrame:
     """An inner, left, semi or anti join to a written ``lookup`` table with one row per ``key``.
 
     A lookup within the session's broadcast limit is broadcast. Of a larger one, only the entries of

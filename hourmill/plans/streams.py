@@ -84,10 +84,11 @@ def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair queue: every good user answer that was fetched after the marts stopped waiting for it."""
-    return monitors.read_repair_queue(_streamed(spark, data_dir, monitors.follow_late_answers, USER_RESPONSES))
+    return _streamed(spark, data_dir, monitors.follow_late_answers, USER_RESPONSES).read(monitors.REPAIR_QUEUE)
 
 
 def stream_hourly_close(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Per logical hour, its count at closing and the answers that came too late, with rows in landing order."""
     cut = partial(in_landing_order, count=deliveries)
-    return monitors.hour_closing_report(_streamed(spark, data_dir, monitors.follow_hour_closing, USER_RESPONSES, cut=cut))
+    warehouse = _streamed(spark, data_dir, monitors.follow_hour_closing, USER_RESPONSES, cut=cut)
+    return monitors.hour_closing_report(warehouse)

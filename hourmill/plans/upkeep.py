@@ -17,7 +17,7 @@ from hourmill.schemas import CORE_TABLES, REGISTRATIONS, USER_BATCHES, USER_RESP
 from hourmill.sources.folders import checkpointed
 from hourmill.sources.inputs import read_input
 from hourmill.sources.run_areas import RunAreas
-from hourmill.sources.table import Draft, Table
+from hourmill.sources.table import Table
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming.deliveries import scattered
 
@@ -94,9 +94,9 @@ def users_mart_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a mart refresh between its delete and its insert, restart it, and count the rows per day both times."""
     stopped = Warehouse.scratch(spark, data_dir)
     mart = stopped.table(USERS_MART)
-    stored = mart.overwrite(mart.read())
+    mart.overwrite(mart.read())
     with suppress(_Stop), stopped.staged(USERS_MART.name, "drill", detail_rows(stopped.read(REGISTRATIONS))) as batch:
-        Draft(mart, stored).delete(batch)
+        mart.draft().delete(batch)
         raise _Stop
 
     restarted = Warehouse(spark, stopped.root)

@@ -37,6 +37,11 @@ class Partitioning:
         return self.label(self.source)
 
 
+def by_day(ts: str) -> Partitioning:
+    """One folder per date of a column, and one for nulls."""
+    return Partitioning("day_label", ts, day_label)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a table is called, what it holds, which columns identify a row, and how it is laid out.
@@ -92,7 +97,7 @@ REGISTRATIONS = TableSpec(
         cell=TEXT,
     ),
     ("login_uuid",),
-    Partitioning("day_label", "login_registration_ts", day_label),
+    by_day("login_registration_ts"),
 )
 USER_COLUMNS = tuple(REGISTRATIONS.schema.names)
 USER_VALUES = USER_COLUMNS[1:]

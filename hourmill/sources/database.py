@@ -49,6 +49,11 @@ def _as_text(column: str) -> str:
     return f"CAST({_quoted(column)} AS VARCHAR(32))"
 
 
+def _text_key(spec: TableSpec) -> list[str]:
+    """The key's text columns. Some databases ignore trailing spaces in them unless lengths are compared too."""
+    return [name for name in spec.key if spec.schema[name].dataType == TEXT]
+
+
 def _merge_statements(table: str, stage: str, spec: TableSpec) -> list[str]:
     """Delete the staged keys, then insert the first arrival of each."""
     key = [_quoted(name) for name in spec.key]
@@ -59,7 +64,8 @@ def _merge_statements(table: str, stage: str, spec: TableSpec) -> list[str]:
     )
 
     def staged_like(row: str) -> str:
-        same_key = " AND ".join(f"other.{name} = {row}.{name}" for name in key)
+        sides = [f"{{}}.{name}" for name in key] + [f"LENGTH({{}}.{_quoted(name)})" for name in _text_key(spec)]
+        same_key = " AND ".join(f"{side.format('other')} = {side.format(row)}" for side in sides)
         return f"SELECT 1 FROM {stage} AS other WHERE {same_key}"
 
     return [
@@ -115,9 +121,13 @@ class Database:
 
     def ensure_table(self, table: str, spec: TableSpec) -> None:
         """Create a table with its primary key, unless it exists."""
-        if not self.has_table(table):
-            key = ", ".join(map(_quoted, spec.key))
-            self.execute(f"CREATE TABLE {table} ({self._definitions(spec, 'TIMESTAMP')}, PRIMARY KEY ({key}))")
+        if self.has_table(table):
+            return
+        definitions, key = [self._definitions(spec, "TIMESTAMP")], [_quoted(name) for name in spec.key]
+        for name in _text_key(spec) if self._is_derby() else ():
+            definitions.append(f"{name}_length INT GENERATED ALWAYS AS (LENGTH({_quoted(name)}))")
+            key.append(f"{name}_length")
+        self.execute(f"CREATE TABLE {table} ({', '.join(definitions)}, PRIMARY KEY ({', '.join(key)}))")
 
     def upsert(self, table: str, spec: TableSpec, batch: DataFrame, run: str) -> None:
         """Merge a batch with unique keys through the run's staging table, in one transaction.
@@ -174,9 +184,12 @@ class Database:
         size = str(ROWS_PER_EXCHANGE)
         return {"user": self.user, "password": self.password, "fetchsize": size, "batchsize": size}
 
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _text_type(self, is_key: bool) -> str:
         """Derby has no TEXT, and cannot index its unbounded CLOB."""
-        if self.url.startswith("jdbc:derby:"):
+        if self._is_derby():
             return "VARCHAR(1024)" if is_key else "CLOB"
         return "TEXT"
 

@@ -59,6 +59,11 @@ class Version:
         """Whether the step that ``mark`` names has been applied."""
         return self.marks.get(mark.writer, -1) >= mark.step
 
+    def within(self, partitions: Collection[str]) -> Version:
+        """This version without the files that are known to lie in other partitions."""
+        wanted = set(partitions)
+        return replace(self, files=tuple(file for file in self.files if partition_of(file) in wanted))
+
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
@@ -102,10 +107,7 @@ class Table:
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows. Naming ``partitions`` skips files known to lie in others; it filters no rows."""
         state = self.version(version)
-        if partitions is not None:
-            wanted = set(partitions)
-            state = replace(state, files=tuple(file for file in state.files if partition_of(file) in wanted))
-        return self.scan(state)
+        return self.scan(state if partitions is None else state.within(partitions))
 
     def scan(self, state: Version) -> DataFrame:
         """The rows of the files that ``state`` lists."""
@@ -126,6 +128,10 @@ class Table:
         """The full paths of files that a version lists."""
         return [f"{self.data_folder}/{file}" for file in files]
 
+    def draft(self) -> Draft:
+        """A draft of the current version. Only :meth:`commit` publishes one."""
+        return Draft(self, self.version())
+
     def commit(self, change: Callable[[Draft], object], mark: Mark | None = None) -> Version:
         """Apply ``change`` to a draft of the current version and publish the result as one step.
 
@@ -155,8 +161,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, mark: Mark | None = None) -> Version:
         """Add the rows whose key the table lacks."""
-        key = self.spec.key
-        return self.commit(lambda draft: draft.insert(merge.delete_matching(rows, draft.rows(), key)), mark)
+        return self.commit(lambda draft: draft.insert(draft.lacking(rows)), mark)
 
     def merge(self, batch: DataFrame, rule: merge.MergeRule = merge.upsert, mark: Mark | None = None) -> Version:
         """Merge a batch with unique keys, by default as an upsert. The batch is read more than once."""
@@ -235,6 +240,15 @@ class Draft:
         """The table as it would be if the draft were published now."""
         return self.table.scan(self.state)
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks. Where the key settles the partition, only theirs are searched."""
+        key, partitioning, searched = self.table.spec.key, self.table.spec.partitioning, self.state
+        if searched.files and partitioning and partitioning.source in key:
+            searched = searched.within([label for (label,) in rows.select(partitioning.column()).distinct().collect()])
+        # Narrowing the table to the offered keys first spares it a shuffle when those are few.
+        known = merge.matching(self.table.scan(searched).select(*key), rows.select(*key).distinct(), key)
+        return merge.delete_matching(rows, known.distinct(), key)
+
     def insert(self, rows: DataFrame, arranged: bool = False) -> Draft:
         """Add rows. ``arranged`` says that the caller has already grouped them into the files it wants."""
         self.state = replace(self.state, files=(*self.state.files, *self._write(rows, arranged)))

@@ -34,8 +34,9 @@ from hourmill.schemas import (
     columns,
 )
 from hourmill.sources.table import Mark
-from hourmill.streaming.runner import Follower
+from hourmill.streaming.runner import Follower, first_arrivals, seen_responses
 
+SERVED_JOKES = seen_responses("served_jokes")
 USER_DAYS = TableSpec("user_days", columns(login_uuid=TEXT, registration_date=DATE), ("login_uuid",))
 LOADED_HOURS = TableSpec("loaded_hours", columns(logical_ts=TIME), ("logical_ts",), single_file=True)
 
@@ -52,7 +53,7 @@ def follow_users(follower: Follower, refresh_mart: bool = False) -> None:
             if refresh_mart:
                 refresh_detail(warehouse, distinct_days(users, "logical_ts"), name)
 
-    follower.for_each_batch(name, follower.read(USER_RESPONSES), load)
+    follower.run(name, follower.read(USER_RESPONSES), load)
 
 
 def _add_servings(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -68,11 +69,14 @@ def follow_jokes(follower: Follower) -> None:
     table = warehouse.table(JOKES).add_columns(StructType([*PROVENANCE, *columns(served=LONG)]))
 
     def load(responses: DataFrame, mark: Mark) -> None:
-        with screened_jokes(warehouse, responses, name) as parsed:
-            batch = latest_per_key(sound(parsed), JOKES.key, FETCH_ORDER, F.count("*").alias("served"))
+        with (
+            screened_jokes(warehouse, responses, name) as parsed,
+            first_arrivals(warehouse, SERVED_JOKES, sound(parsed), mark) as jokes,
+        ):
+            batch = latest_per_key(jokes, JOKES.key, FETCH_ORDER, F.count("*").alias("served"))
             table.merge(batch, _add_servings, mark)
 
-    follower.for_each_batch(name, follower.read(JOKE_RESPONSES).dropDuplicates(["response_id"]), load)
+    follower.run(name, follower.read(JOKE_RESPONSES), load)
 
 
 def _add_counts(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -113,7 +117,7 @@ def follow_counts(follower: Follower) -> None:
             counts.merge(changes.toDF("registration_date", "cnt").dropna(), _add_counts, mark)
             user_days.merge(moved, mark=mark)
 
-    follower.for_each_batch(name, follower.read(USER_RESPONSES), count)
+    follower.run(name, follower.read(USER_RESPONSES), count)
 
 
 def follow_run_log(follower: Follower) -> None:
@@ -125,4 +129,4 @@ def follow_run_log(follower: Follower) -> None:
             refresh_counts(warehouse, days, name)
             warehouse.table(LOADED_HOURS).insert_missing(finished.distinct(), mark)
 
-    follower.for_each_batch(name, successes(follower.read(JOB_RUNS), LOAD_USERS).select("logical_ts"), recount)
+    follower.run(name, successes(follower.read(JOB_RUNS), LOAD_USERS).select("logical_ts"), recount)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,10 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.times import hour_start, timestamp_literal
 from hourmill.operators.audits import DEADLINE_HOURS, both_sources, hourly_status, past_deadline
-from hourmill.schemas import DATE, INT, JOKE_RESPONSES, LONG, TEXT, TIME, USER_RESPONSES, TableSpec, columns
-from hourmill.sources.folders import read_folder
+from hourmill.schemas import DATE, INT, JOKE_RESPONSES, LONG, TEXT, TIME, USER_RESPONSES, TableSpec, by_day, columns
 from hourmill.sources.table import Mark
 from hourmill.sources.warehouse import Warehouse
-from hourmill.streaming.runner import Follower
+from hourmill.streaming.runner import Follower, first_arrivals, seen_responses
 
 HOURLY_STATUS = TableSpec(
     "hourly_status",
@@ -30,8 +30,12 @@ HOURLY_STATUS = TableSpec(
     ("source", "hour_start"),
     single_file=True,
 )
+WATCHED_RESPONSES = seen_responses("watched_responses", source=TEXT)
 REPAIR_QUEUE = TableSpec(
-    "repair_queue", columns(response_id=LONG, reload_date=DATE, fetched_ts=TIME, seconds_late=LONG)
+    "repair_queue",
+    columns(response_id=LONG, reload_date=DATE, fetched_ts=TIME, seconds_late=LONG),
+    ("response_id", "reload_date"),
+    by_day("reload_date"),
 )
 
 _ANSWER_OF_HOUR = columns(response_id=LONG, hour_start=TIME)
@@ -40,32 +44,32 @@ ANSWERS_AFTER_CLOSE = TableSpec("answers_after_close", _ANSWER_OF_HOUR, ("respon
 CLOSED_HOURS = TableSpec("closed_hours", columns(hour_start=TIME, answers=LONG), ("hour_start",), single_file=True)
 
 
-def follow_status(follower: Follower) -> None:
-    """Keep the hourly figures of both services in a table.
+def _add_figures(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sum the counts of each hour and keep its slowest try."""
+    *counts, slowest = (name for name in stored.columns if name not in key)
+    figures = [*(F.sum(name).alias(name) for name in counts), F.max(slowest).alias(slowest)]
+    return stored.unionByName(added).groupBy(*key).agg(*figures)
 
-    There is no watermark, because a copy or a late answer may land at any time and the figures are
-    exact. Each micro-batch brings the new totals of the hours it touched, so repeating it is harmless.
-    """
+
+def follow_status(follower: Follower) -> None:
+    """Keep the exact hourly figures of both services in a table, however late an answer lands."""
     warehouse = follower.warehouse
 
-    def store(totals: DataFrame, mark: Mark) -> None:
-        with warehouse.staged(HOURLY_STATUS.name, "stream", totals) as batch:
-            warehouse.table(HOURLY_STATUS).merge(batch, mark=mark)
+    def add(responses: DataFrame, mark: Mark) -> None:
+        with first_arrivals(warehouse, WATCHED_RESPONSES, responses, mark) as fresh:
+            warehouse.table(HOURLY_STATUS).merge(hourly_status(fresh), _add_figures, mark)
 
     responses = both_sources(follower.read(USER_RESPONSES), follower.read(JOKE_RESPONSES))
-    follower.for_each_batch(HOURLY_STATUS.name, hourly_status(responses), store)
+    follower.run(HOURLY_STATUS.name, responses.drop("request_id", "logical_ts", "body"), add)
 
 
 def follow_late_answers(follower: Follower, deadline_hours: int = DEADLINE_HOURS) -> None:
     """Append each answer that missed its deadline to the repair queue, once."""
-    late = past_deadline(follower.read(USER_RESPONSES), deadline_hours).dropDuplicates(["response_id"])
-    queue = follower.warehouse.path(REPAIR_QUEUE.name)
-    follower.run(REPAIR_QUEUE.name, late.writeStream.format("parquet").option("path", queue))
 
+    def enqueue(late: DataFrame, mark: Mark) -> None:
+        follower.warehouse.table(REPAIR_QUEUE).insert_missing(late.distinct(), mark)
 
-def read_repair_queue(warehouse: Warehouse) -> DataFrame:
-    """The queued answers. The file sink's own log hides what a failed micro-batch left."""
-    return read_folder(warehouse.spark, REPAIR_QUEUE.schema, warehouse.path(REPAIR_QUEUE.name))
+    follower.run(REPAIR_QUEUE.name, past_deadline(follower.read(USER_RESPONSES), deadline_hours), enqueue)
 
 
 def follow_hour_closing(follower: Follower, wait_hours: int = DEADLINE_HOURS) -> None:
@@ -96,20 +100,22 @@ def follow_hour_closing(follower: Follower, wait_hours: int = DEADLINE_HOURS) ->
         open_answers.remove_superseded(keep_versions=2)
 
     answers = follower.read(USER_RESPONSES).where("status_code = 200")
-    follower.for_each_batch(
+    follower.run(
         CLOSED_HOURS.name, answers.select("response_id", hour_start("logical_ts").alias("hour_start")), advance
     )
 
 
 def hour_closing_report(warehouse: Warehouse) -> DataFrame:
     """Per logical hour, whether it is closed, the answers counted for it, and those that came after closing."""
-    parts = (
-        warehouse.read(CLOSED_HOURS).selectExpr("hour_start", "true AS closed", "answers", "0 AS late"),
-        warehouse.read(OPEN_ANSWERS).selectExpr("hour_start", "false", "1", "0"),
-        warehouse.read(ANSWERS_AFTER_CLOSE).selectExpr("hour_start", "true", "0", "1"),
-    )
     return (
-        parts[0].union(parts[1]).union(parts[2])
+        warehouse.read(CLOSED_HOURS)
+        .selectExpr("hour_start", "true AS closed", "answers", "0 AS late")
+        .union(warehouse.read(OPEN_ANSWERS).selectExpr("hour_start", "false", "1", "0"))
+        .union(warehouse.read(ANSWERS_AFTER_CLOSE).selectExpr("hour_start", "true", "0", "1"))
         .groupBy("hour_start")
-        .agg(F.bool_and("closed").alias("closed"), F.sum("answers").alias("answers"), F.sum("late").alias("late_answers"))
+        .agg(
+            F.bool_and("closed").alias("closed"),
+            F.sum("answers").alias("answers"),
+            F.sum("late").alias("late_answers"),
+        )
     )

@@ -1,27 +1,19 @@
-"""What all streams share: reading a landing folder, and running against a checkpoint."""
+"""What all streams share: reading a landing folder, a checkpoint, and taking each change once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DataType
 
-from hourmill.schemas import TableSpec
-from hourmill.session import scoped_settings
+from hourmill.schemas import LONG, TIME, TableSpec, by_day, columns
 from hourmill.sources.inputs import input_path
 from hourmill.sources.table import Mark
 from hourmill.sources.warehouse import Warehouse
 
-# State that must remember every response id lives on the executors' disks, not in their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Follower:
@@ -33,36 +25,56 @@ class Follower:
 
     warehouse: Warehouse
     landing_dir: str
-    max_bytes_per_batch: int = 64 * 1024**3
+    max_bytes_per_batch: int = 256 * 1024**3
     poll_seconds: int | None = None
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that land for a table, as a stream with its declared schema."""
-        reader = self.warehouse.spark.readStream.schema(spec.schema)
-        return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(input_path(self.landing_dir, spec))
-
-    def run(self, name: str, writer: DataStreamWriter) -> None:
-        """Run a stream under the checkpoint called ``name`` until it ends."""
-        if self.poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        with scoped_settings(self.warehouse.spark, _STATE_ON_DISK):
-            query = writer.option("checkpointLocation", self.warehouse.path("checkpoints", name)).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return (
+            self.warehouse.spark.readStream.schema(spec.schema)
+            .option("maxBytesPerTrigger", self.max_bytes_per_batch)
+            .parquet(input_path(self.landing_dir, spec))
+        )
 
-    def for_each_batch(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Mark], object]) -> None:
-        """Hand every micro-batch to ``apply``.
+    def run(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Mark], object]) -> None:
+        """Hand every micro-batch to ``apply``, keeping the checkpoint called ``name``.
 
         A micro-batch is delivered again after a failure, with the same mark. A table that is
         given the mark takes the change only once.
         """
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
+            # A new checkpoint counts from zero again, so marks carry the id that the checkpoint holds.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             apply(batch, Mark(f"{name}:{query_id}", batch_id))
 
-        self.run(name, stream.writeStream.outputMode("update").foreachBatch(deliver))
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        query = (
+            stream.writeStream.foreachBatch(deliver)
+            .trigger(**trigger)
+            .option("checkpointLocation", self.warehouse.path("checkpoints", name))
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def seen_responses(name: str, **more_key: DataType) -> TableSpec:
+    """A table of the responses that a stream has taken. A copy has the same fetch time, hence the same day."""
+    schema = columns(**more_key, response_id=LONG, fetched_ts=TIME)
+    return TableSpec(name, schema, tuple(schema.names), by_day("fetched_ts"))
+
+
+@contextmanager
+def first_arrivals(warehouse: Warehouse, seen: TableSpec, responses: DataFrame, mark: Mark) -> Iterator[DataFrame]:
+    """Lend out a micro-batch without copies of any response seen so far, and note it as seen afterwards.
+
+    A copy may land at any time, so no watermark could ever let Spark's state store forget an id. A
+    table divided by day remembers them instead, and a micro-batch reads only its own days of it.
+    """
+    ledger = warehouse.table(seen)
+    with warehouse.staged(seen.name, "stream", ledger.draft().lacking(responses.distinct())) as fresh:
+        yield fresh
+        ledger.append(fresh, mark)

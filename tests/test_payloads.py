@@ -1,4 +1,4 @@
-"""Payload parsing against a plain-Python reading of the same bodies. All bodies are made up, many damaged on purpose."""
+"""Payload parsing against a plain-Python reading. All bodies are made up, many damaged on purpose."""
 
 from __future__ import annotations
 

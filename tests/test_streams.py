@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hourmill import schemas
 from hourmill.schemas import JOKE_RESPONSES, JOKES, REGISTRATIONS, USER_RESPONSES, USERS_COUNT, USERS_MART
 from hourmill.sources.inputs import input_path
+from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming import loads, monitors
 from hourmill.streaming.runner import Follower
 from tests.support import at, failing_commits, frame, joke_body, response, store, user, user_body, uuid, values
@@ -75,7 +77,7 @@ def test_a_copy_is_queued_and_counted_once_across_restarts(follower, warehouse):
         land(follower, JOKE_RESPONSES, late | {"status_code": None, "try_number": 2})
         monitors.follow_late_answers(follower)
         monitors.follow_status(follower)
-    assert values(monitors.read_repair_queue(warehouse), "response_id", "seconds_late") == [(1, 1)]
+    assert values(warehouse.read(monitors.REPAIR_QUEUE), "response_id", "seconds_late") == [(1, 1)]
     assert values(warehouse.read(monitors.HOURLY_STATUS)) == [
         ("jokes", at(10, 2), 1, 0, 1, 0, 1, 100),
         ("users", at(10, 2), 2, 2, 0, 0, 0, 100),
@@ -101,3 +103,12 @@ def test_hours_close_once_and_leave_the_state(follower, warehouse):
         (at(1, 5), False, 1, 0),
     ]
     assert values(warehouse.read(monitors.OPEN_ANSWERS), "response_id") == [(2,), (4,), (7,)]
+
+
+def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(follower, tmp_path):
+    land(follower, USER_RESPONSES, response(1, ""))
+    elsewhere = replace(follower, warehouse=Warehouse(follower.warehouse.spark, str(tmp_path / "elsewhere")))
+    marks = []
+    for each in (follower, elsewhere):
+        each.run("probe", each.read(USER_RESPONSES), lambda _, mark: marks.append(mark))
+    assert [mark.step for mark in marks] == [0, 0] and marks[0].writer != marks[1].writer

@@ -131,6 +131,7 @@ def test_odd_values_survive_the_database(spark, database, tmp_path):
     rows = [
         {"login_uuid": uuid(0x20000000), "login_registration_ts": datetime(2026, 3, 8, 2, 30, 0, 1), "email": ""},
         {"login_uuid": "Z'; --", "email": "trailing  ", "location_coordinates_latitude": Decimal("-0.001")},
+        {"login_uuid": " "},
         {"login_uuid": "", "email": "😀\\" * 40_000, "age": -1},
     ]
     given = frame(spark, REGISTRATIONS, rows)
