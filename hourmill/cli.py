@@ -31,7 +31,8 @@ from hourmill.streaming.runner import Follower
 Command = Callable[[SparkSession, Namespace], None]
 Option = tuple[str, dict]
 
-TABLES = {spec.name: spec for spec in schemas.CORE_TABLES}
+_LOGS = (schemas.JOB_RUNS, schemas.USER_QUARANTINE, schemas.JOKE_QUARANTINE, schemas.BATCH_QUARANTINE)
+TABLES = {spec.name: spec for spec in (*schemas.CORE_TABLES, *_LOGS)}
 STREAMS = {
     "users": streamed.follow_users,
     "users-and-mart": partial(streamed.follow_users, refresh_mart=True),
@@ -67,7 +68,7 @@ WAREHOUSE = (
 )
 INPUT = option("--input", required=True, help="folder of landed <table>.parquet files or folders")
 OUTPUT = option("--output", required=True, help="folder to write to")
-RUN = option("--run", default="manual", help="names this run's staging, e.g. the date and hour")
+RUN = option("--run", default="{0:%Y%m%d}{0.hour}".format(utc_now()), help="names the run's staging")
 SERVICE = option("service", choices=fetch.SERVICES)
 TABLE = option("table", choices=TABLES)
 DATABASE_TABLE = option("--database-table", required=True)
@@ -79,8 +80,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 @command(*WAREHOUSE)
 def create_tables(spark: SparkSession, args: Namespace) -> None:
-    """Create the keyed tables that are absent."""
-    upkeep.create_tables(_warehouse(spark, args))
+    """Create the keyed tables, the schedules and the run log, where they are absent."""
+    upkeep.create_tables(_warehouse(spark, args), (*schemas.CORE_TABLES, schemas.JOB_SCHEDULES, schemas.JOB_RUNS))
 
 
 @command(
@@ -162,10 +163,13 @@ def rebuild_marts(spark: SparkSession, args: Namespace) -> None:
     marts.rebuild_counts(_warehouse(spark, args))
 
 
-@command(*WAREHOUSE, INPUT)
+@command(*WAREHOUSE, INPUT, option("--late", action="store_true", help="take the days that got late answers"))
 def reload_counts(spark: SparkSession, args: Namespace) -> None:
-    """Recount the days named in the reload requests."""
-    marts.reload_counts(_warehouse(spark, args), read_input(spark, args.input, schemas.RELOAD_REQUESTS))
+    """Recount the days named in the reload requests, or those answered after their last count."""
+    if args.late:
+        marts.reload_late_days(_warehouse(spark, args), read_input(spark, args.input, schemas.USER_RESPONSES))
+    else:
+        marts.reload_counts(_warehouse(spark, args), read_input(spark, args.input, schemas.RELOAD_REQUESTS))
 
 
 @command(*WAREHOUSE, INPUT, RUN, option("--mode", choices=("last", "newest", "recount"), default="last"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from hourmill.functions.times import falls_on
 from hourmill.jobs.loads import screened_users, upsert_users
 from hourmill.jobs.run_log import recorded_on_success
+from hourmill.operators.audits import days_answered_after_count
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_USERS, released
 from hourmill.operators.keys import require_key
 from hourmill.operators.marts import daily_counts, detail_rows, distinct_days, with_requested_day
@@ -87,6 +88,13 @@ def reload_counts(warehouse: Warehouse, requests: DataFrame) -> list[date]:
         return distinct_days(batch, "registration_date")
 
 
+def reload_late_days(warehouse: Warehouse, responses: DataFrame) -> list[date]:
+    """Recount the days that got answers after they were last counted, without waiting for a request."""
+    days = distinct_days(days_answered_after_count(responses, warehouse.read(JOB_RUNS)), "registration_date")
+    refresh_counts(warehouse, days, "late")
+    return days
+
+
 def rebuild_detail(warehouse: Warehouse) -> None:
     """Replace the whole detail mart. The new files are checked before any reader sees them."""
 

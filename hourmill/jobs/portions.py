@@ -11,7 +11,7 @@ from hourmill.jobs.loads import screened_users
 from hourmill.operators.merge import latest_per_key, upsert_newer
 from hourmill.operators.payloads import FETCH_ORDER, sound
 from hourmill.schemas import LONG, REGISTRATIONS, TEXT, TIME, TableSpec, columns
-from hourmill.sources.table import Mark
+from hourmill.sources.versions import Mark
 from hourmill.sources.warehouse import Warehouse
 
 PROVENANCE = columns(fetched_ts=TIME, response_id=LONG)

@@ -13,7 +13,7 @@ from hourmill.operators.batches import EXECUTION_ORDER, check_batches
 from hourmill.operators.marts import daily_counts, dated, distinct_days
 from hourmill.operators.merge import latest_per_key, matching, upsert_newer
 from hourmill.schemas import BATCH_QUARANTINE, DATE, REGISTRATIONS, USERS_COUNT, TableSpec, columns
-from hourmill.sources.table import Version
+from hourmill.sources.versions import Version
 from hourmill.sources.warehouse import Warehouse
 
 DAYS_TO_RECOUNT = TableSpec(

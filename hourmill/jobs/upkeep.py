@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,16 @@ from hourmill.operators.keys import require_key
 from hourmill.operators.merge import matching
 from hourmill.schemas import CORE_TABLES, TableSpec
 from hourmill.sources.folders import file_sizes
-from hourmill.sources.table import Draft, Table, Version, partition_of
+from hourmill.sources.table import Draft, Table
+from hourmill.sources.versions import Version, partition_of
 from hourmill.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def create_tables(warehouse: Warehouse) -> list[Table]:
-    """Create whichever of the four keyed tables are absent, and leave the others alone."""
-    return [warehouse.table(spec) for spec in CORE_TABLES]
+def create_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES) -> list[Table]:
+    """Create whichever of the tables are absent, and leave the others alone."""
+    return [warehouse.table(spec) for spec in specs]
 
 
 def import_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:

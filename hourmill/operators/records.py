@@ -10,20 +10,29 @@ from pyspark.sql import DataFrame
 
 from hourmill.functions import strict_json
 
-# A form is SQL that turns a member's text into the column's value, or into null if the text doesn't fit.
-TEXT = f"IF({{text}} = '{strict_json.NOT_SCALAR}', NULL, {{text}})"
-UUID = (
-    r"IF({text} RLIKE r'\A\p{{XDigit}}{{8}}(-\p{{XDigit}}{{4}}){{3}}-\p{{XDigit}}{{12}}\z',"
-    " translate({text}, 'ABCDEF', 'abcdef'), NULL)"
-)
-INT = r"IF({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS INT), NULL)"
-LONG = r"IF({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS BIGINT), NULL)"
 
+class Form(NamedTuple):
+    """The pattern that a member's whole text must match, and the SQL that turns that text, ``{}``, into a value."""
 
-def decimal(precision: int, scale: int) -> str:
-    """The form of a decimal numeral, rounded to ``scale`` places with halves away from zero."""
-    numeral = r"{text} RLIKE r'\A-?[0-9]{{1,14}}(\.[0-9]+)?\z'"
-    return f"IF({numeral}, try_cast({{text}} AS DECIMAL({precision}, {scale})), NULL)"
+    pattern: str | None = None
+    conversion: str = "{}"
+
+    def value_of(self, text: str) -> str:
+        """SQL for the value, which is null if the text does not fit."""
+        fits = rf"{text} RLIKE r'\A{self.pattern}\z'" if self.pattern else f"{text} != '{strict_json.NOT_SCALAR}'"
+        return f"IF({fits}, {self.conversion.format(text)}, NULL)"
+
+
+TEXT = Form()
+UUID = Form("[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", "translate({}, 'ABCDEF', 'abcdef')")
+INT = Form("-?[0-9]+", "try_cast({} AS INT)")
+LONG = Form("-?[0-9]+", "try_cast({} AS BIGINT)")
+
+
+def decimal(precision: int, scale: int) -> Form:
+    """A decimal numeral, rounded to ``scale`` places with halves away from zero. One digit is kept for the carry."""
+    numeral = rf"-?[0-9]{{1,{precision - scale - 1}}}(\.[0-9]+)?"
+    return Form(numeral, f"try_cast({{}} AS DECIMAL({precision}, {scale}))")
 
 
 class Field(NamedTuple):
@@ -31,7 +40,7 @@ class Field(NamedTuple):
 
     column: str
     path: str
-    form: str = TEXT
+    form: Form = TEXT
 
 
 def _shape(paths: Iterable[str]) -> str:
@@ -44,14 +53,12 @@ def _shape(paths: Iterable[str]) -> str:
     return f"STRUCT<{', '.join(members)}>"
 
 
-def read_records(documents: DataFrame, fields: Sequence[Field], path: str, each: bool = False) -> DataFrame:
-    """Read the record at ``path`` of every ``document``, or with ``each`` all records of the array there.
-
-    Adds ``record_index``, a typed column per field, and the comma-separated names of the columns
-    that are ``missing`` (absent or null) and ``malformed`` (present but not of their form).
+def _field_texts(fields: Sequence[Field], path: str, each: bool) -> str:
+    """SQL for an array of records, each the array of its fields' texts.
 
     A member may be a string or a number, which stands for its exact spelling. Parsing keeps that
     spelling for ordinary integers; only a ``body`` with other numbers in its fields is parsed again.
+    Lambdas keep the generated code small: spelled out per field, it outgrows what the JVM compiles.
     """
     shape = _shape(field.path for field in fields)
     members = ", ".join(f"record.{field.path}" for field in fields)
@@ -64,17 +71,24 @@ def read_records(documents: DataFrame, fields: Sequence[Field], path: str, each:
 
     respelled = strict_json.may_be_respelled("flatten(read)", "body")
     read_again = texts_in(strict_json.document_with_numbers_as_text("body"))
-    exact = f"transform(array({texts_in('document')}), read -> IF({respelled}, {read_again}, read))[0]"
+    return f"transform(array({texts_in('document')}), read -> IF({respelled}, {read_again}, read))[0]"
+
+
+def read_records(documents: DataFrame, fields: Sequence[Field], path: str, each: bool = False) -> DataFrame:
+    """Read the record at ``path`` of every ``document``, or with ``each`` all records of the array there.
 
+    Adds ``record_index``, a typed column per field, and the comma-separated names of the columns
+    that are ``missing`` (absent or null) and ``malformed`` (present but not of their form).
+    """
     values, missing, malformed = [], [], []
     for place, (column, _, form) in enumerate(fields):
         text = f"get(_texts, {place})"
-        values.append(f"{form.format(text=text)} AS {column}")
+        values.append(f"{form.value_of(text)} AS {column}")
         missing.append(f"IF({text} IS NULL, '{column}', NULL)")
         malformed.append(f"IF({column} IS NULL AND {text} IS NOT NULL, '{column}', NULL)")
 
     return (
-        documents.selectExpr("*", f"posexplode({exact}) AS (record_index, _texts)")
+        documents.selectExpr("*", f"posexplode({_field_texts(fields, path, each)}) AS (record_index, _texts)")
         .selectExpr("*", *values)
         .selectExpr(
             "* EXCEPT (_texts)",

@@ -13,7 +13,7 @@ from hourmill.jobs.upkeep import delete_and_keep
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART
 from hourmill.operators.marts import rows_by_day
 from hourmill.plans.defaults import OVERLAPPING_DAYS, REFRESH_DAY
-from hourmill.schemas import RELOAD_REQUESTS, USER_BATCHES, USERS_COUNT, USERS_MART
+from hourmill.schemas import RELOAD_REQUESTS, USER_BATCHES, USER_RESPONSES, USERS_COUNT, USERS_MART
 from hourmill.sources.inputs import read_input
 from hourmill.sources.warehouse import Warehouse
 
@@ -46,6 +46,13 @@ def users_count_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(USERS_COUNT).withColumn("reloaded", F.col("registration_date").isin(days))
 
 
+def users_count_late_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count mart after recounting the days that got answers after their last count, marked ``late``."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    days = marts.reload_late_days(warehouse, read_input(spark, data_dir, USER_RESPONSES))
+    return warehouse.read(USERS_COUNT).withColumn("late", F.col("registration_date").isin(days))
+
+
 def users_mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail mart built afresh from the registration table."""
     warehouse = Warehouse.scratch(spark, data_dir)

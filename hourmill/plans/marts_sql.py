@@ -10,6 +10,7 @@ from hourmill.plans.common_sql import (
     rows_per_day,
     succeeded,
 )
+from hourmill.plans.schedules_sql import DAYS_ANSWERED_AFTER_COUNT
 
 MART_AFTER_ONE_DAY = refreshed_detail("users_registration", "(SELECT DATE '2026-01-20' AS logical_ts)")
 
@@ -31,6 +32,12 @@ SELECT *, registration_date IN (
 FROM ({refreshed_counts("users_registration", "requested")})
 """
 
+COUNTS_AFTER_LATE_ANSWERS = f"""
+WITH late_days AS (SELECT registration_date AS logical_ts FROM ({DAYS_ANSWERED_AFTER_COUNT}))
+SELECT *, registration_date IN (SELECT * FROM late_days) AS late
+FROM ({refreshed_counts("users_registration", "late_days")})
+"""
+
 REBUILT_MART = f"SELECT * FROM {detail_of('users_registration')}"
 
 REBUILT_COUNTS = f"SELECT * FROM {counts_of('users_registration')}"

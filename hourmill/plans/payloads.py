@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.operators import drift, payloads
-from hourmill.schemas import JOKE_RESPONSES, JOKES, USER_COLUMNS, USER_QUARANTINE, USER_RESPONSES
+from hourmill.schemas import JOKE_QUARANTINE, JOKE_RESPONSES, JOKES, USER_COLUMNS, USER_QUARANTINE, USER_RESPONSES
 from hourmill.sources.folders import checkpointed
 from hourmill.sources.inputs import read_input
 from hourmill.sources.warehouse import Warehouse
@@ -30,6 +30,14 @@ def users_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def jokes_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the joke load, in the same columns as that of the user load."""
+    quarantine = Warehouse.scratch(spark).table(JOKE_QUARANTINE)
+    parsed = payloads.parse_jokes(read_input(spark, data_dir, JOKE_RESPONSES))
+    quarantine.insert_missing(payloads.unsound(parsed))
+    return quarantine.read()
+
+
 def jokes_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joke response with a ``verdict``, and with the joke's typed columns where that is ``ok``."""
     parsed = payloads.parse_jokes(read_input(spark, data_dir, JOKE_RESPONSES))

@@ -36,6 +36,16 @@ SELECT response_id, logical_ts, reason,
 FROM parsed_users WHERE reason IS NOT NULL
 """
 
+UNSOUND_JOKE_RESPONSES = f"""
+WITH {PARSED_JOKES}
+SELECT response_id, logical_ts, verdict AS reason,
+    ['id', 'type', 'setup', 'punchline'][list_position(CASE verdict
+        WHEN 'missing_field' THEN [id_absent, type_absent, setup_absent, punchline_absent]
+        WHEN 'bad_value' THEN [id IS NULL, "type" IS NULL, setup IS NULL, punchline IS NULL] END, true)] AS bad_column,
+    body
+FROM parsed_jokes WHERE verdict <> 'ok'
+"""
+
 JOKE_VERDICTS = f"""
 WITH {PARSED_JOKES}
 SELECT response_id, every.verdict, good.id, good.load_ts, good."type", good.setup, good.punchline

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from hourmill.functions.times import run_key
 from hourmill.schemas import Partitioning, TableSpec
-from hourmill.sources.table import Table, partition_of
+from hourmill.sources.table import Table
+from hourmill.sources.versions import partition_of
 from hourmill.sources.warehouse import Warehouse
 
 

@@ -12,12 +12,10 @@ publish a number; the other works its change out again on top of the winner's.
 
 from __future__ import annotations
 
-import json
 import logging
 import threading
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,56 +26,16 @@ from hourmill.errors import CommitConflict
 from hourmill.operators import merge
 from hourmill.schemas import TableSpec
 from hourmill.sources import folders
+from hourmill.sources.versions import Mark, Version, VersionLog, partition_of
 
 log = logging.getLogger(__name__)
 
 COMMIT_ATTEMPTS = 10
-_VERSION_FILE = "version.json"
 
 # Threads of one application take turns on a table instead of racing and repeating their work.
 _turns: dict[str, threading.RLock] = {}
 
 
-class Mark(NamedTuple):
-    """Names one step of a writer whose steps count upwards, such as a stream's micro-batch."""
-
-    writer: str
-    step: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: its files, plus the path of rows ``adopted`` from elsewhere, if any."""
-
-    number: int
-    schema: StructType
-    files: tuple[str, ...] = ()
-    adopted: str | None = None
-    marks: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, mark: Mark) -> bool:
-        """Whether the step that ``mark`` names has been applied."""
-        return self.marks.get(mark.writer, -1) >= mark.step
-
-    def within(self, partitions: Collection[str]) -> Version:
-        """This version without the files that are known to lie in other partitions."""
-        wanted = set(partitions)
-        return replace(self, files=tuple(file for file in self.files if partition_of(file) in wanted))
-
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
-
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        saved = json.loads(text)
-        return cls(**saved | {"schema": StructType.fromJson(saved["schema"]), "files": tuple(saved["files"])})
-
-
-def partition_of(file: str) -> str:
-    """The label of the partition that a table's file lies in; empty in an undivided table."""
-    return unquote(file.split("/")[-2].partition("=")[2])
-
-
 class Table:
     """A versioned table at ``location``. The object holds no state; everything is read from storage."""
 
@@ -87,22 +45,22 @@ class Table:
         self.spec = spec
         self.data_folder = f"{location}/data"
         self.write_stem = f"{self.data_folder}/write"
+        self._versions = VersionLog(spark, f"{location}/versions")
         self._turn = _turns.setdefault(location, threading.RLock())
 
     def create(self, adopt: str | None = None) -> Table:
         """Create the table unless it exists.
 
-        The Parquet rows at ``adopt`` become its first content without being copied. They are only
-        ever read, and the first merge carries them over into the table's own files.
+        The unpartitioned Parquet rows at ``adopt`` become its first content without being copied.
+        They are only ever read, and the first merge carries them over into the table's own files.
         """
-        if not self._has_version(0):
+        if not self._versions.has(0):
             self._publish(Version(0, self.spec.schema, adopted=adopt))
         return self
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the current one."""
-        folder = self._version_folder(self._current_number() if number is None else number)
-        return Version.from_json(folders.read_text(self.spark, f"{folder}/{_VERSION_FILE}"))
+        return self._versions.read(self._versions.latest_number() if number is None else number)
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows. Naming ``partitions`` skips files known to lie in others; it filters no rows."""
@@ -111,10 +69,9 @@ class Table:
 
     def scan(self, state: Version) -> DataFrame:
         """The rows of the files that ``state`` lists."""
-        own = folders.read_parquet(self.spark, state.schema, *self.paths(state.files))
-        if not state.adopted:
-            return own
-        return own.union(folders.read_parquet(self.spark, state.schema, state.adopted))
+        adopted = [state.adopted] if state.adopted else []
+        paths = [*self.paths(state.files), *adopted]
+        return folders.read_parquet(self.spark, state.schema, *paths, recursiveFileLookup="true")
 
     def scan_with_files(self, state: Version) -> DataFrame:
         """The rows of the table's own files, each with its ``data_file`` and its folder's partition label."""
@@ -184,6 +141,7 @@ class Table:
     def restore(self, number: int) -> Version:
         """Publish the content of an earlier version again, without touching any data."""
         earlier = self.version(number)
+        # Opening the files fails now, rather than for every reader, if some have been removed.
         self.scan(earlier)
         return self.commit(lambda draft: draft.reset_to(earlier))
 
@@ -202,27 +160,11 @@ class Table:
     def _listed(self, keep_versions: int) -> set[str]:
         if keep_versions < 1:
             raise ValueError("at least the current version must be kept")
-        numbers = range(self._current_number() + 1)[-keep_versions:]
+        numbers = range(self._versions.latest_number() + 1)[-keep_versions:]
         return {file for number in numbers for file in self.version(number).files}
 
-    def _version_folder(self, number: int) -> str:
-        return f"{self.location}/versions/{number:010d}"
-
-    def _has_version(self, number: int) -> bool:
-        return folders.exists(self.spark, self._version_folder(number))
-
-    def _current_number(self) -> int:
-        """Numbers have no gaps, so doubling and halving finds the last without listing them all."""
-        known, beyond = 0, 1
-        while self._has_version(beyond):
-            known, beyond = beyond, beyond * 2
-        while beyond - known > 1:
-            middle = (known + beyond) // 2
-            known, beyond = (middle, beyond) if self._has_version(middle) else (known, middle)
-        return known
-
     def _publish(self, state: Version) -> bool:
-        won = folders.claim(self.spark, self._version_folder(state.number), _VERSION_FILE, state.to_json())
+        won = self._versions.publish(state)
         if won:
             log.info("%s: published version %d with %d files", self.spec.name, state.number, len(state.files))
         return won
@@ -243,7 +185,9 @@ class Draft:
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks. Where the key settles the partition, only theirs are searched."""
         key, partitioning, searched = self.table.spec.key, self.table.spec.partitioning, self.state
-        if searched.files and partitioning and partitioning.source in key:
+        if not searched.files and not searched.adopted:
+            return rows
+        if partitioning and partitioning.source in key:
             searched = searched.within([label for (label,) in rows.select(partitioning.column()).distinct().collect()])
         # Narrowing the table to the offered keys first spares it a shuffle when those are few.
         known = merge.matching(self.table.scan(searched).select(*key), rows.select(*key).distinct(), key)
@@ -317,13 +261,14 @@ class Draft:
     def _widen(self, rows: DataFrame) -> DataFrame:
         """Writers need not know of columns that were added after the table was declared."""
         known = {*self.table.spec.schema.names, *rows.columns}
-        added = [column for column in self.state.schema if column.name not in known]
-        return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in added})
+        nulls = {c.name: F.lit(None).cast(c.dataType) for c in self.state.schema if c.name not in known}
+        return rows.withColumns(nulls) if nulls else rows
 
     def _write(self, rows: DataFrame, arranged: bool) -> Sequence[str]:
         folder = folders.make_folder(self.table.write_stem)
         self._folders.append(folder)
-        rows = self._widen(rows).select(*self.state.schema.names).to(self.state.schema)
+        typed = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.state.schema)
+        rows = self._widen(rows).selectExpr(*typed)
         partitioning = self.table.spec.partitioning
         if partitioning:
             rows = rows.withColumn(partitioning.name, partitioning.column())

@@ -33,7 +33,7 @@ from hourmill.schemas import (
     TableSpec,
     columns,
 )
-from hourmill.sources.table import Mark
+from hourmill.sources.versions import Mark
 from hourmill.streaming.runner import Follower, first_arrivals, seen_responses
 
 SERVED_JOKES = seen_responses("served_jokes")

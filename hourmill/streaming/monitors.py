@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourmill.functions.times import hour_start, timestamp_literal
 from hourmill.operators.audits import DEADLINE_HOURS, both_sources, hourly_status, past_deadline
 from hourmill.schemas import DATE, INT, JOKE_RESPONSES, LONG, TEXT, TIME, USER_RESPONSES, TableSpec, by_day, columns
-from hourmill.sources.table import Mark
+from hourmill.sources.versions import Mark
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming.runner import Follower, first_arrivals, seen_responses
 

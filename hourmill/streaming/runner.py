@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 
 from hourmill.schemas import LONG, TIME, TableSpec, by_day, columns
 from hourmill.sources.inputs import input_path
-from hourmill.sources.table import Mark
+from hourmill.sources.versions import Mark
 from hourmill.sources.warehouse import Warehouse
 
 

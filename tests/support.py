@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hourmill import schemas
 from hourmill.schemas import TableSpec
-from hourmill.sources.table import Table, Version
+from hourmill.sources.table import Table
+from hourmill.sources.versions import Version
 from hourmill.sources.warehouse import Warehouse
 
 INPUT_TABLES = (

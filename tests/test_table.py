@@ -15,7 +15,7 @@ from hourmill.operators.merge import upsert
 from hourmill.schemas import JOKES, REGISTRATIONS, TEXT, USER_BATCHES, columns
 from hourmill.sources import folders
 from hourmill.sources.run_areas import RunAreas
-from hourmill.sources.table import Mark, partition_of
+from hourmill.sources.versions import Mark, partition_of
 from hourmill.sources.warehouse import Warehouse
 from tests.support import at, frame, parquet_files, values, write_inputs
 
