@@ -82,7 +82,7 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, landin
         pending = delete_matching(requests, settled, ["request_id"])
         if try_number > 1 and policy.retry_delay_seconds and not pending.isEmpty():
             time.sleep(policy.retry_delay_seconds)
-        answers = transport(pending.withColumn("try_number", F.lit(try_number)), policy.timeout_ms)
+        answers = transport(pending, try_number, policy.timeout_ms).withColumn("try_number", F.lit(try_number))
         responses = answers.withColumn("response_id", F.xxhash64("request_id", "try_number"))
         responses.select(*RESPONSE_SCHEMA.names).write.mode("append").parquet(landing)
     return read_folder(spark, RESPONSE_SCHEMA, landing)

@@ -13,8 +13,9 @@ from hourmill.functions.times import interval_label
 from hourmill.operators import records
 from hourmill.operators.records import Field, read_records
 from hourmill.schemas import DEGREES, JOKES, QUARANTINE_SCHEMA, USER_COLUMNS
-from hourmill.session import is_small
+from hourmill.session import estimated_bytes
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _COORDINATE = records.decimal(DEGREES.precision, DEGREES.scale)
 
 # Where the services put each stored column, in table order.
@@ -53,9 +54,8 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
 
     Larger inputs already have enough splits and are parsed where they are read.
     """
-    if not is_small(responses):
-        return responses
-    return responses.repartition(responses.sparkSession.sparkContext.defaultParallelism)
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(cores) if estimated_bytes(responses) < cores * _SMALLEST_SPLIT_BYTES else responses
 
 
 def _documents(responses: DataFrame, text: str = "body") -> DataFrame:

@@ -9,7 +9,7 @@ from hourmill.session import broadcast_limit, estimated_bytes
 from hourmill.sources.folders import checkpointed
 
 HEAVY_KEYS = 10_000
-"""This many of the most frequent keys skip the shuffle, so no key in it holds over one part in this many."""
+"""A key with more than one part in this many of the rows is heavy. So there are never more heavy keys than this."""
 
 
 def join_lookup(
@@ -18,11 +18,13 @@ def join_lookup(
     """An inner, left, semi or anti join to a written ``lookup`` table with one row per ``key``.
 
     A lookup within the session's broadcast limit is broadcast. Of a larger one, only the entries of
-    the most frequent keys are, and the remaining rows meet theirs in a shuffle.
+    heavy keys are, and the remaining rows meet theirs in a shuffle.
     """
     if estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(heavy_keys)
+    frequent = rows.groupBy(key).count().where(F.col("count") > max(rows.count() / heavy_keys, 1))
     heavy = F.broadcast(checkpointed(frequent.select(key), "heavy-keys"))
+    if heavy.isEmpty():
+        return rows.join(lookup, key, how)
     hot = rows.join(heavy, key, "left_semi").join(F.broadcast(lookup.join(heavy, key, "left_semi")), key, how)
     return hot.union(rows.join(heavy, key, "left_anti").join(lookup, key, how))

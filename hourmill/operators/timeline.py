@@ -9,17 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 10_000
+SLICE_ROWS = 2_000
 """About how many rows of one key make a slice, while the number of cuts is below its bound."""
 
 CUTS_PER_SHUFFLE_PARTITION = 16
+MIN_CUTS = 10
 MAX_CUTS = 32_768
 
 
 def _draw(positions: DataFrame, slice_rows: int) -> list[Row]:
-    """About one row in ``slice_rows``, picked by hash; fewer where that would pass the bound on cuts."""
+    """About one row in ``slice_rows``, picked by hash; none of a small input, and a bounded number of any."""
     total = positions.count()
-    if total <= 2 * slice_rows:
+    if total <= MIN_CUTS * slice_rows:
         return []
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(partitions * CUTS_PER_SHUFFLE_PARTITION, MAX_CUTS)

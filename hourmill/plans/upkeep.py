@@ -52,7 +52,7 @@ def stage_by_run(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataF
         areas.stage(read_input(spark, data_dir, USER_BATCHES))
     held = areas.read().groupBy("stage_name")
     report = checkpointed(
-        held.agg(F.count("*").alias("staged_rows"), F.count_distinct("batch_id").alias("batches")), "staged-runs"
+        held.agg(F.count("*").alias("staged_rows"), F.count_distinct("batch_id").alias("batches")), "rows-per-run"
     )
     areas.drop(areas.names())
     return report

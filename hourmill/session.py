@@ -22,8 +22,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 _setting_turns: dict[frozenset[str], threading.RLock] = {}
 
 
@@ -68,11 +66,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark, left to itself, would give these rows to fewer tasks than there are cores."""
-    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows one side of a join to be broadcast with."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.errors import MissingArguments
-from hourmill.session import is_small, java_class, scoped_settings
+from hourmill.session import estimated_bytes, java_class, scoped_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALL_WRITE_BYTES = 32 * 1024 * 1024
 
 # Where a file's status is cheap to get, listing this many paths directly beats starting a listing job.
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2048"}
@@ -173,7 +174,7 @@ def gathered_by(rows: DataFrame, partition_column: str) -> DataFrame:
     An oversized partition is split over several tasks. For a small input the cost lies in opening
     files, so that is spread over all cores instead.
     """
-    if is_small(rows):
+    if estimated_bytes(rows) < SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_column)
     return rows.hint("rebalance", partition_column)
 

@@ -72,5 +72,5 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, how):
     rows = items(spark, [(name, place) for place, name in enumerate(names)]).select("rank", "name")
     lookup = items(spark, [(name, 0, name.upper()) for name in ("hot", "a", "b", "z")]).drop("rank")
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = join_lookup(rows, lookup, "name", how, heavy_keys=3)
+        joined = join_lookup(rows, lookup, "name", how, heavy_keys=10)
         assert values(joined) == values(rows.join(lookup, "name", how))
