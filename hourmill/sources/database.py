@@ -1,8 +1,6 @@
 """Reading from and merging into a relational database over JDBC.
 
-Rows travel between the executors and the database in parallel, always as bound parameters. Only
-checked table and column names are ever put into SQL text. Times travel as text in both directions,
-out of reach of any JVM's time zone.
+Rows travel between the executors and the database in parallel, always as bound parameters.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from hourmill.functions.times import microsecond_text
 from hourmill.schemas import TEXT, TIME, TableSpec
 from hourmill.session import java_class
 from hourmill.sources import folders
+from hourmill.sources.dialects import DERBY, POSTGRES, Dialect, quoted
 
 SETTING_PREFIX = "spark.hourmill.database."
 ROWS_PER_EXCHANGE = 10_000
@@ -41,41 +40,6 @@ def _discreet(action: str) -> Iterator[None]:
         raise DatabaseError(f"could not {action}: {', '.join(kinds) or type(failure).__name__}") from None
 
 
-def _quoted(column: str) -> str:
-    return f'"{checked_name(column)}"'
-
-
-def _as_text(column: str) -> str:
-    return f"CAST({_quoted(column)} AS VARCHAR(32))"
-
-
-def _text_key(spec: TableSpec) -> list[str]:
-    """The key's text columns. Some databases ignore trailing spaces in them unless lengths are compared too."""
-    return [name for name in spec.key if spec.schema[name].dataType == TEXT]
-
-
-def _merge_statements(table: str, stage: str, spec: TableSpec) -> list[str]:
-    """Delete the staged keys, then insert the first arrival of each."""
-    key = [_quoted(name) for name in spec.key]
-    names = ", ".join(map(_quoted, spec.schema.names))
-    values = ", ".join(
-        f"CAST({_as_text(column.name)} AS TIMESTAMP)" if column.dataType == TIME else _quoted(column.name)
-        for column in spec.schema
-    )
-
-    def staged_like(row: str) -> str:
-        sides = [f"{{}}.{name}" for name in key] + [f"LENGTH({{}}.{_quoted(name)})" for name in _text_key(spec)]
-        same_key = " AND ".join(f"{side.format('other')} = {side.format(row)}" for side in sides)
-        return f"SELECT 1 FROM {stage} AS other WHERE {same_key}"
-
-    return [
-        f"CREATE INDEX {stage.rpartition('.')[2]}_key ON {stage} ({', '.join(key)}, arrival)",
-        f"DELETE FROM {table} AS held WHERE EXISTS ({staged_like('held')})",
-        f"INSERT INTO {table} ({names}) SELECT {values} FROM {stage} AS staged"
-        f" WHERE NOT EXISTS ({staged_like('staged')} AND other.arrival < staged.arrival)",
-    ]
-
-
 @dataclass(frozen=True)
 class Database:
     """A database that every executor can reach, and how many ``connections`` a job may open to it.
@@ -101,13 +65,14 @@ class Database:
         url = f"jdbc:postgresql://{host}:{port}/{dbname}?reWriteBatchedInserts=true"
         return cls(spark, url, user, password)
 
+    @property
+    def dialect(self) -> Dialect:
+        """How statements are worded for this database."""
+        return DERBY if self.url.startswith("jdbc:derby:") else POSTGRES
+
     def read(self, table: str, spec: TableSpec) -> DataFrame:
         """Scan a table over several connections, each taking one range of the primary key."""
-        selected = ", ".join(
-            f"{(_as_text if column.dataType == TIME else _quoted)(column.name)} AS {_quoted(column.name)}"
-            for column in spec.schema
-        )
-        source = f"(SELECT {selected} FROM {checked_name(table)}) AS extracted"
+        source = f"({self.dialect.select(table, spec)}) AS extracted"
         with _discreet(f"read {table}"):
             ranges = self._key_ranges(table, spec.schema[spec.key[0]])
             rows = self.spark.read.jdbc(self.url, source, predicates=ranges, properties=self._properties())
@@ -121,13 +86,8 @@ class Database:
 
     def ensure_table(self, table: str, spec: TableSpec) -> None:
         """Create a table with its primary key, unless it exists."""
-        if self.has_table(table):
-            return
-        definitions, key = [self._definitions(spec, "TIMESTAMP")], [_quoted(name) for name in spec.key]
-        for name in _text_key(spec) if self._is_derby() else ():
-            definitions.append(f"{name}_length INT GENERATED ALWAYS AS (LENGTH({_quoted(name)}))")
-            key.append(f"{name}_length")
-        self.execute(f"CREATE TABLE {table} ({', '.join(definitions)}, PRIMARY KEY ({', '.join(key)}))")
+        if not self.has_table(table):
+            self.execute(self.dialect.create_table(table, spec))
 
     def upsert(self, table: str, spec: TableSpec, batch: DataFrame, run: str) -> None:
         """Merge a batch with unique keys through the run's staging table, in one transaction.
@@ -138,13 +98,12 @@ class Database:
         stage = checked_name(f"{table}_stage_{run}")
         self.ensure_table(table, spec)
         self.drop_table(stage)
-        definitions = self._definitions(spec, self._text_type(is_key=False))
-        self.execute(f"CREATE TABLE {stage} ({definitions}, arrival BIGINT GENERATED ALWAYS AS IDENTITY)")
+        self.execute(self.dialect.create_stage(stage, spec))
         times = {column.name: microsecond_text(column.name) for column in spec.schema if column.dataType == TIME}
         rows = batch.select(*spec.schema.names).withColumns(times).repartition(self.connections, *spec.key)
         with _discreet(f"fill {stage}"):
             rows.write.jdbc(self.url, stage, "append", self._properties())
-        self.execute(*_merge_statements(table, stage, spec))
+        self.execute(*self.dialect.merge(table, stage, spec))
         self.drop_table(stage)
 
     def has_table(self, table: str) -> bool:
@@ -184,26 +143,9 @@ class Database:
         size = str(ROWS_PER_EXCHANGE)
         return {"user": self.user, "password": self.password, "fetchsize": size, "batchsize": size}
 
-    def _is_derby(self) -> bool:
-        return self.url.startswith("jdbc:derby:")
-
-    def _text_type(self, is_key: bool) -> str:
-        """Derby has no TEXT, and cannot index its unbounded CLOB."""
-        if self._is_derby():
-            return "VARCHAR(1024)" if is_key else "CLOB"
-        return "TEXT"
-
-    def _definitions(self, spec: TableSpec, time_type: str) -> str:
-        def sql_type(column: StructField) -> str:
-            if column.dataType == TEXT:
-                return self._text_type(column.name in spec.key)
-            return time_type if column.dataType == TIME else column.dataType.simpleString()
-
-        return ", ".join(f"{_quoted(column.name)} {sql_type(column)}" for column in spec.schema)
-
     def _key_ranges(self, table: str, key: StructField) -> list[str]:
         """Conditions of which any key meets exactly one. UUIDs and dense integers spread evenly over them."""
-        name, shares = _quoted(key.name), range(1, self.connections)
+        name, shares = quoted(key.name), range(1, self.connections)
         cuts = []
         if key.dataType == TEXT:
             cuts = [f"'{share * 16**8 // self.connections:08x}-0000-0000-0000-000000000000'" for share in shares]

@@ -17,6 +17,7 @@ from hourmill import schemas
 from hourmill.errors import DatabaseError, MissingArguments
 from hourmill.jobs import fetch, loads
 from hourmill.schemas import JOKES, REGISTRATIONS, USER_RESPONSES, USERS_MART
+from hourmill.session import java_class
 from hourmill.sources.archive import archive_responses, read_archive
 from hourmill.sources.database import Database, embedded_database
 from hourmill.sources.inputs import read_input
@@ -127,6 +128,16 @@ def test_credentials_stay_out_of_errors(spark):
     assert secret not in "".join(traceback.format_exception(raised.value)) + repr(unreachable)
 
 
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = java_class(spark, "java.util.TimeZone")
+    earlier = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(earlier)
+
+
+@pytest.mark.usefixtures("jvm_in_new_york")
 def test_odd_values_survive_the_database(spark, database, tmp_path):
     rows = [
         {"login_uuid": uuid(0x20000000), "login_registration_ts": datetime(2026, 3, 8, 2, 30, 0, 1), "email": ""},
