@@ -18,7 +18,7 @@ from hourmill.jobs.run_log import utc_now
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, Span
 from hourmill.plans.catalog import all_plans
 from hourmill.session import build_session
-from hourmill.sources.archive import archive_responses
+from hourmill.sources.archive import archive_responses, read_archive
 from hourmill.sources.database import configured_database
 from hourmill.sources.inputs import read_input
 from hourmill.sources.sql_export import export_inserts
@@ -137,11 +137,13 @@ def load_jokes(spark: SparkSession, args: Namespace) -> None:
     option("--start", required=True, type=datetime.fromisoformat),
     option("--end", required=True, type=datetime.fromisoformat, help="excluded"),
     option("--step-hours", type=int, default=1),
+    option("--archived", action="store_true", help="the input is an archive of JSON lines"),
 )
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load every interval of a range that has no successful run, and record it in the run log."""
     job = {"users": backfill.backfill_users, "jokes": backfill.backfill_jokes}[args.service]
-    responses = read_input(spark, args.input, fetch.SERVICES[args.service].responses)
+    landed = fetch.SERVICES[args.service].responses
+    responses = read_archive(spark, args.input) if args.archived else read_input(spark, args.input, landed)
     job(_warehouse(spark, args), responses, Span(args.start, args.end, args.step_hours), args.run)
 
 

@@ -69,7 +69,7 @@ def adjacent_days(ts: Column | str) -> list[Column]:
 
 
 def falls_on(ts: str, days: Collection[date]) -> Column:
-    """Whether ``ts`` lies on one of ``days``. The enclosing range can be pushed down to a scan."""
+    """Whether ``ts`` lies on one of ``days``. The enclosing range is for sources that can skip by time."""
     if not days:
         return F.lit(False)
     listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))

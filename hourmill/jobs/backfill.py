@@ -14,6 +14,7 @@ from hourmill.jobs.loads import latest_jokes, screened_jokes, screened_users, up
 from hourmill.jobs.run_log import recorded_on_success
 from hourmill.operators.audits import hourly_account
 from hourmill.operators.intervals import LOAD_JOKES, LOAD_USERS, Span, unfinished
+from hourmill.operators.marts import distinct_days
 from hourmill.operators.merge import matching
 from hourmill.operators.payloads import FETCH_ORDER, sound
 from hourmill.schemas import JOB_RUNS, JOKES
@@ -30,7 +31,12 @@ def _missing(warehouse: Warehouse, job: str, span: Span) -> DataFrame:
 
 
 def _landed_for(responses: DataFrame, missing: DataFrame, span: Span) -> DataFrame:
-    """The responses of the missing intervals. Unless the span is huge, no body is shuffled to find them."""
+    """The responses of the missing intervals. Unless the span is huge, no body is shuffled to find them.
+
+    Of a source divided by ``logical_date``, such as the archive, only the days concerned are read.
+    """
+    if "logical_date" in responses.columns:
+        responses = responses.where(F.col("logical_date").isin(distinct_days(missing, "logical_ts")))
     in_span = F.col("logical_ts").between(timestamp_literal(span.start), timestamp_literal(span.end))
     wanted = F.broadcast(missing) if len(span) <= MAX_BROADCAST_INTERVALS else missing
     return matching(responses.where(in_span), wanted, ["logical_ts"])

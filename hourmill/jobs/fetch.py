@@ -70,14 +70,17 @@ SERVICES = {
 
 
 def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, landing: str) -> DataFrame:
-    """Send ``requests`` (``request_id``, ``logical_ts``), append every try to ``landing`` and read it back.
+    """Send ``requests`` (``request_id``, ``logical_ts``), append every try to ``landing`` and read them back.
 
     All first tries are landed before any retry. What is still to be asked is read from the folder
     itself, so a rerun continues where the last one stopped and never repeats a landed try.
     """
     spark = requests.sparkSession
+    # Ids rise with time, so Parquet's statistics skip what earlier runs landed outside this range.
+    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    in_range = F.col("request_id").between(lowest, highest)
     for try_number in range(1, policy.retries + 2):
-        landed = policy.judge(read_folder(spark, RESPONSE_SCHEMA, landing))
+        landed = policy.judge(read_folder(spark, RESPONSE_SCHEMA, landing).where(in_range))
         settled = landed.where(f"try_number >= {try_number} OR outcome = 'ok'")
         pending = delete_matching(requests, settled, ["request_id"])
         if try_number > 1 and policy.retry_delay_seconds and not pending.isEmpty():
@@ -85,7 +88,7 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, landin
         answers = transport(pending, try_number, policy.timeout_ms).withColumn("try_number", F.lit(try_number))
         responses = answers.withColumn("response_id", F.xxhash64("request_id", "try_number"))
         responses.select(*RESPONSE_SCHEMA.names).write.mode("append").parquet(landing)
-    return read_folder(spark, RESPONSE_SCHEMA, landing)
+    return read_folder(spark, RESPONSE_SCHEMA, landing).where(in_range)
 
 
 def final_outcomes(landed: DataFrame, policy: FetchPolicy) -> DataFrame:

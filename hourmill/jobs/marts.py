@@ -9,12 +9,13 @@ from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourmill.functions.times import falls_on
 from hourmill.jobs.loads import screened_users, upsert_users
 from hourmill.jobs.run_log import recorded_on_success
 from hourmill.operators.audits import days_answered_after_count
-from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_USERS, released
+from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_USERS, released, successes
 from hourmill.operators.keys import require_key
 from hourmill.operators.marts import daily_counts, detail_rows, distinct_days, with_requested_day
 from hourmill.operators.payloads import sound
@@ -89,9 +90,16 @@ def reload_counts(warehouse: Warehouse, requests: DataFrame) -> list[date]:
 
 
 def reload_late_days(warehouse: Warehouse, responses: DataFrame) -> list[date]:
-    """Recount the days that got answers after they were last counted, without waiting for a request."""
-    days = distinct_days(days_answered_after_count(responses, warehouse.read(JOB_RUNS)), "registration_date")
-    refresh_counts(warehouse, days, "late")
+    """Recount the days that got answers after they were last counted, without waiting for a request.
+
+    Each is logged as a rerun of its last counted hour, so it is not taken for late again.
+    """
+    runs = warehouse.read(JOB_RUNS)
+    days = distinct_days(days_answered_after_count(responses, runs), "registration_date")
+    counted = successes(runs, COUNT_USERS).where(falls_on("logical_ts", days))
+    last_hours = counted.groupBy(F.to_date("logical_ts")).agg(F.max("logical_ts").alias("logical_ts"))
+    with recorded_on_success(warehouse, COUNT_USERS, last_hours):
+        refresh_counts(warehouse, days, "late")
     return days
 
 

@@ -18,7 +18,7 @@ from hourmill.sources.table import Draft, Table
 from hourmill.sources.versions import Version, partition_of
 from hourmill.sources.warehouse import Warehouse
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def create_tables(warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES) -> list[Table]:
@@ -82,7 +82,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
 def _packed(rows: DataFrame, spec: TableSpec, volumes: dict[str, float]) -> DataFrame:
     """Shuffle rows so that each partition yields no more files than its volume, in files, rounded up."""
     if not spec.partitioning:
-        return rows.repartition(math.ceil(sum(volumes.values())), *spec.key)
+        return rows.repartition(math.ceil(sum(volumes.values())))
     label = spec.partitioning.column()
     files = F.map_from_arrays(F.lit(list(volumes)), F.lit([math.ceil(volume) for volume in volumes.values()]))
     file_number = F.pmod(F.xxhash64(*(spec.key or rows.columns)), F.element_at(files, label))

@@ -53,12 +53,10 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+@functools.lru_cache(maxsize=32)
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM."""
-    return _looked_up(spark._jvm, name)
-
-
-_looked_up = functools.cache(getattr)
+    return getattr(spark._jvm, name)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

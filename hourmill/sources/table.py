@@ -121,7 +121,7 @@ class Table:
         return self.commit(lambda draft: draft.insert(draft.lacking(rows)), mark)
 
     def merge(self, batch: DataFrame, rule: merge.MergeRule = merge.upsert, mark: Mark | None = None) -> Version:
-        """Merge a batch with unique keys, by default as an upsert. The batch is read more than once."""
+        """Merge a batch by ``rule``; the default, an upsert, needs unique keys. The batch is read more than once."""
         return self.commit(lambda draft: draft.merge(batch, rule), mark)
 
     def delete_insert(self, batch: DataFrame) -> Version:

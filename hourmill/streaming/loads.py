@@ -7,6 +7,7 @@ dropped for being late.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from hourmill.jobs.marts import refresh_counts, refresh_detail
 from hourmill.jobs.portions import PROVENANCE, upsert_later_fetched
 from hourmill.operators.intervals import LOAD_USERS, successes
 from hourmill.operators.marts import daily_counts, dated, distinct_days
-from hourmill.operators.merge import latest_per_key
+from hourmill.operators.merge import latest_per_key, matching, upsert_newer
 from hourmill.operators.payloads import FETCH_ORDER, parse_users, sound
 from hourmill.schemas import (
     DATE,
@@ -84,16 +85,24 @@ def _add_counts(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     return stored.unionByName(changes).groupBy(*key).agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
 
 
-def _moves(users: DataFrame, user_days: DataFrame) -> DataFrame:
-    """The users for whom a later response came: their new day, and the ``left_date`` if they had one."""
+def _latest_days(responses: DataFrame) -> DataFrame:
+    """Per user, the day that their last sound response was for."""
+    users = sound(parse_users(responses))
+    days = users.selectExpr("login_uuid", "to_date(logical_ts) AS registration_date", *FETCH_ORDER)
+    return latest_per_key(days, USER_DAYS.key, FETCH_ORDER)
+
+
+def _count_changes(sent: DataFrame, user_days: DataFrame) -> DataFrame:
+    """For each user whose response is later than the stored one, 1 for the new day and -1 for the old."""
     position = f"struct({', '.join(FETCH_ORDER)})"
-    sent = users.selectExpr("login_uuid", "to_date(logical_ts) AS registration_date", *FETCH_ORDER)
-    known = user_days.selectExpr("login_uuid", "registration_date AS left_date", f"{position} AS held")
+    known = matching(user_days, sent, USER_DAYS.key)
+    held = known.selectExpr("login_uuid", "registration_date AS left_date", f"{position} AS held")
     return (
-        latest_per_key(sent, USER_DAYS.key, FETCH_ORDER)
-        .join(known, "login_uuid", "left")
+        sent.join(held, "login_uuid", "left")
         .where(f"held IS NULL OR held < {position}")
-        .drop("held")
+        .selectExpr("stack(2, registration_date, 1, left_date, -1)")
+        .toDF("registration_date", "cnt")
+        .dropna()
     )
 
 
@@ -110,12 +119,10 @@ def follow_counts(follower: Follower) -> None:
     user_days.overwrite(dated(registrations), seeding)
 
     def count(responses: DataFrame, mark: Mark) -> None:
-        moves = _moves(sound(parse_users(responses)), user_days.read())
-        with warehouse.staged(USER_DAYS.name, name, moves) as moved:
-            changes = moved.selectExpr("stack(2, registration_date, 1, left_date, -1)")
-            # Counts go first: the moves can be worked out again only while the old days are still stored.
-            counts.merge(changes.toDF("registration_date", "cnt").dropna(), _add_counts, mark)
-            user_days.merge(moved, mark=mark)
+        with warehouse.staged(USER_DAYS.name, name, _latest_days(responses)) as sent:
+            # Counts go first: the changes can be worked out again only while the old days are still stored.
+            counts.merge(_count_changes(sent, user_days.read()), _add_counts, mark)
+            user_days.merge(sent, partial(upsert_newer, order=FETCH_ORDER), mark)
 
     follower.run(name, follower.read(USER_RESPONSES), count)
 

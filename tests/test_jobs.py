@@ -14,6 +14,7 @@ from hourmill.jobs import backfill, loads, marts, portions, replay
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_JOKES, LOAD_USERS, Span, successes
 from hourmill.plans.loads import users_end_to_end
 from hourmill.schemas import JOB_RUNS, JOKES, REGISTRATIONS, USERS_COUNT, USERS_MART
+from hourmill.sources.archive import archive_responses, read_archive
 from hourmill.sources.table import Table
 from tests.support import (
     at,
@@ -122,6 +123,16 @@ def test_backfill_records_hours_after_the_merge_and_then_loads_nothing(warehouse
     assert warehouse.read(REGISTRATIONS).isEmpty()
 
 
+def test_backfill_from_the_archive_opens_only_the_missing_days(spark, warehouse, responses, tmp_path):
+    folder = tmp_path / "archive"
+    archive_responses(responses, str(folder))
+    # A made-up damaged line, in a day that needs no catching up.
+    (folder / "logical_date=2026-01-11" / "damaged.json").write_text("{")
+    store(warehouse, JOB_RUNS, [run(1, LOAD_USERS, at(11))])
+    backfill.backfill_users(warehouse, read_archive(spark, str(folder)), Span(at(10), at(13), step_hours=24))
+    assert values(warehouse.read(REGISTRATIONS), "email") == [("newer hour",)]
+
+
 def test_backfill_follows_its_step_and_excludes_its_end(spark, warehouse):
     hours = (0, 1, 6, 12)
     landed = frame(spark, schemas.JOKE_RESPONSES, (response(n, joke_body(n), logical_ts=at(1, n)) for n in hours))
@@ -156,6 +167,15 @@ def test_reload_refuses_bad_dates_and_an_empty_day_keeps_its_count(spark, wareho
     assert values(warehouse.read(schemas.REFUSED_RELOADS), "reload_id", "reload_date") == list(enumerate(refused))
 
 
+def test_a_day_with_late_answers_is_recounted_once(warehouse, responses, monkeypatch):
+    monkeypatch.setattr("hourmill.jobs.run_log.utc_now", lambda: at(30))
+    store(warehouse, REGISTRATIONS, [registered(1, 10), registered(2, 11)])
+    too_early, in_time = run(1, COUNT_USERS, at(10)), run(2, COUNT_USERS, at(11))
+    store(warehouse, JOB_RUNS, [too_early | {"ended_ts": at(10, 1)}, in_time | {"ended_ts": at(12)}])
+    assert [marts.reload_late_days(warehouse, responses) for _ in range(2)] == [[day(10)], []]
+    assert counts(warehouse) == {10: 1}
+
+
 def test_a_rebuild_with_a_broken_key_leaves_the_mart_as_it_was(warehouse):
     store(warehouse, REGISTRATIONS, [registered(1, 1), registered(1, 2)])
     store(warehouse, USERS_MART, [{"login_uuid": "kept"}])
