@@ -11,11 +11,10 @@ from hourmill.jobs.marts import registered_on
 from hourmill.jobs.replay import last_executed
 from hourmill.operators import payloads
 from hourmill.operators.marts import daily_counts
-from hourmill.plans import upkeep
 from hourmill.schemas import REGISTRATIONS, USER_BATCHES, USER_RESPONSES
 from hourmill.sources.inputs import read_input
 from hourmill.streaming.runner import seen_responses
-from tests.support import at, frame, run_sql, store, values
+from tests.support import at, frame, store, values
 
 LARGEST_COMPILED_METHOD = 8000
 
@@ -58,16 +57,3 @@ def test_copies_are_looked_for_only_on_their_own_days(spark, warehouse):
     offered = frame(spark, seen, ({"response_id": number, "fetched_ts": at(2)} for number in (2, 9)))
     fresh = warehouse.table(seen).draft().lacking(offered)
     assert len(fresh.inputFiles()) == 1 and values(fresh, "response_id") == [(9,)]
-
-
-def test_compaction_leaves_one_file_per_day_of_the_shared_table(spark, data_dir):
-    days = run_sql(
-        "SELECT coalesce(login_registration_ts::DATE::VARCHAR, 'none') AS label, count(*) AS users"
-        " FROM users_registration GROUP BY 1 ORDER BY 1",
-        data_dir,
-    )
-    report = upkeep.table_compaction(spark, data_dir)
-    assert values(report, "day_label", "rows_before", "rows_after", "files_after") == [
-        (day["label"], day["users"], day["users"], 1) for day in days.to_pylist()
-    ]
-    assert report.where("files_before > 1").count() > days.num_rows / 2

@@ -9,12 +9,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourmill import schemas
+from hourmill.plans.streams import stream_hourly_close
 from hourmill.schemas import JOKE_RESPONSES, JOKES, REGISTRATIONS, USER_RESPONSES, USERS_COUNT, USERS_MART
 from hourmill.sources.inputs import input_path
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming import loads, monitors
 from hourmill.streaming.runner import Follower
-from tests.support import at, failing_commits, frame, joke_body, response, store, user, user_body, uuid, values
+from tests.support import (
+    at,
+    failing_commits,
+    frame,
+    joke_body,
+    response,
+    run_sql,
+    store,
+    user,
+    user_body,
+    uuid,
+    values,
+)
 
 
 @pytest.fixture
@@ -105,6 +118,18 @@ def test_hours_close_once_and_leave_the_state(follower, warehouse):
     assert values(warehouse.read(monitors.OPEN_ANSWERS), "response_id") == [(2,), (4,), (7,)]
 
 
+def test_hour_closing_accounts_for_every_answer_of_the_shared_table(spark, data_dir):
+    answers = run_sql(
+        "SELECT date_trunc('hour', logical_ts) AS hour_start, count(DISTINCT response_id) AS answers"
+        " FROM user_responses WHERE status_code = 200 GROUP BY 1 ORDER BY 1",
+        data_dir,
+    )
+    report = stream_hourly_close(spark, data_dir, deliveries=3)
+    accounted = report.selectExpr("hour_start", "answers + late_answers")
+    assert values(accounted) == [tuple(hour.values()) for hour in answers.to_pylist()]
+    assert 1 <= report.where("NOT closed").count() <= 3 < report.where("late_answers > 0").count()
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(follower, tmp_path):
     land(follower, USER_RESPONSES, response(1, ""))
     elsewhere = replace(follower, warehouse=Warehouse(follower.warehouse.spark, str(tmp_path / "elsewhere")))

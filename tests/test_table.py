@@ -5,19 +5,21 @@ from __future__ import annotations
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from hourmill.errors import CommitConflict, KeyViolation
+from hourmill.errors import CommitConflict, KeyViolation, MissingArguments
 from hourmill.jobs import upkeep
 from hourmill.operators.merge import upsert
+from hourmill.plans.upkeep import table_compaction
 from hourmill.schemas import JOKES, REGISTRATIONS, TEXT, USER_BATCHES, columns
 from hourmill.sources import folders
 from hourmill.sources.run_areas import RunAreas
 from hourmill.sources.versions import Mark, partition_of
 from hourmill.sources.warehouse import Warehouse
-from tests.support import at, frame, parquet_files, values, write_inputs
+from tests.support import at, frame, parquet_files, run_sql, values, write_inputs
 
 
 def jokes(spark, **setups):
@@ -176,6 +178,19 @@ def test_compaction_keeps_rows_and_old_readers(spark, warehouse):
     assert len(parquet_files(table.location)) == 4
 
 
+def test_compaction_leaves_one_file_per_day_of_the_shared_table(spark, data_dir):
+    days = run_sql(
+        "SELECT coalesce(login_registration_ts::DATE::VARCHAR, 'none') AS label, count(*) AS users"
+        " FROM users_registration GROUP BY 1 ORDER BY 1",
+        data_dir,
+    )
+    report = table_compaction(spark, data_dir)
+    assert values(report, "day_label", "rows_before", "rows_after", "files_after") == [
+        (day["label"], day["users"], day["users"], 1) for day in days.to_pylist()
+    ]
+    assert report.where("files_before > 1").count() > days.num_rows / 2
+
+
 def test_compaction_splits_what_exceeds_the_target(spark, warehouse):
     table = warehouse.table(REGISTRATIONS)
     for load in range(6):
@@ -220,3 +235,11 @@ def test_a_rerun_replaces_only_its_own_staging_areas(spark, warehouse):
     assert areas.names() == {"users_2026010523"} and len(parquet_files(warehouse.root)) == 1
     areas.drop(areas.names())
     assert areas.read().isEmpty() and not parquet_files(warehouse.root)
+
+
+def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
+    assert folders.work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(MissingArguments, match="spark.checkpoint.dir"):
+        folders.work_folder(cluster, "job")
