@@ -56,8 +56,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         reach = edges.selectExpr("stack(4, one, one, one, other, other, one, other, other) AS (node, near)")
         lowest = F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("component")
         merges.append(checkpointed(reach.groupBy("node").agg(lowest), "merges"))
-        contracted = _relabel(_relabel(edges, "one", merges[-1]), "other", merges[-1]).where("one != other")
-        ordered = contracted.selectExpr("least(one, other)", "greatest(one, other)").toDF("one", "other")
+        half_done = checkpointed(_relabel(edges, "one", merges[-1]), "edges")
+        remaining = _relabel(half_done, "other", merges[-1]).where("one != other")
+        ordered = remaining.selectExpr("least(one, other)", "greatest(one, other)").toDF("one", "other")
         edges = checkpointed(ordered.distinct(), "edges")
 
     finished = edges.coalesce(1).mapInPandas(_finish_components, "node string, component string")

@@ -56,7 +56,8 @@ class Timeline:
 
         ``previous`` and ``following`` hold the named column's value in the key's neighbouring rows,
         and are null at the ends; wrap values that may be null in a struct. ``running`` is the named
-        column's sum up to and including the row. Further calls on the result need no new shuffle.
+        column's sum up to and including the row. The result keeps its ``_slice``, so that a
+        further call on it needs no new shuffle.
         """
         if "_slice" not in rows.columns:
             rows = rows.withColumn("_slice", self._slice_number())

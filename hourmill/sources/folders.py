@@ -28,6 +28,10 @@ from hourmill.session import estimated_bytes, java_class, scoped_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_WRITE_BYTES = 32 * 1024 * 1024
 
+# Enough that few labels share a bucket with a hot one and are split along with it. Beyond this
+# number Spark stops recording the exact bucket sizes that it splits and coalesces by.
+_REBALANCE_BUCKETS = 2000
+
 # Where a file's status is cheap to get, listing this many paths directly beats starting a listing job.
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2048"}
 _CHEAP_LISTING_SCHEMES = ("file", "hdfs")
@@ -176,7 +180,7 @@ def gathered_by(rows: DataFrame, partition_column: str) -> DataFrame:
     """
     if estimated_bytes(rows) < SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_column)
-    return rows.hint("rebalance", partition_column)
+    return rows.hint("rebalance", _REBALANCE_BUCKETS, partition_column)
 
 
 def materialize(rows: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from hourmill.jobs.replay import last_executed
 from hourmill.operators import payloads
 from hourmill.operators.marts import daily_counts
 from hourmill.schemas import REGISTRATIONS, USER_BATCHES, USER_RESPONSES
+from hourmill.session import scoped_settings
 from hourmill.sources.inputs import read_input
 from hourmill.streaming.runner import seen_responses
 from tests.support import at, frame, store, values
@@ -57,3 +58,16 @@ def test_copies_are_looked_for_only_on_their_own_days(spark, warehouse):
     offered = frame(spark, seen, ({"response_id": number, "fetched_ts": at(2)} for number in (2, 9)))
     fresh = warehouse.table(seen).draft().lacking(offered)
     assert len(fresh.inputFiles()) == 1 and values(fresh, "response_id") == [(9,)]
+
+
+def test_a_day_with_a_third_of_a_large_write_is_split_over_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("hourmill.sources.folders.SMALL_WRITE_BYTES", 0)
+    day = "IF(id % 3 = 0, 0, 1 + id % 20)"
+    rows = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "xxhash64(id) AS response_id", f"TIMESTAMP_NTZ'2026-01-01' + INTERVAL 1 DAY * {day} AS fetched_ts"
+    )
+    table = warehouse.table(seen_responses("seen"))
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
+        written = table.append(rows)
+    sizes = [size for (size,) in values(table.scan_with_files(written).groupBy("data_file").count(), "count")]
+    assert sum(sizes) == 300_000 and max(sizes) < 35_000 and len(sizes) < 40
