@@ -2,71 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
 import string
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.operators.skew import join_lookup
-from hourmill.session import ship_with_tasks
+from hourmill.operators.components import connected_components
+from hourmill.operators.skew import join_counted
 from hourmill.sources.folders import checkpointed
 
-TASK_EDGES = 100_000
-"""A graph that has shrunk to this many edges is finished by one task."""
-
-
-def _finish_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find with path halving over a bounded set of edges."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for one, other in zip(batch["one"], batch["other"]):
-            parents[root(one)] = root(other)
-    yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"])
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component in ``labels``, where they have one."""
-    relabelled = join_lookup(rows, labels.toDF(column, "_label"), column, "left")
-    return relabelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Per ``node`` of the text edges ``(one, other)``, a node that stands for its ``component``.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the lowest hash. Each pass removes a constant share of the nodes whatever the graph's
-    shape, so even one long chain takes a logarithmic number of ever smaller passes.
-    """
-    ship_with_tasks(__name__)
-    merges = []
-    edges = checkpointed(edges.where("one != other"), "edges")
-    for seed in itertools.count():
-        if edges.count() <= task_edges:
-            break
-        reach = edges.selectExpr("stack(4, one, one, one, other, other, one, other, other) AS (node, near)")
-        lowest = F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("component")
-        merges.append(checkpointed(reach.groupBy("node").agg(lowest), "merges"))
-        half_done = checkpointed(_relabel(edges, "one", merges[-1]), "edges")
-        remaining = _relabel(half_done, "other", merges[-1]).where("one != other")
-        ordered = remaining.selectExpr("least(one, other)", "greatest(one, other)").toDF("one", "other")
-        edges = checkpointed(ordered.distinct(), "edges")
-
-    finished = edges.coalesce(1).mapInPandas(_finish_components, "node string, component string")
-    labels = checkpointed(finished, "components")
-    for merged in reversed(merges):
-        labels = checkpointed(_relabel(merged, "component", labels), "components")
-    return labels
-
 
 def _contacts(registrations: DataFrame) -> DataFrame:
     """Each user's normalised email and numbers. A prefix keeps an email from ever equalling a number."""
@@ -76,7 +20,7 @@ def _contacts(registrations: DataFrame) -> DataFrame:
     return registrations.selectExpr("login_uuid", f"explode({contacts}) AS contact").where("contact IS NOT NULL")
 
 
-def account_groups(registrations: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def account_groups(registrations: DataFrame) -> DataFrame:
     """Per user, the smallest UUID of its group and the group's size.
 
     Users who share a contact are each linked to the first of them only, so a placeholder that
@@ -88,11 +32,11 @@ def account_groups(registrations: DataFrame, task_edges: int = TASK_EDGES) -> Da
         .agg(F.min("login_uuid").alias("other"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    sharing = join_lookup(contacts, checkpointed(shared, "shared-contacts"), "contact")
+    sharing = join_counted(contacts, checkpointed(shared, "shared-contacts"), "contact", "holders")
     edges = sharing.selectExpr("login_uuid AS one", "other")
-    members = connected_components(edges, task_edges).toDF("login_uuid", "component")
+    members = connected_components(edges).toDF("login_uuid", "component")
     groups = members.groupBy("component").agg(F.min("login_uuid").alias("smallest"), F.count("*").alias("size"))
-    linked = join_lookup(members, checkpointed(groups, "groups"), "component")
+    linked = join_counted(members, checkpointed(groups, "groups"), "component", "size")
     return (
         registrations.select("login_uuid")
         .join(linked, "login_uuid", "left")

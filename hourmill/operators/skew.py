@@ -11,6 +11,8 @@ from hourmill.sources.folders import checkpointed
 HEAVY_KEYS = 10_000
 """A key with more than one part in this many of the rows is heavy. So there are never more heavy keys than this."""
 
+_FEWEST_ROWS_PER_SALT = 64
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", heavy_keys: int = HEAVY_KEYS
@@ -28,3 +30,22 @@ def join_lookup(
         return rows.join(lookup, key, how)
     hot = rows.join(heavy, key, "left_semi").join(F.broadcast(lookup.join(heavy, key, "left_semi")), key, how)
     return hot.union(rows.join(heavy, key, "left_anti").join(lookup, key, how))
+
+
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str, count: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_lookup`, where the lookup's column ``count`` tells how many of ``rows`` hold each key.
+
+    ``rows`` are then read only once: a heavy key is salted, and its entry repeated for every salt.
+    """
+    if estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, how)
+    total, most = lookup.agg(F.sum(count), F.max(count)).first()
+    rows_per_salt = max((total or 0) / HEAVY_KEYS, _FEWEST_ROWS_PER_SALT)
+    if (most or 0) <= rows_per_salt:
+        return rows.join(lookup, key, how)
+    salts = F.greatest(F.ceil(F.col(count) / rows_per_salt), F.lit(1))
+    heavy = lookup.where(salts > 1).select(key, salts.alias("_salt"))
+    salt = F.when(F.col("_salt").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col("_salt")))
+    salted = rows.join(F.broadcast(heavy), key, "left").withColumn("_salt", salt)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -15,6 +15,7 @@ from hourmill.operators.linking import account_groups
 from hourmill.operators.regions import location_clusters
 from hourmill.plans import reports
 from hourmill.schemas import REGISTRATIONS
+from hourmill.session import scoped_settings
 from hourmill.sources.inputs import read_input
 from tests.support import frame, values
 
@@ -42,8 +43,8 @@ def groups_by_search(users: list[dict]) -> list[tuple]:
     return sorted((name, *group) for name, group in found.items())
 
 
-@pytest.mark.parametrize("task_edges", [20, 10**6])
-def test_account_groups_follow_long_chains_and_hot_values(spark, task_edges):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_account_groups_follow_long_chains_and_hot_values(spark, broadcast_limit):
     chain = [{"phone": f"+1 {link}", "cell": f"1-{link + 1}"} for link in range(1000, 1300)]
     placeholder = [{"phone": "000", "email": f"pair{number // 2}@mail.example"} for number in range(200)]
     emails = [" Pair7@MAIL.example ", "É@x", "é@x", "000", " ", " ", "\ta@x", "a@x", "A@x", None, None]
@@ -51,7 +52,8 @@ def test_account_groups_follow_long_chains_and_hot_values(spark, task_edges):
     people = chain + placeholder + others
     random.Random(1).shuffle(people)
     users = [person | {"login_uuid": f"user{number}"} for number, person in enumerate(people)]
-    assert values(account_groups(frame(spark, REGISTRATIONS, users), task_edges)) == groups_by_search(users)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert values(account_groups(frame(spark, REGISTRATIONS, users))) == groups_by_search(users)
 
 
 def test_linked_accounts_of_the_stored_table(spark, data_dir):
