@@ -95,8 +95,8 @@ def _mentions_in(text: str) -> list[dict]:
 
 
 def _mentions(texts: pa.Array) -> pa.Array:
-    possible = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-    return pa.array([_mentions_in(text) if text else [] for text in possible.to_pylist()])
+    possible = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    return pa.array([_mentions_in(text.as_py()) if marked else [] for text, marked in zip(texts, possible)])
 
 
 def _instance(value: Column) -> Column:
