@@ -9,7 +9,7 @@ import numpy as np
 from hourmill.llm.automata import DEAD, LazyAutomaton
 
 STEM_MARK = "*"
-"""A term that ends in this mark stands for every word that begins with it."""
+"""A term that ends in this mark stands for every longer word that begins with it."""
 
 _ROOT = 0
 _FOREIGN = 0
@@ -56,7 +56,7 @@ class FuzzyLexicon:
             self._words[path[-1]] = number, allowed_edits(term)
 
     def _closure(self, reached: list[tuple[int, int]]) -> frozenset:
-        """The cheapest way to each node, also by leaving letters out. ``(None, term)`` is a stem that was passed."""
+        """The cheapest way to each node, also by leaving letters out."""
         cheapest: dict[int, int] = {}
         while reached:
             node, edits = reached.pop()
@@ -64,15 +64,17 @@ class FuzzyLexicon:
                 cheapest[node] = edits
                 if edits < self._allowance[node]:
                     reached.extend((child, edits + 1) for child in self._children[node].values())
-        passed = [(None, self._stems[node]) for node, edits in cheapest.items() if not edits and node in self._stems]
-        return frozenset([*cheapest.items(), *passed])
+        return frozenset(cheapest.items())
 
     def _step(self, places: frozenset, symbol: int) -> frozenset:
+        """A word that has gone past a stem keeps the place ``(None, term)`` to its end."""
         passed = {place for place in places if place[0] is None}
         reached = []
         for node, edits in places - passed:
             reached.append((node, edits + 1))
             reached.extend((child, edits + (label != symbol)) for label, child in self._children[node].items())
+            if node in self._stems and not edits:
+                passed.add((None, self._stems[node]))
         return self._closure(reached) | passed
 
     def _nearest(self, places: frozenset) -> tuple[int, int] | None:

@@ -6,7 +6,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourmill.llm.chunks import bounds_of, flat_bytes, text_function
+from hourmill.llm.chunks import bounds_of, flat_bytes, struct_of, text_function
 from hourmill.llm.corpus import spread, text_or_empty
 from hourmill.llm.lexicon import STEM_MARK, FuzzyLexicon
 from hourmill.llm.words import runs, terminated
@@ -33,7 +34,7 @@ _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú eres ust
 
 # What is left of a match's weight when it is quoted, when it is reported, and for each edit.
 _QUOTED, _REPORTED, _PER_EDIT = 0.2, 0.6, 0.8
-_COMBINED_TERMS = 3
+_COMBINED_WORDS = 3
 
 _MASKS = "*@$"
 _WORD = re.compile(rf"[^\W_]+(?:[{_MASKS}][^\W_]+)*")
@@ -44,12 +45,11 @@ _QUOTE_CLOSED = re.compile(r"""[^"„«]*?(?:(?<!\s)["'”’“](?!\w)|»)""")
 _SOME_EVIDENCE, _FIRM_EVIDENCE = 8.0, 16.0
 _LEAST_PRECISION = 0.8
 _STEM_LENGTHS = (4, 8)
-_STEM_HANDICAP = 0.9
 _TERMS_PER_TEXT = 3
+_DILUTIONS = (0.0, 0.001, 0.003, 0.01, 0.03, 0.1)
 
-_ASSESSMENT = (
-    "score double, matches array<struct<word: string, term: string, edits: int, start: long, weight: double>>"
-)
+_Numbers = TypeVar("_Numbers", np.ndarray, Column)
+_MATCH = "struct<word: string, term: string, edits: int, start: long, weight: double>"
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,13 @@ class ToxicityModel:
     """A lexicon of lower-case ``terms``, each with the probability that a text which uses it is abusive.
 
     ``ordinary`` maps innocent words to the term they resemble. They never match, and the more of them
-    a term has, the less an unknown word near it counts as its misspelling.
+    a term has, the less an unknown word near it counts as its misspelling. Where terms also have
+    innocent uses, longer texts meet more of them, so a text's odds are divided by ``1 + dilution * words``.
     """
 
     terms: Mapping[str, float]
     ordinary: Mapping[str, str] = field(default_factory=dict)
+    dilution: float = 0.0
 
 
 def context_weight(before: str, after: str) -> float:
@@ -83,9 +85,13 @@ def _word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _combined(matches: list[dict]) -> float:
-    """The chance that one of the strongest terms is abuse. Weak matches do not add up with a text's length."""
-    strongest = {match["term"]: match["weight"] for match in sorted(matches, key=lambda match: match["weight"])}
-    return 1.0 - math.prod(1.0 - weight for weight in sorted(strongest.values())[-_COMBINED_TERMS:])
+    """The chance that one of the strongest words is abuse. Weak matches do not add up with a text's length."""
+    strongest = {match["word"]: match["weight"] for match in sorted(matches, key=lambda match: match["weight"])}
+    return 1.0 - math.prod(1.0 - weight for weight in sorted(strongest.values())[-_COMBINED_WORDS:])
+
+
+def _diluted(score: _Numbers, words: _Numbers, dilution: float) -> _Numbers:
+    return score / (1 + (1 - score) * dilution * words)
 
 
 def assessment(text: Column | str, model: ToxicityModel) -> Column:
@@ -112,20 +118,21 @@ def assessment(text: Column | str, model: ToxicityModel) -> Column:
             spelling = _PER_EDIT**edits / (1 + lookalikes[term]) ** 2 if edits else 1.0
             weight, start = model.terms[term] * spelling * context, int(starts[at] - bounds[owner])
             found[owner].append({"word": word, "term": term, "edits": edits, "start": start, "weight": weight})
-        return pa.array([{"score": _combined(matches), "matches": matches} for matches in found])
+        words = np.diff(starts.searchsorted(bounds))
+        scores = _diluted(np.fromiter(map(_combined, found), float), words, model.dilution)
+        return struct_of(score=scores, n_words=words, matches=found)
 
-    return text_function(assess, _ASSESSMENT)(text)
+    return text_function(assess, f"score double, n_words long, matches array<{_MATCH}>")(text)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, a ``score`` from 0 to 1 and the ``matches`` behind it.
+    """Per row of ``docs``: ``doc_id``, a ``score`` from 0 to 1, ``n_words`` and the ``matches`` found.
 
     Only the text counts, and all of it. A null or empty text scores 0. Rows are scored one by one,
     so null ids and repeated rows come out as they went in, and no rows give none.
     """
-    return spread(docs.select("doc_id", "text")).select("doc_id", assessment("text", model).alias("found")).select(
-        "doc_id", "found.*"
-    )
+    assessed = spread(docs.select("doc_id", "text")).withColumn("found", assessment("text", model))
+    return assessed.select("doc_id", "found.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -139,22 +146,30 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 def _with_terms(words: DataFrame) -> DataFrame:
     """A row for each ``term`` that covers a ``word``: the word itself, and its beginnings as stems."""
-    lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length <= F.length("word"))
+    lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length < F.length("word"))
     stems = F.transform(lengths, lambda length: F.concat(F.left("word", length), F.lit(STEM_MARK)))
     return words.withColumn("term", F.explode(F.array_append(stems, F.col("word"))))
 
 
-def _candidates(in_toxic: DataFrame, in_clean: DataFrame, toxic_share: float) -> DataFrame:
-    """Terms that lean towards toxic texts further than the share of words in those texts explains."""
-    clean_counts = _with_terms(in_clean.groupBy("word").count()).selectExpr("term", "0", "count")
-    counts = in_toxic.selectExpr("term", "1 AS toxic", "0L AS clean").union(clean_counts)
-    toxic, clean = F.sum("toxic"), F.sum("clean")
-    precision = toxic / (toxic + clean)
-    evidence = toxic * F.log(precision / toxic_share) + F.zeroifnull(clean * F.log((1 - precision) / (1 - toxic_share)))
-    scored = counts.groupBy("term").agg(
-        precision.alias("precision"), evidence.alias("evidence"), (toxic / (toxic + clean + 1)).alias("reliability")
+def _candidates(words: DataFrame, in_toxic: DataFrame, toxic_share: float) -> DataFrame:
+    """Terms that lean towards toxic texts further than the share of words in those texts explains.
+
+    A stem is judged without its most abusive word, so that one insult does not taint all that begin like it.
+    """
+    per_word = words.groupBy("word").agg(F.count_if("toxic").alias("abusive"), F.count("*").alias("uses"))
+    left_out = F.when(F.col("term").endswith(STEM_MARK), F.max("abusive")).otherwise(0)
+    per_term = _with_terms(per_word).groupBy("term").agg(
+        (F.sum("abusive") - left_out).alias("abusive"), (F.sum("uses") - F.sum("abusive")).alias("clean")
+    )
+    abusive, clean, texts = F.col("abusive"), F.col("clean"), F.col("count")
+    share = texts / (texts + clean)
+    evidence = texts * F.log(share / toxic_share) + F.zeroifnull(clean * F.log((1 - share) / (1 - toxic_share)))
+    return (
+        per_term.where(F.try_divide(abusive, abusive + clean) >= _LEAST_PRECISION)
+        .join(in_toxic.groupBy("term").count(), "term")
+        .where((share > toxic_share) & (evidence >= _SOME_EVIDENCE))
+        .select("term", evidence.alias("evidence"), (abusive / (abusive + clean + 1)).alias("reliability"))
     )
-    return scored.where((F.col("precision") >= _LEAST_PRECISION) & (F.col("evidence") >= _SOME_EVIDENCE))
 
 
 def _explaining(uses: DataFrame) -> DataFrame:
@@ -164,8 +179,7 @@ def _explaining(uses: DataFrame) -> DataFrame:
     of one. That keeps out the incidental vocabulary of a toxic text that has many near copies.
     """
     stem = F.col("term").endswith(STEM_MARK)
-    strength = F.col("evidence") * F.when(stem, _STEM_HANDICAP).otherwise(1.0)
-    order = strength.desc(), F.length("term").desc(), "term"
+    order = F.desc("evidence"), F.length("term").desc(), "term"
     strongest = F.row_number().over(Window.partitionBy("example").orderBy(*order)) == 1
     leading = F.row_number().over(Window.partitionBy("example").orderBy(stem, *order)) <= _TERMS_PER_TEXT
     firm = leading & ~stem & (F.col("evidence") >= _FIRM_EVIDENCE)
@@ -185,11 +199,25 @@ def _learn_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> dict[
         return {}
     words = worded.select("example", "toxic", F.explode("words").alias("word"))
     in_toxic = scratch.write(_with_terms(words.where("toxic")).select("example", "term").distinct(), "terms")
-    candidates = _candidates(in_toxic, words.where("NOT toxic"), sizes[True] / sum(sizes.values()))
+    candidates = _candidates(words, in_toxic, sizes[True] / sum(sizes.values()))
     chosen = _explaining(in_toxic.join(scratch.write(candidates, "candidates"), "term"))
     return dict(chosen.orderBy(F.desc("evidence"), "term").select("term", "reliability").take(max_terms))
 
 
+def _learn_ordinary(examples: DataFrame, model: ToxicityModel, max_ordinary: int) -> dict[str, str]:
+    matches = examples.where("NOT toxic").select(F.inline(assessment("text", model)["matches"]))
+    lookalikes = matches.where("edits > 0").groupBy("word", "term").count().orderBy(F.desc("count"), "word")
+    return dict(lookalikes.select("word", "term").take(max_ordinary))
+
+
+def _learn_dilution(examples: DataFrame, model: ToxicityModel) -> float:
+    """The mildest dilution that misjudges the fewest examples."""
+    scored = examples.select("toxic", assessment("text", model).alias("found"))
+    verdicts = (_diluted(F.col("found.score"), F.col("found.n_words"), each) >= THRESHOLD for each in _DILUTIONS)
+    errors = scored.agg(*(F.count_if(verdict != F.col("toxic")) for verdict in verdicts)).first()
+    return min(zip(errors, _DILUTIONS))[1]
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000, max_ordinary: int = 50_000
 ) -> ToxicityModel:
@@ -206,7 +234,6 @@ def fit_toxicity(
         sample = scratch.write(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "sample")
         labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(sample), "doc_id")
         examples = spread(scratch.write(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")), "examples"))
-        terms = _learn_terms(examples, max_terms, scratch)
-        matches = examples.where("NOT toxic").select(F.inline(assessment("text", ToxicityModel(terms))["matches"]))
-        lookalikes = matches.where("edits > 0").groupBy("word", "term").count().orderBy(F.desc("count"), "word")
-        return ToxicityModel(terms, dict(lookalikes.select("word", "term").take(max_ordinary)))
+        model = ToxicityModel(_learn_terms(examples, max_terms, scratch))
+        model = replace(model, ordinary=_learn_ordinary(examples, model, max_ordinary))
+        return replace(model, dilution=_learn_dilution(examples, model))
