@@ -1,7 +1,8 @@
 """Packing documents into few sequences: best-fit decreasing per partition, certified by lower bounds.
 
-A partition whose number of sequences meets its lower bound is packed optimally and is done. The
-others keep their full sequences, exchange the rest among each other and pack again.
+A partition whose number of sequences meets its lower bound is packed optimally, and gives up
+only a sequence that is at most half full. The others keep their full sequences, exchange all the rest
+among each other and pack again.
 """
 
 from __future__ import annotations
@@ -98,14 +99,15 @@ def _repack(partition: pa.Table, capacity: int) -> pa.Table:
     order = np.argsort(bins, kind="stable")
     items, lengths, bins = items[order], lengths[order], bins[order]
     firsts, places = bounds_of(np.bincount(bins)), bounds_of(lengths)
-    gap = len(firsts) - 1 - lower_bound(lengths, capacity)
+    fills = np.diff(places[firsts])
+    certified = len(fills) == lower_bound(lengths, capacity)
     return pa.table(
         {
             "item": items,
             "length": lengths,
             "sequence_id": items[firsts[bins]],
             "offset": places[:-1] - places[firsts[bins]],
-            "settled": (np.diff(places[firsts]) == capacity)[bins] | (gap == 0),
+            "settled": (2 * fills > capacity if certified else fills == capacity)[bins],
         }
     )
 
@@ -116,8 +118,8 @@ def pack_pieces(
     """Give every row with a ``length`` a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
     Partitions hold about ``partition_size`` pieces. Whole sequences are exchanged, at most ``exchanges``
-    times, and no exchange adds a sequence. ``settled`` tells that a piece's sequence is full, or that its
-    partition met its bound. Columns of these three names are replaced; others are carried along.
+    times, and no exchange adds a sequence. ``settled`` tells that a piece's sequence is full, or over half
+    full in a partition that met its bound. Columns of these three names are replaced; others are carried along.
 
     Repeated rows are packed one by one, and equal lengths in the order of the input. A null length counts
     as 0, and one that is negative or above ``capacity`` is refused. No rows give none.
