@@ -150,7 +150,8 @@ def _fragments(stream: DataFrame, layout: Layout) -> DataFrame:
     size, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
     touched = stream.selectExpr("*", f"explode(sequence(start DIV {size}, (start + length - 1) DIV {size})) AS n")
     low = F.greatest("start", F.col("n") * size)
-    ids = F.substring("ids", ((low - F.col("start")) * width + 1).cast("int"), ((size - low % size) * width).cast("int"))
+    skipped, room = (low - F.col("start")).cast("int"), (size - low % size).cast("int")
+    ids = F.substring("ids", skipped * width + 1, room * width)
     cut = touched.select("n", (low % size).alias("offset"), ids.alias("ids"))
     return cut.select(slot_of.asNondeterministic()("n").alias("slot"), "offset", "ids")
 
