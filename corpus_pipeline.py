@@ -7,6 +7,8 @@ empty input gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.llm.corpus import read_documents
@@ -14,6 +16,7 @@ from hourmill.llm.exact_dedup import drop_exact_duplicates
 from hourmill.llm.plans import packing_layout, standard_mix, trained_toxicity_model
 from hourmill.llm.simhash import drop_near_duplicates
 from hourmill.llm.toxicity import drop_toxic
+from hourmill.session import build_session
 from hourmill.sources.folders import checkpointed
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into the layout of packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
