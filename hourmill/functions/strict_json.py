@@ -22,11 +22,21 @@ _FRACTION = secrets.token_hex(8)
 NOT_SCALAR = secrets.token_hex(8)
 """Stands for the text of an object, an array or a boolean."""
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_NUMERIC = "-+.0-9eE"
+
+# The parser refuses more levels, and longer numbers, than this.
+_PARSER_LIMIT = 1000
+_READABLE_LEVELS = 64
+
 # Group 1 runs from the previous match over whole strings and punctuation; group 2 is the next number.
-_NEXT_NUMBER = (
-    r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)'
-    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
+_NEXT_LONG_NUMBER = (
+    rf'\G((?:{_STRING}|[^{_NUMERIC}"]++|[{_NUMERIC}]{{1,{_PARSER_LIMIT - 1}}}+(?![{_NUMERIC}]))*+)'
+    rf"({_NUMBER})(?![{_NUMERIC}]|\s*:)"
 )
+_BRACKET_OR_REST = rf"[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}])++"
 
 
 def accept_repeated_members(spark: SparkSession) -> None:
@@ -42,9 +52,36 @@ def _is_whole(document: str) -> str:
     return f"(try_variant_get({document}, '$[1]', 'BINARY') <=> binary('{_END}'))"
 
 
+def _within_limits(text: str) -> str:
+    """A text that is valid exactly if ``text`` is, and has the same values as far down as fields are read.
+
+    Long numbers become strings. A stack holds the containers that are open; one that closes below the
+    readable levels is checked by itself and gives way to an empty one.
+    """
+    quoted = f"""regexp_replace({text}, r'{_NEXT_LONG_NUMBER}', '$1"$2"')"""
+    closed = f"""CASE WHEN size(open) <= {_READABLE_LEVELS} THEN open[0] || token
+        WHEN try_parse_json(open[0] || token) IS NULL THEN '?' ELSE '[]' END"""
+    return f"""aggregate(regexp_extract_all({quoted}, r'{_BRACKET_OR_REST}', 0), array(''), (open, token) -> CASE
+        WHEN token IN ('[', '{{') THEN array(token) || open
+        WHEN token IN (']', '}}') AND size(open) > 1 THEN array(open[1] || {closed}) || slice(open, 3, size(open))
+        ELSE array(open[0] || token) || slice(open, 2, size(open)) END, open -> array_join(reverse(open), ''))"""
+
+
+def _whole(text: str) -> str:
+    return f"get(filter(array({_parse(text)}), parsed -> {_is_whole('parsed')}), 0)"
+
+
+def _reading(text: str) -> str:
+    """An array of one struct: the ``document``, and the ``stand_in`` text if it took a second pass."""
+    stand_in = f"IF(first IS NULL AND length({text}) >= {_PARSER_LIMIT}, {_within_limits(text)}, NULL)"
+    document = f"IF(stand_in IS NULL, first, {_whole('stand_in')})"
+    second = f"transform(array({stand_in}), stand_in -> named_struct('document', {document}, 'stand_in', stand_in))[0]"
+    return f"transform(array({_whole(text)}), first -> {second})"
+
+
 def is_json(text: str) -> str:
     """Whether ``text`` is exactly one JSON value. Needs :func:`accept_repeated_members`."""
-    return _is_whole(_parse(text))
+    return f"({_reading(text)}[0].document IS NOT NULL)"
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -53,10 +90,13 @@ def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the parsed ``text``, or null unless it is exactly one JSON value."""
+    """Add ``document``: the parsed ``text``, or null unless it is exactly one JSON value.
+
+    A long text that the parser refuses may merely exceed its limits. Only such a text gets a second pass,
+    over a ``stand_in`` that keeps within them.
+    """
     accept_repeated_members(rows.sparkSession)
-    parsed = evaluate_once(rows, "_parsed", _parse(text))
-    return parsed.selectExpr("* EXCEPT (_parsed)", f"IF({_is_whole('_parsed')}, _parsed, NULL) AS document")
+    return rows.selectExpr("*", f"inline({_reading(text)})")
 
 
 def document_with_numbers_as_text(text: str) -> str:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import copy
+import hashlib
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +23,7 @@ from hourmill.operators.records import read_records
 from hourmill.session import ship_with_tasks
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+_REMEMBERED_SHAPES = 10_000
 
 
 def field_faults(responses: DataFrame) -> DataFrame:
@@ -46,11 +50,25 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _decode(decoder: json.JSONDecoder, body: str) -> object:
+    """The fast decoder runs out of stack on deep bodies. Those go to its Python twin, whose frames are on the heap."""
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        twin, limit = copy.copy(decoder), sys.getrecursionlimit()
+    twin.scan_once = json.scanner.py_make_scanner(twin)
+    sys.setrecursionlimit(limit + 2 * len(body))
+    try:
+        return twin.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _typed_paths(decoder: json.JSONDecoder, body: str) -> frozenset[tuple[str, str]]:
     """The path and type of every value below the root of a JSON object; empty for any other body."""
     try:
-        root = decoder.decode(body)
-    except (ValueError, RecursionError):
+        root = _decode(decoder, body)
+    except ValueError:
         return frozenset()
     values = [("$", root)] if type(root) is dict else []
     for path, value in values:
@@ -61,30 +79,42 @@ def _typed_paths(decoder: json.JSONDecoder, body: str) -> frozenset[tuple[str, s
     return frozenset((path, _JSON_TYPES.get(type(value), "null")) for path, value in values[1:])
 
 
-def _count_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce each batch of bodies to its few distinct shapes before anything is shuffled."""
+def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each body by a digest of its shape. A task spells a shape out only when it first meets it."""
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+    digests: dict[frozenset, bytes] = {}
+
+    def described(body: str) -> tuple[bytes, str | None]:
+        paths, spelled = _typed_paths(decoder, body), None
+        if paths not in digests:
+            if len(digests) == _REMEMBERED_SHAPES:
+                digests.clear()
+            spelled = json.dumps(sorted(paths))
+            digests[paths] = hashlib.blake2b(spelled.encode(), digest_size=16).digest()
+        return digests[paths], spelled
+
     for batch in batches:
-        shapes: dict[frozenset, int] = {}
-        numbers = [shapes.setdefault(_typed_paths(decoder, body), len(shapes)) for body in batch["body"]]
-        seen = batch["fetched_ts"].groupby(pd.Series(numbers)).agg(responses="size", first="min", last="max")
-        yield seen.assign(shape=[json.dumps(list(shape)) for shape in shapes])
+        shapes = pd.DataFrame(map(described, batch.pop("body")), batch.index, ["digest", "shape"])
+        yield batch.join(shapes)
 
 
 def observed_paths(responses: DataFrame) -> DataFrame:
     """Every path and JSON type in the answered bodies, with how often and when it was seen.
 
     Paths go to any depth, which no built-in function follows, so tasks walk the bodies in Python.
+    Bodies stay where they are read: copies are dropped by id and shape, and only distinct shapes are expanded.
     """
     ship_with_tasks(__name__)
-    bodies = (
-        spread_for_parsing(responses)
-        .where("status_code = 200 AND body IS NOT NULL")
-        .select("response_id", "fetched_ts", "body")
-        .distinct()
-    )
-    shapes = bodies.mapInPandas(
-        _count_shapes, "responses bigint, first timestamp_ntz, last timestamp_ntz, shape string"
+    answered = responses.where("status_code = 200 AND body IS NOT NULL").select("response_id", "fetched_ts", "body")
+    spelled = F.any_value("shape", ignoreNulls=True).alias("shape")
+    seen = F.count("*").alias("responses"), F.min("fetched_ts").alias("first"), F.max("fetched_ts").alias("last")
+    shapes = (
+        spread_for_parsing(answered)
+        .mapInPandas(_shapes, "response_id bigint, fetched_ts timestamp_ntz, digest binary, shape string")
+        .groupBy("response_id", "fetched_ts", "digest")
+        .agg(spelled)
+        .groupBy("digest")
+        .agg(spelled, *seen)
     )
     return (
         shapes.withColumn("pair", F.explode(F.from_json("shape", "array<array<string>>")))

@@ -70,7 +70,7 @@ def _field_texts(fields: Sequence[Field], path: str, each: bool) -> str:
         return f"transform(array({strict_json.value_at(document, path, shape)}), {record_texts})"
 
     respelled = strict_json.may_be_respelled("flatten(read)", "body")
-    read_again = texts_in(strict_json.document_with_numbers_as_text("body"))
+    read_again = texts_in(strict_json.document_with_numbers_as_text("coalesce(stand_in, body)"))
     return f"transform(array({texts_in('document')}), read -> IF({respelled}, {read_again}, read))[0]"
 
 

@@ -190,6 +190,20 @@ def test_status_is_judged_before_the_body_and_the_body_is_kept(spark):
     ]
 
 
+def test_bodies_beyond_the_parsers_limits_load_if_they_are_valid(spark):
+    def nested(core):
+        return '[{"a]":' * 550 + core + "}]" * 550
+
+    long = "1" * 1500
+    valid = [nested('"\\"[", "b": [1, {}]'), long, f"-0.{long}e5", nested(long)]
+    invalid = [nested("01"), nested("[1}"), nested("1")[:-1], nested('"open'), f"0{long}", f"{{{long}: 1}}", f"{long}."]
+    bodies = [spliced(user_body(user(extra="@", phone=1.5)), raw) for raw in valid + invalid]
+    bodies.append(spliced(user_body(user(phone="@")), long))
+    parsed = payloads.parse_users(frame(spark, USER_RESPONSES, (response(n, body) for n, body in enumerate(bodies))))
+    expected = [(None, "1.5")] * len(valid) + [("bad_json", None)] * len(invalid) + [(None, long)]
+    assert [row[1:] for row in values(parsed, "response_id", "reason", "phone")] == expected
+
+
 def test_time_is_the_runs_and_age_is_the_accounts(spark):
     landed = frame(spark, USER_RESPONSES, [response(1, user_body(user()), logical_ts=at(5, 23))])
     row = payloads.sound(payloads.parse_users(landed)).first()
@@ -221,3 +235,9 @@ def test_observed_paths_at_any_depth(spark):
     assert [(row.first_fetched_ts, row.last_fetched_ts) for row in found if row.path == "$.a"] == [
         (rows[0]["fetched_ts"], rows[1]["fetched_ts"])
     ]
+
+
+def test_a_body_too_deep_for_the_stack_is_still_reported(spark):
+    deep = '{"":' * 12_000 + "1" + "}" * 12_000
+    found = drift.observed_paths(frame(spark, USER_RESPONSES, [response(1, deep), response(2, deep[:-1])]))
+    assert values(found.groupBy("json_type", "responses").count()) == [("number", 1, 1), ("object", 1, 11_999)]

@@ -9,7 +9,7 @@ import pytest
 
 from hourmill.jobs.marts import registered_on
 from hourmill.jobs.replay import last_executed
-from hourmill.operators import payloads
+from hourmill.operators import drift, payloads
 from hourmill.operators.marts import daily_counts
 from hourmill.schemas import REGISTRATIONS, USER_BATCHES, USER_RESPONSES
 from hourmill.session import scoped_settings
@@ -32,14 +32,20 @@ def explained(capsys):
 @pytest.mark.parametrize("selection", [payloads.sound, payloads.unsound])
 def test_filters_do_not_repeat_the_parse_and_its_code_stays_compilable(spark, data_dir, explained, selection):
     rows = selection(payloads.parse_users(read_input(spark, data_dir, USER_RESPONSES)))
-    for_every_body, for_respelled_numbers = 1, 1
-    assert explained(rows).count("parseJson") == for_every_body + for_respelled_numbers
+    for_every_body, for_respelled_numbers, for_refused_long_bodies = 1, 1, 2
+    assert explained(rows).count("parseJson") == for_every_body + for_respelled_numbers + for_refused_long_bodies
     assert "Python" not in explained(rows)
     rows.collect()
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 
+def test_the_drift_report_shuffles_no_body_by_key(spark, data_dir, explained):
+    plan = explained(drift.observed_paths(read_input(spark, data_dir, USER_RESPONSES)), "simple")
+    after_walking, up_to_walking = plan.split("MapInPandas")
+    assert "body" not in after_walking and "hashpartitioning" not in up_to_walking
+
+
 def test_winners_are_reduced_before_their_only_shuffle(spark, data_dir, explained):
     plan = explained(last_executed(read_input(spark, data_dir, USER_BATCHES)), "simple")
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan.split("Exchange")[1]
