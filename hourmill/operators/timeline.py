@@ -9,23 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 2_000
+SLICE_ROWS = 100
 """About how many rows of one key make a slice, while the number of cuts is below its bound."""
 
 CUTS_PER_SHUFFLE_PARTITION = 16
-MIN_CUTS = 10
 MAX_CUTS = 32_768
 
 
 def _draw(positions: DataFrame, slice_rows: int) -> list[Row]:
-    """About one row in ``slice_rows``, picked by hash; none of a small input, and a bounded number of any."""
+    """One row in ``slice_rows``, picked by hash, or in more where that would give too many cuts."""
     total = positions.count()
-    if total <= MIN_CUTS * slice_rows:
-        return []
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(partitions * CUTS_PER_SHUFFLE_PARTITION, MAX_CUTS)
     picked = F.pmod(F.xxhash64(*positions.columns), F.lit(max(slice_rows, total // most))) == 0
-    return positions.where(picked).distinct().take(2 * most)
+    return positions.where(picked).distinct().collect()
 
 
 class Timeline:
@@ -80,23 +77,18 @@ class Timeline:
             carried["_running"] = F.sum(F.sum(running)).over(across.rowsBetween(Window.unboundedPreceding, -1))
             combined["running"] = F.expr("running + coalesce(_running, 0)")
 
-        annotated = rows.withColumns(local)
-        if not self.hot_keys:
-            return annotated
         borders = rows.where(self._is_hot()).groupBy(*group).agg(*(v.alias(n) for n, v in carried.items()))
-        return annotated.join(borders, group, "left").withColumns(combined).drop(*carried)
+        return rows.withColumns(local).join(borders, group, "left").withColumns(combined).drop(*carried)
 
     def _is_hot(self) -> Column:
         return F.col(self.key).isin(sorted(self.hot_keys))
 
     def _slice_number(self) -> Column:
         """For a hot key, the number of cuts at or before the row, by binary search; otherwise 0."""
-        if not self.hot_keys:
-            return F.lit(0)
         listed = F.lit(json.dumps(self._cuts, default=lambda moment: moment.isoformat()))
         cuts = F.sort_array(F.from_json(listed, f"array<{self._position_type}>"))
         position = F.struct(self.key, *self.order)
-        strides = F.lit([2**power for power in reversed(range(len(self._cuts).bit_length()))])
+        strides = F.lit([2**power for power in reversed(range(len(self._cuts).bit_length() or 1))])
         passed = F.aggregate(
             strides,
             F.lit(0),
