@@ -116,10 +116,17 @@ def test_the_forecast_learns_the_week_from_training_days_only(spark):
     ]
 
 
-def test_the_forecast_beats_repeating_the_last_fortnight(spark, data_dir):
+def test_the_forecast_beats_the_last_fortnight_and_matches_the_weekday_mean(spark, data_dir):
     users = values(read_input(spark, data_dir, REGISTRATIONS), "location_country", "login_registration_ts")
     actual = Counter((country, moment.date()) for country, moment in users if moment)
     rows = values(reports.registrations_forecast(spark, data_dir))
     assert all(count == actual[country, day] for country, day, count, _ in rows)
     error = sum(abs(count - forecast) for _, _, count, forecast in rows)
     assert error < sum(abs(count - actual[country, day - timedelta(days=14)]) for country, day, count, _ in rows)
+
+    training = [date(2025, 12, 1) + timedelta(days=offset) for offset in range(62)]
+    weekday_errors = [
+        abs(count - np.mean([actual[country, seen] for seen in training if seen.weekday() == day.weekday()]))
+        for country, day, count, _ in rows
+    ]
+    assert error / len(rows) <= 0.1 + 1.05 * np.mean(weekday_errors)
