@@ -84,16 +84,17 @@ class Database:
         with _discreet(f"extract {table}"):
             return folders.materialize(rows, folder)
 
-    def ensure_table(self, table: str, spec: TableSpec) -> None:
-        """Create a table with its primary key, unless it exists."""
+    def ensure_table(self, table: str, spec: TableSpec, uuid_key: bool = False) -> None:
+        """Create a table with its primary key, unless it exists. ``uuid_key`` asks for the database's UUID type."""
         if not self.has_table(table):
-            self.execute(self.dialect.create_table(table, spec))
+            self.execute(self.dialect.create_table(table, spec, uuid_key))
 
     def upsert(self, table: str, spec: TableSpec, batch: DataFrame, run: str) -> None:
         """Merge a batch with unique keys through the run's staging table, in one transaction.
 
         Executors fill the staging table. A task that committed and then ran again leaves copies
-        there, which the merge ignores; so an executor may be lost at any point.
+        there, which the merge ignores; so an executor may be lost at any point. Texts are converted
+        for the columns that the table has declared as UUIDs.
         """
         stage = checked_name(f"{table}_stage_{run}")
         self.ensure_table(table, spec)
@@ -103,15 +104,27 @@ class Database:
         rows = batch.select(*spec.schema.names).withColumns(times).repartition(self.connections, *spec.key)
         with _discreet(f"fill {stage}"):
             rows.write.jdbc(self.url, stage, "append", self._properties())
-        self.execute(*self.dialect.merge(table, stage, spec))
+        types = self._column_types(table)
+        uuid_columns = [name for name in spec.schema.names if name in types and types[name] == self.dialect.uuid]
+        self.execute(*self.dialect.merge(table, stage, spec, uuid_columns))
         self.drop_table(stage)
 
     def has_table(self, table: str) -> bool:
-        """Whether a table can be selected from."""
-        probe = f"SELECT 1 FROM {checked_name(table)} WHERE 1 = 0"
-        with self._connection() as connection, suppress(Py4JJavaError):
-            return connection.createStatement().execute(probe)
-        return False
+        """Whether a table exists. Any other refusal, such as a missing permission, is an error."""
+        return bool(self._column_types(table))
+
+    def _column_types(self, table: str) -> dict[str, str]:
+        """The name of each column's type; empty for a table that does not exist."""
+        probe = f"SELECT * FROM {checked_name(table)} WHERE 1 = 0"
+        with self._connection() as connection, _discreet(f"look at {table}"):
+            try:
+                described = connection.createStatement().executeQuery(probe).getMetaData()
+            except Py4JJavaError as refusal:
+                if refusal.java_exception.getSQLState() in self.dialect.missing_states:
+                    return {}
+                raise
+            places = range(1, described.getColumnCount() + 1)
+            return {described.getColumnName(place): described.getColumnTypeName(place).upper() for place in places}
 
     def drop_table(self, table: str) -> None:
         """Drop a table; it need not exist."""
