@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -13,14 +14,16 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from hourmill import schemas
-from hourmill.jobs import backfill, fetch, loads, marts, replay, upkeep
+from hourmill.jobs import backfill, fetch, ingest, loads, marts, recount, replay, upkeep
+from hourmill.jobs.publish import load_users_into_database
 from hourmill.jobs.run_log import utc_now
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, Span
 from hourmill.plans.catalog import all_plans
 from hourmill.session import build_session
 from hourmill.sources.archive import archive_responses, read_archive
 from hourmill.sources.database import configured_database
-from hourmill.sources.inputs import read_input
+from hourmill.sources.inputs import input_path, read_input
+from hourmill.sources.landing import read_landing
 from hourmill.sources.sql_export import export_inserts
 from hourmill.sources.transport import http_transport
 from hourmill.sources.warehouse import Warehouse
@@ -72,40 +75,48 @@ RUN = option("--run", default="{0:%Y%m%d}{0.hour}".format(utc_now()), help="name
 SERVICE = option("service", choices=fetch.SERVICES)
 TABLE = option("table", choices=TABLES)
 DATABASE_TABLE = option("--database-table", required=True)
+FETCHING = (
+    option("--url", required=True),
+    option("--now", type=datetime.fromisoformat, help="in UTC; the clock by default"),
+    option("--per-interval", type=int, default=1, help="requests for each due interval"),
+    option("--retries", type=int, default=1),
+    option("--retry-delay-seconds", type=float, default=180),
+    option("--again", action="store_true", help="ask anew where all tries failed or the body was unusable"),
+)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.seed)
 
 
+def _service(name: str, args: Namespace) -> fetch.Service:
+    service = fetch.SERVICES[name]
+    policy = replace(service.policy, retries=args.retries, retry_delay_seconds=args.retry_delay_seconds)
+    return replace(service, policy=policy)
+
+
 @command(*WAREHOUSE)
 def create_tables(spark: SparkSession, args: Namespace) -> None:
     """Create the keyed tables, the schedules and the run log, where they are absent."""
     upkeep.create_tables(_warehouse(spark, args), (*schemas.CORE_TABLES, schemas.JOB_SCHEDULES, schemas.JOB_RUNS))
 
 
-@command(
-    SERVICE,
-    *WAREHOUSE,
-    OUTPUT,
-    option("--url", required=True),
-    option("--now", type=datetime.fromisoformat, help="in UTC; the clock by default"),
-    option("--per-interval", type=int, default=1, help="requests for each due interval"),
-    option("--retries", type=int, default=1),
-    option("--retry-delay-seconds", type=float, default=180),
-)
+@command(SERVICE, *WAREHOUSE, OUTPUT, *FETCHING)
 def fetch_due(spark: SparkSession, args: Namespace) -> None:
     """Ask a web service for every interval that its load still owes, and land the raw answers."""
-    service = fetch.SERVICES[args.service]
-    policy = replace(service.policy, retries=args.retries, retry_delay_seconds=args.retry_delay_seconds)
-    fetch.fetch_due(
-        _warehouse(spark, args),
-        replace(service, policy=policy),
-        http_transport(args.url),
-        args.output,
-        args.now or utc_now(),
-        args.per_interval,
-    )
+    service, transport, now = _service(args.service, args), http_transport(args.url), args.now or utc_now()
+    fetch.fetch_due(_warehouse(spark, args), service, transport, args.output, now, args.per_interval, args.again)
+
+
+@command(*WAREHOUSE, OUTPUT, *FETCHING)
+def ingest_users(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and load the due user requests in one go, and keep the outcome of each."""
+    warehouse, service, transport = _warehouse(spark, args), _service("users", args), http_transport(args.url)
+    landing = input_path(args.output, service.responses)
+    if args.again:
+        ingest.rerun_failed(warehouse, transport, landing, service.policy)
+    requests = fetch.due_requests(warehouse, service, args.now or utc_now(), args.per_interval)
+    ingest.ingest_users(warehouse, requests, transport, landing, service.policy)
 
 
 @command(*WAREHOUSE, INPUT, RUN, option("--add-member", action="append", default=[], help="keep as a column"))
@@ -142,8 +153,8 @@ def load_jokes(spark: SparkSession, args: Namespace) -> None:
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load every interval of a range that has no successful run, and record it in the run log."""
     job = {"users": backfill.backfill_users, "jokes": backfill.backfill_jokes}[args.service]
-    landed = fetch.SERVICES[args.service].responses
-    responses = read_archive(spark, args.input) if args.archived else read_input(spark, args.input, landed)
+    landing = input_path(args.input, fetch.SERVICES[args.service].responses)
+    responses = read_archive(spark, args.input) if args.archived else read_landing(spark, landing)
     job(_warehouse(spark, args), responses, Span(args.start, args.end, args.step_hours), args.run)
 
 
@@ -167,9 +178,9 @@ def rebuild_marts(spark: SparkSession, args: Namespace) -> None:
 
 @command(*WAREHOUSE, INPUT, option("--late", action="store_true", help="take the days that got late answers"))
 def reload_counts(spark: SparkSession, args: Namespace) -> None:
-    """Recount the days named in the reload requests, or those answered after their last count."""
+    """Recount the days named in the reload requests, or load late answers and recount their days."""
     if args.late:
-        marts.reload_late_days(_warehouse(spark, args), read_input(spark, args.input, schemas.USER_RESPONSES))
+        recount.reload_late_days(_warehouse(spark, args), read_input(spark, args.input, schemas.USER_RESPONSES))
     else:
         marts.reload_counts(_warehouse(spark, args), read_input(spark, args.input, schemas.RELOAD_REQUESTS))
 
@@ -195,7 +206,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 @command(TABLE, *WAREHOUSE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table's small files into fewer."""
+    """Fold a table's changes in, and rewrite its small files into fewer."""
     upkeep.compact(_warehouse(spark, args).table(TABLES[args.table]))
 
 
@@ -220,8 +231,9 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 @command(TABLE, *WAREHOUSE, DATABASE_TABLE, OUTPUT)
 def export_sql(spark: SparkSession, args: Namespace) -> None:
-    """Write a table as INSERT statements."""
-    export_inserts(_warehouse(spark, args).read(TABLES[args.table]), args.database_table, args.output)
+    """Write a table's declared columns as INSERT statements."""
+    spec = TABLES[args.table]
+    export_inserts(_warehouse(spark, args).read(spec).select(*spec.schema.names), args.database_table, args.output)
 
 
 @command(TABLE, *WAREHOUSE, DATABASE_TABLE, RUN)
@@ -231,6 +243,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     configured_database(spark).upsert(args.database_table, spec, _warehouse(spark, args).read(spec), args.run)
 
 
+@command(*WAREHOUSE, INPUT, DATABASE_TABLE, RUN)
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Upsert landed user responses into the database named by the spark.hourmill.database.* settings."""
+    warehouse, responses = _warehouse(spark, args), read_input(spark, args.input, schemas.USER_RESPONSES)
+    load_users_into_database(warehouse, configured_database(spark), args.database_table, responses, args.run)
+
+
 @command(TABLE, DATABASE_TABLE, OUTPUT)
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy a table of the database named by the spark.hourmill.database.* settings into Parquet files."""
@@ -261,4 +280,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hourmill").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(), args)
+    # A job that is told to end unwinds like an interrupted one, and so removes its staging and unpublished files.
+    earlier_handler = signal.signal(signal.SIGTERM, lambda *_: signal.raise_signal(signal.SIGINT))
+    try:
+        args.command(SparkSession.getActiveSession() or build_session(), args)
+    finally:
+        signal.signal(signal.SIGTERM, earlier_handler)

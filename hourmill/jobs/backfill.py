@@ -18,6 +18,7 @@ from hourmill.operators.marts import distinct_days
 from hourmill.operators.merge import matching
 from hourmill.operators.payloads import FETCH_ORDER, sound
 from hourmill.schemas import JOB_RUNS, JOKES
+from hourmill.sources.landing import of_days
 from hourmill.sources.warehouse import Warehouse
 
 CATCH_UP_ORDER = ("logical_ts", *FETCH_ORDER)
@@ -33,10 +34,10 @@ def _missing(warehouse: Warehouse, job: str, span: Span) -> DataFrame:
 def _landed_for(responses: DataFrame, missing: DataFrame, span: Span) -> DataFrame:
     """The responses of the missing intervals. Unless the span is huge, no body is shuffled to find them.
 
-    Of a source divided by ``logical_date``, such as the archive, only the days concerned are read.
+    Of a source divided by ``logical_date``, as the landing folder and the archive are, only those days are read.
     """
     if "logical_date" in responses.columns:
-        responses = responses.where(F.col("logical_date").isin(distinct_days(missing, "logical_ts")))
+        responses = of_days(responses, distinct_days(missing, "logical_ts"))
     in_span = F.col("logical_ts").between(timestamp_literal(span.start), timestamp_literal(span.end))
     wanted = F.broadcast(missing) if len(span) <= MAX_BROADCAST_INTERVALS else missing
     return matching(responses.where(in_span), wanted, ["logical_ts"])
@@ -46,9 +47,7 @@ def backfill_users(warehouse: Warehouse, responses: DataFrame, span: Span, run:
     """Load the user responses of every interval in ``span`` that the user load has not finished."""
     landed = _landed_for(responses, _missing(warehouse, LOAD_USERS, span), span)
     with screened_users(warehouse, landed, run) as parsed:
-        users = sound(parsed)
-        with recorded_on_success(warehouse, LOAD_USERS, users):
-            upsert_users(warehouse, users, run, CATCH_UP_ORDER)
+        upsert_users(warehouse, sound(parsed), run, CATCH_UP_ORDER)
 
 
 def backfill_jokes(
@@ -60,7 +59,7 @@ def backfill_jokes(
     with screened_jokes(warehouse, _landed_for(responses, missing, span), run) as parsed:
         account = hourly_account(parsed, table.read(), "id", CATCH_UP_ORDER)
         with recorded_on_success(warehouse, LOAD_JOKES, sound(parsed)):
-            table.merge(latest_jokes(parsed, CATCH_UP_ORDER))
+            table.upsert(latest_jokes(parsed, CATCH_UP_ORDER))
     figures = account.selectExpr(
         "logical_ts",
         "landed - copies AS responses",

@@ -3,31 +3,28 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.functions import strict_json
 from hourmill.functions.times import timestamp_literal
 from hourmill.operators.intervals import LOAD_JOKES, LOAD_USERS, overdue
-from hourmill.operators.merge import delete_matching
-from hourmill.schemas import (
-    JOB_RUNS,
-    JOB_SCHEDULES,
-    JOKE_RESPONSES,
-    RESPONSE_SCHEMA,
-    USER_RESPONSES,
-    TableSpec,
-)
-from hourmill.sources.folders import read_folder
+from hourmill.operators.marts import distinct_days
+from hourmill.operators.payloads import parse_jokes, parse_users, sound
+from hourmill.schemas import JOB_RUNS, JOB_SCHEDULES, JOKE_RESPONSES, USER_RESPONSES, TableSpec
 from hourmill.sources.inputs import input_path
+from hourmill.sources.landing import land, landed_on
 from hourmill.sources.transport import Transport
 from hourmill.sources.warehouse import Warehouse
 
 MAX_REQUESTS_PER_INTERVAL = 1_000_000
 
+_ID_LANES = 65_536
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
@@ -54,45 +51,53 @@ class FetchPolicy:
 
 @dataclass(frozen=True)
 class Service:
-    """A web service: the job that loads it, the table its answers land in, and how it is asked."""
+    """A web service: the job that loads it, the table its answers land in, how it is asked and read."""
 
     load_job: str
     responses: TableSpec
     policy: FetchPolicy
+    parse: Callable[[DataFrame], DataFrame]
 
 
 USER_POLICY = FetchPolicy(check_status=True, timeout_ms=5000)
 JOKE_POLICY = FetchPolicy(check_status=False)
 SERVICES = {
-    "users": Service(LOAD_USERS, USER_RESPONSES, USER_POLICY),
-    "jokes": Service(LOAD_JOKES, JOKE_RESPONSES, JOKE_POLICY),
+    "users": Service(LOAD_USERS, USER_RESPONSES, USER_POLICY, parse_users),
+    "jokes": Service(LOAD_JOKES, JOKE_RESPONSES, JOKE_POLICY, parse_jokes),
 }
 
 
+def _with_response_ids(tries: DataFrame) -> DataFrame:
+    """Ids that rise from landing to landing: the clock in nanoseconds, plus a nearly gapless number for each try."""
+    lane = F.pmod(F.xxhash64("request_id"), F.lit(_ID_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy("request_id")).cast("long")
+    return tries.withColumn("response_id", time.time_ns() + place * _ID_LANES + lane)
+
+
 def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, landing: str) -> DataFrame:
     """Send ``requests`` (``request_id``, ``logical_ts``), append every try to ``landing`` and read them back.
 
     All first tries are landed before any retry. What is still to be asked is read from the folder
-    itself, so a rerun continues where the last one stopped and never repeats a landed try.
+    itself, so a rerun continues where the last one stopped and never repeats a landed try. To ask anew,
+    give the requests a column ``tries_before``: their tries are numbered on from it, and earlier ones ignored.
     """
-    spark = requests.sparkSession
-    # Ids rise with time, so Parquet's statistics skip what earlier runs landed outside this range.
-    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    in_range = F.col("request_id").between(lowest, highest)
-    for try_number in range(1, policy.retries + 2):
-        landed = policy.judge(read_folder(spark, RESPONSE_SCHEMA, landing).where(in_range))
-        settled = landed.where(f"try_number >= {try_number} OR outcome = 'ok'")
-        pending = delete_matching(requests, settled, ["request_id"])
-        if try_number > 1 and policy.retry_delay_seconds and not pending.isEmpty():
+    if "tries_before" not in requests.columns:
+        requests = requests.withColumn("tries_before", F.lit(0))
+    spark, days = requests.sparkSession, distinct_days(requests, "logical_ts")
+    settles = "request_id = asked AND (landed_try >= try_number OR (outcome = 'ok' AND landed_try > tries_before))"
+    for attempt in range(1, policy.retries + 2):
+        landed = policy.judge(landed_on(spark, landing, days))
+        answered = landed.selectExpr("request_id AS asked", "try_number AS landed_try", "outcome")
+        tries = requests.withColumn("try_number", F.col("tries_before") + attempt)
+        pending = tries.join(answered, F.expr(settles), "left_anti")
+        if attempt > 1 and policy.retry_delay_seconds and not pending.isEmpty():
             time.sleep(policy.retry_delay_seconds)
-        answers = transport(pending, try_number, policy.timeout_ms).withColumn("try_number", F.lit(try_number))
-        responses = answers.withColumn("response_id", F.xxhash64("request_id", "try_number"))
-        responses.select(*RESPONSE_SCHEMA.names).write.mode("append").parquet(landing)
-    return read_folder(spark, RESPONSE_SCHEMA, landing).where(in_range)
+        land(transport(_with_response_ids(pending), policy.timeout_ms), landing)
+    return landed_on(spark, landing, days)
 
 
 def final_outcomes(landed: DataFrame, policy: FetchPolicy) -> DataFrame:
-    """Per request of a finished fetch, its last try: the good one, or else the last that was allowed."""
+    """Per request of a first, finished fetch, its last try: the good one, or else the last that was allowed."""
     last = policy.retries + 1
     return (
         policy.judge(landed)
@@ -114,6 +119,26 @@ def first_request_id(logical_ts: str) -> Column:
     return seconds * MAX_REQUESTS_PER_INTERVAL
 
 
+def due_requests(warehouse: Warehouse, service: Service, now: datetime, per_interval: int = 1) -> DataFrame:
+    """The requests for every interval that the service's load owes at ``now``."""
+    if not 1 <= per_interval <= MAX_REQUESTS_PER_INTERVAL:
+        raise ValueError(f"an interval takes between 1 and {MAX_REQUESTS_PER_INTERVAL} requests")
+    schedule = warehouse.read(JOB_SCHEDULES).where(F.col("job_name") == service.load_job)
+    first = first_request_id("logical_ts")
+    return overdue(schedule, warehouse.read(JOB_RUNS), now).select(
+        F.explode(F.sequence(first, first + (per_interval - 1))).alias("request_id"), "logical_ts"
+    )
+
+
+def _without_usable_answer(requests: DataFrame, service: Service, landing: str) -> DataFrame:
+    """The requests for which nothing that could load has landed, each with the ``tries_before`` it has had."""
+    landed = landed_on(requests.sparkSession, landing, distinct_days(requests, "logical_ts"))
+    usable = sound(service.parse(landed)).selectExpr("response_id", "true AS usable")
+    tried = landed.join(usable, "response_id", "left").groupBy("request_id")
+    history = tried.agg(F.max("try_number").alias("tries_before"), F.bool_or("usable").alias("usable"))
+    return requests.join(history, "request_id", "left").where("usable IS NULL").drop("usable").fillna(0, "tries_before")
+
+
 def fetch_due(
     warehouse: Warehouse,
     service: Service,
@@ -121,14 +146,12 @@ def fetch_due(
     landing_dir: str,
     now: datetime,
     per_interval: int = 1,
-) -> DataFrame:
-    """Fetch for every interval that the service's load owes at ``now``; returns the landed requests' outcomes."""
-    if not 1 <= per_interval <= MAX_REQUESTS_PER_INTERVAL:
-        raise ValueError(f"an interval takes between 1 and {MAX_REQUESTS_PER_INTERVAL} requests")
-    schedule = warehouse.read(JOB_SCHEDULES).where(F.col("job_name") == service.load_job)
-    first = first_request_id("logical_ts")
-    requests = overdue(schedule, warehouse.read(JOB_RUNS), now).select(
-        F.explode(F.sequence(first, first + (per_interval - 1))).alias("request_id"), "logical_ts"
-    )
-    landed = fetch(requests, transport, service.policy, input_path(landing_dir, service.responses))
-    return final_outcomes(landed, service.policy)
+    again: bool = False,
+) -> None:
+    """Fetch for every interval that the service's load owes at ``now``.
+
+    With ``again``, requests that used up their retries or got an unusable body are asked anew.
+    """
+    requests = due_requests(warehouse, service, now, per_interval)
+    landing = input_path(landing_dir, service.responses)
+    fetch(_without_usable_answer(requests, service, landing) if again else requests, transport, service.policy, landing)

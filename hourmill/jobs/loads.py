@@ -1,4 +1,7 @@
-"""Loading landed responses into the registration table and the joke table."""
+"""Loading landed responses into the registration table and the joke table.
+
+A finished load records its hours in the run log, which releases the marts and tells fetches what is owed.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from hourmill.jobs.run_log import recorded_on_success
+from hourmill.operators.intervals import LOAD_JOKES, LOAD_USERS
 from hourmill.operators.keys import require_key
 from hourmill.operators.merge import latest_per_key
 from hourmill.operators.payloads import FETCH_ORDER, parse_jokes, parse_users, sound, unsound
@@ -36,10 +41,13 @@ def screened_jokes(warehouse: Warehouse, responses: DataFrame, run: str) -> Iter
 def upsert_users(
     warehouse: Warehouse, users: DataFrame, run: str, order: Sequence[str] = FETCH_ORDER
 ) -> None:
-    """Stage each user's last row by ``order``, check the key, and upsert into the registration table."""
-    with warehouse.staged(REGISTRATIONS.name, run, latest_per_key(users, REGISTRATIONS.key, order)) as batch:
+    """Stage each user's last row by ``order``, check the key, upsert, and then record the hours as loaded."""
+    with (
+        recorded_on_success(warehouse, LOAD_USERS, users),
+        warehouse.staged(REGISTRATIONS.name, run, latest_per_key(users, REGISTRATIONS.key, order)) as batch,
+    ):
         require_key(batch, REGISTRATIONS)
-        warehouse.table(REGISTRATIONS).merge(batch)
+        warehouse.table(REGISTRATIONS).upsert(batch)
 
 
 def load_users(
@@ -62,8 +70,8 @@ def latest_jokes(parsed: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataF
 
 def load_jokes(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> None:
     """Upsert joke responses straight into the joke table."""
-    with screened_jokes(warehouse, responses, run) as parsed:
-        warehouse.table(JOKES).merge(latest_jokes(parsed))
+    with screened_jokes(warehouse, responses, run) as parsed, recorded_on_success(warehouse, LOAD_JOKES, sound(parsed)):
+        warehouse.table(JOKES).upsert(latest_jokes(parsed))
 
 
 def load_jokes_staged(warehouse: Warehouse, responses: DataFrame, run: str = "load") -> DataFrame:
@@ -71,6 +79,7 @@ def load_jokes_staged(warehouse: Warehouse, responses: DataFrame, run: str = "lo
     table = warehouse.table(JOKES)
     with (
         screened_jokes(warehouse, responses, run) as parsed,
+        recorded_on_success(warehouse, LOAD_JOKES, sound(parsed)),
         warehouse.staged(JOKES.name, run, latest_jokes(parsed)) as batch,
     ):
         published = table.delete_insert(batch)

@@ -9,15 +9,14 @@ from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourmill.functions.times import falls_on
 from hourmill.jobs.loads import screened_users, upsert_users
 from hourmill.jobs.run_log import recorded_on_success
-from hourmill.operators.audits import days_answered_after_count
-from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_USERS, released, successes
+from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_USERS, released
 from hourmill.operators.keys import require_key
 from hourmill.operators.marts import daily_counts, detail_rows, distinct_days, with_requested_day
+from hourmill.operators.merge import differing
 from hourmill.operators.payloads import sound
 from hourmill.schemas import JOB_RUNS, REFUSED_RELOADS, REGISTRATIONS, USERS_COUNT, USERS_MART
 from hourmill.sources.table import Draft
@@ -35,15 +34,21 @@ def registered_on(warehouse: Warehouse, days: Collection[date] | None) -> DataFr
 
 
 def refresh_detail(warehouse: Warehouse, days: Collection[date] | None, run: str = "refresh") -> None:
-    """Replace or insert the detail mart's rows of the users registered on ``days``. All others stay."""
-    with warehouse.staged(USERS_MART.name, run, detail_rows(registered_on(warehouse, days))) as batch:
-        warehouse.table(USERS_MART).delete_insert(batch)
+    """Replace or insert the detail mart's rows of the users registered on ``days``. All others stay.
+
+    Rows that the mart already holds as they are need no change, so an hourly refresh writes only its hour's.
+    """
+    mart = warehouse.table(USERS_MART)
+    current = mart.read(None if days is None else [day.isoformat() for day in days])
+    changed = differing(current, detail_rows(registered_on(warehouse, days)))
+    with warehouse.staged(USERS_MART.name, run, changed) as batch:
+        mart.delete_insert(batch)
 
 
 def refresh_counts(warehouse: Warehouse, days: Collection[date] | None, run: str = "refresh") -> None:
     """Count ``days`` again. A day without users yields no count, so its old one survives."""
     with warehouse.staged(USERS_COUNT.name, run, daily_counts(registered_on(warehouse, days))) as batch:
-        warehouse.table(USERS_COUNT).merge(batch)
+        warehouse.table(USERS_COUNT).upsert(batch)
 
 
 def refresh_marts(warehouse: Warehouse, days: Collection[date] | None, run: str = "refresh") -> None:
@@ -52,13 +57,17 @@ def refresh_marts(warehouse: Warehouse, days: Collection[date] | None, run: str
     refresh_counts(warehouse, days, run)
 
 
-def refresh_released(warehouse: Warehouse, job: str) -> None:
-    """Run a mart's ``job`` for all the hours that the user load has finished and it has not."""
+def refresh_released(warehouse: Warehouse, job: str, after_reloads: bool = True) -> DataFrame:
+    """Run a mart's ``job`` for all the hours that the user load has finished and it has not. Returns those hours.
+
+    With ``after_reloads``, an hour that was loaded again since the job last finished it is due again.
+    """
     refresh = {FILL_MART: refresh_detail, COUNT_USERS: refresh_counts}[job]
-    due = released(warehouse.read(JOB_RUNS), job, LOAD_USERS)
+    due = released(warehouse.read(JOB_RUNS), job, LOAD_USERS, after_reloads)
     if days := distinct_days(due, "logical_ts"):
         with recorded_on_success(warehouse, job, due):
             refresh(warehouse, days, job)
+    return due
 
 
 def refresh_concurrently(warehouse: Warehouse, days: Collection[date], max_runs: int = 3) -> None:
@@ -85,24 +94,10 @@ def reload_counts(warehouse: Warehouse, requests: DataFrame) -> list[date]:
         log.warning("%d reload requests name no real date; see the table %s", refused, REFUSED_RELOADS.name)
     counts = daily_counts(registered_on(warehouse, list(requests_per_day)))
     with warehouse.staged(USERS_COUNT.name, "reload", counts) as batch:
-        warehouse.table(USERS_COUNT).merge(batch)
+        warehouse.table(USERS_COUNT).upsert(batch)
         return distinct_days(batch, "registration_date")
 
 
-def reload_late_days(warehouse: Warehouse, responses: DataFrame) -> list[date]:
-    """Recount the days that got answers after they were last counted, without waiting for a request.
-
-    Each is logged as a rerun of its last counted hour, so it is not taken for late again.
-    """
-    runs = warehouse.read(JOB_RUNS)
-    days = distinct_days(days_answered_after_count(responses, runs), "registration_date")
-    counted = successes(runs, COUNT_USERS).where(falls_on("logical_ts", days))
-    last_hours = counted.groupBy(F.to_date("logical_ts")).agg(F.max("logical_ts").alias("logical_ts"))
-    with recorded_on_success(warehouse, COUNT_USERS, last_hours):
-        refresh_counts(warehouse, days, "late")
-    return days
-
-
 def rebuild_detail(warehouse: Warehouse) -> None:
     """Replace the whole detail mart. The new files are checked before any reader sees them."""
 

@@ -3,29 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hourmill.jobs.loads import screened_users
-from hourmill.operators.merge import latest_per_key, upsert_newer
+from hourmill.jobs.run_log import recorded_on_success
+from hourmill.operators.intervals import LOAD_USERS
+from hourmill.operators.merge import latest_per_key
 from hourmill.operators.payloads import FETCH_ORDER, sound
-from hourmill.schemas import LONG, REGISTRATIONS, TEXT, TIME, TableSpec, columns
+from hourmill.schemas import LONG, REGISTRATIONS, TEXT, TIME, TableSpec, by_day, columns
 from hourmill.sources.versions import Mark
 from hourmill.sources.warehouse import Warehouse
 
 PROVENANCE = columns(fetched_ts=TIME, response_id=LONG)
 """The response that a stored row came from; null for rows of unknown origin, which any response beats."""
 
-MERGED_RESPONSES = TableSpec("merged_responses", columns(response_id=LONG, login_uuid=TEXT), ("response_id",))
+MERGED_RESPONSES = TableSpec(
+    "merged_responses",
+    columns(response_id=LONG, fetched_ts=TIME, login_uuid=TEXT),
+    ("response_id", "fetched_ts"),
+    by_day("fetched_ts"),
+)
 
 
 def upsert_later_fetched(warehouse: Warehouse, users: DataFrame, run: str, mark: Mark) -> None:
     """Upsert users, except where the stored row came from a later response, so that order doesn't matter."""
     table = warehouse.table(REGISTRATIONS).add_columns(PROVENANCE)
     winners = latest_per_key(users, REGISTRATIONS.key, FETCH_ORDER)
-    with warehouse.staged(REGISTRATIONS.name, run, winners) as batch:
-        table.merge(batch, partial(upsert_newer, order=FETCH_ORDER), mark)
+    with recorded_on_success(warehouse, LOAD_USERS, users), warehouse.staged(REGISTRATIONS.name, run, winners) as batch:
+        table.upsert_newer(batch, FETCH_ORDER, mark)
 
 
 def load_portions(warehouse: Warehouse, portions: Sequence[DataFrame], load_name: str) -> None:

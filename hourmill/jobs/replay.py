@@ -3,23 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hourmill.jobs.marts import registered_on
+from hourmill.jobs.recount import upsert_and_recount
 from hourmill.operators.batches import EXECUTION_ORDER, check_batches
-from hourmill.operators.marts import daily_counts, dated, distinct_days
-from hourmill.operators.merge import latest_per_key, matching, upsert_newer
-from hourmill.schemas import BATCH_QUARANTINE, DATE, REGISTRATIONS, USERS_COUNT, TableSpec, columns
+from hourmill.operators.merge import latest_per_key
+from hourmill.schemas import BATCH_QUARANTINE, REGISTRATIONS
 from hourmill.sources.versions import Version
 from hourmill.sources.warehouse import Warehouse
 
-DAYS_TO_RECOUNT = TableSpec(
-    "days_to_recount", columns(registration_date=DATE), ("registration_date",), single_file=True
-)
-
 
 def admit_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Check each batch's key, quarantine all rows of the batches that fail, and return the other rows."""
@@ -36,38 +29,16 @@ def last_executed(accepted: DataFrame) -> DataFrame:
 def replay(warehouse: Warehouse, accepted: DataFrame, run: str = "replay") -> Version:
     """Publish what upserting the batches in their order of execution would leave."""
     with warehouse.staged(REGISTRATIONS.name, run, last_executed(accepted)) as batch:
-        return warehouse.table(REGISTRATIONS).merge(batch)
+        return warehouse.table(REGISTRATIONS).upsert(batch)
 
 
 def merge_newest(warehouse: Warehouse, accepted: DataFrame, run: str = "replay") -> Version:
     """Keep each user's latest registration, so that a late run for an old hour cannot overwrite it."""
     newest = latest_per_key(accepted, REGISTRATIONS.key, ["login_registration_ts", *EXECUTION_ORDER])
     with warehouse.staged(REGISTRATIONS.name, run, newest) as batch:
-        return warehouse.table(REGISTRATIONS).merge(batch, partial(upsert_newer, order=["login_registration_ts"]))
+        return warehouse.table(REGISTRATIONS).upsert_newer(batch, ["login_registration_ts"])
 
 
 def replay_and_recount(warehouse: Warehouse, accepted: DataFrame, run: str = "replay") -> list[date]:
-    """Replay batches and recount every day that gains or loses a user, down to zero. Returns those days.
-
-    The merge erases which days users left. They are therefore noted first and crossed off last, so
-    a run that stops in between leaves them for the next one.
-    """
-    registrations, noted = warehouse.table(REGISTRATIONS), warehouse.table(DAYS_TO_RECOUNT)
-    with warehouse.staged(REGISTRATIONS.name, run, last_executed(accepted)) as batch:
-        replaced = matching(registrations.read(), batch, REGISTRATIONS.key)
-        times = batch.select("login_registration_ts").union(replaced.select("login_registration_ts"))
-        notes = noted.append(dated(times).select("registration_date").distinct())
-        registrations.merge(batch)
-
-    affected = noted.scan(notes)
-    days = distinct_days(affected, "registration_date")
-    counts = (
-        daily_counts(registered_on(warehouse, days))
-        .union(affected.withColumn("cnt", F.lit(0)))
-        .groupBy("registration_date")
-        .agg(F.max("cnt").alias("cnt"))
-    )
-    with warehouse.staged(USERS_COUNT.name, run, counts) as batch:
-        warehouse.table(USERS_COUNT).merge(batch)
-    noted.commit(lambda draft: draft.unlist(notes.files))
-    return days
+    """Replay batches and recount every day that gains or loses a user, down to zero. Returns those days."""
+    return upsert_and_recount(warehouse, last_executed(accepted), run)

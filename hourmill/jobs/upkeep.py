@@ -41,7 +41,7 @@ def delete_and_keep(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) ->
     set_aside = warehouse.table(replace(spec, name=f"{spec.name}_deleted"))
 
     def delete(draft: Draft) -> None:
-        set_aside.merge(matching(draft.rows(), keys, spec.key))
+        set_aside.upsert(matching(draft.rows(), keys, spec.key))
         draft.delete(keys)
 
     warehouse.table(spec).commit(delete)
@@ -56,24 +56,24 @@ def file_census(table: Table, state: Version) -> DataFrame:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Rewrite each partition's small files into as few as ``target_bytes`` allows, as one new version.
+    """Fold the changes in, and rewrite each partition's small files into as few as ``target_bytes`` allows.
 
-    Files of half the target or more are left alone. The replaced files stay in storage for readers
-    that began earlier, until :meth:`Table.remove_superseded` is called.
+    All is one new version. Unchanged files of half the target or more are left alone. The replaced files
+    stay in storage for readers that began earlier, until :meth:`Table.remove_superseded` is called.
     """
 
     def rewrite(draft: Draft) -> None:
-        files = draft.state.files
         small = defaultdict(dict)
-        for file, size in zip(files, file_sizes(table.spark, table.paths(files))):
+        for path, size in file_sizes(table.spark, table.paths(draft.fold().state.files)).items():
             if size < target_bytes / 2:
+                file = path.rsplit("/data/", 1)[1]
                 small[partition_of(file)][file] = size
         crowded = {label: sizes for label, sizes in small.items() if len(sizes) > 1}
         if not crowded:
             return
         chosen = tuple(file for sizes in crowded.values() for file in sizes)
         volumes = {label: sum(sizes.values()) / target_bytes for label, sizes in crowded.items()}
-        rows = table.scan(replace(draft.state, files=chosen, adopted=None))
+        rows = table.scan(replace(draft.state, files=chosen))
         draft.unlist(chosen).insert(_packed(rows, table.spec, volumes), arranged=True)
 
     return table.commit(rewrite)

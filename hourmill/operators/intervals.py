@@ -69,9 +69,11 @@ def unfinished(wanted: DataFrame, runs: DataFrame, job: str) -> DataFrame:
     return wanted.join(successes(runs, job).select("logical_ts"), "logical_ts", "left_anti")
 
 
-def released(runs: DataFrame, job: str, upstream_job: str) -> DataFrame:
-    """The intervals that ``upstream_job`` has finished and ``job`` has not."""
-    return unfinished(successes(runs, upstream_job).select("logical_ts").distinct(), runs, job)
+def released(runs: DataFrame, job: str, upstream_job: str, after_reruns: bool) -> DataFrame:
+    """The intervals that ``upstream_job`` has finished and ``job`` has not, or with ``after_reruns`` not since."""
+    own, upstream = (F.max(F.when(F.col("job_name") == name, F.struct("ended_ts"))) for name in (job, upstream_job))
+    due = upstream.isNotNull() & (own.isNull() | (F.lit(after_reruns) & (own < upstream)))
+    return successes(runs).groupBy("logical_ts").agg(due.alias("due")).where("due").drop("due")
 
 
 def overdue(schedules: DataFrame, runs: DataFrame, now: datetime) -> DataFrame:
@@ -124,7 +126,11 @@ def stale_runs(schedules: DataFrame, runs: DataFrame) -> DataFrame:
 def success_entries(
     finished: DataFrame, runs: DataFrame, job: str, started: datetime, ended: datetime
 ) -> DataFrame:
-    """New rows for the run log that record ``job`` as done for the ``finished`` intervals."""
+    """New rows for the run log that record ``job`` as done for the ``finished`` intervals.
+
+    They end after every run in the log, so that the order of runs holds even where clocks disagree.
+    """
+    after_all = runs.selectExpr("max(ended_ts) + INTERVAL 1 MICROSECOND").scalar()
     tried = runs.where(F.col("job_name") == job).groupBy("logical_ts").agg(F.max("try_number").alias("tries"))
     entries = finished.join(tried, "logical_ts", "left").withColumns(
         {
@@ -132,7 +138,7 @@ def success_entries(
             "try_number": F.expr("coalesce(tries, 0) + 1"),
             "run_state": F.lit("success"),
             "started_ts": timestamp_literal(started),
-            "ended_ts": timestamp_literal(ended),
+            "ended_ts": F.greatest(timestamp_literal(ended), after_all),
         }
     )
     return entries.withColumn("run_id", F.xxhash64(*_INTERVAL, "try_number")).select(*JOB_RUNS.schema.names)

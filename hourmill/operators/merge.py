@@ -33,20 +33,22 @@ def delete_matching(target: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     return target.join(batch.select(*key), list(key), "left_anti")
 
 
+def differing(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch rows that the target does not hold with exactly these values, nulls included."""
+    held = target.selectExpr(*(f"`{name}` AS `_{name}`" for name in batch.columns))
+    return batch.join(held, F.expr(" AND ".join(f"`{name}` <=> `_{name}`" for name in batch.columns)), "left_anti")
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each batch row replaces the whole target row with its key, or is inserted."""
     return delete_matching(target, batch, key).unionByName(batch.select(*target.columns))
 
 
-def _unbeaten(rows: DataFrame, rivals: DataFrame, key: Sequence[str], order: Sequence[str], beats: str) -> DataFrame:
-    """The rows without a rival of the same key whose position compares to theirs by the operator ``beats``."""
+def not_older(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The batch without the rows whose target row comes strictly later by ``order``, nulls first."""
     position = f"struct({', '.join(order)})"
-    narrow = rivals.selectExpr(*(f"{name} AS _rival_{name}" for name in key), f"{position} AS _rival")
-    same_key = " AND ".join(f"{name} = _rival_{name}" for name in key)
-    return rows.join(narrow, F.expr(f"{same_key} AND _rival {beats} {position}"), "left_anti")
-
-
-def upsert_newer(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like :func:`upsert`, but a target row that comes strictly later by ``order``, nulls first, stays."""
-    incoming = _unbeaten(batch.select(*target.columns), target, key, order, ">")
-    return _unbeaten(target, batch, key, order, ">=").unionByName(incoming)
+    placed = target.select(*key, *order).where(" OR ".join(f"{name} IS NOT NULL" for name in order))
+    # Narrowing the target to the batch's keys first spares it a shuffle when those are few.
+    rivals = matching(placed, batch, key).selectExpr(*(f"{name} AS _{name}" for name in key), f"{position} AS _rival")
+    same_key = " AND ".join(f"{name} = _{name}" for name in key)
+    return batch.join(rivals, F.expr(f"{same_key} AND _rival > {position}"), "left_anti")

@@ -14,6 +14,7 @@ from hourmill.plans.defaults import ROLLBACK_CUT
 from hourmill.schemas import REGISTRATIONS, USER_BATCHES, USERS_COUNT
 from hourmill.sources.folders import checkpointed
 from hourmill.sources.inputs import read_input
+from hourmill.sources.table import Draft
 from hourmill.sources.warehouse import Warehouse
 
 
@@ -48,12 +49,13 @@ def batches_merge_newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the batches into a table stored by day, and report per day how users came, stayed and left."""
+    """Replay the batches, rewrite the days concerned, and report per day how users came, stayed and left."""
     warehouse = Warehouse.scratch(spark)
     stored = read_input(spark, data_dir, REGISTRATIONS)
     warehouse.table(REGISTRATIONS).append(stored)
     accepted = _admitted(warehouse, data_dir)
     replay(warehouse, accepted)
+    warehouse.table(REGISTRATIONS).commit(Draft.fold)
     winners = last_executed(accepted.select("login_uuid", "login_registration_ts", *batches.EXECUTION_ORDER))
     return batches.day_movements(stored, winners, warehouse.read(REGISTRATIONS))
 

@@ -15,7 +15,9 @@ from hourmill.operators.intervals import Span
 from hourmill.operators.marts import dated, rows_by_day
 from hourmill.plans.defaults import HISTORY_END, HISTORY_START
 from hourmill.schemas import JOKE_RESPONSES, JOKES, REGISTRATIONS, USER_RESPONSES, USERS_COUNT, USERS_MART
-from hourmill.sources.inputs import read_input
+from hourmill.sources.archive import archive_responses, read_archive
+from hourmill.sources.inputs import input_path, read_input
+from hourmill.sources.landing import read_landing
 from hourmill.sources.warehouse import Warehouse
 
 
@@ -57,7 +59,23 @@ def users_backfill(
 ) -> DataFrame:
     """The registration table after catching up on every interval without a successful user load."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    backfill_users(warehouse, read_input(spark, data_dir, USER_RESPONSES), Span(start, end, step_hours))
+    backfill_users(warehouse, read_landing(spark, input_path(data_dir, USER_RESPONSES)), Span(start, end, step_hours))
+    return warehouse.read(REGISTRATIONS)
+
+
+def users_backfill_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str | None = None,
+    start: datetime = HISTORY_START,
+    end: datetime = HISTORY_END,
+    step_hours: int = 1,
+) -> DataFrame:
+    """The same catch-up out of the JSON-lines archive, which first receives all landed responses."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    archive_dir = archive_dir or warehouse.path("archive")
+    archive_responses(read_input(spark, data_dir, USER_RESPONSES), archive_dir)
+    backfill_users(warehouse, read_archive(spark, archive_dir), Span(start, end, step_hours))
     return warehouse.read(REGISTRATIONS)
 
 
@@ -69,7 +87,7 @@ def jokes_backfill(
     step_hours: int = 1,
 ) -> DataFrame:
     """Catch up the joke load, and report for each missing interval what landed and what it changed."""
-    responses = read_input(spark, data_dir, JOKE_RESPONSES)
+    responses = read_landing(spark, input_path(data_dir, JOKE_RESPONSES))
     return backfill_jokes(Warehouse.scratch(spark, data_dir), responses, Span(start, end, step_hours))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.jobs import marts
+from hourmill.jobs.loads import load_users
+from hourmill.jobs.recount import reload_late_days
 from hourmill.jobs.upkeep import delete_and_keep
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART
 from hourmill.operators.marts import rows_by_day
@@ -28,17 +30,27 @@ def users_mart_refresh(spark: SparkSession, data_dir: str, day: date = REFRESH_D
 def users_mart_on_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail mart after refreshing the day of every hour that is loaded but not yet in the mart."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    marts.refresh_released(warehouse, FILL_MART)
+    marts.refresh_released(warehouse, FILL_MART, after_reloads=False)
     return warehouse.read(USERS_MART)
 
 
 def users_count_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count mart after recounting the day of every hour that is loaded but not yet counted."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    marts.refresh_released(warehouse, COUNT_USERS)
+    marts.refresh_released(warehouse, COUNT_USERS, after_reloads=False)
     return warehouse.read(USERS_COUNT)
 
 
+def marts_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load users, let the run log release both marts, and report per day the hours that were due and both marts."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    load_users(warehouse, read_input(spark, data_dir, USER_RESPONSES))
+    day = F.to_date("logical_ts").alias("registration_date")
+    mart_due, count_due = (marts.refresh_released(warehouse, job).select(day) for job in (FILL_MART, COUNT_USERS))
+    counts, mart = warehouse.read(USERS_COUNT), warehouse.read(USERS_MART)
+    return rows_by_day(counts, mart_due=mart_due, count_due=count_due, mart_rows=mart)
+
+
 def users_count_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count mart after recounting the days that operators asked for, which are marked ``reloaded``."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -47,9 +59,9 @@ def users_count_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_count_late_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count mart after recounting the days that got answers after their last count, marked ``late``."""
+    """The count mart after loading the answers that came after their day's last count; those days are ``late``."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    days = marts.reload_late_days(warehouse, read_input(spark, data_dir, USER_RESPONSES))
+    days = reload_late_days(warehouse, read_input(spark, data_dir, USER_RESPONSES))
     return warehouse.read(USERS_COUNT).withColumn("late", F.col("registration_date").isin(days))
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from hourmill.plans.common_sql import (
+    PARSED_USERS,
+    USER_LIST,
     counts_of,
     detail_of,
     refreshed_counts,
     refreshed_detail,
     rows_per_day,
     succeeded,
+    upserted,
 )
 from hourmill.plans.schedules_sql import DAYS_ANSWERED_AFTER_COUNT
 
@@ -33,9 +36,49 @@ FROM ({refreshed_counts("users_registration", "requested")})
 """
 
 COUNTS_AFTER_LATE_ANSWERS = f"""
-WITH late_days AS (SELECT registration_date AS logical_ts FROM ({DAYS_ANSWERED_AFTER_COUNT}))
-SELECT *, registration_date IN (SELECT * FROM late_days) AS late
-FROM ({refreshed_counts("users_registration", "late_days")})
+WITH {PARSED_USERS},
+late_days AS ({DAYS_ANSWERED_AFTER_COUNT}),
+late_users AS (
+    SELECT {USER_LIST} FROM sound_users JOIN late_days ON registration_date = logical_ts::DATE
+    WHERE fetched_ts > counted_ts
+    QUALIFY row_number() OVER (PARTITION BY login_uuid ORDER BY fetched_ts DESC, response_id DESC) = 1
+),
+users AS ({upserted("users_registration", "late_users", "login_uuid")}),
+affected AS (
+    SELECT registration_date FROM late_days
+    UNION SELECT registration_date FROM {detail_of("users_registration")} SEMI JOIN late_users USING (login_uuid)
+),
+recounted AS (
+    SELECT registration_date, coalesce(cnt, 0) AS cnt
+    FROM affected LEFT JOIN {counts_of("users")} USING (registration_date)
+)
+SELECT *, registration_date IN (SELECT registration_date FROM late_days) AS late
+FROM ({upserted("users_count", "recounted", "registration_date")})
+"""
+
+
+def _due_after_load(job: str) -> str:
+    """Every hour just loaded, and the hours that the given log has loaded since ``job`` last finished them."""
+    latest = "max(coalesce(ended_ts, '-infinity')) FILTER (job_name = '{}')".format
+    return f"""(
+    SELECT logical_ts, logical_ts::DATE AS registration_date FROM (
+        SELECT logical_ts FROM sound_users
+        UNION SELECT logical_ts FROM job_runs WHERE run_state = 'success' GROUP BY logical_ts
+        HAVING coalesce({latest(job)} < {latest("load_users")}, {latest("load_users")} IS NOT NULL)))"""
+
+
+MARTS_BY_DAY_AFTER_RELEASE = f"""
+WITH {PARSED_USERS},
+mart_hours AS {_due_after_load("fill_mart")},
+count_hours AS {_due_after_load("count_users")},
+mart AS ({refreshed_detail("loaded_users", "mart_hours")}),
+counts AS ({refreshed_counts("loaded_users", "count_hours")})
+SELECT registration_date, coalesce(mart_due, 0) AS mart_due, coalesce(count_due, 0) AS count_due,
+    coalesce(mart_rows, 0) AS mart_rows, cnt
+FROM {rows_per_day("mart_hours", "mart_due")}
+FULL JOIN {rows_per_day("count_hours", "count_due")} USING (registration_date)
+FULL JOIN {rows_per_day("mart", "mart_rows")} USING (registration_date)
+FULL JOIN counts USING (registration_date)
 """
 
 REBUILT_MART = f"SELECT * FROM {detail_of('users_registration')}"

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.jobs import upkeep
-from hourmill.jobs.loads import screened_users
 from hourmill.jobs.marts import refresh_detail
 from hourmill.jobs.portions import MERGED_RESPONSES, load_portions
-from hourmill.operators.marts import detail_rows, rows_by_day
-from hourmill.schemas import CORE_TABLES, REGISTRATIONS, USER_BATCHES, USER_RESPONSES, USERS_MART
+from hourmill.operators.marts import rows_by_day
+from hourmill.schemas import CORE_TABLES, REGISTRATIONS, USER_BATCHES, USER_RESPONSES, USERS_MART, TableSpec
 from hourmill.sources.folders import checkpointed
 from hourmill.sources.inputs import read_input
 from hourmill.sources.run_areas import RunAreas
-from hourmill.sources.table import Table
+from hourmill.sources.table import Draft, Table
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming.deliveries import scattered
 
@@ -26,6 +25,28 @@ class _Stop(Exception):
     """Breaks a job off during a drill."""
 
 
+class _StoppingDraft(Draft):
+    def insert(self, rows: DataFrame, arranged: bool = False) -> Draft:
+        raise _Stop
+
+
+class _StoppingTable(Table):
+    def draft(self) -> Draft:
+        return _StoppingDraft(self, self.version())
+
+
+class _StoppingWarehouse(Warehouse):
+    """The warehouse at ``root``, in which a job stops just before it would add rows to the table ``stop_at``."""
+
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str, stop_at: TableSpec) -> None:
+        super().__init__(spark, root, seed_dir)
+        self._stop_at = stop_at
+
+    def table(self, spec: TableSpec) -> Table:
+        table = super().table(spec)
+        return _StoppingTable(self.spark, table.location, spec) if spec is self._stop_at else table
+
+
 def _described(table: Table) -> DataFrame:
     rows = table.read()
     return rows.agg(
@@ -42,7 +63,8 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.create_tables(warehouse)
     for spec in CORE_TABLES:
         upkeep.import_rows(warehouse, spec, read_input(spark, data_dir, spec))
-    return reduce(DataFrame.union, map(_described, upkeep.create_tables(warehouse)))
+    reopened = Warehouse(spark, warehouse.root)
+    return reduce(DataFrame.union, map(_described, upkeep.create_tables(reopened)))
 
 
 def stage_by_run(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
@@ -80,8 +102,8 @@ def users_load_restart(spark: SparkSession, data_dir: str, portions: int = 2) ->
     parts = scattered(read_input(spark, data_dir, USER_RESPONSES), "response_id", portions)
     stopped = Warehouse.scratch(spark, data_dir)
     load_portions(stopped, parts[:-1], "drill")
-    with suppress(_Stop), screened_users(stopped, parts[-1], "drill"):
-        raise _Stop
+    with suppress(_Stop):
+        load_portions(_StoppingWarehouse(spark, stopped.root, data_dir, REGISTRATIONS), parts, "drill")
 
     restarted = Warehouse(spark, stopped.root, data_dir)
     load_portions(restarted, parts, "drill")
@@ -95,12 +117,10 @@ def users_mart_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = Warehouse.scratch(spark, data_dir)
     mart = stopped.table(USERS_MART)
     mart.overwrite(mart.read())
-    with suppress(_Stop), stopped.staged(USERS_MART.name, "drill", detail_rows(stopped.read(REGISTRATIONS))) as batch:
-        mart.draft().delete(batch)
-        raise _Stop
+    with suppress(_Stop):
+        refresh_detail(_StoppingWarehouse(spark, stopped.root, data_dir, USERS_MART), None, "drill")
 
     restarted = Warehouse(spark, stopped.root)
     at_stop = checkpointed(rows_by_day(rows_at_stop=restarted.read(USERS_MART)), "rows-at-stop")
     refresh_detail(restarted, None, "drill")
-    restarted.table(USERS_MART).remove_superseded()
     return at_stop.join(rows_by_day(rows_after=restarted.read(USERS_MART)), "registration_date", "full").fillna(0)

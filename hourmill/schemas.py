@@ -70,8 +70,10 @@ USER_RESPONSES = TableSpec("user_responses", RESPONSE_SCHEMA)
 JOKE_RESPONSES = TableSpec("joke_responses", RESPONSE_SCHEMA)
 
 QUARANTINE_SCHEMA = columns(response_id=LONG, logical_ts=TIME, reason=TEXT, bad_column=TEXT, body=TEXT)
-USER_QUARANTINE = TableSpec("user_quarantine", QUARANTINE_SCHEMA, ("response_id",))
-JOKE_QUARANTINE = TableSpec("joke_quarantine", QUARANTINE_SCHEMA, ("response_id",))
+# A copy of a response has the same hour, so it need only be looked for on that day.
+_QUARANTINE_LAYOUT = ("response_id", "logical_ts"), by_day("logical_ts")
+USER_QUARANTINE = TableSpec("user_quarantine", QUARANTINE_SCHEMA, *_QUARANTINE_LAYOUT)
+JOKE_QUARANTINE = TableSpec("joke_quarantine", QUARANTINE_SCHEMA, *_QUARANTINE_LAYOUT)
 
 REGISTRATIONS = TableSpec(
     "users_registration",
@@ -112,6 +114,7 @@ USERS_MART = TableSpec(
         login_uuid=TEXT, registration_date=DATE, login_username=TEXT, login_password=TEXT, age=INT, email=TEXT
     ),
     ("login_uuid",),
+    by_day("registration_date"),
 )
 USERS_COUNT = TableSpec(
     "users_count", columns(registration_date=DATE, cnt=INT), ("registration_date",), single_file=True

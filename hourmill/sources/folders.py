@@ -62,12 +62,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def file_sizes(spark: SparkSession, files: Sequence[str]) -> list[int]:
-    """The length in bytes of each file, all on one file system."""
+def file_sizes(spark: SparkSession, files: Sequence[str]) -> dict[str, int]:
+    """The length in bytes of each file by its URI. Spark's listing finds them, in parallel where they are many."""
     if not files:
-        return []
-    file_system, _ = _locate(spark, files[0])
-    return [file_system.getFileStatus(_hadoop_path(spark, file)).getLen() for file in files]
+        return {}
+    with quick_listing(spark, files[0]):
+        return dict(spark.read.load(list(files), "binaryFile").select("path", "length").collect())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

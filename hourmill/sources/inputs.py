@@ -13,5 +13,5 @@ def input_path(data_dir: str, spec: TableSpec) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Scan an input table."""
-    return spark.read.schema(spec.schema).parquet(input_path(data_dir, spec))
+    """Scan an input table, whose files may lie in subfolders."""
+    return spark.read.schema(spec.schema).parquet(input_path(data_dir, spec), recursiveFileLookup=True)

@@ -8,6 +8,9 @@ with ordinary Spark jobs, and then publishes a numbered list of the files that n
 
 Readers take the highest number and see a change whole or not at all. Of two writers only one can
 publish a number; the other works its change out again on top of the winner's.
+
+A merge writes only its batch. The rows that it replaces stay in their files, and readers leave them
+out with one anti join until compaction folds the changes in.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from hourmill.errors import CommitConflict
 from hourmill.operators import merge
-from hourmill.schemas import TableSpec
+from hourmill.schemas import LONG, TableSpec, columns
 from hourmill.sources import folders
 from hourmill.sources.versions import Mark, Version, VersionLog, partition_of
 
@@ -32,6 +35,8 @@ log = logging.getLogger(__name__)
 
 COMMIT_ATTEMPTS = 10
 
+_GENERATION = columns(_generation=LONG)
+
 # Threads of one application take turns on a table instead of racing and repeating their work.
 _turns: dict[str, threading.RLock] = {}
 
@@ -52,7 +57,7 @@ class Table:
         """Create the table unless it exists.
 
         The unpartitioned Parquet rows at ``adopt`` become its first content without being copied.
-        They are only ever read, and the first merge carries them over into the table's own files.
+        They are only ever read, and the first compaction carries them over into the table's own files.
         """
         if not self._versions.has(0):
             self._publish(Version(0, self.spec.schema, adopted=adopt))
@@ -68,18 +73,35 @@ class Table:
         return self.scan(state if partitions is None else state.within(partitions))
 
     def scan(self, state: Version) -> DataFrame:
-        """The rows of the files that ``state`` lists."""
-        adopted = [state.adopted] if state.adopted else []
-        paths = [*self.paths(state.files), *adopted]
-        return folders.read_parquet(self.spark, state.schema, *paths, recursiveFileLookup="true")
+        """The rows of the files that ``state`` lists, as far as no later change hides them."""
+        return self._against_changes(self._stored(state), state, "left_anti")
 
-    def scan_with_files(self, state: Version) -> DataFrame:
-        """The rows of the table's own files, each with its ``data_file`` and its folder's partition label."""
+    def scan_with_files(self, state: Version, hidden: bool = False) -> DataFrame:
+        """The rows of the table's own files, each with its ``data_file`` and its folder's partition label.
+
+        With ``hidden``, these are the rows that changes have replaced or deleted.
+        """
         address = F.col("_metadata.file_path") if state.files else F.lit("")
         origin = {"data_file": address}
         if self.spec.partitioning:
             origin[self.spec.partitioning.name] = F.substring_index(F.substring_index(address, "=", -1), "/", 1)
-        return self.scan(replace(state, adopted=None)).withColumns(origin)
+        stored = self._stored(replace(state, adopted=None)).withColumns(origin)
+        return self._against_changes(stored, state, "left_semi" if hidden else "left_anti")
+
+    def _stored(self, state: Version) -> DataFrame:
+        paths = [*self.paths(state.files), *([state.adopted] if state.adopted else [])]
+        schema = StructType([*state.schema, *_GENERATION])
+        return folders.read_parquet(self.spark, schema, *paths, recursiveFileLookup="true")
+
+    def _against_changes(self, stored: DataFrame, state: Version, how: str) -> DataFrame:
+        """Join stored rows to the later changes of their key."""
+        if not state.changes and how == "left_anti":
+            return stored.drop("_generation")
+        changes = self._stored(replace(state, files=state.changes, adopted=None))
+        later = changes.selectExpr(*(f"{name} AS _later_{name}" for name in (*self.spec.key, "_generation")))
+        same_key = " AND ".join(f"{name} = _later_{name}" for name in self.spec.key)
+        hides = F.expr(f"{same_key} AND coalesce(_generation, 0) < _later__generation")
+        return stored.join(later, hides, how).drop("_generation")
 
     def paths(self, files: Collection[str]) -> list[str]:
         """The full paths of files that a version lists."""
@@ -96,20 +118,21 @@ class Table:
         """
         with self._turn:
             for _ in range(COMMIT_ATTEMPTS):
-                base = self.version()
+                draft = self.draft()
+                base = draft.state
                 if mark and base.includes(mark):
                     return base
-                draft = Draft(self, base)
                 try:
                     change(draft)
-                except Exception:
-                    draft.discard()
+                    marks = base.marks | (dict([mark]) if mark else {})
+                    proposed = replace(draft.state, number=base.number + 1, marks=marks)
+                    if self._publish(proposed):
+                        return proposed
+                except BaseException:
+                    # Publishing can fail after it has taken effect, and then the files are in use.
+                    draft.discard(self.version(base.number + 1) if self._versions.has(base.number + 1) else base)
                     raise
-                marks = base.marks | (dict([mark]) if mark else {})
-                proposed = replace(draft.state, number=base.number + 1, marks=marks)
-                if self._publish(proposed):
-                    return proposed
-                draft.discard()
+                draft.discard(base)
         raise CommitConflict(f"{self.spec.name}: other writers published first {COMMIT_ATTEMPTS} times")
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Version:
@@ -120,8 +143,16 @@ class Table:
         """Add the rows whose key the table lacks."""
         return self.commit(lambda draft: draft.insert(draft.lacking(rows)), mark)
 
-    def merge(self, batch: DataFrame, rule: merge.MergeRule = merge.upsert, mark: Mark | None = None) -> Version:
-        """Merge a batch by ``rule``; the default, an upsert, needs unique keys. The batch is read more than once."""
+    def upsert(self, batch: DataFrame, mark: Mark | None = None) -> Version:
+        """Let each row of a batch with unique keys replace the stored one, without reading the table."""
+        return self.commit(lambda draft: draft.upsert(batch), mark)
+
+    def upsert_newer(self, batch: DataFrame, order: Sequence[str], mark: Mark | None = None) -> Version:
+        """Upsert, except where the stored row comes later by ``order``. Only key and order columns are read."""
+        return self.commit(lambda draft: draft.upsert(merge.not_older(draft.rows(), batch, self.spec.key, order)), mark)
+
+    def merge(self, batch: DataFrame, rule: merge.MergeRule, mark: Mark | None = None) -> Version:
+        """Combine a batch with the stored rows of its keys by ``rule``. The batch is read more than once."""
         return self.commit(lambda draft: draft.merge(batch, rule), mark)
 
     def delete_insert(self, batch: DataFrame) -> Version:
@@ -161,7 +192,7 @@ class Table:
         if keep_versions < 1:
             raise ValueError("at least the current version must be kept")
         numbers = range(self._versions.latest_number() + 1)[-keep_versions:]
-        return {file for number in numbers for file in self.version(number).files}
+        return {file for state in map(self.version, numbers) for file in (*state.files, *state.changes)}
 
     def _publish(self, state: Version) -> bool:
         won = self._versions.publish(state)
@@ -195,20 +226,37 @@ class Draft:
 
     def insert(self, rows: DataFrame, arranged: bool = False) -> Draft:
         """Add rows. ``arranged`` says that the caller has already grouped them into the files it wants."""
-        self.state = replace(self.state, files=(*self.state.files, *self._write(rows, arranged)))
+        written = self._write(rows, arranged)
+        self.state = replace(self.state, files=(*self.state.files, *written))
         return self
 
-    def merge(self, batch: DataFrame, rule: merge.MergeRule) -> Draft:
-        """Apply ``rule`` to the files that hold a key of the batch; all other files stay as they are."""
-        touched = self._files_holding(batch)
-        stored = self.table.scan(replace(self.state, files=touched))
-        merged = rule(stored, self._widen(batch), self.table.spec.key)
-        self.state = replace(self.state, adopted=None)
-        return self.unlist(touched).insert(merged)
+    def upsert(self, batch: DataFrame) -> Draft:
+        """Add rows that replace all earlier ones of their keys."""
+        if self.table.spec.single_file:
+            return self.merge(batch, merge.upsert)
+        earlier = len(self.state.files)
+        return self.insert(batch)._hide_earlier(self.state.files[earlier:])
 
     def delete(self, batch: DataFrame) -> Draft:
         """Remove the rows whose key occurs in the batch."""
-        return self.merge(batch, merge.delete_matching)
+        return self._hide_earlier(self._write_files(self._typed(batch, self.table.spec.key)))
+
+    def merge(self, batch: DataFrame, rule: merge.MergeRule) -> Draft:
+        """Replace the rows of the batch's keys by what ``rule`` makes of both. A single file is simply rewritten."""
+        stored, key = self.rows(), self.table.spec.key
+        if self.table.spec.single_file:
+            return self.clear().insert(rule(stored, self._widen(batch), key))
+        return self.delete(batch).insert(rule(merge.matching(stored, batch, key), self._widen(batch), key))
+
+    def fold(self) -> Draft:
+        """Rewrite adopted rows and the files that hold hidden ones, so that readers need no join. Others stay."""
+        if not self.state.changes and not self.state.adopted:
+            return self
+        holders = self.table.scan_with_files(self.state, hidden=True).select("data_file").distinct()
+        outdated = tuple(unquote(row.data_file).rsplit("/data/", 1)[1] for row in holders.collect())
+        survivors = self.table.scan(replace(self.state, files=outdated))
+        self.state = replace(self.state, adopted=None, changes=())
+        return self.unlist(outdated).insert(survivors)
 
     def replace_partitions(self, rows: DataFrame) -> Draft:
         """Replace the partitions that ``rows`` fall into, and no others."""
@@ -230,7 +278,7 @@ class Draft:
 
     def clear(self) -> Draft:
         """Remove all rows."""
-        self.state = replace(self.state, files=(), adopted=None)
+        self.state = replace(self.state, files=(), adopted=None, changes=())
         return self
 
     def add_columns(self, added: StructType) -> Draft:
@@ -245,18 +293,15 @@ class Draft:
         self.state = earlier
         return self
 
-    def discard(self) -> None:
-        """Delete what the draft wrote."""
+    def discard(self, published: Version) -> None:
+        """Delete what the draft wrote, except for the files that are part of the version ``published``."""
+        in_use = self.table.paths([*published.files, *published.changes])
         for folder in self._folders:
-            folders.remove_made(self.table.spark, folder)
+            folders.remove_made(self.table.spark, folder, keep=in_use)
 
-    def _files_holding(self, batch: DataFrame) -> tuple[str, ...]:
-        """Found from the key columns alone, so a row is also found in the partition it is moving out of."""
-        if not self.state.files or self.table.spec.single_file:
-            return self.state.files
-        stored = self.table.scan_with_files(self.state)
-        found = merge.matching(stored, batch, self.table.spec.key).select("data_file").distinct()
-        return tuple(unquote(row.data_file).rsplit("/data/", 1)[1] for row in found.collect())
+    def _hide_earlier(self, changes: Sequence[str]) -> Draft:
+        self.state = replace(self.state, changes=(*self.state.changes, *changes))
+        return self
 
     def _widen(self, rows: DataFrame) -> DataFrame:
         """Writers need not know of columns that were added after the table was declared."""
@@ -264,18 +309,23 @@ class Draft:
         nulls = {c.name: F.lit(None).cast(c.dataType) for c in self.state.schema if c.name not in known}
         return rows.withColumns(nulls) if nulls else rows
 
+    def _typed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        types = {name: self.state.schema[name].dataType.simpleString() for name in names}
+        return rows.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in types.items()))
+
     def _write(self, rows: DataFrame, arranged: bool) -> Sequence[str]:
+        rows = self._typed(self._widen(rows), self.state.schema.names)
+        partitioning = self.table.spec.partitioning
+        if not partitioning:
+            return self._write_files(rows.coalesce(1) if self.table.spec.single_file else rows)
+        rows = rows.withColumn(partitioning.name, partitioning.column())
+        return self._write_files(rows if arranged else folders.gathered_by(rows, partitioning.name), partitioning.name)
+
+    def _write_files(self, rows: DataFrame, partition_column: str | None = None) -> Sequence[str]:
         folder = folders.make_folder(self.table.write_stem)
         self._folders.append(folder)
-        typed = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.state.schema)
-        rows = self._widen(rows).selectExpr(*typed)
-        partitioning = self.table.spec.partitioning
-        if partitioning:
-            rows = rows.withColumn(partitioning.name, partitioning.column())
-            if not arranged:
-                rows = folders.gathered_by(rows, partitioning.name)
-        elif self.table.spec.single_file:
-            rows = rows.coalesce(1)
-        rows.write.parquet(folder, partitionBy=partitioning and partitioning.name)
+        self.state = replace(self.state, generation=self.state.generation + 1)
+        stamped = rows.selectExpr("*", f"{self.state.generation}L AS _generation")
+        stamped.write.parquet(folder, partitionBy=partition_column)
         name = folder.rsplit("/", 1)[1]
         return [f"{name}/{file}" for file in folders.data_files(self.table.spark, folder)]

@@ -1,7 +1,7 @@
 """Ways to get requests answered: over HTTP, or from recorded responses.
 
-A transport takes a DataFrame of requests, the number of the try and a time limit in milliseconds. It
-returns the same rows with the answer's columns added. A try that got no answer in time has a null
+A transport takes a DataFrame of requests, each with its ``try_number``, and a time limit in milliseconds.
+It returns the same rows with the answer's columns added. A try that got no answer in time has a null
 status and body; a transport never raises because one request failed.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from hourmill.schemas import RESPONSE_SCHEMA
 from hourmill.session import ship_with_tasks
 
-Transport = Callable[[DataFrame, int, int | None], DataFrame]
+Transport = Callable[[DataFrame, int | None], DataFrame]
 Getter = Callable[[str, float | None], tuple[int, str]]
 
 ANSWER_COLUMNS = ["fetched_ts", "status_code", "elapsed_ms", "body"]
@@ -57,7 +57,7 @@ def http_transport(url: str, tasks: int = 8, threads_per_task: int = 4, get: Get
         raise ValueError("the service's address must start with http:// or https://")
     ship_with_tasks(__name__)
 
-    def send(requests: DataFrame, try_number: int, timeout_ms: int | None) -> DataFrame:
+    def send(requests: DataFrame, timeout_ms: int | None) -> DataFrame:
         def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with ThreadPoolExecutor(threads_per_task) as pool:
                 for batch in batches:
@@ -73,10 +73,10 @@ def http_transport(url: str, tasks: int = 8, threads_per_task: int = 4, get: Get
 def recorded_transport(recorded: DataFrame) -> Transport:
     """Answer each try with the first response that was landed for it earlier, without any network."""
 
-    def send(requests: DataFrame, try_number: int, timeout_ms: int | None) -> DataFrame:
+    def send(requests: DataFrame, timeout_ms: int | None) -> DataFrame:
         first = F.min_by(F.struct(*ANSWER_COLUMNS), "response_id").alias("answer")
-        answers = recorded.where(F.col("try_number") == try_number).groupBy("request_id").agg(first)
-        answered = requests.join(answers, "request_id", "left").select(*requests.columns, "answer.*")
+        answers = recorded.groupBy("request_id", "try_number").agg(first)
+        answered = requests.join(answers, ["request_id", "try_number"], "left").select(*requests.columns, "answer.*")
         if timeout_ms is None:
             return answered
         in_time = F.coalesce(F.col("elapsed_ms") <= timeout_ms, F.lit(True))

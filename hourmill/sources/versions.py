@@ -30,13 +30,18 @@ def partition_of(file: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its files, the path of any rows ``adopted`` from elsewhere, and each writer's last step."""
+    """One state of a table: its files, the path of any rows ``adopted`` from elsewhere, and each writer's last step.
+
+    ``generation`` counts the writes so far. The keys in the files ``changes`` hide the rows of earlier writes.
+    """
 
     number: int
     schema: StructType
     files: tuple[str, ...] = ()
     adopted: str | None = None
     marks: dict[str, int] = field(default_factory=dict)
+    changes: tuple[str, ...] = ()
+    generation: int = 0
 
     def includes(self, mark: Mark) -> bool:
         """Whether the step that ``mark`` names has been applied."""
@@ -72,7 +77,8 @@ class VersionLog:
     def read(self, number: int) -> Version:
         """A published version."""
         saved = json.loads(folders.read_text(self._spark, f"{self._folder_of(number)}/{_VERSION_FILE}"))
-        return Version(**saved | {"schema": StructType.fromJson(saved["schema"]), "files": tuple(saved["files"])})
+        lists = {name: tuple(saved.get(name, ())) for name in ("files", "changes")}
+        return Version(**saved | lists | {"schema": StructType.fromJson(saved["schema"])})
 
     def publish(self, version: Version) -> bool:
         """Publish a version under its number; false if another writer has taken that number."""

@@ -49,11 +49,11 @@ class Warehouse:
     def staged(self, name: str, run: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Write a run's batch to the staging area ``<name>_<run>`` and lend it out, read back from there.
 
-        The area is dropped when the block succeeds, and stays for inspection when it fails. Every
-        attempt writes a folder of its own, so what an earlier one left is never read again. Runs
-        that overlap within one application need different ``run`` names.
+        The area is dropped when the block ends, also by a failure, as staged rows hold passwords. Every
+        attempt writes a folder of its own, so what a killed process left is never read again.
         """
-        area = self.path("staging", f"{name}_{run}")
-        folders.remove_made(self.spark, area)
-        yield folders.materialize(rows, folders.make_folder(area))
-        folders.remove_made(self.spark, area)
+        area = folders.make_folder(self.path("staging", f"{name}_{run}"))
+        try:
+            yield folders.materialize(rows, area)
+        finally:
+            folders.remove_made(self.spark, area)

@@ -7,7 +7,6 @@ dropped for being late.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from hourmill.jobs.marts import refresh_counts, refresh_detail
 from hourmill.jobs.portions import PROVENANCE, upsert_later_fetched
 from hourmill.operators.intervals import LOAD_USERS, successes
 from hourmill.operators.marts import daily_counts, dated, distinct_days
-from hourmill.operators.merge import latest_per_key, matching, upsert_newer
+from hourmill.operators.merge import latest_per_key, matching
 from hourmill.operators.payloads import FETCH_ORDER, parse_users, sound
 from hourmill.schemas import (
     DATE,
@@ -122,7 +121,7 @@ def follow_counts(follower: Follower) -> None:
         with warehouse.staged(USER_DAYS.name, name, _latest_days(responses)) as sent:
             # Counts go first: the changes can be worked out again only while the old days are still stored.
             counts.merge(_count_changes(sent, user_days.read()), _add_counts, mark)
-            user_days.merge(sent, partial(upsert_newer, order=FETCH_ORDER), mark)
+            user_days.upsert_newer(sent, FETCH_ORDER, mark)
 
     follower.run(name, follower.read(USER_RESPONSES), count)
 

@@ -38,9 +38,9 @@ REPAIR_QUEUE = TableSpec(
     by_day("reload_date"),
 )
 
-_ANSWER_OF_HOUR = columns(response_id=LONG, hour_start=TIME)
-OPEN_ANSWERS = TableSpec("open_answers", _ANSWER_OF_HOUR, ("response_id",))
-ANSWERS_AFTER_CLOSE = TableSpec("answers_after_close", _ANSWER_OF_HOUR, ("response_id",))
+TAKEN_ANSWERS = seen_responses("taken_answers")
+OPEN_ANSWERS = TableSpec("open_answers", columns(response_id=LONG, hour_start=TIME, reached=TIME), ("response_id",))
+ANSWERS_AFTER_CLOSE = TableSpec("answers_after_close", columns(response_id=LONG, hour_start=TIME), ("response_id",))
 CLOSED_HOURS = TableSpec("closed_hours", columns(hour_start=TIME, answers=LONG), ("hour_start",), single_file=True)
 
 
@@ -76,13 +76,15 @@ def follow_hour_closing(follower: Follower, wait_hours: int = DEADLINE_HOURS) ->
     """Count each logical hour's good answers once, when an answer more than ``wait_hours`` ahead has landed.
 
     Spark's own watermark would discard later rows unseen. Here the same bound is applied per
-    micro-batch, and those rows are kept in a table. The only state is the answers of the open hours.
+    micro-batch, and those rows are kept in a table. An answer moves the stream no further than the time
+    it was fetched, so one misdated row closes nothing. A micro-batch reads only the answers of the open
+    hours and, to drop copies, the ids of its own days.
     """
     warehouse = follower.warehouse
     open_answers = warehouse.table(OPEN_ANSWERS)
 
     def closed_by(answers: DataFrame) -> Column:
-        newest: datetime | None = answers.agg(F.max("hour_start")).first()[0]
+        newest: datetime | None = answers.agg(F.max("reached")).first()[0]
         if newest is None:
             return F.lit(False)
         return F.col("hour_start") < timestamp_literal(newest - timedelta(hours=wait_hours))
@@ -92,17 +94,20 @@ def follow_hour_closing(follower: Follower, wait_hours: int = DEADLINE_HOURS) ->
         was_closed = closed_by(held)
         on_time = held.unionByName(arrived.where(~was_closed))
         is_closed = closed_by(on_time)
-        counts = on_time.where(is_closed).groupBy("hour_start").agg(F.count_distinct("response_id").alias("answers"))
-        warehouse.table(ANSWERS_AFTER_CLOSE).insert_missing(arrived.where(was_closed).distinct(), mark)
+        counts = on_time.where(is_closed).groupBy("hour_start").agg(F.count("*").alias("answers"))
+        warehouse.table(ANSWERS_AFTER_CLOSE).append(arrived.where(was_closed), mark)
         warehouse.table(CLOSED_HOURS).append(counts, mark)
         # The state moves last, so a repeated micro-batch sees the same open hours.
-        open_answers.overwrite(on_time.where(~is_closed).distinct(), mark)
+        open_answers.overwrite(on_time.where(~is_closed), mark)
         open_answers.remove_superseded(keep_versions=2)
 
-    answers = follower.read(USER_RESPONSES).where("status_code = 200")
-    follower.run(
-        CLOSED_HOURS.name, answers.select("response_id", hour_start("logical_ts").alias("hour_start")), advance
-    )
+    def take(answers: DataFrame, mark: Mark) -> None:
+        with first_arrivals(warehouse, TAKEN_ANSWERS, answers, mark) as fresh:
+            hours = hour_start("logical_ts"), hour_start(F.least("logical_ts", "fetched_ts"))
+            advance(fresh.select("response_id", *hours).toDF(*OPEN_ANSWERS.schema.names), mark)
+
+    good = follower.read(USER_RESPONSES).where("status_code = 200")
+    follower.run(CLOSED_HOURS.name, good.select("response_id", "logical_ts", "fetched_ts"), take)
 
 
 def hour_closing_report(warehouse: Warehouse) -> DataFrame:

@@ -32,7 +32,7 @@ class Follower:
         """The rows that land for a table, as a stream with its declared schema."""
         return (
             self.warehouse.spark.readStream.schema(spec.schema)
-            .option("maxBytesPerTrigger", self.max_bytes_per_batch)
+            .options(maxBytesPerTrigger=self.max_bytes_per_batch, recursiveFileLookup=True)
             .parquet(input_path(self.landing_dir, spec))
         )
 

@@ -147,12 +147,11 @@ def parquet_files(folder: str | Path) -> set[Path]:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the input tables of ``data_dir`` as views."""
+    """Run DuckDB SQL with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for spec in INPUT_TABLES:
-            path = Path(data_dir, f"{spec.name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 

@@ -50,8 +50,10 @@ def test_loading_and_repairing(hourmill, warehouse):
     assert counts() == {10: 1}
 
 
-def test_batch_and_stream_share_a_table(hourmill, warehouse, capsys):
+def test_batch_and_stream_share_a_table(spark, hourmill, warehouse, capsys, tmp_path):
     hourmill("stream users {at} {input}")
+    hourmill("export-sql users_registration {at} --database-table stg.users --output {out}/sql")
+    assert [line.count(", ") + 1 for (line,) in values(spark.read.text(str(tmp_path / "sql")))] == [19, 19]
     hourmill("load-and-refresh {at} {input}")
     hourmill("load-users {at} {input} --add-member nat")
     hourmill("refresh-marts {at} --day 2026-01-02")

@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 import threading
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from hourmill import schemas
 from hourmill.errors import KeyViolation, MissingArguments
-from hourmill.jobs import backfill, loads, marts, portions, replay
+from hourmill.jobs import backfill, loads, marts, portions, recount, replay
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, LOAD_JOKES, LOAD_USERS, Span, successes
 from hourmill.plans.loads import users_end_to_end
 from hourmill.schemas import JOB_RUNS, JOKES, REGISTRATIONS, USERS_COUNT, USERS_MART
 from hourmill.sources.archive import archive_responses, read_archive
-from hourmill.sources.table import Table
+from hourmill.sources.landing import land, read_landing
+from hourmill.sources.table import Draft, Table
+from hourmill.sources.warehouse import Warehouse
 from tests.support import (
     at,
     failing_commits,
@@ -77,10 +80,10 @@ def test_loading_twice_changes_nothing_and_logs_no_values(warehouse, responses,
     assert "published" in caplog.text and "made-up-secret" not in caplog.text
 
 
-def test_marts_wait_for_the_load_and_leftover_staging_is_replaced(warehouse, responses):
+def test_marts_wait_for_the_load_and_a_failed_load_leaves_no_rows_behind(warehouse, responses):
     with failing_commits(REGISTRATIONS):
         marts.load_and_refresh(warehouse, responses)
-    assert parquet_files(warehouse.path("staging"))
+    assert not parquet_files(warehouse.path("staging")) and not parquet_files(warehouse.table(REGISTRATIONS).location)
     assert warehouse.read(USERS_MART).isEmpty() and not counts(warehouse)
 
     marts.load_and_refresh(warehouse, responses.where("response_id = 3"))
@@ -133,6 +136,17 @@ def test_backfill_from_the_archive_opens_only_the_missing_days(spark, warehouse,
     assert values(warehouse.read(REGISTRATIONS), "email") == [("newer hour",)]
 
 
+def test_catching_up_one_day_opens_only_that_days_landed_files(spark, warehouse, responses, tmp_path):
+    folder = tmp_path / "landing"
+    land(responses, str(folder))
+    for file in parquet_files(folder) - parquet_files(folder / "logical_date=2026-01-11"):
+        file.write_text("made-up damage that fails any read")
+    undivided = frame(spark, schemas.USER_RESPONSES, [response(9, user_body(user(9, email="flat")), logical_ts=at(11))])
+    undivided.write.mode("append").parquet(str(folder))
+    backfill.backfill_users(warehouse, read_landing(spark, str(folder)), Span(at(11), at(12)))
+    assert values(warehouse.read(REGISTRATIONS), "email") == [("flat",), ("only",)]
+
+
 def test_backfill_follows_its_step_and_excludes_its_end(spark, warehouse):
     hours = (0, 1, 6, 12)
     landed = frame(spark, schemas.JOKE_RESPONSES, (response(n, joke_body(n), logical_ts=at(1, n)) for n in hours))
@@ -156,6 +170,43 @@ def test_released_hours_are_recorded_only_after_the_merge(warehouse, job, mart):
     assert warehouse.table(mart).version().number == 1
 
 
+def test_every_load_releases_the_marts_also_for_an_hour_loaded_before(spark, warehouse):
+    # A clock that ran ahead must not make later runs look earlier.
+    store(warehouse, JOB_RUNS, [run(1, COUNT_USERS, at(10)) | {"ended_ts": at(10).replace(year=2999)}])
+    for number in (1, 2):
+        loads.load_users(warehouse, frame(spark, schemas.USER_RESPONSES, [response(number, user_body(user(number)))]))
+        assert [values(marts.refresh_released(warehouse, COUNT_USERS)) for _ in range(2)] == [[(at(10),)], []]
+        assert counts(warehouse) == {10: number}
+
+
+def test_a_mart_refresh_writes_only_the_rows_that_differ(warehouse):
+    store(warehouse, REGISTRATIONS, (registered(number, 1 + number % 3) for number in range(30)))
+    marts.rebuild_detail(warehouse)
+    mart = warehouse.table(USERS_MART)
+    before = mart.version()
+    warehouse.table(REGISTRATIONS).upsert(frame(warehouse.spark, REGISTRATIONS, [registered(0, 2)]))
+    marts.refresh_detail(warehouse, [day(2)])
+    [added] = set(mart.version().files) - set(before.files)
+    assert set(before.files) < set(mart.version().files)
+    assert values(warehouse.spark.read.parquet(*mart.paths([added])), "login_uuid") == [(uuid(0),)]
+    assert [mart.read([day(number).isoformat()]).count() for number in (1, 2, 3)] == [9, 11, 10]
+
+
+def test_a_refresh_that_stops_after_its_delete_leaves_nothing_for_a_new_process(spark, warehouse, monkeypatch):
+    store(warehouse, REGISTRATIONS, [registered(1, 1)])
+    store(warehouse, USERS_MART, [{"login_uuid": uuid(1)}])
+    files = parquet_files(warehouse.root)
+    with mock.patch.object(Draft, "insert", side_effect=SystemExit), pytest.raises(SystemExit):
+        marts.refresh_detail(warehouse, None)
+    monkeypatch.setattr("hourmill.sources.folders._made", set())
+    restarted = Warehouse(spark, warehouse.root)
+    assert parquet_files(warehouse.root) == files
+    assert values(restarted.read(USERS_MART), "registration_date") == [(None,)]
+    marts.refresh_detail(restarted, None)
+    assert values(restarted.read(USERS_MART), "registration_date") == [(day(1),)]
+    assert not parquet_files(restarted.path("staging")) and not restarted.table(USERS_MART).unlisted_files()
+
+
 def test_reload_refuses_bad_dates_and_an_empty_day_keeps_its_count(spark, warehouse):
     store(warehouse, REGISTRATIONS, [registered(1, 1), registered(2, 3)])
     store(warehouse, USERS_COUNT, ({"registration_date": day(number), "cnt": 9} for number in (1, 2, 3)))
@@ -172,10 +223,21 @@ def test_a_day_with_late_answers_is_recounted_once(warehouse, responses, monkeyp
     store(warehouse, REGISTRATIONS, [registered(1, 10), registered(2, 11)])
     too_early, in_time = run(1, COUNT_USERS, at(10)), run(2, COUNT_USERS, at(11))
     store(warehouse, JOB_RUNS, [too_early | {"ended_ts": at(10, 1)}, in_time | {"ended_ts": at(12)}])
-    assert [marts.reload_late_days(warehouse, responses) for _ in range(2)] == [[day(10)], []]
+    assert [recount.reload_late_days(warehouse, responses) for _ in range(2)] == [[day(10)], []]
     assert counts(warehouse) == {10: 1}
 
 
+def test_late_answers_are_loaded_before_their_day_and_the_day_left_are_recounted(spark, warehouse):
+    store(warehouse, REGISTRATIONS, [registered(1, 10), registered(2, 5)])
+    store(warehouse, USERS_COUNT, ({"registration_date": day(number), "cnt": 1} for number in (5, 10)))
+    store(warehouse, JOB_RUNS, [run(1, COUNT_USERS, at(10)) | {"ended_ts": at(10, 1)}])
+    late = frame(spark, schemas.USER_RESPONSES, (response(number, user_body(user(number))) for number in (2, 3)))
+    with failing_commits(USERS_COUNT):
+        recount.reload_late_days(warehouse, late)
+    assert recount.reload_late_days(warehouse, late) == [day(10)]
+    assert counts(warehouse) == {5: 0, 10: 3}
+
+
 def test_a_rebuild_with_a_broken_key_leaves_the_mart_as_it_was(warehouse):
     store(warehouse, REGISTRATIONS, [registered(1, 1), registered(1, 2)])
     store(warehouse, USERS_MART, [{"login_uuid": "kept"}])
@@ -206,7 +268,7 @@ def test_days_that_users_left_are_recounted_even_after_a_stop(spark, warehouse):
         replay.replay_and_recount(warehouse, moved)
     assert replay.replay_and_recount(warehouse, moved) == [day(1), day(2)]
     assert counts(warehouse) == {1: 0, 2: 1}
-    assert warehouse.read(replay.DAYS_TO_RECOUNT).isEmpty()
+    assert warehouse.read(recount.DAYS_TO_RECOUNT).isEmpty()
 
 
 def test_failed_batches_are_quarantined_whole_and_once(spark, warehouse):

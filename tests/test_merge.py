@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hourmill.errors import KeyViolation
 from hourmill.operators import merge
 from hourmill.operators.keys import require_key
-from hourmill.operators.skew import join_lookup
+from hourmill.operators.skew import join_counted, join_lookup
 from hourmill.schemas import INT, TEXT, TableSpec, columns
 from hourmill.session import scoped_settings
 from tests.support import frame, values
@@ -45,7 +46,8 @@ def test_upsert_newer_never_moves_backwards(spark, stored, sent):
         return -1 if row[0] is None else row[0]
 
     winners = {name: row for name, row in sent.items() if name not in stored or rank(row) >= rank(stored[name])}
-    merged = merge.upsert_newer(items(spark, flat(stored)), items(spark, flat(sent)), ITEMS.key, ["rank"])
+    target = items(spark, flat(stored))
+    merged = merge.upsert(target, merge.not_older(target, items(spark, flat(sent)), ITEMS.key, ["rank"]), ITEMS.key)
     assert values(merged) == flat(stored | winners)
 
 
@@ -74,3 +76,15 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, how):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join_lookup(rows, lookup, "name", how, heavy_keys=10)
         assert values(joined) == values(rows.join(lookup, "name", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_counted_lookup_spreads_its_heavy_key_and_joins_like_any_other(spark, how):
+    names = ["hot"] * 3000 + [None] * 20 + list("abcdef")
+    rows = items(spark, [(name, place) for place, name in enumerate(names)]).select("rank", "name")
+    lookup = rows.where("name > 'c'").groupBy("name").count()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, settings):
+        joined = join_counted(rows, lookup, "name", "count", how)
+        assert values(joined) == values(rows.join(lookup, "name", how))
+        assert all(size < 1500 for _, size in joined.groupBy(F.spark_partition_id()).count().collect())

@@ -61,6 +61,18 @@ def test_a_loser_that_lands_later_changes_nothing(follower, warehouse):
     assert warehouse.read(schemas.USER_QUARANTINE).count() == 1
 
 
+def test_a_micro_batch_of_one_percent_of_the_keys_writes_only_those_rows(spark, follower, warehouse):
+    stored = ({"login_uuid": uuid(n), "login_registration_ts": at(1 + n % 7)} for n in range(2000))
+    store(warehouse, REGISTRATIONS, stored)
+    location = warehouse.table(REGISTRATIONS).location
+    before = parquet_files(location)
+    land(follower, USER_RESPONSES, *(sent(n, n, 10) for n in range(0, 2000, 100)))
+    loads.follow_users(follower)
+    assert spark.read.parquet(*map(str, parquet_files(location) - before)).count() == 20
+    assert warehouse.read(REGISTRATIONS).count() == 2000
+    assert warehouse.table(REGISTRATIONS).read(["2026-01-10"]).count() == 20
+
+
 def test_servings_survive_a_repeated_micro_batch(follower, warehouse):
     land(follower, JOKE_RESPONSES, response(2, joke_body(1, "old")), response(3, joke_body(1, "new")))
     crash(follower, loads.follow_jokes, JOKES, after_commit=True)
@@ -118,6 +130,18 @@ def test_hours_close_once_and_leave_the_state(follower, warehouse):
     assert values(warehouse.read(monitors.OPEN_ANSWERS), "response_id") == [(2,), (4,), (7,)]
 
 
+def test_a_copy_after_closing_is_not_late_and_a_misdated_row_closes_nothing(follower, warehouse):
+    counted, misdated = response(1, "", logical_ts=at(9)), response(3, "", logical_ts=at(10).replace(year=2034))
+    for delivery in ([counted, response(2, "")], [misdated], [counted, response(4, "")]):
+        land(follower, USER_RESPONSES, *delivery)
+        monitors.follow_hour_closing(follower)
+    assert values(monitors.hour_closing_report(warehouse)) == [
+        (at(9), True, 1, 0),
+        (at(10), False, 2, 0),
+        (misdated["logical_ts"], False, 1, 0),
+    ]
+
+
 def test_hour_closing_accounts_for_every_answer_of_the_shared_table(spark, data_dir):
     answers = run_sql(
         "SELECT date_trunc('hour', logical_ts) AS hour_start, count(DISTINCT response_id) AS answers"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -17,6 +18,7 @@ from hourmill.plans.upkeep import table_compaction
 from hourmill.schemas import JOKES, REGISTRATIONS, TEXT, USER_BATCHES, columns
 from hourmill.sources import folders
 from hourmill.sources.run_areas import RunAreas
+from hourmill.sources.table import Draft
 from hourmill.sources.versions import Mark, partition_of
 from hourmill.sources.warehouse import Warehouse
 from tests.support import at, frame, parquet_files, run_sql, values, write_inputs
@@ -39,15 +41,17 @@ def test_a_new_table_is_empty_and_creating_it_again_keeps_rows(spark, warehouse)
     table = warehouse.table(JOKES)
     assert table.read().schema == JOKES.schema and table.read().isEmpty()
     table.append(jokes(spark, a="kept"))
-    assert setups(warehouse.table(JOKES)) == {"a": "kept"}
+    assert setups(Warehouse(spark, warehouse.root).table(JOKES)) == {"a": "kept"}
 
 
 def test_adopted_files_are_only_read(spark, tmp_path):
     seed = write_inputs(tmp_path / "seed", jokes_every_day=[{"id": ord("a"), "setup": "old"}, {"id": ord("b")}])
     before = {file: file.read_bytes() for file in parquet_files(seed)}
     table = Warehouse(spark, str(tmp_path / "with space%20"), seed).table(JOKES)
-    table.merge(jokes(spark, a="new"))
+    table.upsert(jokes(spark, a="new"))
     table.delete_insert(jokes(spark, b="newer", c="added"))
+    assert setups(table) == {"a": "new", "b": "newer", "c": "added"}
+    assert upkeep.compact(table).adopted is None
     table.remove_superseded()
     assert setups(table) == {"a": "new", "b": "newer", "c": "added"}
     assert {file: file.read_bytes() for file in parquet_files(seed)} == before
@@ -76,7 +80,7 @@ def test_a_writer_that_loses_the_race_builds_on_the_winner(spark, warehouse):
     def overtaken_once(draft):
         draft.merge(jokes(spark, a="mine"), upsert)
         if rivals:
-            table.merge(rivals.pop())
+            table.upsert(rivals.pop())
 
     assert table.commit(overtaken_once).number == 2
     assert values(table.read(), "setup") == [("mine",), ("rival",)]
@@ -106,7 +110,11 @@ def test_a_marked_change_is_applied_once(spark, warehouse):
 def test_a_merge_moves_users_and_leaves_other_days_alone(spark, warehouse):
     table = warehouse.table(REGISTRATIONS)
     before = table.append(users(spark, alone=1, leaves=2, stays=2, bystander=3, timeless=None))
-    after = table.merge(users(spark, alone=4, leaves=None, newcomer=3))
+    changed = table.upsert(users(spark, alone=4, leaves=None, newcomer=3))
+    assert set(before.files) < set(changed.files)
+    assert values(table.read(["2026-01-01", "2026-01-02"]), "login_uuid") == [("stays",)]
+    after = table.commit(Draft.fold)
+    assert values(table.read(version=changed.number)) == values(table.read())
     assert values(table.read(), "login_uuid", "login_registration_ts") == [
         ("alone", at(4)),
         ("bystander", at(3)),
@@ -120,10 +128,27 @@ def test_a_merge_moves_users_and_leaves_other_days_alone(spark, warehouse):
     assert len(table.read(["2026-01-02"]).inputFiles()) == 1
 
 
+def test_any_sequence_of_changes_and_compactions_reads_like_a_dictionary(spark, warehouse):
+    table, expected, generator = warehouse.table(REGISTRATIONS), {}, random.Random(3)
+    for step in range(12):
+        batch = {name: generator.choice([None, 1, 2]) for name in generator.sample("abcdefgh", 3)}
+        if step % 3 == 2:
+            table.commit(lambda draft: draft.delete(users(spark, **batch)))
+            expected = {name: day for name, day in expected.items() if name not in batch}
+        else:
+            (table.upsert, table.delete_insert)[step % 3](users(spark, **batch))
+            expected |= batch
+        if step % 5 == 4:
+            assert upkeep.compact(table).changes == ()
+        table.remove_superseded()
+        found = values(table.read(), "login_uuid", "login_registration_ts")
+        assert found == sorted((name, day and at(day)) for name, day in expected.items())
+
+
 def test_restoring_publishes_old_content_without_writing_data(spark, warehouse):
     table = warehouse.table(JOKES)
     good = table.append(jokes(spark, a="good"))
-    bad = table.merge(jokes(spark, a="bad", b="bad"))
+    bad = table.upsert(jokes(spark, a="bad", b="bad"))
     files = parquet_files(table.location)
     table.restore(good.number)
     assert setups(table) == {"a": "good"} and parquet_files(table.location) == files
@@ -139,8 +164,8 @@ def test_added_columns_are_null_for_earlier_rows_and_narrower_writers(spark, war
     table = warehouse.table(JOKES)
     narrow = table.append(jokes(spark, a="early"))
     assert table.add_columns(columns(language=TEXT)).version().files == narrow.files
-    table.merge(jokes(spark, b="wide").selectExpr("*", "'en' AS language"))
-    table.merge(jokes(spark, c="narrow"))
+    table.upsert(jokes(spark, b="wide").selectExpr("*", "'en' AS language"))
+    table.upsert(jokes(spark, c="narrow"))
     assert values(table.read(), "setup", "language") == [("early", None), ("narrow", None), ("wide", "en")]
     with pytest.raises(AnalysisException):
         table.append(jokes(spark, d="lacks a declared column").drop("punchline"))

@@ -15,14 +15,18 @@ import pytest
 
 from hourmill import schemas
 from hourmill.errors import DatabaseError, MissingArguments
-from hourmill.jobs import fetch, loads
+from hourmill.jobs import backfill, fetch, ingest, loads, marts
+from hourmill.operators.intervals import COUNT_USERS, FILL_MART, Span
+from hourmill.plans.transfers import database_upsert
 from hourmill.schemas import JOKES, REGISTRATIONS, USER_RESPONSES, USERS_MART
 from hourmill.session import java_class
 from hourmill.sources.archive import archive_responses, read_archive
 from hourmill.sources.database import Database, embedded_database
-from hourmill.sources.inputs import read_input
+from hourmill.sources.dialects import POSTGRES
+from hourmill.sources.inputs import input_path, read_input
+from hourmill.sources.landing import read_landing
 from hourmill.sources.transport import http_get, http_transport, recorded_transport
-from tests.support import at, frame, response, store, user, user_body, uuid, values
+from tests.support import at, failing_commits, frame, response, store, user, user_body, uuid, values, write_inputs
 
 URL = "https://service.invalid/api"
 
@@ -50,6 +54,50 @@ def test_due_intervals_are_fetched_once_and_can_be_loaded(spark, warehouse, tmp_
     assert values(warehouse.read(REGISTRATIONS), "login_uuid", "login_registration_ts") == [(uuid(1), at(1, 2))]
 
 
+def scripted(folder, *answers):
+    """A transport that gives these answers in turn, and leaves a folder for each call."""
+    folder.mkdir()
+    calls = str(folder)
+
+    def get(url, timeout_seconds):
+        tempfile.mkdtemp(dir=calls)
+        return answers[len(os.listdir(calls)) - 1]
+
+    return http_transport(URL, tasks=1, get=get)
+
+
+def test_a_failed_hour_is_fetched_again_on_request_and_reaches_both_marts(spark, warehouse, tmp_path):
+    transport = scripted(tmp_path / "calls", (503, ""), (503, ""), (200, "<html>"), (200, user_body(user())))
+    store(warehouse, schemas.JOB_SCHEDULES, [{"job_name": "load_users", "start_ts": at(1), "step_hours": 1}])
+    calls = []
+    for again in (False, False, True, False, True, True):
+        fetch.fetch_due(warehouse, fetch.SERVICES["users"], transport, str(tmp_path), at(1, 1), again=again)
+        calls.append(len(os.listdir(tmp_path / "calls")))
+    assert calls == [2, 2, 3, 3, 4, 4]
+
+    landed = read_landing(spark, input_path(str(tmp_path), USER_RESPONSES))
+    assert [number for _, number in values(landed, "response_id", "try_number")] == [1, 2, 3, 4]
+    backfill.backfill_users(warehouse, landed, Span(at(1), at(2)))
+    for job, mart in ((FILL_MART, USERS_MART), (COUNT_USERS, schemas.USERS_COUNT)):
+        marts.refresh_released(warehouse, job)
+        assert values(warehouse.read(mart), "registration_date") == [(at(1).date(),)]
+
+
+def test_a_run_is_repeated_only_on_request_and_succeeds_only_after_its_merge(spark, warehouse, tmp_path):
+    how = scripted(tmp_path / "calls", (200, "{}"), (200, user_body(user()))), str(tmp_path / "landing")
+    requests = frame(spark, USER_RESPONSES, [response(1, None)]).select("request_id", "logical_ts")
+    for _ in range(2):
+        ingest.ingest_users(warehouse, requests, *how)
+    with failing_commits(REGISTRATIONS):
+        ingest.rerun_failed(warehouse, *how)
+    assert values(warehouse.read(ingest.REQUEST_RUNS)) == [(1, at(10), 1, 1, "bad_body", None)]
+    for _ in range(2):
+        ingest.rerun_failed(warehouse, *how)
+    assert values(warehouse.read(ingest.REQUEST_RUNS)) == [(1, at(10), 2, 2, "loaded", uuid(1))]
+    assert values(warehouse.read(schemas.USER_QUARANTINE), "reason") == [("no_results",)]
+    assert len(os.listdir(tmp_path / "calls")) == 2
+
+
 def test_failed_and_slow_requests_land_as_no_answer(spark, tmp_path):
     def unreachable(url, timeout_seconds):
         raise ConnectionRefusedError
@@ -169,3 +217,27 @@ def test_a_failed_merge_is_rolled_back_and_its_staging_replaced(spark, database)
         publish("a", "b", None)
     publish("c")
     assert values(database.read("mart", USERS_MART), "login_uuid") == [("a",), ("c",)]
+
+
+def test_only_a_missing_table_reads_as_missing(database):
+    assert not database.has_table("absent") and not database.has_table("absent.too")
+    with pytest.raises(DatabaseError):
+        database.has_table("select")
+
+
+def test_a_plan_leaves_the_tables_of_a_database_alone(spark, database, tmp_path):
+    database.upsert("users_mart", USERS_MART, frame(spark, USERS_MART, [{"login_uuid": "a", "age": 1}]), "1")
+    inputs = write_inputs(tmp_path, users_mart=[{"login_uuid": "a", "age": 2}])
+    assert values(database_upsert(spark, inputs, database), "age") == [(2,)]
+    assert values(database.read("users_mart", USERS_MART), "age") == [(1,)]
+
+
+def test_postgres_gets_uuid_keys_and_an_upsert_that_deletes_no_row():
+    assert '("login_uuid" UUID, ' in POSTGRES.create_table("dm.users", USERS_MART, uuid_key=True)
+    assert '("login_uuid" TEXT, ' in POSTGRES.create_stage("stage", USERS_MART)
+    *on_staging, upsert = POSTGRES.merge("dm.users", "stage", USERS_MART, ["login_uuid"])
+    assert not any("dm.users" in statement for statement in on_staging)
+    assert upsert.startswith('INSERT INTO dm.users ("login_uuid", ')
+    assert 'SELECT CAST(staged."login_uuid" AS UUID), staged."registration_date"' in upsert
+    updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in USERS_MART.schema.names[1:])
+    assert upsert.endswith(f'FROM stage AS staged ON CONFLICT ("login_uuid") DO UPDATE SET {updates}')
