@@ -20,6 +20,7 @@ from tests.support import (
     failing_commits,
     frame,
     joke_body,
+    parquet_files,
     response,
     run_sql,
     store,
