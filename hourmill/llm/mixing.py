@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.llm.corpus import doc_key, keyed_rows, spread, text_or_empty
+from hourmill.llm.corpus import WORD_PATTERN, doc_key, keyed_rows, spread, text_or_empty
 from hourmill.llm.ranking import with_totals_before
-from hourmill.llm.words import WORD_PATTERN
 from hourmill.operators.skew import join_counted
 from hourmill.sources.folders import checkpointed
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hourmill.llm import quantile_sketch
 from hourmill.llm.chunks import count_between, covered, struct_of, text_function
-from hourmill.llm.corpus import spread
-from hourmill.llm.words import WORD_PATTERN, Words, byte_set
+from hourmill.llm.corpus import WORD_PATTERN, spread
+from hourmill.llm.words import Words, byte_set
 from hourmill.operators.skew import join_lookup
 from hourmill.sources.folders import checkpointed
 

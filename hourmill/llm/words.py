@@ -11,8 +11,6 @@ import xxhash
 
 from hourmill.llm.chunks import bounds_of, byte_strings, flat_bytes, ranges
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _BASE = 0x9E3779B97F4A7C15
 
 
