@@ -58,7 +58,8 @@ class Encoder:
     """Encodes documents inside tasks. The file is read where the job starts, so executors need no copy of it.
 
     With a byte-level BPE, each task encodes a distinct word once and looks it up from then on, which
-    gives the same ids several times faster.
+    gives the same ids several times faster. If ``end_id`` is a special token, the spellings of special
+    tokens in a text are encoded as ordinary text, so that no text can forge a document's end.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
@@ -81,6 +82,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(self._definition.value)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._tokenizer.encode_special_tokens = self.end_id in self._tokenizer.get_added_tokens_decoder()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))

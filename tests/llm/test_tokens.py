@@ -37,6 +37,12 @@ def test_a_full_memory_of_words_is_dropped(encoder, plain_ids, monkeypatch):
         assert encoded(encoder, [text]) == [[*plain_ids(text), 7]]
 
 
+def test_a_text_cannot_forge_the_end_of_a_document(spark):
+    [ids] = encoded(Encoder(spark, default_tokenizer(), end_id=50256), ["a <|endoftext|> b"])
+    assert ids.index(50256) == len(ids) - 1
+    assert Tokenizer.from_file(default_tokenizer()).decode(ids) == "a <|endoftext|> b"
+
+
 def test_other_tokenizers_get_whole_texts(spark):
     path = str(Path(default_tokenizer()).with_name("word_bpe_49k.json"))
     expected = Tokenizer.from_file(path).encode("Two  Words é", add_special_tokens=False).ids
