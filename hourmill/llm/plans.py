@@ -142,3 +142,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.translate(F.hex("digest"), "ABCDEF", "abcdef").alias("text_sha256")
     groups = exact_duplicate_groups(read_documents(spark, data_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+PLANS = (
+    source_mix,
+    toxicity_scores,
+    personal_data,
+    near_duplicates,
+    training_shards,
+    packed_pieces,
+    license_scan,
+    repeated_passages,
+    quality_verdicts,
+    exact_duplicates,
+)

@@ -14,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from hourmill.llm import plans, plans_sql
+from hourmill.llm.__main__ import main
 from hourmill.llm.corpus import read_documents, read_labels
 from hourmill.llm.pii import KINDS
 from hourmill.sources.folders import checkpointed
@@ -116,6 +117,11 @@ def test_license_scan(spark, data_dir, texts):
     assert tally(plans.license_scan(spark, data_dir).drop("labels", "score"), "*") == expected
 
 
+def test_a_plan_runs_from_the_command_line(spark, data_dir, texts, tmp_path):
+    main(["license_scan", "--input", data_dir, "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).count() == len(texts)
+
+
 def test_quality_counts(spark, data_dir, texts):
     expected = Counter(map(counted_plainly, texts, texts.values()))
     assert tally(plans.quality_verdicts(spark, data_dir), *COUNTED) == expected
