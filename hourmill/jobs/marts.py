@@ -65,7 +65,7 @@ def refresh_released(warehouse: Warehouse, job: str, after_reloads: bool = True)
     refresh = {FILL_MART: refresh_detail, COUNT_USERS: refresh_counts}[job]
     due = released(warehouse.read(JOB_RUNS), job, LOAD_USERS, after_reloads)
     if days := distinct_days(due, "logical_ts"):
-        with recorded_on_success(warehouse, job, due):
+        with recorded_on_success(warehouse, job, due, LOAD_USERS):
             refresh(warehouse, days, job)
     return due
 

@@ -8,8 +8,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from hourmill.operators.intervals import success_entries
+from hourmill.operators.intervals import success_entries, unfinished
+from hourmill.operators.merge import delete_matching
 from hourmill.schemas import JOB_RUNS
+from hourmill.sources.table import Draft
 from hourmill.sources.warehouse import Warehouse
 
 
@@ -19,11 +21,21 @@ def utc_now() -> datetime:
 
 
 @contextmanager
-def recorded_on_success(warehouse: Warehouse, job: str, intervals: DataFrame) -> Iterator[None]:
-    """Log the ``logical_ts`` values of ``intervals`` as done by ``job``, once the block has ended without error."""
-    started = utc_now()
+def recorded_on_success(
+    warehouse: Warehouse, job: str, intervals: DataFrame, upstream_job: str | None = None
+) -> Iterator[None]:
+    """Log the ``logical_ts`` values of ``intervals`` as done by ``job``, once the block has ended without error.
+
+    An interval that ``upstream_job`` finished anew while the block ran is left out, and so stays due.
+    """
+    table = warehouse.table(JOB_RUNS)
+    started, seen = utc_now(), table.version()
     yield
-    finished = intervals.select("logical_ts").distinct()
-    warehouse.table(JOB_RUNS).commit(
-        lambda draft: draft.insert(success_entries(finished, draft.rows(), job, started, utc_now()))
-    )
+
+    def record(draft: Draft) -> None:
+        finished, runs = intervals.select("logical_ts").distinct(), draft.rows()
+        if upstream_job and draft.state.number != seen.number:
+            finished = unfinished(finished, delete_matching(runs, table.scan(seen), JOB_RUNS.key), upstream_job)
+        draft.insert(success_entries(finished, runs, job, started, utc_now()))
+
+    table.commit(record)

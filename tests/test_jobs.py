@@ -179,6 +179,14 @@ def test_every_load_releases_the_marts_also_for_an_hour_loaded_before(spark, war
         assert counts(warehouse) == {10: number}
 
 
+def test_an_hour_loaded_again_during_its_refresh_stays_due(warehouse, responses):
+    loads.load_users(warehouse, responses)
+    again = responses.where("response_id = 1")
+    with mock.patch.object(marts, "refresh_counts", lambda *_: loads.load_users(warehouse, again)):
+        marts.refresh_released(warehouse, COUNT_USERS)
+    assert values(marts.refresh_released(warehouse, COUNT_USERS)) == [(at(12),)]
+
+
 def test_a_mart_refresh_writes_only_the_rows_that_differ(warehouse):
     store(warehouse, REGISTRATIONS, (registered(number, 1 + number % 3) for number in range(30)))
     marts.rebuild_detail(warehouse)
