@@ -21,6 +21,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BYTES_WORTH_A_TASK = 512 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SIEVE_WORDS = 2**20
 _LEAN_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -71,15 +72,23 @@ def lean_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return scoped_settings(spark, _LEAN_DISK)
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose verdict ``(doc_key, kept)`` is true; of a repeated row, one.
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they lie, into those whose ``doc_key`` may be among ``keys`` and those whose is not.
 
-    Only the exceptions are joined, so the texts are not shuffled while those are few enough to broadcast.
+    Only the first part then has to be shuffled for a join. The keys are hashed into a broadcast bitmap of at
+    most ``_SIEVE_WORDS`` rows. It lets more strangers through as it fills, and nearly all beyond 200 million keys.
     """
+    word = F.pmod(F.shiftright(F.xxhash64("doc_key"), 6), F.lit(_SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_key) & 63))")
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose verdict ``(doc_key, kept)`` is true; of a repeated row, one."""
     per_key = verdicts.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = checkpointed(per_key.where("NOT kept OR rows > 1").drop("rows"), "exceptions")
-    kept = keyed_rows(docs).join(exceptions, "doc_key", "left_anti")
-    repeated = exceptions.where("kept")
-    if not repeated.isEmpty():
-        kept = kept.union(keyed_rows(docs).join(repeated, "doc_key", "left_semi").dropDuplicates(["doc_key"]))
-    return kept.select("row.*")
+    doubtful, plain = sieve(keyed_rows(docs), exceptions)
+    cleared = doubtful.dropDuplicates(["doc_key"]).join(exceptions.where("NOT kept"), "doc_key", "left_anti")
+    return plain.union(cleared).select("row.*")

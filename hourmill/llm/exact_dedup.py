@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourmill.llm import quotient_filter
 from hourmill.llm.chunks import text_function
-from hourmill.llm.corpus import keep_documents, keyed_texts, spread
+from hourmill.llm.corpus import keep_documents, keyed_texts, sieve
 from hourmill.llm.quotient_filter import QuotientFilter, build_filter, merge_filters
 from hourmill.operators.skew import join_counted
 from hourmill.sources.folders import checkpointed
@@ -86,7 +86,9 @@ def exact_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         repeated = scratch.write(repeated_fingerprints(marked, fingerprint_bits, filter_size), "repeated")
         suspects = join_counted(marked, repeated, "fingerprint", "holders", "left_semi").select("doc_key")
-        routed = keyed_texts(docs).join(scratch.write(suspects, "suspects"), "doc_key", "left_semi")
+        suspects = scratch.write(suspects, "suspects")
+        doubtful, _ = sieve(keyed_texts(docs), suspects)
+        routed = doubtful.join(suspects, "doc_key", "left_semi")
         by_bytes = routed.withColumn("text", text_function(pc.ascii_lower, "string")("text")).groupBy("text")
         verified = by_bytes.agg(F.max(precedence).alias("keeper"), F.count("*").alias("group_size"))
         named = verified.where("group_size > 1").withColumn("digest", F.unhex(F.sha2("text", 256)))
