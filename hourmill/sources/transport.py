@@ -75,7 +75,9 @@ def recorded_transport(recorded: DataFrame) -> Transport:
 
     def send(requests: DataFrame, timeout_ms: int | None) -> DataFrame:
         first = F.min_by(F.struct(*ANSWER_COLUMNS), "response_id").alias("answer")
-        answers = recorded.groupBy("request_id", "try_number").agg(first)
+        # A handful of try numbers at most, by which the bodies of other tries stay out of the shuffle.
+        wanted = recorded.join(F.broadcast(requests.select("try_number").distinct()), "try_number", "left_semi")
+        answers = wanted.groupBy("request_id", "try_number").agg(first)
         answered = requests.join(answers, ["request_id", "try_number"], "left").select(*requests.columns, "answer.*")
         if timeout_ms is None:
             return answered
