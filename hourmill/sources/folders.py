@@ -160,11 +160,6 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options
         return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
-def read_folder(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
-    """Read a Parquet folder that may not have been written to yet."""
-    return read_parquet(spark, schema, folder) if exists(spark, folder) else empty_frame(spark, schema)
-
-
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The data files at any depth under ``folder``, relative to it."""
     listed = read_parquet(spark, StructType(), folder, recursiveFileLookup="true").inputFiles()
