@@ -18,6 +18,7 @@ from hourmill.operators.payloads import parse_jokes, parse_users, sound
 from hourmill.schemas import JOB_RUNS, JOB_SCHEDULES, JOKE_RESPONSES, USER_RESPONSES, TableSpec
 from hourmill.sources.inputs import input_path
 from hourmill.sources.landing import land, landed_on
+from hourmill.sources.scratch import Scratch
 from hourmill.sources.transport import Transport
 from hourmill.sources.warehouse import Warehouse
 
@@ -92,7 +93,9 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, landin
         pending = tries.join(answered, F.expr(settles), "left_anti")
         if attempt > 1 and policy.retry_delay_seconds and not pending.isEmpty():
             time.sleep(policy.retry_delay_seconds)
-        land(transport(_with_response_ids(pending), policy.timeout_ms), landing)
+        # Answers are written before they are shuffled by day, so that losing that shuffle repeats no request.
+        with Scratch(spark) as scratch:
+            land(scratch.write(transport(_with_response_ids(pending), policy.timeout_ms), "answers"), landing)
     return landed_on(spark, landing, days)
 
 
