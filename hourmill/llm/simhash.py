@@ -2,8 +2,12 @@
 
 One tree over all fingerprints would have to pass through one machine, and a search would visit much of
 it. So fingerprints are first dealt into buckets that agree on some bits, in enough ways that any two
-near ones meet. Each bucket is cut into shards of bounded size, each shard becomes a tree, and a join
-sends that tree to the other shards of its bucket.
+near ones meet. Each bucket is cut into shards of bounded size, and each shard becomes a tree that its
+own members search.
+
+Near copies of one text crowd a bucket, but these first searches already connect most of them. Links
+inside a group add nothing, so only the strays outside the bucket's largest group search its other trees
+(Sutton, Ben-Nun and Barak, 2018).
 """
 
 from __future__ import annotations
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from hourmill.llm.bk_trees import build_forest, search_forest
 from hourmill.llm.chunks import bounds_of, ranges, slices_by_weight, text_function
 from hourmill.llm.corpus import keep_documents, keyed_texts, spread
+from hourmill.llm.ranking import with_totals_before
 from hourmill.llm.words import Words
 from hourmill.operators.components import connected_components
-from hourmill.operators.skew import join_counted
+from hourmill.operators.skew import join_counted, join_lookup
 from hourmill.sources.folders import checkpointed
 from hourmill.sources.scratch import Scratch
 
@@ -74,17 +79,25 @@ def bucket_masks(fingerprints: int, radius: int) -> list[int]:
 
 
 def _shards(distinct: DataFrame, radius: int, shard_size: int, scratch: Scratch) -> DataFrame:
-    """The ``members`` of each ``shard`` of every ``bucket`` that holds more than one fingerprint."""
+    """The ``members`` of each ``shard`` of every ``bucket`` of two or more. An uncut bucket's shard is null.
+
+    A crowded bucket is cut in sorted order, which keeps near fingerprints together. Each bucket sorts from
+    another bit on, so that what one of them separates tends to meet in the next.
+    """
     masks = map(F.lit, bucket_masks(distinct.count(), radius))
     buckets = F.array(*(F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
     dealt = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
     crowded = scratch.write(dealt.groupBy("bucket").count().where(F.col("count") > shard_size), "crowded")
-    shards = F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1))
+    sharded = join_counted(dealt, crowded, "bucket", "count", "left_anti").withColumn("shard", F.lit(None).cast("long"))
+    if not crowded.isEmpty():
+        rotated = F.expr("shiftleft(fingerprint, int(bucket & 63)) | (fingerprint >>> int(64 - (bucket & 63)))")
+        crowds = join_counted(dealt, crowded, "bucket", "count", "left_semi")
+        ranked = with_totals_before(crowds, ["bucket", rotated], place=F.lit(1))
+        sharded = sharded.unionByName(ranked.selectExpr("bucket", "fingerprint", f"place DIV {shard_size} AS shard"))
     return (
-        join_counted(dealt, crowded, "bucket", "count", "left")
-        .groupBy("bucket", shards.alias("shards"), F.pmod(F.xxhash64("fingerprint"), shards).alias("shard"))
+        sharded.groupBy("bucket", "shard")
         .agg(F.collect_list("fingerprint").alias("members"))
-        .where("shards > 1 OR size(members) > 1")
+        .where("shard IS NOT NULL OR size(members) > 1")
     )
 
 
@@ -122,22 +135,55 @@ def _spanning_links(searches: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     return pa.record_batch({"one": nodes[led], "other": nodes[leaders[led]]})
 
 
-def _links(distinct: DataFrame, radius: int, shard_size: int, scratch: Scratch) -> DataFrame:
-    """Edges ``(one, other)`` that connect exactly the fingerprints which a chain of near pairs connects."""
-    schema = "bucket long, shards long, shard long, members array<long>, parents array<int>"
-    trees = scratch.write(_shards(distinct, radius, shard_size, scratch).mapInArrow(_grow_trees, schema), "trees")
-    searches = trees.select("members", "parents", F.col("members").alias("probes"))
-    sent = trees.where("shard > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shard") - 1)))
-    if not sent.isEmpty():
-        receiving = trees.where("shards > 1").select("bucket", "shard", F.col("members").alias("probes"))
-        searches = searches.union(sent.join(receiving, ["bucket", "shard"]).select(*searches.columns))
+def _links(searches: DataFrame, radius: int) -> DataFrame:
+    """Edges ``(one, other)`` that connect the ``probes`` of each row with the near ``members`` of its tree."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_weight(batch["members"].value_lengths().to_numpy(), _MEMBERS_AT_ONCE):
+            sizes = pc.add(batch["members"].value_lengths(), batch["probes"].value_lengths())
+            for part in slices_by_weight(sizes.to_numpy(), _MEMBERS_AT_ONCE):
                 yield _spanning_links(batch[part], radius)
 
-    return searches.mapInArrow(search, "one long, other long")
+    return searches.select("members", "parents", "probes").mapInArrow(search, "one long, other long")
+
+
+def _stray_searches(trees: DataFrame, labels: DataFrame, shard_size: int, scratch: Scratch) -> DataFrame:
+    """The trees of cut buckets, each with batches of ``probes``: the bucket's members outside its largest group."""
+    members = trees.select("tree.*", F.explode("members").alias("node")).join(labels, "node", "left")
+    members = scratch.write(members.withColumn("component", F.coalesce("component", "node")), "crowds")
+    groups = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min("shard").alias("first"), F.max("shard").alias("last")
+    )
+    buckets = groups.groupBy("bucket").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        F.sum("size").alias("count"),
+        F.ceil((F.sum("size") - F.max("size")) / shard_size).alias("batches"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    divided = scratch.write(buckets.where("batches > 0"), "divided")
+    visits = (
+        join_counted(members, divided, "bucket", "count")
+        .where("component != largest")
+        .groupBy("bucket", "first", "last", F.pmod(F.xxhash64("node"), "batches"))
+        .agg(F.collect_list("node").alias("probes"))
+        .withColumn("shard", F.explode(F.sequence("first", "last")))
+        .select(F.struct("bucket", "shard").alias("tree"), "probes")
+    )
+    return join_lookup(visits.repartition(trees.sparkSession.sparkContext.defaultParallelism, "tree"), trees, "tree")
+
+
+def _components(distinct: DataFrame, radius: int, shard_size: int, scratch: Scratch) -> DataFrame:
+    """Per linked fingerprint ``node``, one ``component`` for all that a chain of near pairs connects."""
+    schema = "bucket long, shard long, members array<long>, parents array<int>"
+    trees = scratch.write(_shards(distinct, radius, shard_size, scratch).mapInArrow(_grow_trees, schema), "trees")
+    labels = connected_components(_links(trees.withColumn("probes", F.col("members")), radius))
+    cut = trees.where("shard IS NOT NULL").select(F.struct("bucket", "shard").alias("tree"), "members", "parents")
+    if cut.isEmpty():
+        return labels
+    searches = _stray_searches(scratch.write(cut, "cut-trees"), labels, shard_size, scratch)
+    further = scratch.write(_links(searches, radius), "stray-links")
+    return labels if further.isEmpty() else connected_components(further.union(labels))
 
 
 def near_duplicate_groups(
@@ -160,7 +206,7 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         distinct = rows.groupBy("fingerprint").agg(F.min(precedence).alias("own"), F.count("*").alias("holders"))
         distinct = scratch.write(distinct, "distinct")
-        labels = connected_components(_links(distinct, max_distance, shard_size, scratch))
+        labels = _components(distinct, max_distance, shard_size, scratch)
         labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         grouped = labelled.where("component IS NOT NULL OR holders > 1")
         grouped = scratch.write(grouped.withColumn("component", F.coalesce("component", "fingerprint")), "grouped")

@@ -8,6 +8,7 @@ Every window of k words is an edge, and a document is a walk along its edges.
 4. The words at those coordinates are compared, so that no hash collision removes or hides anything.
 
 Words leave a task only as hashes or inside their own document, and a frequent passage is never gathered.
+Texts without a candidate are sieved out ahead of every join, and stay where they are read.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.chunks import count_between, covered, map_chunks, struct_of
-from hourmill.llm.corpus import DOC_KEY, keyed_texts, lean_disk, spread
+from hourmill.llm.corpus import DOC_KEY, keyed_texts, lean_disk, sieve, spread
 from hourmill.llm.words import Words, window_hashes
 from hourmill.operators.skew import join_counted
 from hourmill.sources.folders import checkpointed
@@ -55,6 +56,12 @@ def _spans_by_document(spans: DataFrame, *fields: str) -> DataFrame:
     return spans.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end", *fields)).alias("spans"))
 
 
+def _texts_with(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The texts that have ``spans``, with them."""
+    doubtful, _ = sieve(texts, spans)
+    return doubtful.join(spans, "doc_key")
+
+
 def _candidates(texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Per document, the ``spans`` of window starts whose minimizer also stands somewhere else."""
     seed_width = width // 3 + 1
@@ -150,7 +157,7 @@ def _wordings(texts: DataFrame, spans: DataFrame) -> DataFrame:
         digests = [hashlib.sha256(passage).digest() for passage in words.passages(starts, ends)]
         return {"doc_key": chunk["doc_key"].take(owners), **fields, "wording": pa.array(digests, pa.binary())}
 
-    return map_chunks(texts.join(spans, "doc_key"), read, f"{DOC_KEY}, start int, end int, path long, wording binary")
+    return map_chunks(_texts_with(texts, spans), read, f"{DOC_KEY}, start int, end int, path long, wording binary")
 
 
 def _verified(texts: DataFrame, traversals: DataFrame, width: int, scratch: Scratch) -> DataFrame:
@@ -183,7 +190,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, hash_bits:
         raise ValueError("window_words must be at least 1, and hash_bits from 1 to 64")
     texts = keyed_texts(docs).drop("doc_id")
     with lean_disk(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        candidates = texts.join(_candidates(texts, window_words, scratch), "doc_key")
+        candidates = _texts_with(texts, _candidates(texts, window_words, scratch))
         occurrences = _edge_occurrences(candidates, window_words, hash_bits, scratch)
         traversals = _traversals(occurrences, _path_ends(occurrences, scratch), window_words)
         return _verified(texts, checkpointed(traversals, "repeated-spans"), window_words, scratch)
@@ -216,6 +223,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
     A null or empty text has no words. A null id is carried through. A repeated row is reported every time
     and is a copy like any other. No rows give none.
     """
-    marked = keyed_texts(docs).join(repeated_spans(docs, window_words, hash_bits), "doc_key", "left")
+    spans = repeated_spans(docs, window_words, hash_bits)
+    doubtful, plain = sieve(keyed_texts(docs), spans)
+    marked = doubtful.join(spans, "doc_key", "left").unionByName(plain, allowMissingColumns=True)
     schema = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
     return map_chunks(marked, _without_spans, schema)

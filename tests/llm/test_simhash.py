@@ -9,7 +9,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourmill.llm import bk_trees
+from hourmill.llm import bk_trees, simhash
 from hourmill.llm.simhash import bucket_masks, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ascii_lower, documents, numbered, odd_rows, prose, tally, words_of
 
@@ -74,6 +74,20 @@ def test_chains_and_crowded_buckets_give_the_groups_of_comparing_all(spark, larg
     assert groups_of(documents(spark, rows), shard_size=4) == expected
 
 
+def test_few_of_many_near_copies_search_beyond_their_own_shard(spark, monkeypatch):
+    probes, links = [], simhash._links
+
+    def counted(searches, radius):
+        probes.append(searches.selectExpr("sum(size(probes))").first()[0] or 0)
+        return links(searches, radius)
+
+    monkeypatch.setattr(simhash, "_links", counted)
+    rows = numbered(f"{prose(2, 100)} {prose(100 + n, 4 if n % 50 else 25)}" for n in range(3000))
+    assert groups_of(documents(spark, rows), shard_size=16) == groups_by_comparing_all(rows)
+    in_own_shard, in_other_shards = probes
+    assert 0 < in_other_shards < in_own_shard / 2
+
+
 def test_other_shingles_and_distances(spark):
     rows = numbered(drifting_copies(5, 40))
     assert groups_of(documents(spark, rows), shingle_words=9, max_distance=7) == groups_by_comparing_all(rows, 9, 7)
