@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.llm.corpus import WORD_PATTERN, doc_key, keyed_rows, spread, text_or_empty
+from hourmill.llm.corpus import WORD_PATTERN, doc_key, spread, text_or_empty
 from hourmill.llm.ranking import with_totals_before
-from hourmill.operators.skew import join_counted
+from hourmill.operators.skew import join_counted, join_lookup
 from hourmill.sources.folders import checkpointed
 
 Weights = Sequence[float] | Mapping[str | None, float]
@@ -29,10 +29,12 @@ class Mix:
     ``documents`` has a row for every input row: ``row_id``, ``doc_id``, ``doc_key``, ``source``,
     ``size``, ``source_size`` and ``target``. ``spans`` is the mix itself, in the order of ``slot``
     and ``offset``: ``length`` words of a document, from its word ``start`` on, in its ``epoch``-th use.
+    ``seed`` is the one that the sources were shuffled with.
     """
 
     documents: DataFrame
     spans: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """``documents`` with the words ``taken`` from each, repeats counted, and its ``first_slot`` or null."""
@@ -40,14 +42,31 @@ class Mix:
         return self.documents.join(used, "row_id", "left").fillna({"taken": 0}).drop("row_id")
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, each as often as the mix takes it. Texts without words are never taken.
+        """The rows that the mix was planned for, each as often as it is taken. Texts without words never are.
 
-        The one use per source that its target cuts short is rounded to the whole text or to none.
+        The one use per source that its target cuts short is rounded to the whole text or to none. Along a
+        source's shuffled order the number of uses falls at most once, by one. So a row need only be held
+        against its source's turning point, and texts stay where they are read.
         """
-        uses = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("uses")
-        wanted = checkpointed(self.usage().groupBy("doc_key").agg(uses).where("uses > 0"), "uses")
-        copies = F.explode(F.sequence(F.lit(1), "uses"))
-        return keyed_rows(docs).join(wanted, "doc_key").select("row", copies).select("row.*")
+        uses = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("uses")
+        per_text = self.usage().where("size > 0").groupBy(_origin(), "doc_key").agg(uses)
+        turn = F.max(F.struct("uses", _shuffled(F.col("doc_key"), self.seed))).alias("turn")
+        turns = checkpointed(per_text.groupBy("origin").agg(turn), "turning-points")
+        worded = docs.where(F.col("text").rlike(WORD_PATTERN))
+        rows = worded.select(_origin(), _shuffled(doc_key(), self.seed), F.struct("*").alias("row"))
+        copies = F.col("turn.uses") - (F.col("position") > F.col("turn.position")).cast("int")
+        repeated = join_lookup(rows, turns, "origin").select("row", F.explode(F.array_repeat(F.lit(0), copies)))
+        return repeated.select("row.*")
+
+
+def _origin() -> Column:
+    """The source as a key that is never null, and sorts a null source last."""
+    return F.struct(F.col("source").isNull().alias("unnamed"), "source").alias("origin")
+
+
+def _shuffled(key: Column, seed: int) -> Column:
+    """What orders the documents of a source."""
+    return F.struct(F.xxhash64(key, F.lit(seed)).alias("draw"), key.alias("key")).alias("position")
 
 
 def van_der_corput(index: Column, bits: int) -> Column:
@@ -140,17 +159,17 @@ def mix_sources(
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(given) < 0 or scale < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("weights and scale must not be negative, and max_epochs and block_words at least 1")
-    origin = F.struct(F.col("source").isNull().alias("unnamed"), "source").alias("origin")
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long").alias("size")
-    measured = spread(docs.select("doc_id", "text", "source")).select("doc_id", doc_key(), origin, size)
+    measured = spread(docs.select("doc_id", "text", "source")).select("doc_id", doc_key(), _origin(), size)
     sizes = checkpointed(measured.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
     sources = _source_table(sizes, weights, scale, max_epochs, block_words)
 
-    shuffled = ["origin", F.xxhash64("doc_key", F.lit(seed)), "doc_key", "row_id"]
+    shuffled = ["origin", _shuffled(F.col("doc_key"), seed), "row_id"]
     lined_up = join_counted(with_totals_before(sizes, shuffled, place=F.col("size")), sources, "origin", "documents")
     documents = checkpointed(lined_up.withColumn("place", F.col("place") - F.col("first_word")), "lined-up")
     spans = _cut_into_blocks(documents, block_words)
     return Mix(
         documents.select("row_id", "doc_id", "doc_key", "origin.source", "size", "source_size", "target"),
         _schedule(spans).join(spans, "block").drop("block", "first_block"),
+        seed,
     )

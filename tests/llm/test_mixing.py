@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourmill.llm.mixing import mix_sources
+from hourmill.sources.folders import materialize
 from tests.llm.support import documents, odd_rows, prose, tally, words_of
 
 SOURCES = ["hot", "hot", "hot", "Zed", "é", "b", None]
@@ -77,6 +80,29 @@ def test_whole_documents_come_as_often_as_they_are_taken(spark, mix):
     assert tally(mixed, "doc_id") == +Counter(uses)
 
 
+def test_whole_documents_are_taken_without_a_shuffle(spark, mix, tmp_path):
+    docs = materialize(documents(spark, ROWS), str(tmp_path / "docs"))
+    mixed = mix.whole_documents(docs)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w*(?:Exchange|Join)\b", plan) == ["BroadcastHashJoin", "BroadcastExchange"]
+    broadcast = spark.read.parquet(*set(mixed.inputFiles()) - set(docs.inputFiles()))
+    assert broadcast.count() == len({source for _, text, _, source in ROWS if text})
+
+
+@pytest.mark.parametrize("scale", [0.4, 2.6])
+def test_odd_rows_come_as_often_as_they_are_taken(spark, large_table_plans, scale):
+    rows = [*odd_rows(), *ROWS, *ROWS[:50]]
+    docs = documents(spark, rows).withColumn("position", F.create_map(F.lit("a"), F.lit(1)))
+    planned = mix_sources(docs, (3, 0, 2), scale, max_epochs=3, seed=7)
+    uses = defaultdict(list)
+    for row in planned.usage().where("size > 0").collect():
+        uses[row.doc_id, row.doc_key].append(row.taken / row.size)
+    expected = Counter()
+    for (doc_id, _), each in uses.items():
+        expected[doc_id,] += len(each) * int(sum(each) / len(each) + 0.5)
+    assert tally(planned.whole_documents(docs), "doc_id") == +expected
+
+
 def test_named_weights_and_odd_rows(spark):
     rows = [*odd_rows(), (1, "left out", "en", "unnamed"), (2, "two words", "en", "small")]
     usage = mix_sources(documents(spark, rows), {None: 1, "small": 5}, scale=10, max_epochs=3).usage()
