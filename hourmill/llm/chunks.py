@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 512 * 1024
 """Text that a task works on at once. A chunk ends with the text that reaches this size, so no text is cut."""
 
 
@@ -24,8 +26,15 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*cuts, len(weights)])]
 
 
-def _text_slices(texts: pa.Array) -> list[slice]:
-    return slices_by_weight(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def _text_slices(texts: pa.Array, chunks: int = 1) -> list[slice]:
+    return slices_by_weight(pc.binary_length(texts).to_numpy(), chunks * CHUNK_BYTES)
+
+
+def _hand_back_memory() -> None:
+    """A Python worker outlives its task, and would otherwise idle on all that the task needed at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(ctypes.c_size_t(0))
 
 
 def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
@@ -37,18 +46,31 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> C
             texts = batch.fill_null("")
             results = [kernel(texts[part]).cast(arrow_type) for part in _text_slices(texts)]
             yield pa.chunked_array(results, arrow_type).combine_chunks()
+        _hand_back_memory()
 
     return F.arrow_udf(apply, result_type)
 
 
-def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Mapping[str, object]], schema: str) -> DataFrame:
-    """Turn chunks of rows, whose ``text`` is not null, into any number of rows given as named arrays."""
+def map_chunks(
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], Mapping[str, object]],
+    schema: str,
+    chunks_at_once: int = 1,
+    finish: Callable[[], None] | None = None,
+) -> DataFrame:
+    """Turn chunks of rows, whose ``text`` is not null, into any number of rows given as named arrays.
+
+    A task calls ``finish`` after its last chunk, so that the kernel can drop what it keeps between chunks.
+    """
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _text_slices(batch["text"]):
+            for part in _text_slices(batch["text"], chunks_at_once):
                 yield pa.record_batch(dict(kernel(batch[part]))).cast(arrow_schema)
+        if finish:
+            finish()
+        _hand_back_memory()
 
     return rows.mapInArrow(apply, schema)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.llm.chunks import bounds_of, byte_strings, map_chunks, ranges
+from hourmill.llm.chunks import bounds_of, byte_strings, ranges
 from hourmill.llm.corpus import spread, text_or_empty
 from hourmill.llm.tokens import Encoder
 from hourmill.sources.folders import checkpointed
@@ -32,8 +32,7 @@ def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -
     a null or repeated id.
     """
 
-    def cut(chunk: pa.RecordBatch) -> dict[str, object]:
-        ids, bounds = encoder.encode(chunk["text"])
+    def cut(chunk: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
         sizes = np.diff(bounds)
         counts = -(-sizes // capacity)
         owners, pieces = np.repeat(np.arange(len(chunk)), counts), ranges(np.zeros_like(counts), counts)
@@ -48,7 +47,7 @@ def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -
         }
 
     texts = spread(docs.select("doc_id", text_or_empty()))
-    return map_chunks(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return encoder.map_encoded(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:

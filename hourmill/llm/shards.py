@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmill.llm.chunks import byte_strings, flat_bytes, map_chunks
+from hourmill.llm.chunks import byte_strings, flat_bytes
 from hourmill.llm.corpus import keyed_texts, lean_disk
 from hourmill.llm.feistel import permute
 from hourmill.llm.ranking import part_starts
@@ -121,9 +121,8 @@ def _token_stream(docs: DataFrame, encoder: Encoder, dtype: str, scratch: Scratc
     """Per document its ``ids``, their ``length``, and the ``start`` of them in the whole corpus."""
     tokens_so_far = 0
 
-    def encode(chunk: pa.RecordBatch) -> dict[str, object]:
+    def place(chunk: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> dict[str, object]:
         nonlocal tokens_so_far
-        ids, bounds = encoder.encode(chunk["text"])
         places, tokens_so_far = tokens_so_far + bounds[:-1], tokens_so_far + len(ids)
         return {
             "doc_id": chunk["doc_id"],
@@ -134,7 +133,7 @@ def _token_stream(docs: DataFrame, encoder: Encoder, dtype: str, scratch: Scratc
         }
 
     ordered = keyed_texts(docs).repartitionByRange("doc_id", "doc_key").sortWithinPartitions("doc_id", "doc_key")
-    encoded = map_chunks(ordered, encode, "doc_id long, part int, place long, length long, ids binary")
+    encoded = encoder.map_encoded(ordered, place, "doc_id long, part int, place long, length long, ids binary")
     parts = scratch.write(encoded, "tokens")
     placed = join_lookup(parts, part_starts(parts, "part", {"start": F.col("length")}), "part")
     return placed.select("doc_id", (F.col("start") + F.col("place")).alias("start"), "length", "ids")

@@ -5,16 +5,17 @@ from __future__ import annotations
 import itertools
 import json
 import os
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from hourmill.errors import MissingArguments
-from hourmill.llm.chunks import bounds_of, byte_strings, flat_bytes, ranges
+from hourmill.llm.chunks import bounds_of, byte_strings, flat_bytes, map_chunks, ranges
 from hourmill.llm.words import byte_set
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -22,6 +23,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 128
+# Every encoding goes through the remembered words once, so it pays to take more text at a time.
+_CHUNKS_AT_ONCE = 4
 # Bytes that can begin neither white space, in any script, nor a special token.
 _PLAIN_START = ~byte_set(bytes(range(0x21)) + b"<\xc2\xe1\xe2\xe3")
 
@@ -87,6 +90,10 @@ class Encoder:
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+    def _unload(self) -> None:
+        self._tokenizer = None
+        self._forget()
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.cast(pa.large_string()).to_pylist()
         ids = [self._tokenizer.encode_batch_fast([each], add_special_tokens=False)[0].ids for each in strings]
@@ -127,3 +134,14 @@ class Encoder:
             self._load()
         ids, bounds = self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+
+    def map_encoded(
+        self,
+        rows: DataFrame,
+        kernel: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Mapping[str, object]],
+        schema: str,
+    ) -> DataFrame:
+        """Turn chunks of rows, with the ids and bounds of their texts, into rows given as named arrays."""
+        return map_chunks(
+            rows, lambda chunk: kernel(chunk, *self.encode(chunk["text"])), schema, _CHUNKS_AT_ONCE, self._unload
+        )
