@@ -52,24 +52,15 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> C
 
 
 def map_chunks(
-    rows: DataFrame,
-    kernel: Callable[[pa.RecordBatch], Mapping[str, object]],
-    schema: str,
-    chunks_at_once: int = 1,
-    finish: Callable[[], None] | None = None,
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Mapping[str, object]], schema: str, chunks_at_once: int = 1
 ) -> DataFrame:
-    """Turn chunks of rows, whose ``text`` is not null, into any number of rows given as named arrays.
-
-    A task calls ``finish`` after its last chunk, so that the kernel can drop what it keeps between chunks.
-    """
+    """Turn chunks of rows, whose ``text`` is not null, into any number of rows given as named arrays."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _text_slices(batch["text"], chunks_at_once):
                 yield pa.record_batch(dict(kernel(batch[part]))).cast(arrow_schema)
-        if finish:
-            finish()
         _hand_back_memory()
 
     return rows.mapInArrow(apply, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import itertools
 import json
 import os
@@ -60,7 +61,7 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes documents inside tasks. The file is read where the job starts, so executors need no copy of it.
 
-    With a byte-level BPE, each task encodes a distinct word once and looks it up from then on, which
+    With a byte-level BPE, each worker encodes a distinct word once and looks it up from then on, which
     gives the same ids several times faster. If ``end_id`` is a special token, the spellings of special
     tokens in a text are encoded as ordinary text, so that no text can forge a document's end.
     """
@@ -70,19 +71,24 @@ class Encoder:
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(text).get_vocab().values())
         self._by_word = _cuts_before_words(json.loads(text))
-        self._definition = spark.sparkContext.broadcast(text)
+        self._definition = text
         self._tokenizer: Tokenizer | None = None
         self._token_bytes = np.zeros(0, np.int64)
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
+        # A Python worker keeps a broadcast value, and so the words it has learned, until a task does without it.
+        self._per_worker = spark.sparkContext.broadcast(copy.copy(self))
+
+    def _forget_later_half(self) -> None:
+        """Frequent words are met early, so the earlier half is the one worth keeping."""
+        kept = len(self._words) // 2
+        self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
+        self._ids = self._ids[: self._bounds[-1]]
 
     def _load(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(self._definition.value)
+        self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = self.end_id in self._tokenizer.get_added_tokens_decoder()
@@ -90,10 +96,6 @@ class Encoder:
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _unload(self) -> None:
-        self._tokenizer = None
-        self._forget()
-
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.cast(pa.large_string()).to_pylist()
         ids = [self._tokenizer.encode_batch_fast([each], add_special_tokens=False)[0].ids for each in strings]
@@ -111,8 +113,8 @@ class Encoder:
         self._ids = np.concatenate([self._ids, ids])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_later_half()
         data, text_bounds = flat_bytes(texts)
         cuts = _word_cuts(data)
         cuts[text_bounds] = True
@@ -142,6 +144,5 @@ class Encoder:
         schema: str,
     ) -> DataFrame:
         """Turn chunks of rows, with the ids and bounds of their texts, into rows given as named arrays."""
-        return map_chunks(
-            rows, lambda chunk: kernel(chunk, *self.encode(chunk["text"])), schema, _CHUNKS_AT_ONCE, self._unload
-        )
+        own = self._per_worker
+        return map_chunks(rows, lambda chunk: kernel(chunk, *own.value.encode(chunk["text"])), schema, _CHUNKS_AT_ONCE)
