@@ -34,7 +34,6 @@ _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú eres ust
 
 # What is left of a match's weight when it is quoted, when it is reported, and for each edit.
 _QUOTED, _REPORTED, _PER_EDIT = 0.2, 0.6, 0.8
-_COMBINED_WORDS = 3
 
 _MASKS = "*@$"
 _WORD = re.compile(rf"[^\W_]+(?:[{_MASKS}][^\W_]+)*")
@@ -58,12 +57,14 @@ class ToxicityModel:
 
     ``ordinary`` maps innocent words to the term they resemble. They never match, and the more of them
     a term has, the less an unknown word near it counts as its misspelling. Where terms also have
-    innocent uses, longer texts meet more of them, so a text's odds are divided by ``1 + dilution * words``.
+    innocent uses, longer texts meet more of them. So each word between two matches takes ``chance`` from their
+    summed evidence, and the odds of a text's worst passage are divided by ``1 + dilution * words``.
     """
 
     terms: Mapping[str, float]
     ordinary: Mapping[str, str] = field(default_factory=dict)
     dilution: float = 0.0
+    chance: float = 0.0
 
 
 def context_weight(before: str, after: str) -> float:
@@ -84,10 +85,16 @@ def _word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs(in_word)
 
 
-def _combined(matches: list[dict]) -> float:
-    """The chance that one of the strongest words is abuse. Weak matches do not add up with a text's length."""
-    strongest = {match["word"]: match["weight"] for match in sorted(matches, key=lambda match: match["weight"])}
-    return 1.0 - math.prod(1.0 - weight for weight in sorted(strongest.values())[-_COMBINED_WORDS:])
+def _worst_passage(matches: list[tuple[int, float]], chance: float) -> float:
+    """The probability of abuse in the passage, of any length, whose ``(word number, weight)`` most exceed chance.
+
+    Every match multiplies the odds, a repeated one too, so abuse outgrows the dilution of any length.
+    """
+    most = evidence = previous = 0.0
+    for at, weight in matches:
+        evidence = max(evidence - chance * (at - previous), 0.0) + (-math.log1p(-weight) if weight < 1 else math.inf)
+        most, previous = max(most, evidence), at + 1
+    return 1.0 - math.exp(-most)
 
 
 def _diluted(score: _Numbers, words: _Numbers, dilution: float) -> _Numbers:
@@ -107,6 +114,7 @@ def assessment(text: Column | str, model: ToxicityModel) -> Column:
         points = np.frombuffer(chunk.encode("utf-32-le"), "<u4")
         starts, ends = _word_spans(points)
         found: list[list[dict]] = [[] for _ in range(len(texts))]
+        weights: list[list[tuple[int, float]]] = [[] for _ in range(len(texts))]
         for at, edits, number in lexicon.find(points, starts, ends):
             word, term = chunk[starts[at] : ends[at]], terms[number]
             if word in model.ordinary:
@@ -118,8 +126,9 @@ def assessment(text: Column | str, model: ToxicityModel) -> Column:
             spelling = _PER_EDIT**edits / (1 + lookalikes[term]) ** 2 if edits else 1.0
             weight, start = model.terms[term] * spelling * context, int(starts[at] - bounds[owner])
             found[owner].append({"word": word, "term": term, "edits": edits, "start": start, "weight": weight})
+            weights[owner].append((at, weight))
         words = np.diff(starts.searchsorted(bounds))
-        scores = _diluted(np.fromiter(map(_combined, found), float), words, model.dilution)
+        scores = _diluted(np.array([_worst_passage(each, model.chance) for each in weights]), words, model.dilution)
         return struct_of(score=scores, n_words=words, matches=found)
 
     return text_function(assess, f"score double, n_words long, matches array<{_MATCH}>")(text)
@@ -210,6 +219,17 @@ def _learn_ordinary(examples: DataFrame, model: ToxicityModel, max_ordinary: int
     return dict(lookalikes.select("word", "term").take(max_ordinary))
 
 
+def _learn_chance(examples: DataFrame, model: ToxicityModel) -> float:
+    """The evidence per word at which a passage is as likely clean as toxic: the logarithmic mean of their rates."""
+    scored = examples.select("toxic", assessment("text", model).alias("found"))
+    evidence = F.aggregate("found.matches.weight", F.lit(0.0), lambda total, weight: total - F.log1p(-weight))
+    # Decimals add up alike in any order.
+    rate = F.try_divide(F.sum(evidence.cast("decimal(20, 6)")).cast("double"), F.sum("found.n_words"))
+    rates = dict(scored.groupBy("toxic").agg(F.zeroifnull(rate)).collect())
+    clean, toxic = rates.get(False, 0.0), rates.get(True, 0.0)
+    return (toxic - clean) / math.log(toxic / clean) if 0 < clean < toxic else clean
+
+
 def _learn_dilution(examples: DataFrame, model: ToxicityModel) -> float:
     """The mildest dilution that misjudges the fewest examples."""
     scored = examples.select("toxic", assessment("text", model).alias("found"))
@@ -236,4 +256,5 @@ def fit_toxicity(
         examples = spread(scratch.write(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")), "examples"))
         model = ToxicityModel(_learn_terms(examples, max_terms, scratch))
         model = replace(model, ordinary=_learn_ordinary(examples, model, max_ordinary))
+        model = replace(model, chance=_learn_chance(examples, model))
         return replace(model, dilution=_learn_dilution(examples, model))

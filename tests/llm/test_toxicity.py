@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hourmill.llm import automata
+from hourmill.llm.corpus import read_documents, read_labels
 from hourmill.llm.lexicon import FuzzyLexicon, allowed_edits
 from hourmill.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import documents, numbered, odd_rows, prose, tally
 
 MODEL = ToxicityModel({"idiot": 0.99, "worthless": 0.99, "dummkopf*": 0.99, "loser": 0.99}, {"closer": "loser"})
+LANGUAGES = "en", "de", "fr", "es"
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir):
+    """A model fitted on the larger tables, and their labelled rows."""
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    docs, labels = read_documents(spark, folder), read_labels(spark, folder)
+    return fit_toxicity(docs, labels), docs.join(labels, "doc_id").orderBy("doc_id").collect()
 
 
 def edit_distance(one, other):
@@ -88,6 +100,22 @@ def test_a_term_with_innocent_uses_counts_less_in_a_long_text(spark):
     assert tally(drop_toxic(documents(spark, numbered(texts)), model), "doc_id") == {(1,): 1}
 
 
+def test_every_match_counts_unless_chance_explains_it(spark):
+    dense, sparse = (" trash ".join(prose(n, gap) for n in range(20_000 // gap)) for gap in (50, 1000))
+    outburst = f"{prose(1, 20_000)} {'trash ' * 5}{prose(2, 20_000)}"
+    model = ToxicityModel({"trash": 0.9}, dilution=0.1, chance=0.01)
+    assert tally(drop_toxic(documents(spark, numbered([dense, sparse, outburst])), model), "doc_id") == {(1,): 1}
+
+
+@pytest.mark.parametrize("lang", LANGUAGES)
+def test_a_fitted_model_tells_long_toxic_texts_from_long_clean_ones(spark, fitted, lang):
+    model, rows = fitted
+    joined = [" ".join(row.text or "" for row in rows if (row.lang, row.toxic) == (lang, toxic)) for toxic in (0, 1)]
+    texts = [" ".join((text.split() * 2)[:20_000]) for text in joined]
+    assert [len(text.split()) for text in texts] == [20_000] * 2
+    assert tally(drop_toxic(documents(spark, numbered(texts)), model), "doc_id") == {(0,): 1}
+
+
 def test_odd_rows_score_zero(spark):
     scored = score_toxicity(documents(spark, odd_rows()), ToxicityModel({"idiot": 0.99}))
     assert tally(scored, "doc_id", "score") == Counter((doc_id, 0.0) for doc_id, _ in odd_rows())
