@@ -16,10 +16,10 @@ _FOREIGN = 0
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms and stems have too many innocent neighbours to be matched loosely."""
-    if term.endswith(STEM_MARK) or len(term) < 5:
+    """Short terms have too many innocent neighbours to be matched loosely, and stems too many for a second edit."""
+    if len(term.removesuffix(STEM_MARK)) < 5:
         return 0
-    return 1 if len(term) < 9 else 2
+    return 1 if term.endswith(STEM_MARK) or len(term) < 9 else 2
 
 
 class FuzzyLexicon:
@@ -36,7 +36,7 @@ class FuzzyLexicon:
         self._children: list[dict[int, int]] = [{}]
         self._allowance = [0]
         self._words: dict[int, tuple[int, int]] = {}
-        self._stems: dict[int, int] = {}
+        self._stems: dict[int, tuple[int, int]] = {}
         for number, term in enumerate(terms):
             self._insert(number, term)
         self._automaton = LazyAutomaton(self._closure([(_ROOT, 0)]), self._step, self._nearest, len(letters) + 1)
@@ -50,10 +50,8 @@ class FuzzyLexicon:
                 self._allowance.append(0)
         for node in path:
             self._allowance[node] = max(self._allowance[node], allowed_edits(term))
-        if term.endswith(STEM_MARK):
-            self._stems[path[-1]] = number
-        else:
-            self._words[path[-1]] = number, allowed_edits(term)
+        endings = self._stems if term.endswith(STEM_MARK) else self._words
+        endings[path[-1]] = number, allowed_edits(term)
 
     def _closure(self, reached: list[tuple[int, int]]) -> frozenset:
         """The cheapest way to each node, also by leaving letters out."""
@@ -67,18 +65,18 @@ class FuzzyLexicon:
         return frozenset(cheapest.items())
 
     def _step(self, places: frozenset, symbol: int) -> frozenset:
-        """A word that has gone past a stem keeps the place ``(None, term)`` to its end."""
+        """A word that has gone past a stem keeps the place ``(None, (edits, term))`` to its end."""
         passed = {place for place in places if place[0] is None}
         reached = []
         for node, edits in places - passed:
             reached.append((node, edits + 1))
             reached.extend((child, edits + (label != symbol)) for label, child in self._children[node].items())
-            if node in self._stems and not edits:
-                passed.add((None, self._stems[node]))
+            if node in self._stems and edits <= self._stems[node][1]:
+                passed.add((None, (edits, self._stems[node][0])))
         return self._closure(reached) | passed
 
     def _nearest(self, places: frozenset) -> tuple[int, int] | None:
-        stems = [(0, term) for node, term in places if node is None]
+        stems = [match for node, match in places if node is None]
         ending = [(edits, *self._words[node]) for node, edits in places if node in self._words]
         return min(stems + [(edits, term) for edits, term, allowed in ending if edits <= allowed], default=None)
 

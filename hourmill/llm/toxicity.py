@@ -34,6 +34,9 @@ _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú eres ust
 
 # What is left of a match's weight when it is quoted, when it is reported, and for each edit.
 _QUOTED, _REPORTED, _PER_EDIT = 0.2, 0.6, 0.8
+# Misspellings expected for each abusive use of a term, besides those that the examples show.
+_MISSPELLINGS_PER_USE = 0.1
+_KINDS = _MASKED, _FAMILIAR, _NOVEL = "masked", "familiar", "novel"
 
 _MASKS = "*@$"
 _WORD = re.compile(rf"[^\W_]+(?:[{_MASKS}][^\W_]+)*")
@@ -55,16 +58,21 @@ _MATCH = "struct<word: string, term: string, edits: int, start: long, weight: do
 class ToxicityModel:
     """A lexicon of lower-case ``terms``, each with the probability that a text which uses it is abusive.
 
-    ``ordinary`` maps innocent words to the term they resemble. They never match, and the more of them
-    a term has, the less an unknown word near it counts as its misspelling. Where terms also have
-    innocent uses, longer texts meet more of them. So each word between two matches takes ``chance`` from their
-    summed evidence, and the odds of a text's worst passage are divided by ``1 + dilution * words``.
+    ``ordinary`` maps innocent words to the term they resemble; they never match. ``misspelled`` gives the share
+    of a term's other neighbours that are abuse, by ``(term, kind)``: a word is "masked" if it is not all letters,
+    "familiar" if it begins like one of the term's ordinary words, and otherwise "novel". Without an entry,
+    one misspelling is set against all the term's ordinary words.
+
+    Where terms also have innocent uses, longer texts meet more of them. So each word between two matches takes
+    ``chance`` from their summed evidence, and the odds of a text's worst passage are divided by
+    ``1 + dilution * words``.
     """
 
     terms: Mapping[str, float]
     ordinary: Mapping[str, str] = field(default_factory=dict)
     dilution: float = 0.0
     chance: float = 0.0
+    misspelled: Mapping[tuple[str, str], float] = field(default_factory=dict)
 
 
 def context_weight(before: str, after: str) -> float:
@@ -85,6 +93,10 @@ def _word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs(in_word)
 
 
+def _beginning(word: str, term: str) -> str:
+    return word[: len(term.removesuffix(STEM_MARK))]
+
+
 def _worst_passage(matches: list[tuple[int, float]], chance: float) -> float:
     """The probability of abuse in the passage, of any length, whose ``(word number, weight)`` most exceed chance.
 
@@ -106,6 +118,11 @@ def assessment(text: Column | str, model: ToxicityModel) -> Column:
     terms = list(model.terms)
     lexicon = FuzzyLexicon(terms)
     lookalikes = Counter(model.ordinary.values())
+    familiar = {(term, _beginning(word, term)) for word, term in model.ordinary.items()}
+
+    def misspelled(word: str, term: str) -> float:
+        kind = _MASKED if not word.isalpha() else _FAMILIAR if (term, _beginning(word, term)) in familiar else _NOVEL
+        return model.misspelled.get((term, kind), 1 / (1 + lookalikes[term]))
 
     def assess(texts: pa.Array) -> pa.Array:
         lowered = terminated(pc.utf8_lower(texts))
@@ -123,7 +140,7 @@ def assessment(text: Column | str, model: ToxicityModel) -> Column:
             left = max(ends[at - CONTEXT_WORDS - 1] if at > CONTEXT_WORDS else 0, bounds[owner])
             right = starts[at + CONTEXT_WORDS + 1] if at + CONTEXT_WORDS + 1 < len(starts) else len(chunk)
             context = context_weight(chunk[left : starts[at]], chunk[ends[at] : min(right, bounds[owner + 1])])
-            spelling = _PER_EDIT**edits / (1 + lookalikes[term]) ** 2 if edits else 1.0
+            spelling = _PER_EDIT**edits * misspelled(word, term) if edits else 1.0
             weight, start = model.terms[term] * spelling * context, int(starts[at] - bounds[owner])
             found[owner].append({"word": word, "term": term, "edits": edits, "start": start, "weight": weight})
             weights[owner].append((at, weight))
@@ -213,12 +230,40 @@ def _learn_terms(examples: DataFrame, max_terms: int, scratch: Scratch) -> dict[
     return dict(chosen.orderBy(F.desc("evidence"), "term").select("term", "reliability").take(max_terms))
 
 
-def _learn_ordinary(examples: DataFrame, model: ToxicityModel, max_ordinary: int) -> dict[str, str]:
-    matches = examples.where("NOT toxic").select(F.inline(assessment("text", model)["matches"]))
-    lookalikes = matches.where("edits > 0").groupBy("word", "term").count().orderBy(F.desc("count"), "word")
+def _matched_words(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per matching ``word``: its ``term`` and ``edits``, and how many ``abusive`` and ``clean`` examples use it."""
+    matches = assessment("text", model)["matches"]
+    distinct = F.array_distinct(F.transform("matches", lambda match: match.dropFields("start", "weight")))
+    uses = examples.select("toxic", matches.alias("matches")).select("toxic", F.inline(distinct))
+    counts = F.count_if("toxic").alias("abusive"), F.count_if(~F.col("toxic")).alias("clean")
+    return uses.groupBy("word", "term", "edits").agg(*counts)
+
+
+def _learn_ordinary(matched: DataFrame, max_ordinary: int) -> dict[str, str]:
+    lookalikes = matched.where("edits > 0 AND clean > 0").orderBy(F.desc("clean"), "word")
     return dict(lookalikes.select("word", "term").take(max_ordinary))
 
 
+def _learn_misspelled(matched: DataFrame) -> dict[tuple[str, str], float]:
+    """How often an unseen neighbour of each term and kind is abuse.
+
+    New innocent neighbours turn up about as often as those that just one clean example uses (Good-Turing).
+    """
+    word, term, clean, edited = F.col("word"), F.col("term"), F.col("clean"), F.col("edits") > 0
+    beginning = F.left(word, F.length(term) - term.endswith(STEM_MARK).cast("int"))
+    alike = F.sum(F.when(edited, clean)).over(Window.partitionBy(term, beginning))
+    kind = F.when(word.rlike(r"\P{L}"), _MASKED).when(alike > clean, _FAMILIAR).otherwise(_NOVEL)
+
+    def share(name: str) -> Column:
+        near = edited & (F.col("kind") == name)
+        per_use = F.when(~edited, _MISSPELLINGS_PER_USE / len(_KINDS)).when(near & (clean == 0), 1).otherwise(0)
+        abusive = 1 + F.round(F.sum(per_use * F.col("abusive")), 6)
+        return (abusive / (abusive + F.count_if(near & (clean == 1)))).alias(name)
+
+    shares = matched.withColumn("kind", kind).groupBy("term").agg(*map(share, _KINDS))
+    return {(row.term, name): row[name] for row in shares.collect() for name in _KINDS}
+
+
 def _learn_chance(examples: DataFrame, model: ToxicityModel) -> float:
     """The evidence per word at which a passage is as likely clean as toxic: the logarithmic mean of their rates."""
     scored = examples.select("toxic", assessment("text", model).alias("found"))
@@ -255,6 +300,7 @@ def fit_toxicity(
         labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(sample), "doc_id")
         examples = spread(scratch.write(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")), "examples"))
         model = ToxicityModel(_learn_terms(examples, max_terms, scratch))
-        model = replace(model, ordinary=_learn_ordinary(examples, model, max_ordinary))
+        matched = scratch.write(_matched_words(examples, model), "matched")
+        model = replace(model, ordinary=_learn_ordinary(matched, max_ordinary), misspelled=_learn_misspelled(matched))
         model = replace(model, chance=_learn_chance(examples, model))
         return replace(model, dilution=_learn_dilution(examples, model))

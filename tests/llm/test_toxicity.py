@@ -37,8 +37,12 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def stem_distance(word, stem):
+    return min(edit_distance(word[:length], stem) for length in range(len(word)))
+
+
 def nearest_by_comparing(word, terms):
-    distances = [not word[:-1].startswith(term[:-1]) if "*" in term else edit_distance(word, term) for term in terms]
+    distances = [stem_distance(word, term[:-1]) if "*" in term else edit_distance(word, term) for term in terms]
     return min(((edits, n) for n, edits in enumerate(distances) if edits <= allowed_edits(terms[n])), default=None)
 
 
@@ -116,6 +120,24 @@ def test_a_fitted_model_tells_long_toxic_texts_from_long_clean_ones(spark, fitte
     assert tally(drop_toxic(documents(spark, numbered(texts)), model), "doc_id") == {(0,): 1}
 
 
+def test_a_long_stem_allows_one_edit():
+    words = ["dummkopfe", "dumkopfe", "d1mmkopfen", "d1mmk0pfe", "deppen", "d1ppen"]
+    assert found_in(FuzzyLexicon(["dummkopf*", "depp*"]), words) == [(0, 0, 0), (1, 1, 0), (2, 1, 0), (4, 0, 1)]
+
+
+@pytest.mark.parametrize("lang", LANGUAGES)
+def test_a_fitted_model_flags_texts_by_misspellings_alone(spark, fitted, lang):
+    model, rows = fitted
+    toxic = documents(spark, numbered(row.text for row in rows if (row.lang, row.toxic) == (lang, 1)))
+    matches = [each for row in score_toxicity(toxic, model).collect() for each in row.matches]
+    used = Counter(each.word for each in matches if not each.edits and allowed_edits(each.term))
+    insults = sorted(used, key=lambda word: (-used[word], word))[:3]
+    # The misspellings are made up for the test: a digit, a mask, a wrong letter and a missing one.
+    slips = "1", "*", "k", ""
+    texts = [" ".join([prose(1, 30), *(f"{word[:3]}{slip}{word[4:]}" for word in insults)]) for slip in slips]
+    assert drop_toxic(documents(spark, numbered(texts)), model).select("text").collect() == []
+
+
 def test_odd_rows_score_zero(spark):
     scored = score_toxicity(documents(spark, odd_rows()), ToxicityModel({"idiot": 0.99}))
     assert tally(scored, "doc_id", "score") == Counter((doc_id, 0.0) for doc_id, _ in odd_rows())
