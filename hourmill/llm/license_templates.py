@@ -1,7 +1,8 @@
 """The wording of common licenses, their standard notices and their names.
 
 Case and punctuation do not count. ``[words]`` may be left out, ``(these|those)`` are alternatives, and
-``<name>`` is a replaceable region of a few arbitrary words. All other words are mandatory.
+``<name>`` is a replaceable region of arbitrary words: any number after long mandatory wording, otherwise a few.
+All other words are mandatory.
 """
 
 from __future__ import annotations

@@ -16,8 +16,10 @@ from hourmill.llm.corpus import spread
 from hourmill.llm.license_templates import TEMPLATES, Template
 from hourmill.llm.words import Words, byte_set
 
+ANCHOR_WORDS = 8
+"""After this many mandatory words, a replaceable region takes any number of words."""
 REPLACEABLE_WORDS = 12
-"""The most words that a replaceable region stands for."""
+"""The most words of a region after fewer than that, since a short opening such as "Copyright" also occurs in prose."""
 
 _IN_WORD = byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)))
 _MARKUP = re.compile(rb"<[^<>]*>|[\[\]()|]|[0-9a-z\x80-\xff]+")
@@ -34,10 +36,12 @@ class TemplateMatcher:
         self._moves: list[list[tuple[int, int]]] = []
         self._skips: list[list[int]] = []
         self._finals: dict[int, int] = {}
+        self._template_of: list[int] = []
         start = self._place()
         for number, template in enumerate(templates):
             marks = iter(_MARKUP.findall(template.markup.encode().lower()))
-            self._finals[self._compile(marks, start, None)] = number
+            end, _ = self._compile(marks, start, None, 0)
+            self._finals[end] = number
         if self._accepted(self._closure([start])):
             raise ValueError("every template needs mandatory wording")
         self._automaton = LazyAutomaton(self._closure([start]), self._step, self._accepted, len(self._symbols) + 1)
@@ -45,6 +49,7 @@ class TemplateMatcher:
     def _place(self) -> int:
         self._moves.append([])
         self._skips.append([])
+        self._template_of.append(len(self._finals))
         return len(self._moves) - 1
 
     def _move(self, place: int, symbol: int) -> int:
@@ -52,19 +57,28 @@ class TemplateMatcher:
         self._moves[place].append((symbol, reached))
         return reached
 
-    def _compile(self, marks: Iterator[bytes], start: int, closing: bytes | None) -> int:
-        """Add the alternatives up to the mark ``closing``, and return the place where they all end."""
-        place, end = start, self._place()
+    def _compile(self, marks: Iterator[bytes], start: int, closing: bytes | None, lead: int) -> tuple[int, int]:
+        """Add the alternatives up to the mark ``closing``, which follow ``lead`` mandatory words.
+
+        Returns the place where they all end, and the fewest mandatory words that lead there.
+        """
+        place, end, worded = start, self._place(), [lead]
         while (mark := next(marks, None)) != closing:
             if mark is None or mark in _CLOSING.values():
                 raise ValueError("a template's brackets do not pair up")
             if mark == b"|":
                 self._skips[place].append(end)
                 place = start
+                worded.append(lead)
             elif mark in _CLOSING:
-                before, place = place, self._compile(marks, place, _CLOSING[mark])
+                before, (place, fewest) = place, self._compile(marks, place, _CLOSING[mark], worded[-1])
                 if mark == b"[":
                     self._skips[before].append(place)
+                else:
+                    worded[-1] = fewest
+            elif mark.startswith(b"<") and worded[-1] >= ANCHOR_WORDS:
+                place = self._move(place, _ANY_WORD)
+                self._moves[place].append((_ANY_WORD, place))
             elif mark.startswith(b"<"):
                 filled, place = place, self._place()
                 for _ in range(REPLACEABLE_WORDS):
@@ -72,8 +86,9 @@ class TemplateMatcher:
                     self._skips[filled].append(place)
             else:
                 place = self._move(place, self._symbols.setdefault(mark + b" ", len(self._symbols) + 1))
+                worded[-1] += 1
         self._skips[place].append(end)
-        return end
+        return end, min(worded)
 
     def _closure(self, places: Iterable[int]) -> frozenset:
         reached, pending = set(), list(places)
@@ -84,7 +99,10 @@ class TemplateMatcher:
         return frozenset(reached)
 
     def _step(self, places: frozenset, symbol: int) -> frozenset:
-        return self._closure(to for place in places for on, to in self._moves[place] if on in (symbol, _ANY_WORD))
+        """A template that has matched is not followed further, or its regions would run on to the text's end."""
+        matched = self._accepted(places) or ()
+        pending = (place for place in places if self._template_of[place] not in matched)
+        return self._closure(to for place in pending for on, to in self._moves[place] if on in (symbol, _ANY_WORD))
 
     def _accepted(self, places: frozenset) -> list[int] | None:
         return [self._finals[place] for place in places if place in self._finals] or None

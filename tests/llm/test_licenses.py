@@ -70,6 +70,21 @@ def test_mandatory_wording_must_match_exactly(spark, small_chunks):
     assert [{each.label for each in row.matches if each.confidence > MENTION} for row in rows] == list(cases.values())
 
 
+def test_a_holder_may_be_of_any_length(spark):
+    # The holders are made up.
+    holders = [prose(1, length) for length in (13, 5000)]
+    named = [re.sub("Example Müller Ltd.|THE COPYRIGHT HOLDERS AND CONTRIBUTORS", holder, BSD) for holder in holders]
+    cases = {
+        **dict.fromkeys(named, ["bsd-3-clause"]),
+        re.sub(r"(?s) \* Neither.*permission.", "", named[0]): ["bsd-2-clause"],
+        f"{named[0]} {named[0]}": ["bsd-3-clause"] * 2,
+        named[0].replace("may be used", "may not be used"): [],
+    }
+    rows = find_licenses(documents(spark, numbered(cases))).orderBy("doc_id").collect()
+    assert [[each.label for each in row.matches] for row in rows] == list(cases.values())
+    assert rows[3].matches[0] == rows[0].matches[0]
+
+
 def test_names_are_found_at_every_place_but_not_across_texts(spark):
     texts = ["é MIT_license; cc cc-by mit", "license mité license"]
     first, second = find_licenses(documents(spark, numbered(texts), 1)).orderBy("doc_id").collect()
