@@ -123,9 +123,7 @@ def _trusted_patterns(edges: DataFrame, min_confidence: float, min_support: int)
     return scored.where((F.col("trust") >= min_confidence) & (F.col("support") >= min_support) & (F.col("unknown") > 0))
 
 
-def _bootstrap(
-    mentions: DataFrame, seeds: DataFrame | None, iterations: int, min_confidence: float, min_support: int
-) -> DataFrame:
+def _bootstrap(mentions: DataFrame, seeds: DataFrame | None, min_confidence: float, min_support: int) -> DataFrame:
     """The ``kind`` and ``confidence`` of every instance that is a seed or is reached from one."""
     with Scratch(mentions.sparkSession) as scratch:
         graph = mentions.select("instance", "shape", F.explode("patterns").alias("pattern"))
@@ -138,7 +136,8 @@ def _bootstrap(
             given = given.union(seeds.select(_instance(F.col("value")), "kind").dropna())
         known = given.groupBy("instance").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
         known = scratch.write(known, "seeds")
-        for _ in range(iterations):
+        # Every trusted pattern has an unknown instance and makes it known, so the loop ends.
+        while True:
             edges = join_lookup(graph, known, "instance", "left")
             trusted = scratch.write(_trusted_patterns(edges, min_confidence, min_support), "patterns")
             if trusted.isEmpty():
@@ -167,7 +166,6 @@ def _span(mention: Column, kind: Column, confidence: Column) -> Column:
 def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
-    iterations: int = 3,
     min_confidence: float = 0.7,
     min_support: int = 5,
 ) -> DataFrame:
@@ -176,7 +174,8 @@ def find_personal_data(
     Offsets count code points and ends are exclusive. ``validated`` spans match one of the formats in
     ``KINDS``. The others were discovered by a pattern with ``min_support`` known instances and
     ``min_confidence``; they take the kind of seeds that are shaped alike, or else that of the pattern.
-    ``seeds`` ``(value, kind)`` adds known identifiers, also of new kinds.
+    ``seeds`` ``(value, kind)`` adds known identifiers, also of new kinds. Discovery goes on until no
+    trusted pattern has an unknown instance, however many steps that lies from a seed.
 
     Whole texts are scanned; a null or empty one has no spans. Null ids and repeated rows come out as
     they went in, and repeating a text lends its patterns no weight. No rows give none.
@@ -184,7 +183,7 @@ def find_personal_data(
     scanned = spread(docs.select("doc_id", "text")).withColumn("found", text_function(_mentions, _MENTIONS)("text"))
     described = scanned.select("doc_id", F.transform("found", _described).alias("mentions"))
     rows = checkpointed(described.withColumn("row_id", F.monotonically_increasing_id()), "mentions")
-    known = _bootstrap(rows.select(F.inline("mentions")), seeds, iterations, min_confidence, min_support)
+    known = _bootstrap(rows.select(F.inline("mentions")), seeds, min_confidence, min_support)
 
     candidates = rows.select("row_id", F.explode("mentions").alias("mention")).where("mention.kind IS NULL")
     confirmed = join_lookup(candidates.withColumn("instance", F.col("mention.instance")), known, "instance")

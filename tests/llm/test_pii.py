@@ -65,6 +65,14 @@ def test_patterns_reach_identifiers_of_unseen_formats_step_by_step(spark, large_
     assert spans[125:155] == [[]] * 30
 
 
+def test_discovery_follows_a_chain_of_patterns_to_its_end(spark):
+    # Six seeds fall just short of making a cue trusted, until the number that it shares with the last cue is known.
+    cues = "ring", "fax", "dial", "page", "text"
+    links = [f"{cue} 555-010{n}" for step, cue in enumerate(cues) for n in range(max(step - 1, 0), step + 1)]
+    seeded = [f"{cue} +44 20 7946 000{n}" for cue in cues for n in range(6)]
+    assert found(spark, links + seeded)[: len(links)] == [[("phone", link.split()[1], False)] for link in links]
+
+
 def test_given_seeds_start_a_kind_of_their_own(spark):
     seeds = spark.createDataFrame([(f"MB-{n:05d}", "member") for n in range(9)], "value string, kind string")
     spans = found(spark, [f"Member MB-{n:05d}, a@mail.example" for n in range(10)], seeds=seeds)
