@@ -22,10 +22,14 @@ from hourmill.sources.warehouse import Warehouse
 
 @contextmanager
 def screened_users(
-    warehouse: Warehouse, responses: DataFrame, run: str, optional_members: Sequence[str] = ()
+    warehouse: Warehouse,
+    responses: DataFrame,
+    run: str,
+    optional_members: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> Iterator[DataFrame]:
     """Parse user responses into staging, so that no body is parsed twice, and quarantine the unsound."""
-    with warehouse.staged("parsed_users", run, parse_users(responses, optional_members)) as parsed:
+    with warehouse.staged("parsed_users", run, parse_users(responses, optional_members, carried)) as parsed:
         warehouse.table(USER_QUARANTINE).insert_missing(unsound(parsed))
         yield parsed
 

@@ -82,12 +82,12 @@ def _parsed(judged: DataFrame, *values: str) -> DataFrame:
     return judged.selectExpr("response_id", "logical_ts", "fetched_ts", "reason", "bad_column", kept_body, *values)
 
 
-def parse_users(responses: DataFrame, optional_members: Sequence[str] = ()) -> DataFrame:
+def parse_users(responses: DataFrame, optional_members: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
     """One row per landed row: its first user in the registration columns, or a ``reason`` not to load it.
 
     The registration time is the run's logical time, never a date from the payload. Each of
     ``optional_members`` becomes a further column: the user's member of that name if it is a string.
-    Only rows with a reason keep their ``body``.
+    Only rows with a reason keep their ``body``. The responses' columns ``carried`` are passed on unchanged.
     """
     taken = {*USER_COLUMNS, *FETCH_ORDER, *QUARANTINE_SCHEMA.names}
     for member in optional_members:
@@ -107,7 +107,7 @@ def parse_users(responses: DataFrame, optional_members: Sequence[str] = ()) -> D
         f"{strict_json.string_at('document', f'{FIRST_RESULT}.{member}')} AS `{member}`"
         for member in optional_members
     ]
-    return _parsed(judged.selectExpr("*", "logical_ts AS login_registration_ts"), *USER_COLUMNS, *optional)
+    return _parsed(judged.selectExpr("*", "logical_ts AS login_registration_ts"), *USER_COLUMNS, *optional, *carried)
 
 
 def parse_jokes(responses: DataFrame) -> DataFrame:

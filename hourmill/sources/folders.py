@@ -28,6 +28,9 @@ from hourmill.session import estimated_bytes, java_class, scoped_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_WRITE_BYTES = 32 * 1024 * 1024
 
+TEXT_COMPRESSION = "zstd"
+"""For landed responses and warehouse rows. They are mostly text, which Spark's default codec shrinks far less."""
+
 # Enough that few labels share a bucket with a hot one and are split along with it. Beyond this
 # number Spark stops recording the exact bucket sizes that it splits and coalesces by.
 _REBALANCE_BUCKETS = 2000
@@ -178,9 +181,9 @@ def gathered_by(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows.hint("rebalance", _REBALANCE_BUCKETS, partition_column)
 
 
-def materialize(rows: DataFrame, folder: str) -> DataFrame:
+def materialize(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write rows to a new folder and read them back, which also cuts their lineage."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return read_parquet(rows.sparkSession, rows.schema, folder)
 
 

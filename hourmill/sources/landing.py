@@ -13,9 +13,12 @@ from hourmill.sources import folders
 
 
 def land(responses: DataFrame, folder: str) -> None:
-    """Append responses to the folders of their days."""
+    """Append responses to the folders of their days, in one file per task and day.
+
+    They are written by the task that holds them. A shuffle would copy every body, and losing it would repeat requests.
+    """
     dated = responses.select(*RESPONSE_SCHEMA.names, F.to_date("logical_ts").alias("logical_date"))
-    folders.gathered_by(dated, "logical_date").write.parquet(folder, "append", "logical_date")
+    dated.write.parquet(folder, "append", "logical_date", folders.TEXT_COMPRESSION)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -326,6 +326,6 @@ class Draft:
         self._folders.append(folder)
         self.state = replace(self.state, generation=self.state.generation + 1)
         stamped = rows.selectExpr("*", f"{self.state.generation}L AS _generation")
-        stamped.write.parquet(folder, partitionBy=partition_column)
+        stamped.write.parquet(folder, partitionBy=partition_column, compression=folders.TEXT_COMPRESSION)
         name = folder.rsplit("/", 1)[1]
         return [f"{name}/{file}" for file in folders.data_files(self.table.spark, folder)]

@@ -54,6 +54,6 @@ class Warehouse:
         """
         area = folders.make_folder(self.path("staging", f"{name}_{run}"))
         try:
-            yield folders.materialize(rows, area)
+            yield folders.materialize(rows, area, folders.TEXT_COMPRESSION)
         finally:
             folders.remove_made(self.spark, area)

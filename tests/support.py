@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -14,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hourmill import schemas
@@ -32,6 +34,7 @@ INPUT_TABLES = (
     schemas.JOB_RUNS,
     schemas.RELOAD_REQUESTS,
 )
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def at(day: int, hour: float = 0) -> datetime:
@@ -146,6 +149,27 @@ def parquet_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+@contextmanager
+def written_plans() -> Iterator[list[tuple[str, str]]]:
+    """Collect the folder and the formatted plan of every Parquet write in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, path: str, *more: object, **options: object) -> None:
+        with redirect_stdout(io.StringIO()) as printed:
+            writer._df.explain("formatted")
+        plans.append((path, printed.getvalue()))
+        write(writer, path, *more, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        yield plans
+
+
+def shuffles_of(pattern: str, plans: Iterable[tuple[str, str]]) -> int:
+    """How many shuffles of these plans carry a column named like ``pattern``, other than inside an aggregate's buffer."""
+    carrying = re.compile(rf"\) Exchange\nInput .*\b{pattern}#")
+    return sum(len(carrying.findall(plan)) for _, plan in plans)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:

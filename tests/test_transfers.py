@@ -19,14 +19,28 @@ from hourmill.jobs import backfill, fetch, ingest, loads, marts
 from hourmill.operators.intervals import COUNT_USERS, FILL_MART, Span
 from hourmill.plans.transfers import database_upsert
 from hourmill.schemas import JOKES, REGISTRATIONS, USER_RESPONSES, USERS_MART
-from hourmill.session import java_class
+from hourmill.session import java_class, scoped_settings
 from hourmill.sources.archive import archive_responses, read_archive
 from hourmill.sources.database import Database, embedded_database
 from hourmill.sources.dialects import POSTGRES
 from hourmill.sources.inputs import input_path, read_input
-from hourmill.sources.landing import read_landing
+from hourmill.sources.landing import land, read_landing
 from hourmill.sources.transport import http_get, http_transport, recorded_transport
-from tests.support import at, failing_commits, frame, response, store, user, user_body, uuid, values, write_inputs
+from tests.support import (
+    NO_BROADCASTS,
+    at,
+    failing_commits,
+    frame,
+    response,
+    shuffles_of,
+    store,
+    user,
+    user_body,
+    uuid,
+    values,
+    write_inputs,
+    written_plans,
+)
 
 URL = "https://service.invalid/api"
 
@@ -98,6 +112,38 @@ def test_a_run_is_repeated_only_on_request_and_succeeds_only_after_its_merge(spa
     assert len(os.listdir(tmp_path / "calls")) == 2
 
 
+def test_answers_are_written_once_and_parsed_rows_are_not_joined_back(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourmill.operators.payloads._SMALLEST_SPLIT_BYTES", 0)
+    recorded = frame(spark, USER_RESPONSES, (response(n, user_body(user(n))) for n in range(3)))
+    requests, landing = recorded.select("request_id", "logical_ts"), str(tmp_path / "landing")
+    with scoped_settings(spark, NO_BROADCASTS), written_plans() as plans:
+        ingest.ingest_users(warehouse, requests, recorded_transport(recorded), landing)
+    assert {folder for folder, plan in plans if "min_by" in plan} == {landing}
+    assert shuffles_of("body", [(folder, plan) for folder, plan in plans if folder == landing]) == 0
+    assert shuffles_of("email", plans) == 1
+    assert values(warehouse.read(REGISTRATIONS), "login_uuid") == [(uuid(n),) for n in range(3)]
+
+
+def test_a_run_takes_only_its_own_last_tries_from_a_shared_landing(spark, warehouse, tmp_path):
+    def answer(response_id, request_id, **changes):
+        return response(response_id, user_body(user(response_id)), request_id=request_id, **changes)
+
+    own = [answer(2, 1), answer(4, 2, status_code=503), answer(6, 2, try_number=2), answer(7, 3, status_code=None)]
+    last_allowed = answer(8, 3, try_number=2, status_code=503)
+    of_other_runs = [answer(1, 8), answer(3, 9), answer(5, 1, logical_ts=at(10, 1))]
+    landed, landing = frame(spark, USER_RESPONSES, [*own, last_allowed, *of_other_runs]), str(tmp_path / "landing")
+    land(landed, landing)
+    requests = frame(spark, USER_RESPONSES, own).select("request_id", "logical_ts").distinct()
+    ingest.ingest_users(warehouse, requests, recorded_transport(landed.limit(0)), landing)
+    assert values(warehouse.read(ingest.REQUEST_RUNS), "request_id", "tries", "outcome", "login_uuid") == [
+        (1, 1, "loaded", uuid(2)),
+        (2, 2, "loaded", uuid(6)),
+        (3, 2, "bad_status", None),
+    ]
+    assert values(warehouse.read(REGISTRATIONS), "login_uuid") == [(uuid(2),), (uuid(6),)]
+    assert values(warehouse.read(schemas.USER_QUARANTINE), "response_id") == [(8,)]
+
+
 def test_failed_and_slow_requests_land_as_no_answer(spark, tmp_path):
     def unreachable(url, timeout_seconds):
         raise ConnectionRefusedError
