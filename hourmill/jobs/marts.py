@@ -40,7 +40,7 @@ def refresh_detail(warehouse: Warehouse, days: Collection[date] | None, run: str
     """
     mart = warehouse.table(USERS_MART)
     current = mart.read(None if days is None else [day.isoformat() for day in days])
-    changed = differing(current, detail_rows(registered_on(warehouse, days)))
+    changed = differing(current, detail_rows(registered_on(warehouse, days)), USERS_MART.key)
     with warehouse.staged(USERS_MART.name, run, changed) as batch:
         mart.delete_insert(batch)
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from hourmill.jobs.loads import screened_users
 from hourmill.jobs.run_log import recorded_on_success
 from hourmill.operators.intervals import LOAD_USERS
-from hourmill.operators.merge import latest_per_key
+from hourmill.operators.merge import latest_per_key, not_older
 from hourmill.operators.payloads import FETCH_ORDER, sound
 from hourmill.schemas import LONG, REGISTRATIONS, TEXT, TIME, TableSpec, by_day, columns
+from hourmill.sources.table import Draft
 from hourmill.sources.versions import Mark
 from hourmill.sources.warehouse import Warehouse
 
@@ -30,8 +31,15 @@ def upsert_later_fetched(warehouse: Warehouse, users: DataFrame, run: str, mark:
     """Upsert users, except where the stored row came from a later response, so that order doesn't matter."""
     table = warehouse.table(REGISTRATIONS).add_columns(PROVENANCE)
     winners = latest_per_key(users, REGISTRATIONS.key, FETCH_ORDER)
-    with recorded_on_success(warehouse, LOAD_USERS, users), warehouse.staged(REGISTRATIONS.name, run, winners) as batch:
-        table.upsert_newer(batch, FETCH_ORDER, mark)
+
+    def upsert(draft: Draft) -> None:
+        # Before staging, the winners are still partitioned by key and meet the stored rows without another shuffle.
+        later = not_older(draft.rows(), winners, REGISTRATIONS.key, FETCH_ORDER)
+        with warehouse.staged(REGISTRATIONS.name, run, later) as batch:
+            draft.upsert(batch)
+
+    with recorded_on_success(warehouse, LOAD_USERS, users):
+        table.commit(upsert, mark)
 
 
 def load_portions(warehouse: Warehouse, portions: Sequence[DataFrame], load_name: str) -> None:

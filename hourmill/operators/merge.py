@@ -33,10 +33,21 @@ def delete_matching(target: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     return target.join(batch.select(*key), list(key), "left_anti")
 
 
-def differing(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch rows that the target does not hold with exactly these values, nulls included."""
+def differing(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch rows that the target does not hold with exactly these values, nulls included.
+
+    Rows meet by their key alone, so a side that is already partitioned by it, as a changed table is when
+    read, is not shuffled again. Only rows with a null in their key meet by all their values.
+    """
     held = target.selectExpr(*(f"`{name}` AS `_{name}`" for name in batch.columns))
-    return batch.join(held, F.expr(" AND ".join(f"`{name}` <=> `_{name}`" for name in batch.columns)), "left_anti")
+    same_key = " AND ".join(f"`{name}` = `_{name}`" for name in key)
+    same_values = [f"`{name}` <=> `_{name}`" for name in batch.columns]
+    no_key, no_held_key = (" OR ".join(f"`{prefix}{name}` IS NULL" for name in key) for prefix in ("", "_"))
+    # Joined by AND, each comparison would become part of the shuffle key.
+    same_row = f"{same_key} AND array_min(array({', '.join(same_values)}))"
+    keyed = batch.where(f"NOT ({no_key})").join(held, F.expr(same_row), "left_anti")
+    keyless = batch.where(no_key).join(held.where(no_held_key), F.expr(" AND ".join(same_values)), "left_anti")
+    return keyed.union(keyless)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

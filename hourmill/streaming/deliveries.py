@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.sources.folders import TEXT_COMPRESSION
 from hourmill.streaming.runner import Follower
 
 
@@ -30,5 +31,5 @@ def deliver(
     """Land each table's portions in turn. After each, the stream starts from its checkpoint, catches up and stops."""
     for delivery in zip(*portions.values(), strict=True):
         for table_name, rows in zip(portions, delivery):
-            rows.write.mode("append").parquet(f"{follower.landing_dir}/{table_name}.parquet")
+            rows.write.parquet(f"{follower.landing_dir}/{table_name}.parquet", "append", compression=TEXT_COMPRESSION)
         stream(follower)

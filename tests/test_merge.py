@@ -51,6 +51,12 @@ def test_upsert_newer_never_moves_backwards(spark, stored, sent):
     assert values(merged) == flat(stored | winners)
 
 
+def test_differing_compares_null_keys_repeated_keys_and_null_values(spark):
+    held = [("a", 1, None), ("a", 2, "x"), ("b", None, ""), (None, 1, "x")]
+    changed = [("a", 1, "x"), ("b", None, None), ("c", 1, None), ("c", 1, None), (None, 2, "x")]
+    assert values(merge.differing(items(spark, held), items(spark, held + changed), ITEMS.key)) == changed
+
+
 def test_latest_per_key_keeps_the_winners_nulls(spark):
     rows = items(spark, [("a", None, "first"), ("a", 2, None), ("a", 1, "middle"), ("b", None, "only")])
     assert values(merge.latest_per_key(rows, ITEMS.key, ["rank"])) == [("a", 2, None), ("b", None, "only")]

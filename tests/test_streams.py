@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from hourmill import schemas
 from hourmill.plans.streams import stream_hourly_close
 from hourmill.schemas import JOKE_RESPONSES, JOKES, REGISTRATIONS, USER_RESPONSES, USERS_COUNT, USERS_MART
+from hourmill.session import scoped_settings
 from hourmill.sources.inputs import input_path
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming import loads, monitors
 from hourmill.streaming.runner import Follower
 from tests.support import (
+    NO_BROADCASTS,
     at,
     failing_commits,
     frame,
@@ -23,11 +25,13 @@ from tests.support import (
     parquet_files,
     response,
     run_sql,
+    shuffles_of,
     store,
     user,
     user_body,
     uuid,
     values,
+    written_plans,
 )
 
 
@@ -74,6 +78,25 @@ def test_a_micro_batch_of_one_percent_of_the_keys_writes_only_those_rows(spark,
     assert warehouse.table(REGISTRATIONS).read(["2026-01-10"]).count() == 20
 
 
+def test_a_micro_batch_shuffles_no_row_twice_to_compare_it(spark, follower, warehouse):
+    stream = partial(loads.follow_users, refresh_mart=True)
+    land(follower, USER_RESPONSES, sent(5, 1, 10), sent(6, 2, 10))
+    stream(follower)
+    land(follower, USER_RESPONSES, sent(4, 1, 10), sent(7, 2, 11))
+    with scoped_settings(spark, NO_BROADCASTS), written_plans() as plans:
+        stream(follower)
+
+    def staging(spec):
+        """The plans that stage a table's batch, without their last branch, which reads only null keys."""
+        area = warehouse.path("staging", spec.name)
+        return [(folder, plan.split("IsNull(login_uuid)")[0]) for folder, plan in plans if folder.startswith(area)]
+
+    assert len(staging(REGISTRATIONS)) == len(staging(USERS_MART)) == 1
+    assert [shuffles_of("_?email", staging(spec)) for spec in (REGISTRATIONS, USERS_MART)] == [0, 2]
+    days = values(warehouse.read(USERS_MART), "login_uuid", "registration_date")
+    assert days == [(uuid(1), at(10).date()), (uuid(2), at(11).date())]
+
+
 def test_servings_survive_a_repeated_micro_batch(follower, warehouse):
     land(follower, JOKE_RESPONSES, response(2, joke_body(1, "old")), response(3, joke_body(1, "new")))
     crash(follower, loads.follow_jokes, JOKES, after_commit=True)
