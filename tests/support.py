@@ -165,7 +165,7 @@ def written_plans() -> Iterator[list[tuple[str, str]]]:
 
 
 def shuffles_of(pattern: str, plans: Iterable[tuple[str, str]]) -> int:
-    """How many shuffles of these plans carry a column named like ``pattern``, other than inside an aggregate's buffer."""
+    """How many shuffles of these plans carry a column named like ``pattern``, outside an aggregate's buffer."""
     carrying = re.compile(rf"\) Exchange\nInput .*\b{pattern}#")
     return sum(len(carrying.findall(plan)) for _, plan in plans)
 
